@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+import io
 from collections import Counter
+from collections.abc import Callable
+from contextlib import redirect_stdout
+from dataclasses import dataclass
 from datetime import datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import DataFrame
 
 from tieout import LEDGER, PROCESSOR
+from tieout.expected_sql import statement
 
 START = datetime(2026, 2, 10)
 
@@ -37,6 +44,39 @@ TABLES = {
 }
 
 
+@dataclass(frozen=True)
+class Outcome:
+    """What a job returned on one of the data folders."""
+
+    job: Callable
+    dataset: str
+    data_dir: str
+    output_dir: str
+    frame: DataFrame
+    table: pa.Table
+
+    @property
+    def rows(self) -> list[dict]:
+        return self.table.to_pylist()
+
+    def sql(self, text: str, *uses: str) -> pa.Table:
+        """Query the job's input tables, its ``result``, and the named statements of the library."""
+        tables = ", ".join(f"{name} AS ({statement(name)})" for name in uses)
+        return query(self.data_dir, f"WITH {tables} {text}" if uses else text, result=self.table)
+
+
+def runs(jobs, *datasets: str):
+    """Run a test on the ``outcome`` of one or more jobs on each of the named data folders."""
+    cases = [(job, dataset) for job in (jobs if isinstance(jobs, list) else [jobs]) for dataset in datasets]
+    return pytest.mark.parametrize("outcome", cases, indirect=True, ids=lambda case: f"{case[0].__name__}-{case[1]}")
+
+
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain()
+    return text.getvalue()
+
+
 def at(days: float = 0, **more: float) -> datetime:
     return START + timedelta(days=days, **more)
 
@@ -67,7 +107,7 @@ def arrow_table(rows: list[dict], ddl: str) -> pa.Table:
 
 def frame(spark, rows: list[dict], ddl: str):
     """A DataFrame of the rows. ``ddl`` is a schema, or the name of a table that has one."""
-    return spark.createDataFrame(arrow_table(rows, ddl))
+    return spark.createDataFrame(arrow_table(rows, ddl), TABLES.get(ddl, ddl))
 
 
 def feeds(spark, payments: list[dict], postings: list[dict]):

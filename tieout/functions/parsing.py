@@ -80,7 +80,7 @@ def _shape_of(pattern: str) -> str:
     """A regular expression with one digit for each pattern letter."""
     shape = []
     for literal, letters, other in re.findall(r"'([^']*)'|([yMdHmsS]+)|(.)", pattern):
-        if other.isalpha():
+        if other.isalpha() or "MMM" in letters:
             raise ValueError(f"only numeric date patterns are supported, got {pattern!r}")
         shape.append(f"[0-9]{{{len(letters)}}}" if letters else re.escape(literal or other))
     return r"\A" + "".join(shape) + r"\z"

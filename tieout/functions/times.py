@@ -31,11 +31,11 @@ def day_gap(a: ColumnOrName, b: ColumnOrName) -> Column:
 
 def lag_hours(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Hours from ``start`` to ``end``, with fractions and sign."""
-    return _seconds(start, end).cast("double") / 3600
+    return _micros(start, end) / 3_600_000_000
 
 
 def epoch_micros(time: ColumnOrName) -> Column:
-    return (_seconds(F.expr("TIMESTAMP_NTZ '1970-01-01'"), time) * 1_000_000).cast("bigint")
+    return _micros(F.expr("TIMESTAMP_NTZ '1970-01-01'"), time)
 
 
 def add_days(time: ColumnOrName, days: Column | int) -> Column:
@@ -63,5 +63,5 @@ def reach(window_days: Column | int) -> Column | int:
     return min(window_days, _UNLIMITED_DAYS) + 1
 
 
-def _seconds(start: ColumnOrName, end: ColumnOrName) -> Column:
-    return (as_column(end) - as_column(start)).cast("decimal(18,6)")
+def _micros(start: ColumnOrName, end: ColumnOrName) -> Column:
+    return F.call_function("div", as_column(end) - as_column(start), F.expr("INTERVAL 1 MICROSECOND"))

@@ -54,7 +54,9 @@ def cluster_merchant_faults(
     if merchants.isEmpty():
         return merchants.withColumn("cluster", F.lit(0))
     points = merchants.withColumn("features", array_to_vector(F.array(*faults)))
-    return KMeans(k=clusters, seed=0, predictionCol="cluster").fit(points).transform(points).drop("features")
+    # The row solver also copes with fewer distinct points than clusters.
+    model = KMeans(k=clusters, seed=0, solver="row", predictionCol="cluster").fit(points)
+    return model.transform(points).drop("features")
 
 
 def rank_unusual_exceptions(spark: SparkSession, data_dir: str, tolerance: Tolerance = DEFAULT_TOLERANCE) -> DataFrame:

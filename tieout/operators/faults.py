@@ -110,8 +110,12 @@ def faulty_postings(test_payments: DataFrame, plan: FaultPlan = DEFAULT_FAULTS)
 
 
 def planted_faults(plan: FaultPlan = DEFAULT_FAULTS) -> dict[str, Column]:
-    """For each kind of fault, whether the plan plants it on a row's ``txn_id``."""
-    missing = drawn(plan.missing_posting_seed, "txn_id", plan.missing_posting_rate)
+    """For each kind of fault, whether the plan plants it on a row's ``txn_id``.
+
+    A payment whose ``status`` already is the never-posted mark also has its posting missing.
+    """
+    marked = F.col("status").eqNullSafe(MISSING_STATUS)
+    missing = marked | drawn(plan.missing_posting_seed, "txn_id", plan.missing_posting_rate)
     on_posting = {
         **_drift_flags(plan, "txn_id"),
         "duplicate_posting": drawn(plan.duplicate_posting_seed, "txn_id", plan.duplicate_posting_rate),

@@ -66,7 +66,7 @@ def group_by_id(payments: DataFrame, postings: DataFrame) -> DataFrame:
 
 def stored_id_groups(payments: DataFrame, postings: DataFrame) -> DataFrame:
     """The id groups, stored by kind, so that later passes read only the small part that they need."""
-    return stage(group_by_id(payments, postings), "id-groups", partition_by=["_kind"])
+    return stage(group_by_id(payments, postings), "id-groups", partition_by="_kind")
 
 
 def single_pairs(groups: DataFrame) -> DataFrame:

@@ -63,12 +63,13 @@ def control_fault_detection(
     output_dir = output_folder(spark, output_dir, "control")
     payments = read_feed(spark, data_dir, PROCESSOR)
     kinds = faults.planted_faults(plan)
+    listed = F.concat_ws(";", *(F.when(applies, kind) for kind, applies in kinds.items()))
     complete = " AND ".join(f"{name} IS NOT NULL" for name in PROCESSOR.required)
     planted = (
         payments.where("txn_id IS NOT NULL")
         .groupBy("txn_id")
-        .agg(F.expr(f"count(*) = 1 AND every({complete}) AS scored"))
-        .withColumn("faults", F.concat_ws(";", *(F.when(applies, kind) for kind, applies in kinds.items())))
+        .agg(F.expr(f"count(*) = 1 AND every({complete}) AS scored"), F.max("status").alias("status"))
+        .select("txn_id", "scored", listed.alias("faults"))
     )
 
     def matched_ids() -> DataFrame:

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
@@ -23,9 +25,13 @@ _SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_preferences: Counter[tuple[SparkSession, str]] = Counter()
+_preferences_lock = Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended defaults. The library also works with any other session."""
@@ -46,16 +52,22 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 @contextmanager
-def overriding(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
-    """Apply session settings for the length of a ``with`` block."""
-    before = {name: spark.conf.get(name, None) for name in settings}
+def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """For the length of a ``with`` block, apply those of the settings that the session leaves unset.
+
+    Blocks may overlap in several threads; a setting is taken back when the last one ends.
+    """
+    with _preferences_lock:
+        ours = [name for name in settings if _preferences[spark, name] or spark.conf.get(name, None) is None]
+        for name in ours:
+            spark.conf.set(name, settings[name])
+            _preferences[spark, name] += 1
     try:
-        for name, value in settings.items():
-            spark.conf.set(name, str(value))
         yield
     finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+        with _preferences_lock:
+            for name in ours:
+                _preferences[spark, name] -= 1
+                if not _preferences[spark, name]:
+                    del _preferences[spark, name]
+                    spark.conf.unset(name)

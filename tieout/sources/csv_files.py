@@ -16,7 +16,13 @@ from tieout.operators.skew import attach, row_salt
 from tieout.session import shuffle_partitions
 from tieout.sources.storage import run_together, stage
 
-_DIALECT = {"header": True, "escape": '"', "lineSep": "\n", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+_DIALECT = {
+    "header": True,
+    "escape": '"',
+    "lineSep": "\n",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
+}
 
 # Spark numbers part files with five digits, so only this many sort by name.
 _MAX_SORTED_FILES = 100_000

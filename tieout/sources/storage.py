@@ -12,6 +12,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tieout.session import preferring
+
 T = TypeVar("T")
 
 
@@ -41,18 +43,23 @@ def output_folder(spark: SparkSession, output_dir: str | None, label: str) -> st
     return output_dir.rstrip("/") if output_dir else scratch_folder(spark, label)
 
 
-def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def replace_table(rows: DataFrame, path: str) -> DataFrame:
     """Overwrite the Parquet table at ``path`` and return its stored rows."""
-    rows.write.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
+    rows.write.parquet(path, mode="overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def stage(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def stage(rows: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:
     """Compute rows once for several readers, and cut their lineage.
 
     Unlike a cache, the table outlives a lost executor, and each reader prunes its own columns.
     """
-    return replace_table(rows, f"{scratch_folder(rows.sparkSession, label)}/rows", partition_by)
+    spark = rows.sparkSession
+    path = f"{scratch_folder(spark, label)}/rows"
+    # Writing is the main cost, so it skips dictionaries, and keeps a file open per partition instead of sorting.
+    with preferring(spark, {"spark.sql.maxConcurrentOutputFileWriters": "4"} if partition_by else {}):
+        rows.write.option("parquet.enable.dictionary", False).parquet(path, partitionBy=partition_by)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:

@@ -123,10 +123,11 @@ def _clocked(rows: DataFrame, suffix: str) -> DataFrame:
 def _join_on_arrival(
     payments: DataFrame, postings: DataFrame, hours_before: int, hours_after: int, hot: HotIds, how: str
 ) -> DataFrame:
+    # Calendar intervals keep hours as hours, where an interval literal would follow daylight saving by the day.
     conditions = [
         "txn_id = external_id",
-        f"clock_l >= clock_p - INTERVAL {hours_before} HOURS",
-        f"clock_l <= clock_p + INTERVAL {hours_after} HOURS",
+        f"clock_l >= clock_p - make_interval(0, 0, 0, 0, {hours_before})",
+        f"clock_l <= clock_p + make_interval(0, 0, 0, 0, {hours_after})",
     ]
     # The side on which an id is hot takes one lane per row, and the other side visits them all.
     if hot.payments:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tieout.feeds import Feed
-from tieout.session import overriding
+from tieout.session import preferring
 from tieout.sources.csv_files import number_lines, with_file_place
 from tieout.sources.deliveries import Delivery
 from tieout.sources.storage import run_together
@@ -21,11 +21,11 @@ Trigger = Mapping[str, object]
 # Process what has arrived and stop. Pass ``{"processingTime": "1 minute"}`` to keep running instead.
 AVAILABLE_NOW: Trigger = MappingProxyType({"availableNow": True})
 
-_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 # State grows with the feeds, so it is kept on disk unless the session has chosen a state store.
 _STATE_ON_DISK = {
-    _STATE_PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
@@ -79,5 +79,5 @@ def _start(
 ) -> StreamingQuery:
     spark = rows.sparkSession
     writer = rows.writeStream.outputMode(mode).foreachBatch(write).trigger(**trigger)
-    with overriding(spark, {} if spark.conf.get(_STATE_PROVIDER, None) else _STATE_ON_DISK):
+    with preferring(spark, _STATE_ON_DISK):
         return writer.option("checkpointLocation", f"{folder}/checkpoint").start()
