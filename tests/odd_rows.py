@@ -111,8 +111,8 @@ def _feeds(random: Random) -> tuple[list[dict], list[dict]]:
             near = payments[-1]["settled_at"] if payments and random.random() < 0.5 else None
             postings.append(posted(external_id, random.choice([values, values, shared()]), near))
 
-    payments += [paid(txn_id, shared()) for txn_id in [None] * 8 + ["HOT"] * 9 + ["LOST"] * 8 + ["￿", "😀", "T0"]]
-    postings += [posted(external_id, shared()) for external_id in ["HOT"] * 7 + ["MANUAL"] * 25 + ["￿!", "😀!"]]
+    payments += [paid(txn_id, shared()) for txn_id in [None] * 8 + ["HOT"] * 9 + ["LOST"] * 8 + ["\uffff", "😀", "T0"]]
+    postings += [posted(external_id, shared()) for external_id in ["HOT"] * 7 + ["MANUAL"] * 25 + ["\uffff!", "😀!"]]
     payments += [payment("T900", 458.03), payment("T901", 100.0), payment("T902", 0.0), payment("T902", -0.0)]
     postings += [posting("T900", 458.08), posting("T901", 97.0), posting("T901", 3.05, account="Fees")]
     for rows in (payments, postings):
@@ -139,12 +139,12 @@ def _processor_lines() -> list[dict]:
     ]
     files = {
         "a.csv": [PROCESSOR_HEADER, *plain, plain[0]],
-        "a again.csv": ["﻿" + PROCESSOR_HEADER, *plain[:3]],
+        "a again.csv": ["\ufeff" + PROCESSOR_HEADER, *plain[:3]],
         "b.csv": [PROCESSOR_HEADER, *dirty],
         "c.csv": [PROCESSOR_HEADER, *reversed(plain[:3])],
         "d.csv": [PROCESSOR_HEADER, *plain[:3], plain[1]],
         "layout.csv": [
-            '﻿"amount",Mandate_Id,txn_id,amount,user_id,currency,settled_at',
+            '\ufeff"amount",Mandate_Id,txn_id,amount,user_id,currency,settled_at',
             "7.5,20260417,T30,9,U1,USD,2026-04-17 01:02:03.5",
         ],
         "misnamed.csv": [PROCESSOR_HEADER.replace("amount", "Amount"), plain[5], '"'],

@@ -39,7 +39,7 @@ def test_a_pattern_with_words_is_refused(spark):
 
 
 def test_csv_round_trip_is_exact_and_replaces_older_files(spark, tmp_path):
-    texts = [None, "", " ", " a ", "a,b", '"', '""', "a\nb", "a\r\nb", "#x", "﻿x", 'a\\"', "NA", "007", "é😀"]
+    texts = [None, "", " ", " a ", "a,b", '"', '""', "a\nb", "a\r\nb", "#x", "\ufeffx", 'a\\"', "NA", "007", "é😀"]
     rows = [{"text": text, "number": 0.1 + 0.2, "time": datetime(1969, 12, 31, 1, 2, 3, 4)} for text in texts] + [{}]
     written = frame(spark, rows, "text string, number double, time timestamp_ntz")
     for _ in range(2):

@@ -10,7 +10,7 @@ from tieout.functions.columns import ColumnOrName, as_column
 
 def serial_number(record_id: ColumnOrName) -> Column:
     """The number in an id that is an optional ``T`` and 1 to 18 digits; null for any other id."""
-    return F.regexp_extract(record_id, r"\AT?([0-9]{1,18})\z", 1).try_cast("bigint")
+    return F.when(as_column(record_id).rlike(r"\AT?[0-9]{1,18}\z"), F.ltrim(record_id, F.lit("T")).try_cast("bigint"))
 
 
 def id_number(record_id: ColumnOrName) -> Column:

@@ -18,8 +18,9 @@ NULL_TOKENS = ("", "NA", "N/A", "NULL", "null", "NaN", "None")
 _QUOTED_FIELD = r'"(?:[^"]++|"")*+"'
 _FIELD = rf'(?:{_QUOTED_FIELD}|[^",]*+)'
 _RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+_FIELD_CONTENT = r'"?+((?<=")(?:[^"]++|"")*+|[^",]*+)"?,'
 
-_AMOUNT = r"\A *+([+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?) *+\z"
+_AMOUNT = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 _ISO_TIME = (
     r"\A *+(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
     r"(?:[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]++)?(?:Z|[+-][0-9]{2}(?::?[0-9]{2})?)?)? *+\z"
@@ -39,26 +40,26 @@ def field_count(line: ColumnOrName) -> Column:
 
 
 def raw_fields(line: ColumnOrName) -> Column:
-    """The fields of a well-formed record, still in their quotes. See :func:`unquote`."""
+    """The fields of a well-formed record without their outer quotes. See :func:`unescape` for the inner ones."""
     line = as_column(line)
-    with_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ",", -1))
+    from_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_CONTENT), 1)
+    return F.when(line.contains('"'), from_quotes).otherwise(F.split(line, ",", -1))
 
 
-def unquote(field: ColumnOrName) -> Column:
-    field = as_column(field)
-    inner = F.substring(field, 2, F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+def unescape(field: ColumnOrName) -> Column:
+    return F.replace(field, F.lit('""'), F.lit('"'))
 
 
 def without_null_tokens(text: ColumnOrName, tokens: Sequence[str] = NULL_TOKENS) -> Column:
+    # Unlike ``isin``, this generates little code, which keeps a whole record's worth small enough to be compiled.
     text = as_column(text)
-    return F.when(~text.isin(*tokens), text)
+    return F.when(~F.array_contains(F.lit(list(tokens)), text), text)
 
 
 def parse_amount(text: ColumnOrName) -> Column:
     """A finite decimal number with optional sign and exponent. Outer spaces are ignored."""
-    return finite(F.nullif(F.regexp_extract(text, _AMOUNT, 1), F.lit("")).cast("double"))
+    text = as_column(text)
+    return F.when(text.rlike(_AMOUNT), finite(text.try_cast("double")))
 
 
 def parse_iso_time(text: ColumnOrName) -> Column:

@@ -11,12 +11,14 @@ from tieout.feeds import DEFAULT_TOLERANCE, LEDGER, PROCESSOR, Tolerance
 from tieout.operators.id_match import group_by_id, records_of
 from tieout.operators.normalize import normalize_feed
 from tieout.operators.skew import attach
-from tieout.operators.summary import FIGURES, recon_summary
+from tieout.operators.summary import FIGURES, recon_summary, with_match_rate
 from tieout.reconciliation import Reconciliation
 from tieout.sources.run_log import Facts, RunLog
-from tieout.sources.storage import run_together, stage
+from tieout.sources.storage import run_together, scratch_scope, stage
 from tieout.sources.upsert_table import UpsertTable
 
+_COUNTS = tuple(name for name, kind in FIGURES.items() if kind == "bigint")
+
 
 class IncrementalReconciliation:
     """After each increment, :meth:`pairs` equals a full reconciliation of everything received so far.
@@ -36,7 +38,7 @@ class IncrementalReconciliation:
         self._started.insist("tolerance", asdict(tolerance))
 
     def apply(self, increment: str, payments: DataFrame, postings: DataFrame) -> Facts:
-        """Merge the records of a named increment and return its figures. A finished increment is not redone.
+        """Merge the records of a named increment and return its counts. A finished increment is not redone.
 
         :raises ConflictingRunError: if another increment was cut off and has to be applied first.
         """
@@ -46,10 +48,11 @@ class IncrementalReconciliation:
         def merge_and_count() -> Facts:
             version = len(self._finished.steps())
             self._started.insist(str(version), {"increment": increment})
-            figures, new_payments, new_postings = run_together(
-                self.spark, lambda: self._merge(version, payments, postings), payments.count, postings.count
-            )
-            return {"increment": increment, "new_payments": new_payments, "new_postings": new_postings, **figures}
+            with scratch_scope(self.spark):
+                counts, new_payments, new_postings = run_together(
+                    self.spark, lambda: self._merge(version, payments, postings), payments.count, postings.count
+                )
+            return {"increment": increment, "new_payments": new_payments, "new_postings": new_postings, **counts}
 
         return self._finished.once(increment, merge_and_count)
 
@@ -59,25 +62,35 @@ class IncrementalReconciliation:
 
     def history(self) -> DataFrame:
         """One row for each finished increment, with its record counts and the summary after it."""
-        figures = ", ".join(f"{name} {kind}" for name, kind in FIGURES.items())
-        return self._finished.table(f"increment string, new_payments bigint, new_postings bigint, {figures}")
+        counts = ", ".join(f"{name} bigint" for name in ("new_payments", "new_postings", *_COUNTS))
+        return with_match_rate(self._finished.table(f"increment string, {counts}"))
 
     def _merge(self, version: int, payments: DataFrame, postings: DataFrame) -> Facts:
-        self._groups.merge(version, lambda: _keyed(self._regrouped(version, payments, postings)))
-        groups = self._groups.rows_of(version).drop("record_id")
-        self._pairs.merge(version, lambda: _keyed(Reconciliation(groups, self.tolerance).pairs))
-        return recon_summary(self._pairs.read()).first().asDict()
-
-    def _regrouped(self, version: int, payments: DataFrame, postings: DataFrame) -> DataFrame:
+        """The table's new counts are its old ones, less those of the rows replaced, plus those of the rows written."""
         if version == 0:
-            return group_by_id(payments, postings)
-        ids = payments.selectExpr("txn_id AS record_id").union(postings.select("external_id"))
-        arriving = ids.distinct().withColumn("arriving", F.lit(True))
-        earlier = attach(self._groups.read(), arriving, ["record_id"]).where("arriving OR _kind = 'leftover'")
-        earlier = stage(earlier, "reopened")
-        return group_by_id(
-            payments.unionByName(records_of(earlier, PROCESSOR)), postings.unionByName(records_of(earlier, LEDGER))
+            return self._write(version, payments, postings)
+        reopened = self._reopened(version - 1, payments, postings)
+        payments = payments.unionByName(records_of(reopened, PROCESSOR))
+        postings = postings.unionByName(records_of(reopened, LEDGER))
+        written, replaced = run_together(
+            self.spark,
+            lambda: self._write(version, payments, postings),
+            lambda: Reconciliation(reopened, self.tolerance).summary.first(),
         )
+        before = self._finished.facts(self._started.facts(str(version - 1))["increment"])
+        return {name: before[name] - replaced[name] + written[name] for name in _COUNTS}
+
+    def _reopened(self, version: int, payments: DataFrame, postings: DataFrame) -> DataFrame:
+        """The stored groups of the arriving ids, and the open items, all of which the last version holds."""
+        arriving = payments.selectExpr("txn_id AS record_id").union(postings.select("external_id")).dropna().distinct()
+        paired = self._groups.lookup(stage(arriving, "arriving"), as_of=version).where("_kind != 'leftover'")
+        return stage(paired.unionByName(self._groups.changes(version).where("_kind = 'leftover'")), "reopened")
+
+    def _write(self, version: int, payments: DataFrame, postings: DataFrame) -> Facts:
+        self._groups.merge(version, lambda: _keyed(group_by_id(payments, postings)))
+        groups = self._groups.changes(version).drop("record_id")
+        self._pairs.merge(version, lambda: _keyed(Reconciliation(groups, self.tolerance).pairs))
+        return recon_summary(self._pairs.changes(version)).select(*_COUNTS).first().asDict()
 
 
 def _keyed(rows: DataFrame) -> DataFrame:

@@ -81,11 +81,14 @@ def rank_by_surprise(exceptions: DataFrame) -> DataFrame:
     breaks = own_record(exceptions).groupBy(*identity, *named(traits))
     breaks = stage(breaks.agg(F.max("amount").alias("amount"), F.sum("pair_rows").alias("exception_rows")), "breaks")
 
-    compared = breaks.withColumn("usual", _habits(breaks, [], "usual").scalar())
+    compared = breaks
     for owner in ("merchant", "user_id"):
-        compared = attach(compared, _habits(breaks.dropna(subset=[owner]), [owner], f"usual_for_{owner}"), [owner])
-    bits = {trait: _surprise(trait) for trait in _TRAITS}
-    strongest = F.greatest(*(F.struct(value.alias("bits"), F.lit(trait).alias("trait")) for trait, value in bits.items()))
+        compared = attach(compared, _habits(breaks.dropna(subset=[owner]), [owner]), [owner])
+        compared = _with_other_breaks(compared, f"by_{owner}")
+    compared = _with_other_breaks(compared.withColumn("habits", _habits(breaks, []).scalar()), "overall")
+    compared = compared.withColumns({f"{trait}_bits": _surprise(trait) for trait in _TRAITS})
+    bits = {trait: F.col(f"{trait}_bits") for trait in _TRAITS}
+    strongest = F.greatest(*(F.struct(bits[trait].alias("bits"), F.lit(trait).alias("trait")) for trait in _TRAITS))
     scored = compared.select(
         *breaks.columns,
         strongest.trait.alias("unusual_trait"),
@@ -110,18 +113,22 @@ def _magnitude(value: Column) -> Column:
     return F.coalesce(order.cast("string"), F.lit("unknown"))
 
 
-def _habits(breaks: DataFrame, owner: list[str], name: str) -> DataFrame:
+def _habits(breaks: DataFrame, owner: list[str]) -> DataFrame:
     """For each owner, a map from ``trait=value`` to its number of breaks, with the total under ``all``."""
     values = F.array(F.lit("all"), *(F.concat(F.lit(f"{trait}="), trait) for trait in _TRAITS))
     counts = breaks.select(*owner, F.explode(values).alias("value")).groupBy(*owner, "value").count()
-    return counts.groupBy(*owner).agg(F.map_from_entries(F.collect_list(F.struct("value", "count"))).alias(name))
+    return counts.groupBy(*owner).agg(F.map_from_entries(F.collect_list(F.struct("value", "count"))).alias("habits"))
+
+
+def _with_other_breaks(breaks: DataFrame, name: str) -> DataFrame:
+    """Reduce ``habits`` to the counts for the row's own values, without the row, so it cannot make itself usual."""
+    keys = {"breaks": "'all'", **{trait: f"concat('{trait}=', {trait})" for trait in _TRAITS}}
+    counts = ", ".join(f"coalesce(habits[{key}] - 1, 0) AS {field}" for field, key in keys.items())
+    return breaks.withColumn(name, F.expr(f"struct({counts})")).drop("habits")
 
 
 def _surprise(trait: str) -> Column:
-    """The break itself is taken out of every count, so that it cannot make itself look usual."""
-    value = f"concat('{trait}=', {trait})"
-    chance = f"(usual[{value}] - 0.5D) / usual['all']"
-    for habits in ("usual_for_merchant", "usual_for_user_id"):
-        alike, others = (f"coalesce({habits}[{key}] - 1, 0)" for key in (value, "'all'"))
-        chance = f"({alike} + {_PRIOR_BREAKS} * {chance}) / ({others} + {_PRIOR_BREAKS})"
+    chance = f"(overall.{trait} + 0.5D) / (overall.breaks + 1)"
+    for others in ("by_merchant", "by_user_id"):
+        chance = f"({others}.{trait} + {_PRIOR_BREAKS} * {chance}) / ({others}.breaks + {_PRIOR_BREAKS})"
     return F.expr(f"-log2({chance})")

@@ -86,9 +86,10 @@ def heuristic_backfill(pairs: DataFrame, picks: DataFrame) -> DataFrame:
     with no ``entry_id`` or ledger duplicate flag.
     """
     found = picks.select("txn_id", F.struct(*PICKED).alias("_pick"))
-    filled = attach(pairs.where("_merge = 'left_only'"), found, ["txn_id"])
+    seeking = F.expr("_merge = 'left_only' AND txn_id IS NOT NULL")
+    filled = attach(pairs.where(seeking), found, ["txn_id"])
     filled = filled.withColumns({name: F.col(f"_pick.{name}") for name in PICKED}).drop("_pick")
-    return filled.unionByName(pairs.where("_merge != 'left_only'"))
+    return filled.unionByName(pairs.where(~seeking))
 
 
 def consuming_backfill(pairs: DataFrame, picks: DataFrame) -> DataFrame:

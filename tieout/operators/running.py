@@ -18,9 +18,8 @@ from tieout.operators.skew import HotKeys, attach
 from tieout.session import GROUP_ROWS, limit
 from tieout.sources.storage import stage
 
-# At most 2^15 - 1 cut points in all, which bounds both tables that a scan broadcasts.
-_SEARCH_STEPS = 15
-_MAX_CUTS = 2**_SEARCH_STEPS - 1
+# Fewer than 2^16 cut points in all, which bounds both tables that a scan broadcasts.
+_MAX_SEARCH_STEPS = 16
 
 # Random cuts give uneven slices, so the average slice is kept well below the group limit.
 _CUTS_PER_GROUP_LIMIT = 8
@@ -55,37 +54,18 @@ class OrderedScan:
         self.keys = list(keys)
         self.order = list(order)
         self._hot = HotKeys.find(rows, keys)
-        self._cuts = self._sample_cuts(rows) if self._hot else None
-
-    @property
-    def has_hot_groups(self) -> bool:
-        return bool(self._hot)
+        self._cuts, self._search_steps = self._sample_cuts(rows) if self._hot else (None, 0)
 
     def without_hot_copies(self, rows: DataFrame) -> DataFrame:
         """For scans that exact copies cannot affect: drop them if they might overfill a slice."""
         return rows.distinct() if self._hot else rows
 
-    def sliced(self, rows: DataFrame) -> DataFrame:
-        """Add ``_slice``, which ascends with the order inside a hot group and is null elsewhere."""
-        if "_slice" in rows.columns:
-            return rows
-        if not self._hot:
-            return rows.withColumn("_slice", F.lit(None).cast("int"))
-        if self.keys:
-            located = attach(rows, F.broadcast(self._cuts), self.keys)
-        else:
-            located = rows.withColumn("_cuts", self._cuts.scalar())
-        # A binary search for the number of cuts at or before the row.
-        steps = ", ".join(str(2**power) for power in reversed(range(_SEARCH_STEPS)))
-        passed = f"try_element_at(_cuts, found + step) <= struct({', '.join(self.order)})"
-        search = f"aggregate(array({steps}), 0, (found, step) -> IF({passed}, found + step, found))"
-        return located.withColumn("_slice", F.expr(f"IF(_cuts IS NULL, NULL, {search})")).drop("_cuts")
-
     def running(self, rows: DataFrame, **columns: Running) -> DataFrame:
         """Add the named running aggregates. A second call on the result reuses its shuffle."""
         if not self._hot:
             return rows.withColumns(self._windowed(self.keys, columns))
-        rows = self.sliced(rows)
+        if "_slice" not in rows.columns:
+            rows = self._sliced(rows)
         part = [*self.keys, "_slice"]
         local = rows.withColumns(self._windowed(part, columns))
         combined = {name: _COMBINERS[spec.kind](F.col(f"_carry.{name}"), F.col(name)) for name, spec in columns.items()}
@@ -95,6 +75,20 @@ class OrderedScan:
         """Add each row's place in its group, from 1."""
         return self.running(rows, **{name: Running("sum", F.lit(1))})
 
+    def _sliced(self, rows: DataFrame) -> DataFrame:
+        """Add ``_slice``: in a hot group the number of cuts at or before the row, and elsewhere 0."""
+        if self.keys:
+            located = attach(rows, F.broadcast(self._cuts), self.keys)
+        else:
+            located = rows.withColumn("_cuts", self._cuts.scalar())
+        located = located.withColumns({"_place": F.struct(*self.order), "_passed": F.lit(0)})
+        # A binary search. Unrolled, it stays in generated code, where the cuts are not copied for each row.
+        for step in (2**power for power in reversed(range(self._search_steps))):
+            further = f"IF(try_element_at(_cuts, _passed + {step}) <= _place, {step}, 0)"
+            located = located.withColumn("_passed", F.expr(f"_passed + {further}"))
+        # The generator keeps the optimizer from inlining the steps, which would double the expression at each.
+        return located.withColumn("_slice", F.explode(F.array("_passed"))).drop("_cuts", "_place", "_passed")
+
     def _windowed(self, part: Sequence[str], columns: dict[str, Running]) -> dict[str, Column]:
         return {
             name: _AGGREGATES[spec.kind](spec.value).over(spec.frame(part, self.order, spec.inclusive))
@@ -114,16 +108,18 @@ class OrderedScan:
         }
         return slices.select(*self.keys, "_slice", F.struct(*named(earlier)).alias("_carry"))
 
-    def _sample_cuts(self, rows: DataFrame) -> DataFrame:
+    def _sample_cuts(self, rows: DataFrame) -> tuple[DataFrame, int]:
+        """The sorted cut points of each hot group, and how many steps it takes to search them."""
         wanted = _CUTS_PER_GROUP_LIMIT / limit(rows.sparkSession, GROUP_ROWS)
-        fraction = min(0.5, wanted, 0.9 * _MAX_CUTS / self._hot.estimated_rows)
+        fraction = min(0.5, wanted, 2 ** (_MAX_SEARCH_STEPS - 1) / self._hot.estimated_rows)
+        steps = int(1.5 * fraction * self._hot.estimated_rows + 1).bit_length()
         cuts = (
             rows.where(self._hot.test())
             .select(*self.keys, F.struct(*self.order).alias("_cut"))
             .sample(fraction, seed=1)
-            .limit(_MAX_CUTS)
+            .limit(2**steps - 1)
             .groupBy(*self.keys)
             .agg(F.sort_array(F.collect_set("_cut")).alias("_cuts"))
         )
         # Stored, so that every stage and every retry cuts at the same points.
-        return stage(cuts, "cuts")
+        return stage(cuts, "cuts"), steps

@@ -17,7 +17,7 @@ from tieout.sources.audit_tables import has_audit_tables, sink_audit_tables
 from tieout.sources.csv_files import sink_result_csv
 from tieout.sources.deliveries import Delivery, records_path
 from tieout.sources.run_log import Facts, RunLog
-from tieout.sources.storage import output_folder, replace_table, run_together
+from tieout.sources.storage import output_folder, replace_table, run_together, scratch_scope
 from tieout.sources.summaries import report_rows, scan_summary_json, sink_summary_json
 from tieout.sources.tables import read_delivered_lines
 
@@ -39,16 +39,15 @@ def reconcile_deliveries(
     replaces the audit tables if a ``database`` is named. Returns the four results as they read back.
     """
     spark = processor_lines.sparkSession
-    run = reconcile(*_load(processor_lines, ledger_lines, output_dir), tolerance, reuse=True)
-    results = run.results
-    writers = [
-        partial(sink_result_csv, results, output_dir),
-        partial(sink_summary_json, run.summary, f"{output_dir}/summary"),
-    ]
-    if database:
-        tables = {**results, "exceptions": run.explain(run.exceptions)}
-        writers.append(partial(sink_audit_tables, tables, database, f"{output_dir}/audit"))
-    return run_together(spark, *writers)[0]
+    with scratch_scope(spark):
+        run = reconcile(*_load(processor_lines, ledger_lines, output_dir), tolerance, reuse=True)
+        writers = [
+            partial(sink_result_csv, run.results, output_dir),
+            partial(sink_summary_json, run.summary, f"{output_dir}/summary"),
+        ]
+        if database:
+            writers.append(partial(sink_audit_tables, run.explained_results, database, f"{output_dir}/audit"))
+        return run_together(spark, *writers)[0]
 
 
 @dataclass(frozen=True, eq=False)
@@ -72,7 +71,8 @@ class ResumableRun:
         log = RunLog(self._spark, f"{self.output_dir}/log")
         log.insist("parameters", {"source": self.source, "database": self.database, **asdict(self.tolerance)})
         for stage in (self.load, self.match, self.write_results, self.publish_tables, self.summarize, self.report):
-            log.once(stage.__name__, stage)
+            with scratch_scope(self._spark):
+                log.once(stage.__name__, stage)
         # A catalog without a metastore forgets its tables when the application stops.
         if not has_audit_tables(self._spark, self.database):
             self.publish_tables()

@@ -14,7 +14,7 @@ from tieout.operators.tolerances import reconcile_by_terms
 from tieout.operators.verdict import is_match
 from tieout.reconciliation import reconcile
 from tieout.sources import audit_tables
-from tieout.sources.storage import output_folder
+from tieout.sources.storage import output_folder, scratch_scope
 from tieout.sources.summaries import scan_summary_json, sink_summary_json
 from tieout.sources.tables import read_feed, read_feeds, read_narrow_feeds, read_table
 
@@ -40,7 +40,8 @@ def write_run_summary(
 ) -> DataFrame:
     """Publish the five summary figures as a JSON document, and return them as read back."""
     path = f"{output_folder(spark, output_dir, 'summary')}/summary"
-    sink_summary_json(reconcile(*read_narrow_feeds(spark, data_dir), tolerance).summary, path)
+    with scratch_scope(spark):
+        sink_summary_json(reconcile(*read_narrow_feeds(spark, data_dir), tolerance).summary, path)
     return scan_summary_json(spark, path).select(*summary.FIGURES)
 
 
@@ -52,9 +53,10 @@ def publish_audit_tables(
     database: str = "tieout_audit",
 ) -> DataFrame:
     """Replace the four result tables of the audit database, and return their row counts."""
-    run = reconcile(*read_feeds(spark, data_dir), tolerance, reuse=True)
-    tables = {**run.results, "exceptions": run.explain(run.exceptions)}
-    audit_tables.sink_audit_tables(tables, database, f"{output_folder(spark, output_dir, 'audit')}/audit")
+    location = f"{output_folder(spark, output_dir, 'audit')}/audit"
+    with scratch_scope(spark):
+        run = reconcile(*read_feeds(spark, data_dir), tolerance, reuse=True)
+        audit_tables.sink_audit_tables(run.explained_results, database, location)
     return audit_tables.audit_counts(spark, database)
 
 
@@ -67,8 +69,10 @@ def top_exception_reasons(
     k: int = 5,
 ) -> DataFrame:
     """Store the explained exceptions as a SQL table, and return their most frequent combinations of reasons."""
-    tables = {"exceptions": explained_exceptions(spark, data_dir, tolerance)}
-    audit_tables.sink_audit_tables(tables, database, f"{output_folder(spark, output_dir, 'reasons')}/reasons")
+    location = f"{output_folder(spark, output_dir, 'reasons')}/reasons"
+    with scratch_scope(spark):
+        explained = explained_exceptions(spark, data_dir, tolerance)
+        audit_tables.sink_audit_tables({"exceptions": explained}, database, location)
     return audit_tables.top_exception_reasons(spark, database, k)
 
 

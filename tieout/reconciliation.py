@@ -107,7 +107,7 @@ class Reconciliation:
     def unmatched_ledger(self) -> DataFrame:
         return verdict.unmatched_ledger(self.leftovers)
 
-    @property
+    @cached_property
     def results(self) -> dict[str, DataFrame]:
         """The four published results by name."""
         return {
@@ -117,6 +117,11 @@ class Reconciliation:
             "unmatched_ledger": self.unmatched_ledger,
         }
 
+    @property
+    def explained_results(self) -> dict[str, DataFrame]:
+        """The four results as auditors get them, where the exceptions carry their reasons."""
+        return {**self.results, "exceptions": self.explain(self.exceptions)}
+
     @property
     def summary(self) -> DataFrame:
         """One row with the five headline figures."""

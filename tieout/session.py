@@ -48,7 +48,8 @@ def limit(spark: SparkSession, name: str) -> int:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The width of shuffles that adaptive execution cannot resize: as configured, or else one per core."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism)
 
 
 @contextmanager

@@ -5,8 +5,10 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -16,6 +18,8 @@ from tieout.session import preferring
 
 T = TypeVar("T")
 
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``."""
@@ -30,14 +34,30 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Make a new folder in shared storage, which is removed when the application ends."""
-    folder = f"{shared_root(spark)}/tieout-{label}-{uuid.uuid4().hex}"
+    """Make a new folder in shared storage. It is removed when its scope ends, or else the application."""
+    scope = _scope.get()
+    folder = f"{scope or shared_root(spark)}/tieout-{label}-{uuid.uuid4().hex}"
     file_system, path = _locate(spark, folder)
     file_system.mkdirs(path)
-    file_system.deleteOnExit(path)
+    if not scope:
+        file_system.deleteOnExit(path)
     return folder
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free everything that is staged in a ``with`` block when it ends. Its DataFrames are then unusable."""
+    folder = scratch_folder(spark, "scope")
+    entered = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(entered)
+        file_system, path = _locate(spark, folder)
+        file_system.delete(path, True)
+        file_system.cancelDeleteOnExit(path)
+
+
 def output_folder(spark: SparkSession, output_dir: str | None, label: str) -> str:
     """The folder that the caller named, or a scratch folder if there is none."""
     return output_dir.rstrip("/") if output_dir else scratch_folder(spark, label)
@@ -65,7 +85,7 @@ def stage(rows: DataFrame, label: str, partition_by: str | None = None) -> DataF
 def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Submit independent Spark actions at once, so that one fills the cores that another leaves idle."""
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
 
 

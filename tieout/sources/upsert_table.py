@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from tieout.operators.skew import attach
 from tieout.sources.run_log import Facts, RunLog
+from tieout.sources.storage import replace_table
 
 
 class UpsertTable:
@@ -40,11 +41,12 @@ class UpsertTable:
 
         def write() -> Facts:
             changes, live = rows(), self._live_versions()
-            whole = not live or len(live) >= self.fold_every
-            if whole:
-                changes = self._newest([*map(self.rows_of, live), changes])
-            changes.write.parquet(self._folder(version), mode="overwrite")
-            return {"base": version if whole else live[0], "schema": changes.schema.jsonValue()}
+            stored = replace_table(changes, self._folder("changes", version))
+            fold = len(live) >= self.fold_every
+            if fold:
+                replace_table(self._newest([*self._layers(), stored]), self._folder("folded", version))
+            base = live[0] if live and not fold else version
+            return {"base": base, "folded": fold, "schema": changes.schema.jsonValue()}
 
         self._log.once(_name(version), write)
 
@@ -57,15 +59,26 @@ class UpsertTable:
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The current rows, or those as they stood after version ``as_of``."""
+        return self._newest(self._layers(as_of))
+
+    def lookup(self, keys: DataFrame, as_of: int | None = None) -> DataFrame:
+        """Like :meth:`read`, for some distinct keys only. Other rows are dropped before versions are compared."""
+        return self._newest([attach(rows, keys, self.keys, "left_semi") for rows in self._layers(as_of)])
+
+    def changes(self, version: int) -> DataFrame:
+        """The rows that were merged as one version."""
+        return self._stored("changes", version)
+
+    def _layers(self, as_of: int | None = None) -> list[DataFrame]:
         live = self._live_versions(as_of)
         if not live:
             raise FileNotFoundError(f"nothing has been stored in {self.path}")
-        return self._newest([self.rows_of(version) for version in live])
+        base = self._stored("folded" if self._log.facts(_name(live[0]))["folded"] else "changes", live[0])
+        return [base, *map(self.changes, live[1:])]
 
-    def rows_of(self, version: int) -> DataFrame:
-        """The rows that one version wrote."""
+    def _stored(self, kind: str, version: int) -> DataFrame:
         schema = StructType.fromJson(self._log.facts(_name(version))["schema"])
-        return self.spark.read.schema(schema).parquet(self._folder(version))
+        return self.spark.read.schema(schema).parquet(self._folder(kind, version))
 
     def _newest(self, layers: list[DataFrame]) -> DataFrame:
         """Only the keys of the later layers are aggregated, so small changes to a large base stay cheap."""
@@ -86,8 +99,8 @@ class UpsertTable:
             return []
         return versions[versions.index(self._log.facts(_name(versions[-1]))["base"]) :]
 
-    def _folder(self, version: int) -> str:
-        return f"{self.path}/rows/{_name(version)}"
+    def _folder(self, kind: str, version: int) -> str:
+        return f"{self.path}/{kind}/{_name(version)}"
 
 
 def _name(version: int) -> str:

@@ -19,6 +19,7 @@ from tieout.operators.skew import HotKeys, row_salt
 # How far out of order deliveries may be read before the joins treat their rows as too late.
 DISORDER = "2 hours"
 
+_CLOCK_SLACK_HOURS = 3
 _LANES_PER_HOT_ID = 32
 
 
@@ -115,19 +116,22 @@ def live_statuses(payments: DataFrame, postings: DataFrame, tolerance: Tolerance
 
 
 def _clocked(rows: DataFrame, suffix: str) -> DataFrame:
-    """A watermark needs an instant, so the zone-less time of arrival is read as UTC."""
-    clock = F.timestamp_micros(epoch_micros(f"received{suffix}"))
+    """A watermark needs an instant after 1970, so the time of arrival is read as UTC and kept above that."""
+    clock = F.timestamp_micros(F.greatest(epoch_micros(f"received{suffix}"), F.lit(1_000_000)))
     return rows.withColumn(f"clock{suffix}", clock).withWatermark(f"clock{suffix}", DISORDER)
 
 
 def _join_on_arrival(
     payments: DataFrame, postings: DataFrame, hours_before: int, hours_after: int, hot: HotIds, how: str
 ) -> DataFrame:
-    # Calendar intervals keep hours as hours, where an interval literal would follow daylight saving by the day.
+    # The clocks only tell Spark when to forget a row, so they get slack for daylight saving in the
+    # session zone. The zone-less times decide what pairs.
+    window = f"INTERVAL {-hours_before} HOURS AND INTERVAL {hours_after} HOURS"
     conditions = [
         "txn_id = external_id",
-        f"clock_l >= clock_p - make_interval(0, 0, 0, 0, {hours_before})",
-        f"clock_l <= clock_p + make_interval(0, 0, 0, 0, {hours_after})",
+        f"(received_l - received_p BETWEEN {window}) IS TRUE",
+        f"clock_l >= clock_p - INTERVAL {hours_before + _CLOCK_SLACK_HOURS} HOURS",
+        f"clock_l <= clock_p + INTERVAL {hours_after + _CLOCK_SLACK_HOURS} HOURS",
     ]
     # The side on which an id is hot takes one lane per row, and the other side visits them all.
     if hot.payments:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tieout.functions.times import epoch_micros
+from tieout.session import preferring
 from tieout.sources.run_log import Facts, RunLog
 from tieout.sources.storage import run_together
 
@@ -44,7 +45,11 @@ class Replay:
                 self.spark.readStream.schema(table.schema).parquet(self._landing(index, "*"))
                 for index, table in enumerate(self.tables)
             )
-            start(*streams).awaitTermination()
+            # Until the last delivery, the next batch expires old state, so no empty batch is needed for that.
+            last = number == self.deliveries - 1
+            with preferring(self.spark, {"spark.sql.streaming.noDataMicroBatches.enabled": str(last).lower()}):
+                query = start(*streams)
+            query.awaitTermination()
 
     def _land(self, belongs: Column, number: int) -> None:
         writes = (

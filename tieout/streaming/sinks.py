@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tieout.feeds import Feed
-from tieout.session import preferring
+from tieout.session import preferring, shuffle_partitions
 from tieout.sources.csv_files import number_lines, with_file_place
 from tieout.sources.deliveries import Delivery
-from tieout.sources.storage import run_together
+from tieout.sources.storage import run_together, scratch_scope
 from tieout.sources.upsert_table import UpsertTable
 
 Trigger = Mapping[str, object]
@@ -21,11 +21,13 @@ Trigger = Mapping[str, object]
 # Process what has arrived and stop. Pass ``{"processingTime": "1 minute"}`` to keep running instead.
 AVAILABLE_NOW: Trigger = MappingProxyType({"availableNow": True})
 
+_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 # State grows with the feeds, so it is kept on disk unless the session has chosen a state store.
 _STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+    _STATE_PROVIDER: _ROCKSDB,
+    "spark.sql.streaming.join.stateFormatVersion": "3",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
@@ -54,19 +56,22 @@ def ingest_files(
     spark: SparkSession, landing: str, feed: Feed, folder: str, trigger: Trigger = AVAILABLE_NOW
 ) -> StreamingQuery:
     """Append the typed records of each CSV file that appears in ``landing``."""
-    lines = with_file_place(spark.readStream.text(landing))
-    return _start(
-        lines, "append", lambda batch, number: _ingest_batch(feed, folder, number_lines(batch), number), folder, trigger
-    )
+
+    def ingest(batch: DataFrame, number: int) -> None:
+        with scratch_scope(batch.sparkSession):
+            _ingest_batch(feed, folder, number_lines(batch), number)
+
+    return _start(with_file_place(spark.readStream.text(landing)), "append", ingest, folder, trigger)
 
 
 def _ingest_batch(feed: Feed, folder: str, lines: DataFrame, number: int) -> None:
-    delivery = Delivery(lines, feed)
-    run_together(
-        lines.sparkSession,
-        lambda: _write_batch(f"{folder}/rows", delivery.records, number),
-        lambda: _write_batch(f"{folder}/quarantine", delivery.quarantine, number),
-    )
+    with scratch_scope(lines.sparkSession):
+        delivery = Delivery(lines, feed)
+        run_together(
+            lines.sparkSession,
+            lambda: _write_batch(f"{folder}/rows", delivery.records, number),
+            lambda: _write_batch(f"{folder}/quarantine", delivery.quarantine, number),
+        )
 
 
 def _write_batch(table: str, batch: DataFrame, number: int) -> None:
@@ -79,5 +84,6 @@ def _start(
 ) -> StreamingQuery:
     spark = rows.sparkSession
     writer = rows.writeStream.outputMode(mode).foreachBatch(write).trigger(**trigger)
-    with preferring(spark, _STATE_ON_DISK):
+    state = _STATE_ON_DISK if spark.conf.get(_STATE_PROVIDER, _ROCKSDB) == _ROCKSDB else {}
+    with preferring(spark, {**state, "spark.sql.shuffle.partitions": str(shuffle_partitions(spark))}):
         return writer.option("checkpointLocation", f"{folder}/checkpoint").start()
