@@ -23,7 +23,8 @@ STATUSES = ["settled"] * 5 + ["FAILED", "pending", "pending ", "missing_test_onl
 PROCESSOR_HEADER = "txn_id,user_id,merchant,amount,currency,created_at,settled_at,status"
 LEDGER_HEADER = "entry_id,external_id,user_id,amount,currency,posting_date,account,status"
 
-AMOUNT_TEXTS = ["4.20", " +4.2e+00 ", "-.5", "5.", '"4,20"', "$4.20", "(4.20)", "1e999", "Infinity", "4d", "0x10", " NA"]
+GOOD_AMOUNT_TEXTS = ["4.20", " +4.2e+00 ", "-.5", "5."]
+AMOUNT_TEXTS = [*GOOD_AMOUNT_TEXTS, '"4,20"', "$4.20", "(4.20)", "1e999", "Infinity", "4d", "0x10", " NA"]
 DATE_TEXTS = [
     "2026-03-08 02:30:00",
     " 2026-04-17 ",
@@ -155,7 +156,8 @@ def _processor_lines() -> list[dict]:
 
 
 def _ledger_lines() -> list[dict]:
-    plain = [f"L{number},{'T' if number % 4 else 'X'}{number},U1,10.00,USD,2026-04-18,Cash,posted" for number in range(14)]
+    ids = (f"{'T' if number % 4 else 'X'}{number}" for number in range(14))
+    plain = [f"L{number},{text},U1,10.00,USD,2026-04-18,Cash,posted" for number, text in enumerate(ids)]
     dates = [f"L{index},D{index},U1,4.2,USD,{text},Cash,posted" for index, text in enumerate(DATE_TEXTS)]
     narrow = ["posting_date,currency,amount,user_id,external_id", "2026-04-17,USD,7.5,U1,7", "x,USD,y,U1,NULL"]
     return lines_of({"a.csv": [LEDGER_HEADER, *plain, *dates], "b.csv": narrow, "c.csv": ["entry_id,amount", "L1,1"]})
@@ -212,6 +214,11 @@ def _summaries(random: Random) -> list[dict]:
         '{"exceptions_by_type": {"a": 9223372036854775807, "b": 9223372036854775807}}',
     ]
     return [
-        {"run_id": run_id, "book": random.choice("aAb"), "finished_at": at(random.randrange(24) / 2), "summary_json": text}
+        {
+            "run_id": run_id,
+            "book": random.choice("aAb"),
+            "finished_at": at(random.randrange(24) / 2),
+            "summary_json": text,
+        }
         for run_id, text in enumerate(usual + odd)
     ]

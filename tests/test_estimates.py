@@ -44,7 +44,8 @@ def test_lag_quantiles(outcome):
 
 
 def test_weights_count_as_repeated_observations(spark):
-    rows = spark.range(60_000).selectExpr("'a' AS key", "double(id) AS value", "IF(id > 50000, 1 + id % 13, 1) AS weight")
+    weight = "IF(id > 50000, 1 + id % 13, 1) AS weight"
+    rows = spark.range(60_000).selectExpr("'a' AS key", "double(id) AS value", weight)
     observations = [value for value in range(60_000) for _ in range(1 + value % 13 if value > 50_000 else 1)]
     for row in approx_quantiles(rows, "key", {"low": 0.1, "high": 0.9}).collect():
         assert row.observations == len(observations)
@@ -60,12 +61,14 @@ def test_hot_keys(outcome):
         rows = [row for row in records if row["feed"] == feed]
         counts = defaultdict(int)
         for row in rows:
-            for name, value in {id_column: row["record_id"], "user_id": row["user_id"], "merchant": row["merchant"]}.items():
+            keys = {id_column: row["record_id"], "user_id": row["user_id"], "merchant": row["merchant"]}
+            for name, value in keys.items():
                 counts[feed, name, value] += value is not None
         for key, count in counts.items():
             if key in reported:
                 estimate, feed_rows = reported.pop(key)
-                assert feed_rows == len(rows) and count >= 0.001 * feed_rows and abs(estimate - count) <= 0.0005 * feed_rows
+                assert feed_rows == len(rows)
+                assert count >= 0.001 * feed_rows and abs(estimate - count) <= 0.0005 * feed_rows
             else:
                 assert count < 0.002 * len(rows)
     assert not reported
@@ -84,7 +87,8 @@ def test_id_overlap(outcome):
 @runs(estimates.estimate_match_rate, "odd", "medium")
 def test_sampled_match_rate(outcome):
     exact = """SELECT count(*), avg((status = 'matched')::INT) FROM (
-                 FROM id_states QUALIFY received_at = max(received_at) OVER (PARTITION BY record_id)) WHERE payments > 0"""
+                 FROM id_states QUALIFY received_at = max(received_at) OVER (PARTITION BY record_id))
+               WHERE payments > 0"""
     ((ids, rate),) = bag(outcome.sql(exact, "id_states"))
     ((sampled, matched, estimate, error),) = bag(outcome.table)
     assert abs(sampled - 0.05 * ids) <= 5 * math.sqrt(ids * 0.05 * 0.95)

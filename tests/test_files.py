@@ -18,7 +18,12 @@ from tieout.sources.deliveries import Delivery
 from tieout.sources.summaries import report_rows, scan_summary_json
 
 # The malformed text in this module is made up for the tests.
-AMOUNTS = {"4.20": 4.2, " -4.2e+01 ": -42.0, "+.5": 0.5, **dict.fromkeys(["4,20", "$4", "NaN", "1e999", "4d", "\t4", ""])}
+AMOUNTS = {
+    "4.20": 4.2,
+    " -4.2e+01 ": -42.0,
+    "+.5": 0.5,
+    **dict.fromkeys(["4,20", "$4", "NaN", "1e999", "4d", "\t4", ""]),
+}
 TIMES = {
     " 2026-04-17 ": datetime(2026, 4, 17),
     "2026-04-17T01:02:03.25+09:00": datetime(2026, 4, 17, 1, 2, 3, 250_000),
@@ -93,7 +98,8 @@ def test_a_column_list_overrides_the_date_name_rule(spark):
 def test_exports_ascend_in_file_order_and_lose_nothing(outcome):
     is_ledger = outcome.job is files.export_sorted_ledger
     feed, source = (LEDGER, "stored_postings") if is_ledger else (PROCESSOR, "stored_payments")
-    expected = outcome.sql(f"SELECT {', '.join(feed.columns)} FROM {source} ORDER BY {feed.id_column} NULLS LAST", source)
+    sorted_feed = f"SELECT {', '.join(feed.columns)} FROM {source} ORDER BY {feed.id_column} NULLS LAST"
+    expected = outcome.sql(sorted_feed, source)
     assert_same_table(outcome.table.drop_columns("position"), expected)
 
     in_order = expected[feed.id_column].to_pylist()

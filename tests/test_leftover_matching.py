@@ -109,7 +109,10 @@ def test_cleared_sets_agree_within_the_tolerances(outcome):
 
 
 PLANTED_SETS = {
-    "bundle": [*(item(f"T{index}", cents=1000 + index, merchant="Shop") for index in range(40)), item("X1", 24, 40_780)],
+    "bundle": [
+        *(item(f"T{index}", cents=1000 + index, merchant="Shop") for index in range(40)),
+        item("X1", 24, 40_780),
+    ],
     "search": [item("T1", 0, 700, merchant="A"), item("T2", 30, 500), item("X1", 5, 900), item("X2", 60, 303)],
     "period": [*(item(f"T{index}", cents=100, merchant=str(index)) for index in range(20)), item("X1", cents=2002)],
     "crowded": [*(item(f"T{index}", cents=100, merchant=str(index)) for index in range(20)), item("X1", cents=300)],

@@ -69,7 +69,8 @@ def test_match_weights_equal_a_fit_case_by_case(outcome):
         return math.prod(chances[name] if case[name] else 1 - chances[name] for name in names)
 
     def refit(weights: list[float]) -> dict:
-        return {name: (1 + sum(w for w, case in zip(weights, cases) if case[name])) / (2 + sum(weights)) for name in names}
+        agreeing = {name: sum(w for w, case in zip(weights, cases) if case[name]) for name in names}
+        return {name: (1 + agreeing[name]) / (2 + sum(weights)) for name in names}
 
     for _ in range(20 if cases else 0):
         posterior = [1 / (1 + (1 - share) * likelihood(case, u) / (share * likelihood(case, m))) for case in cases]
@@ -103,21 +104,24 @@ def test_the_saved_model_gives_the_same_risks_from_payments_alone(outcome, spark
 
 @runs(payment_forecasts.predict_posting_lag, "odd", "medium", "empty")
 def test_every_newer_pair_gets_a_lag(outcome):
-    expected = outcome.sql("SELECT txn_id, lag_hours FROM posting_lags WHERE settled_at >= '2026-03-01'", "posting_lags")
+    later = "SELECT txn_id, lag_hours FROM posting_lags WHERE settled_at >= '2026-03-01'"
+    expected = outcome.sql(later, "posting_lags")
     assert_same_table(outcome.table.drop_columns("predicted_hours"), expected)
     assert all(math.isfinite(row["predicted_hours"]) for row in outcome.rows)
 
 
 @runs(payment_forecasts.predict_posting_lag, "medium")
 def test_predicted_lags_beat_the_mean_on_held_out_pairs(outcome):
-    ((mean,),) = bag(outcome.sql("SELECT avg(lag_hours) FROM posting_lags WHERE settled_at < '2026-03-01'", "posting_lags"))
+    earlier = "SELECT avg(lag_hours) FROM posting_lags WHERE settled_at < '2026-03-01'"
+    ((mean,),) = bag(outcome.sql(earlier, "posting_lags"))
     scored = outcome.table.to_pandas()
     assert ((scored.lag_hours - scored.predicted_hours) ** 2).mean() <= 0.85 * ((scored.lag_hours - mean) ** 2).mean()
 
 
 @runs(break_patterns.cluster_merchant_faults, "odd", "small", "medium", "empty")
 def test_merchant_clusters_are_tight(outcome):
-    assert_same_table(outcome.table.drop_columns("cluster"), outcome.sql("FROM merchant_fault_shares", "merchant_fault_shares"))
+    expected = outcome.sql("FROM merchant_fault_shares", "merchant_fault_shares")
+    assert_same_table(outcome.table.drop_columns("cluster"), expected)
     merchants = outcome.table.to_pandas()
     within = np.square(merchants[SHARES] - merchants.groupby("cluster")[SHARES].transform("mean")).to_numpy().sum()
     assert set(merchants.cluster) <= set(range(5))
@@ -137,7 +141,9 @@ def test_the_ranking_covers_every_exception_in_order(outcome):
 
 def test_a_break_that_is_usual_elsewhere_stands_out_at_its_own_merchant(spark):
     merchants = {"Slow": {"posting_date": at(5)}, "Short": {"amount": 97.0}}
-    payments = [payment(f"{name}{index}", merchant=name, user_id=f"U{index}") for name in merchants for index in range(40)]
+    payments = [
+        payment(f"{name}{index}", merchant=name, user_id=f"U{index}") for name in merchants for index in range(40)
+    ]
     postings = [posting(row["txn_id"], **merchants[row["merchant"]]) for row in payments]
     payments.append(payment("ODD", merchant="Slow"))
     postings.append(posting("ODD", **merchants["Short"]))

@@ -22,7 +22,8 @@ def drawn(seed: str, key: str | None, fraction: float) -> bool:
 def assert_even(values: list, options: set) -> None:
     counts, share = Counter(values), 1 / len(options)
     assert set(counts) == options
-    assert all(abs(count - len(values) * share) <= 5 * math.sqrt(len(values) * share * (1 - share)) for count in counts.values())
+    deviation = math.sqrt(len(values) * share * (1 - share))
+    assert all(abs(count - len(values) * share) <= 5 * deviation for count in counts.values())
 
 
 @runs(control_tests.derive_postings, "odd", "medium")
@@ -36,7 +37,8 @@ def test_each_payment_derives_one_posting(outcome):
     rows = outcome.rows
     assert all(row["entry_id"][0] == "L" and row["entry_id"][1:].isdigit() for row in rows)
     assert all(row["posting_date"] is None for row in rows if row["settled_at"] is None)
-    assert_even([row["posting_date"] - row["settled_at"] for row in rows if row["settled_at"]], {timedelta(0), timedelta(1)})
+    lags = [row["posting_date"] - row["settled_at"] for row in rows if row["settled_at"]]
+    assert_even(lags, {timedelta(0), timedelta(1)})
     assert_even([row["account"] for row in rows], {"Cash", "Clearing", "Fees"})
 
 

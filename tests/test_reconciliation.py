@@ -85,7 +85,8 @@ def all_cases(spark):
 
 def by_case(run) -> dict[str, list[tuple]]:
     found = {name: [] for name in CASES}
-    for *ids, reasons, flag in run.explain(run.pairs)["txn_id", "external_id", "exception_reasons", "match_flag"].collect():
+    explained = run.explain(run.pairs).select("txn_id", "external_id", "exception_reasons", "match_flag")
+    for *ids, reasons, flag in explained.collect():
         assert flag == (reasons == MATCH)
         found[(ids[0] or ids[1]).split("/")[0]].append((*(text and text.split("/")[1] for text in ids), reasons))
     return {name: sorted(rows, key=str) for name, rows in found.items()}
@@ -117,7 +118,8 @@ def test_tolerances_are_parameters(all_cases):
 
 
 def test_summary_counts_pair_rows_unless_asked_for_source_totals(spark):
-    payments, postings = [payment()] * 2 + [payment("T2"), payment(None)], [posting()] * 2 + [posting("X2"), posting(None)]
+    payments = [payment(), payment(), payment("T2"), payment(None)]
+    postings = [posting(), posting(), posting("X2"), posting(None)]
     assert tuple(reconcile(*feeds(spark, payments, postings)).summary.first()) == (5, 6, 1, 20.0, 7)
     assert tuple(reconcile(*feeds(spark, payments, postings), source_totals=True).summary.first()) == (4, 4, 1, 25.0, 7)
 
@@ -136,7 +138,7 @@ def test_a_flood_of_copies_is_counted_without_listing_its_pairs(spark):
 def test_extra_columns_pass_through_and_shared_names_get_suffixes(spark):
     payments, postings = feeds(spark, [payment(), payment("T2"), payment("T3")], [posting(), *[posting("T2")] * 2])
     payments = payments.withColumns({"note": F.lit("p"), "mandate_id": F.lit("abc"), "a.b": F.lit(1)})
-    postings = postings.withColumns({"Note": F.lit("l"), "txn_id": F.lit("own"), "tags": F.create_map(F.lit(1), F.lit(2))})
+    postings = postings.withColumns({"Note": F.lit("l"), "txn_id": F.lit("own"), "tags": F.expr("map(1, 2)")})
     rows = reconcile(payments, postings).pairs.orderBy("txn_id").collect()
     carried = {"note_p": "p", "Note_l": "l", "mandate_id": "abc", "a.b": 1, "txn_id_l": "own", "tags": {1: 2}}
     assert len(rows) == 4
@@ -145,7 +147,8 @@ def test_extra_columns_pass_through_and_shared_names_get_suffixes(spark):
 
 
 def test_text_feeds_are_normalized(spark):
-    as_text = (rows.select(*(F.col(name).cast("string") for name in rows.columns)) for rows in feeds(spark, [payment()], [posting()]))
+    typed = feeds(spark, [payment()], [posting()])
+    as_text = (rows.select(*(F.col(name).cast("string") for name in rows.columns)) for rows in typed)
     assert reconcile(*as_text).matched.count() == 1
 
 

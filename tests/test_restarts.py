@@ -113,7 +113,8 @@ def test_an_upsert_table_folds_its_versions_without_changing(spark, tmp_path):
     table = UpsertTable(spark, str(tmp_path), ["key"], deleted="value < 0", fold_every=2)
     versions = [[("a", 1), ("a", 2), (None, 3), ("b", 4)], [(None, 5)], [("b", -1), ("c", 6)], [("a", 7)]]
     for version, rows in enumerate(versions):
-        table.merge_batch(version, frame(spark, [{"key": key, "value": value} for key, value in rows], "key string, value int"))
+        batch = [{"key": key, "value": value} for key, value in rows]
+        table.merge_batch(version, frame(spark, batch, "key string, value int"))
     assert bag(table.read()) == {("a", 7): 1, (None, 5): 1, ("c", 6): 1}
     assert bag(table.read(as_of=1)) == {("a", 1): 1, ("a", 2): 1, (None, 5): 1, ("b", 4): 1}
     assert {int(Path(file).parent.name) for file in table.read().inputFiles()} == {2, 3}

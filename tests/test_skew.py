@@ -30,7 +30,8 @@ def cluster(spark):
 @pytest.fixture(scope="module")
 def skewed(cluster):
     """Three quarters of the rows have the null key."""
-    return cluster.range(ROWS, numPartitions=6).selectExpr("id", "IF(id % 4 = 0, id % 500, NULL) AS key", "id % 7 - 3 AS value")
+    rows = cluster.range(ROWS, numPartitions=6)
+    return rows.selectExpr("id", "IF(id % 4 = 0, id % 500, NULL) AS key", "id % 7 - 3 AS value")
 
 
 def largest_share(rows) -> float:

@@ -12,7 +12,8 @@ from tieout.operators.solvers import clear_balanced_sets, compose_clamps, pair_c
 REACH = 4
 THOROUGH = settings(max_examples=300, deadline=None, database=None, derandomize=True)
 
-items = st.lists(st.tuples(st.integers(0, 14), st.integers(0, 99), st.booleans()), max_size=30, unique_by=lambda row: row[1])
+item = st.tuples(st.integers(0, 14), st.integers(0, 99), st.booleans())
+items = st.lists(item, max_size=30, unique_by=lambda row: row[1])
 
 
 def greedy(rows) -> set:

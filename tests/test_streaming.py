@@ -66,6 +66,7 @@ def test_files_are_ingested_once_as_they_land(spark, tmp_path):
         for name, text in files.items():
             (landing / name).write_text(text)
         ingest_files(spark, str(landing), PROCESSOR, table).awaitTermination()
-    assert bag(read_appended(spark, table).select("line_no", "txn_id", "amount")) == {(2, "T1", 1.5): 1, (3, "T2", 2.5): 1}
+    records = read_appended(spark, table).select("line_no", "txn_id", "amount")
+    assert bag(records) == {(2, "T1", 1.5): 1, (3, "T2", 2.5): 1}
     reasons = bag(spark.read.parquet(f"{table}/quarantine").select("reason"))
     assert reasons == {("broken_quoting",): 1, ("rejected_header",): 1, ("rejected",): 1}

@@ -22,7 +22,8 @@ def expected_sql(job: Callable) -> str | None:
 def statement(name: str) -> str:
     """A named statement, complete with everything that it uses."""
     body = _STATEMENTS[name].read_text(encoding="utf-8")
-    used = [entry.strip().split("=") for line in re.findall(r"^-- uses: (.*)$", body, re.M) for entry in line.split(",")]
+    lines = re.findall(r"^-- uses: (.*)$", body, re.MULTILINE)
+    used = [entry.strip().split("=") for line in lines for entry in line.split(",")]
     if not used:
         return body
     tables = ",\n".join(f"{entry[0]} AS MATERIALIZED (\n{statement(entry[-1])})" for entry in used)

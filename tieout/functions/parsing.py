@@ -65,7 +65,9 @@ def parse_amount(text: ColumnOrName) -> Column:
 def parse_iso_time(text: ColumnOrName) -> Column:
     """``yyyy-MM-dd`` with an optional time of day. A zone is discarded, because feeds share one clock."""
     text = as_column(text)
-    return F.when(text.rlike(_ISO_TIME), F.regexp_extract(text, _LOCAL_PART, 1).try_cast("timestamp_ntz"))
+    may_have_zone = F.octet_length(text) > len("yyyy-MM-dd HH:mm:ss")
+    local = F.when(may_have_zone, F.regexp_extract(text, _LOCAL_PART, 1)).otherwise(text)
+    return F.when(text.rlike(_ISO_TIME), local.try_cast("timestamp_ntz"))
 
 
 def parse_formatted_time(text: ColumnOrName, pattern: str) -> Column:

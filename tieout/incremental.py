@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from tieout.feeds import DEFAULT_TOLERANCE, LEDGER, PROCESSOR, Tolerance
 from tieout.operators.id_match import group_by_id, records_of
 from tieout.operators.normalize import normalize_feed
-from tieout.operators.skew import attach
 from tieout.operators.summary import FIGURES, recon_summary, with_match_rate
 from tieout.reconciliation import Reconciliation
 from tieout.sources.run_log import Facts, RunLog

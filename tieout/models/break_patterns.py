@@ -23,6 +23,7 @@ from tieout.sources.tables import read_narrow_feeds
 
 # What describes a break. Each trait has a few dozen possible values.
 _TRAITS = ("reasons", "size", "amount_gap", "delay")
+_HABIT_KEYS = {"breaks": "0L", **{trait: f"xxhash64('{trait}', {trait})" for trait in _TRAITS}}
 
 # How many breaks of its own a merchant or user needs to weigh as much as the wider habit.
 _PRIOR_BREAKS = 10
@@ -114,16 +115,15 @@ def _magnitude(value: Column) -> Column:
 
 
 def _habits(breaks: DataFrame, owner: list[str]) -> DataFrame:
-    """For each owner, a map from ``trait=value`` to its number of breaks, with the total under ``all``."""
-    values = F.array(F.lit("all"), *(F.concat(F.lit(f"{trait}="), trait) for trait in _TRAITS))
+    """For each owner, its number of breaks in all and with each value of each trait, as a map."""
+    values = F.array(*map(F.expr, _HABIT_KEYS.values()))
     counts = breaks.select(*owner, F.explode(values).alias("value")).groupBy(*owner, "value").count()
     return counts.groupBy(*owner).agg(F.map_from_entries(F.collect_list(F.struct("value", "count"))).alias("habits"))
 
 
 def _with_other_breaks(breaks: DataFrame, name: str) -> DataFrame:
     """Reduce ``habits`` to the counts for the row's own values, without the row, so it cannot make itself usual."""
-    keys = {"breaks": "'all'", **{trait: f"concat('{trait}=', {trait})" for trait in _TRAITS}}
-    counts = ", ".join(f"coalesce(habits[{key}] - 1, 0) AS {field}" for field, key in keys.items())
+    counts = ", ".join(f"coalesce(habits[{key}] - 1, 0) AS {field}" for field, key in _HABIT_KEYS.items())
     return breaks.withColumn(name, F.expr(f"struct({counts})")).drop("habits")
 
 

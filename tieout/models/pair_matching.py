@@ -97,7 +97,8 @@ def learn_pair_matcher(
     decided = queue.where(earlier & F.col("same_payment").isNotNull())
     path = f"{output_folder(spark, output_dir, 'model')}/pair_matcher_model"
     model = fit_classifier(decided, list(features), "same_payment", path, _PAIR_SLOTS)
-    return with_chance(queue.where(~earlier), model, "score").selectExpr(*key, "score", "score >= 0.5 AS predicted_same")
+    scored = with_chance(queue.where(~earlier), model, "score")
+    return scored.selectExpr(*key, "score", "score >= 0.5 AS predicted_same")
 
 
 def learn_match_weights(

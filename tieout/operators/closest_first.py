@@ -73,7 +73,8 @@ def _pair_facing_queues(queued: DataFrame, reach_micros: int) -> DataFrame:
     def offer(direction: str) -> Column:
         other = F.expr(f"IF(is_payment, posting_{direction}, payment_{direction})")
         away = F.abs(other.micros - F.col("micros"))
-        return F.when(away < reach_micros, F.struct(away.alias("away"), other.record_id.alias("id"), other.micros.alias("at")))
+        terms = F.struct(away.alias("away"), other.record_id.alias("id"), other.micros.alias("at"))
+        return F.when(away < reach_micros, terms)
 
     instants = queued.groupBy(*BLOCK, "micros").agg(
         head("is_payment").alias("payment"), head("NOT is_payment").alias("posting")

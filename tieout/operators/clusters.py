@@ -13,7 +13,8 @@ from tieout.sources.storage import stage
 def break_clusters(items: DataFrame, days: int) -> DataFrame:
     """One row for each residual id that has a candidate, with its cluster's smallest ``txn_id`` and size."""
     links = anchor_links(stage(matchable(items), "residuals"), days).selectExpr(
-        "concat(IF(is_payment, 'p', 'l'), record_id) AS node", "concat(IF(is_payment, 'l', 'p'), anchor_id) AS neighbour"
+        "concat(IF(is_payment, 'p', 'l'), record_id) AS node",
+        "concat(IF(is_payment, 'l', 'p'), anchor_id) AS neighbour",
     )
     members = connected_components(links).selectExpr(
         "component", "IF(startswith(node, 'p'), 'processor', 'ledger') AS feed", "substring(node, 2) AS record_id"

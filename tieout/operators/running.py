@@ -84,8 +84,8 @@ class OrderedScan:
         located = located.withColumns({"_place": F.struct(*self.order), "_passed": F.lit(0)})
         # A binary search. Unrolled, it stays in generated code, where the cuts are not copied for each row.
         for step in (2**power for power in reversed(range(self._search_steps))):
-            further = f"IF(try_element_at(_cuts, _passed + {step}) <= _place, {step}, 0)"
-            located = located.withColumn("_passed", F.expr(f"_passed + {further}"))
+            further = f"IF(try_element_at(_cuts, _passed | {step}) <= _place, {step}, 0)"
+            located = located.withColumn("_passed", F.expr(f"_passed | {further}"))
         # The generator keeps the optimizer from inlining the steps, which would double the expression at each.
         return located.withColumn("_slice", F.explode(F.array("_passed"))).drop("_cuts", "_place", "_passed")
 

@@ -88,8 +88,10 @@ def _clear_by_period(items: DataFrame, tolerance: Tolerance, crowded_above: int)
     crowds = items.groupBy(*stretch).agg(F.count("*").alias("size"), balances.alias("balances"))
     items = attach(items, crowds.where(F.col("size") > crowded_above), stretch)
 
-    crowded = items.where("size IS NOT NULL").withColumns(
-        {"set_key": F.when(F.col("balances"), _digest(*stretch)), "outcome": F.expr("IF(balances, 'period', 'crowded')")}
+    crowded = (
+        items.where("size IS NOT NULL")
+        .withColumn("set_key", F.when(F.col("balances"), _digest(*stretch)))
+        .withColumn("outcome", F.expr("IF(balances, 'period', 'crowded')"))
     )
     quiet = items.where("size IS NULL")
     found = map_sorted_groups(

@@ -28,7 +28,8 @@ def apply_ledger_corrections(spark: SparkSession, data_dir: str, output_dir: str
 def rerun_after_corrections(spark: SparkSession, data_dir: str, tolerance: Tolerance = DEFAULT_TOLERANCE) -> DataFrame:
     """The payments that the ledger corrections resolve, break, or tie to another posting."""
     payments, postings = read_narrow_feeds(spark, data_dir, "entry_id")
-    ledgers = {"before": postings, "after": corrected_ledger(postings, read_table(spark, data_dir, "ledger_corrections"))}
+    corrections = read_table(spark, data_dir, "ledger_corrections")
+    ledgers = {"before": postings, "after": corrected_ledger(postings, corrections)}
 
     def states(when: str) -> DataFrame:
         """Matches by id, the great majority, are left out: they are what the absence of a row means."""
@@ -46,7 +47,13 @@ def rerun_after_corrections(spark: SparkSession, data_dir: str, tolerance: Toler
         before.join(after, "txn_id", "full")
         .withColumns({when: F.coalesce(when, matched_by_id) for when in ledgers})
         .where("before != after")
-        .selectExpr("txn_id", *(f"{when}.{what} AS {what}_{when}" for what in ("state", "external_id") for when in ledgers))
+        .selectExpr(
+            "txn_id",
+            "before.state AS state_before",
+            "after.state AS state_after",
+            "before.external_id AS external_id_before",
+            "after.external_id AS external_id_after",
+        )
     )
 
 

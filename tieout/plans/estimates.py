@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.feeds import DEFAULT_TOLERANCE, FEEDS, LEDGER, PROCESSOR, Feed, Tolerance
@@ -38,7 +38,10 @@ def approx_exception_users(
     sketches = (
         by_exception_type(exceptions.dropna(subset=["user_id", "event_at"]))
         .groupBy("exception_type", month_of("event_at").alias("event_month"))
-        .agg(total("pair_rows").alias("exception_rows"), F.hll_sketch_agg(F.xxhash64("user_id"), _HLL_BITS).alias("users"))
+        .agg(
+            total("pair_rows").alias("exception_rows"),
+            F.hll_sketch_agg(F.xxhash64("user_id"), _HLL_BITS).alias("users"),
+        )
     )
     stored = replace_table(sketches, f"{output_folder(spark, output_dir, 'sketches')}/exception_users")
     levels = ["exception_type", "event_month"]
@@ -54,7 +57,8 @@ def approx_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     # Without the columns that do not bear on the lag, more records of a repeated id are copies.
     groups = groups.drop(*(name + feed.suffix for name in ("user_id", "amount", "currency") for feed in FEEDS))
     pairs = single_pairs(groups).withColumn("pair_rows", F.lit(1)).unionByName(repeated_pairs(groups, weighted=True))
-    lags = pairs.select("merchant", lag_hours("settled_at", "posting_date").alias("value"), F.expr("pair_rows AS weight"))
+    lag = lag_hours("settled_at", "posting_date")
+    lags = pairs.select("merchant", lag.alias("value"), F.col("pair_rows").alias("weight"))
     quantiles = approx_quantiles(lags.dropna(), "merchant", {"p50_hours": 0.5, "p90_hours": 0.9, "p99_hours": 0.99})
     return quantiles.withColumnRenamed("observations", "pairs")
 
@@ -65,7 +69,7 @@ def approx_hot_keys(spark: SparkSession, data_dir: str, min_share: float = 0.001
     def sketched(feed: Feed) -> DataFrame:
         columns = _KEY_COLUMNS[feed]
         frequent = ", ".join(f"'{name}', approx_top_k({name}, {_TRACKED_KEYS}, {_TRACKED_KEYS})" for name in columns)
-        sharded = read_feed(spark, data_dir, feed).select(*columns, (F.spark_partition_id() % _SKETCH_SHARDS).alias("shard"))
+        sharded = read_feed(spark, data_dir, feed).select(*columns, _shard())
         return sharded.groupBy("shard").agg(F.count("*").alias("rows"), F.expr(f"map({frequent}) AS frequent"))
 
     shards = stage(stack_feeds(map(sketched, FEEDS)), "frequent-keys")
@@ -87,7 +91,7 @@ def approx_id_overlap(spark: SparkSession, data_dir: str, output_dir: str | None
     def store_sketch(feed: Feed) -> DataFrame:
         # Ids are hashed first, because the sketch would skip the empty text, which is an id too.
         ids = read_feed(spark, data_dir, feed).select(feed.id_column).dropna()
-        sharded = ids.select(F.xxhash64(feed.id_column).alias("id"), (F.spark_partition_id() % _SKETCH_SHARDS).alias("shard"))
+        sharded = ids.select(F.xxhash64(feed.id_column).alias("id"), _shard())
         shards = sharded.groupBy("shard").agg(F.theta_sketch_agg("id", _THETA_BITS).alias("ids"))
         return replace_table(shards.agg(F.theta_union_agg("ids", _THETA_BITS).alias("ids")), f"{folder}/{feed.name}")
 
@@ -119,3 +123,7 @@ def estimate_match_rate(
         .withColumn("match_rate", F.try_divide("matched_ids", "sampled_ids"))
         .withColumn("standard_error", F.expr("sqrt(try_divide(match_rate * (1 - match_rate), sampled_ids))"))
     )
+
+
+def _shard() -> Column:
+    return (F.spark_partition_id() % _SKETCH_SHARDS).alias("shard")

@@ -36,7 +36,8 @@ def id_pair_checks(spark: SparkSession, data_dir: str, tolerance: Tolerance = DE
 def id_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payments and postings whose id the other feed does not know."""
     feed = "IF(is_payment, 'processor', 'ledger') AS feed"
-    return _residuals(spark, data_dir).selectExpr(feed, "record_id", "user_id", "amount", "cents", "currency", "event_at")
+    columns = ["record_id", "user_id", "amount", "cents", "currency", "event_at"]
+    return _residuals(spark, data_dir).selectExpr(feed, *columns)
 
 
 def heuristic_candidates(spark: SparkSession, data_dir: str, tolerance: Tolerance = DEFAULT_TOLERANCE) -> DataFrame:

@@ -8,7 +8,8 @@ WITH layout AS (
 ), both_feeds AS (
   SELECT 'processor' AS feed, * FROM stored_payments UNION ALL BY NAME SELECT 'ledger' AS feed, * FROM stored_postings
 ), cells AS (
-  SELECT * FROM (SELECT COLUMNS(*)::VARCHAR FROM (SELECT * REPLACE (if(amount = 0, 0, amount) AS amount) FROM both_feeds))
+  SELECT * FROM (SELECT COLUMNS(*)::VARCHAR
+                 FROM (SELECT * REPLACE (if(amount = 0, 0, amount) AS amount) FROM both_feeds))
   UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(* EXCLUDE (feed))))
 )
 SELECT feed, column_name, count(cells.feed) AS total_rows, total_rows - count(cell) AS missing_rows,

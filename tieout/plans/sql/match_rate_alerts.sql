@@ -1,5 +1,6 @@
 -- uses: reconcile_feeds
-SELECT *, matched / payments AS match_rate, sum(matched) OVER week_before / sum(payments) OVER week_before AS baseline_rate,
+SELECT *, matched / payments AS match_rate,
+       sum(matched) OVER week_before / sum(payments) OVER week_before AS baseline_rate,
        (baseline_rate - match_rate > 0.10::DOUBLE) IS TRUE AS alert
 FROM (SELECT settled_at::DATE AS settled_day, count(DISTINCT txn_id) AS payments,
              count(DISTINCT txn_id) FILTER (match_flag) AS matched

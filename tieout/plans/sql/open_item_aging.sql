@@ -10,7 +10,8 @@ WITH items AS (
 SELECT feed, currency,
        CASE WHEN event_at IS NULL THEN 'undated' WHEN event_at > TIMESTAMP '2026-04-01' THEN 'future'
             WHEN age <= 2 THEN '0-2' WHEN age <= 7 THEN '3-7' WHEN age <= 30 THEN '8-30' ELSE '31+' END AS age_bucket,
-       count(*) AS items, coalesce(sum(cents), 0)::BIGINT AS net_cents, coalesce(sum(abs(cents)), 0)::BIGINT AS gross_cents
+       count(*) AS items, coalesce(sum(cents), 0)::BIGINT AS net_cents,
+       coalesce(sum(abs(cents)), 0)::BIGINT AS gross_cents
 FROM (SELECT *, round_even(amount * 100, 0)::BIGINT AS cents, date_sub('day', event_at, TIMESTAMP '2026-04-01') AS age
       FROM items)
 GROUP BY ALL

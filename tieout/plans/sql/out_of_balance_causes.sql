@@ -7,5 +7,6 @@ SELECT currency_p AS currency,
        max(abs(l - p))::BIGINT AS largest_cents
 FROM (SELECT *, round_even(amount_p * 100, 0)::HUGEINT AS p, round_even(amount_l * 100, 0)::HUGEINT AS l
       FROM explained_exceptions)
-WHERE contains(exception_reasons, 'amount_out_of_tolerance') AND NOT regexp_matches(exception_reasons, 'currency|duplicate')
+WHERE contains(exception_reasons, 'amount_out_of_tolerance')
+  AND NOT regexp_matches(exception_reasons, 'currency|duplicate')
 GROUP BY ALL

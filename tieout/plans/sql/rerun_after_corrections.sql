@@ -1,7 +1,8 @@
 -- uses: payments=payments_twice, postings=postings_before_and_after, both_passes
 WITH states AS (
   SELECT run, txn_id, external_id,
-         CASE WHEN bool_or(match_flag) THEN 'matched' WHEN external_id IS NULL THEN 'unposted' ELSE 'exception' END AS state
+         CASE WHEN bool_or(match_flag) THEN 'matched' WHEN external_id IS NULL THEN 'unposted'
+              ELSE 'exception' END AS state
   FROM both_passes GROUP BY 1, 2, 3
 )
 SELECT txn_id, b.state AS state_before, a.state AS state_after, b.external_id AS external_id_before,

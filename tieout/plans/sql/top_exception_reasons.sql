@@ -1,2 +1,3 @@
 -- uses: explained_exceptions
-SELECT exception_reasons, count(*) AS n FROM explained_exceptions GROUP BY ALL ORDER BY n DESC, exception_reasons LIMIT 5
+SELECT exception_reasons, count(*) AS n FROM explained_exceptions
+GROUP BY ALL ORDER BY n DESC, exception_reasons LIMIT 5

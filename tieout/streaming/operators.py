@@ -84,7 +84,8 @@ def overdue_payments(
     right = postings.where("external_id IS NOT NULL").selectExpr("external_id", "received_at AS received_l")
     # One posting per id and delivery is enough, so a payment never meets all copies of a stand-in id.
     arrivals = _clocked(right, "_l").dropDuplicates(["external_id", "clock_l"])
-    joined = _join_on_arrival(_clocked(left, "_p"), arrivals, lookback_hours, deadline_hours, HotIds(hot.payments), "left")
+    lanes = HotIds(payments=hot.payments)
+    joined = _join_on_arrival(_clocked(left, "_p"), arrivals, lookback_hours, deadline_hours, lanes, "left")
     return joined.where("external_id IS NULL").selectExpr(
         "txn_id",
         "user_id",

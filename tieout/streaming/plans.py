@@ -64,7 +64,11 @@ def stream_id_match(
     folder = f"{output_folder(spark, output_dir, 'stream')}/id_pairs"
     replay = Replay(read_narrow_feeds(spark, data_dir, "entry_id", "received_at"), folder, deliveries)
     hot = _hot_ids(replay)
-    replay.in_arrival_order(lambda *feeds: append_to(operators.pairs_by_id(*feeds, tolerance, within_hours, hot), folder))
+
+    def start(*feeds: DataFrame) -> StreamingQuery:
+        return append_to(operators.pairs_by_id(*feeds, tolerance, within_hours, hot), folder)
+
+    replay.in_arrival_order(start)
     return read_appended(spark, folder)
 
 
@@ -102,7 +106,11 @@ def stream_overdue_payments(
 
 
 def stream_control_totals(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = DELIVERIES, late_hours: int = 72
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    deliveries: int = DELIVERIES,
+    late_hours: int = 72,
 ) -> DataFrame:
     """Keep daily ledger totals per account and currency, restating earlier days when late postings arrive."""
     folder = f"{output_folder(spark, output_dir, 'stream')}/control_totals"
