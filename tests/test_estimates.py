@@ -5,7 +5,7 @@ from collections import defaultdict
 
 import pytest
 
-from tests.support import bag, runs
+from tests.support import at, bag, payment, posting, runs, write_data_folder
 from tieout.operators.quantiles import approx_quantiles
 from tieout.plans import estimates
 
@@ -43,6 +43,21 @@ def test_lag_quantiles(outcome):
             assert_near_rank(row[f"p{percent}_hours"], lags[row["merchant"]], percent / 100)
 
 
+def test_lag_quantiles_of_an_id_that_floods_both_feeds(spark, tmp_path):
+    settled, posted = [hour**2 % 997 for hour in range(900)], [hour**3 % 2003 for hour in range(700)]
+    payments = [payment(settled_at=at(hours=hour), merchant="AB"[hour % 9 == 0]) for hour in settled]
+    postings = [posting(posting_date=at(hours=hour)) for hour in posted]
+    folder = write_data_folder(tmp_path, processor_transactions=payments, ledger_postings=postings)
+    rows = estimates.approx_lag_quantiles(spark, folder).collect()
+    assert {row.merchant for row in rows} == {"A", "B", None}
+    for row in rows:
+        starts = [hour for hour in settled if row.merchant in (None, "AB"[hour % 9 == 0])]
+        lags = sorted(end - start for start in starts for end in posted)
+        assert row.pairs == len(lags)
+        for percent in (50, 90, 99):
+            assert_near_rank(row[f"p{percent}_hours"], lags, percent / 100)
+
+
 def test_weights_count_as_repeated_observations(spark):
     weight = "IF(id > 50000, 1 + id % 13, 1) AS weight"
     rows = spark.range(60_000).selectExpr("'a' AS key", "double(id) AS value", weight)

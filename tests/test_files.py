@@ -94,7 +94,7 @@ def test_a_column_list_overrides_the_date_name_rule(spark):
     assert bag(dates) == {("a", 2, "due", "yyyy/MM/dd HH:mm", datetime(2026, 5, 1, 13, 5)): 1}
 
 
-@runs([files.export_sorted_ledger, steps.export_sorted_payments], "odd", "empty")
+@runs([files.export_sorted_ledger, steps.export_sorted_payments], "odd", "hot", "empty")
 def test_exports_ascend_in_file_order_and_lose_nothing(outcome):
     is_ledger = outcome.job is files.export_sorted_ledger
     feed, source = (LEDGER, "stored_postings") if is_ledger else (PROCESSOR, "stored_payments")

@@ -109,12 +109,13 @@ def test_cleared_sets_agree_within_the_tolerances(outcome):
 
 
 PLANTED_SETS = {
+    "number": [item("T77", 0, 1000), item("EXTT77", 1, 970), item("X-0077 fee", 50, 28)],
     "bundle": [
         *(item(f"T{index}", cents=1000 + index, merchant="Shop") for index in range(40)),
         item("X1", 24, 40_780),
     ],
     "search": [item("T1", 0, 700, merchant="A"), item("T2", 30, 500), item("X1", 5, 900), item("X2", 60, 303)],
-    "period": [*(item(f"T{index}", cents=100, merchant=str(index)) for index in range(20)), item("X1", cents=2002)],
+    "period": [*(item(f"T{index}", cents=100, merchant=str(index)) for index in range(20)), item("X99", cents=2002)],
     "crowded": [*(item(f"T{index}", cents=100, merchant=str(index)) for index in range(20)), item("X1", cents=300)],
     "open": [item("T1", 0, 700, merchant="A"), item("T2", 0, 500), item("X1", 72, 1200)],
 }

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tests.support import at, bag, feeds, payment, posting
 from tieout import MissingColumnsError, Tolerance, reconcile
+from tieout.operators.summary import exceptions_by_type
+from tieout.operators.verdict import by_exception_type
 
 MATCH = ""
 NO_POSTING, NO_PAYMENT = "missing_in_ledger", "missing_in_processor"
@@ -135,6 +137,18 @@ def test_a_flood_of_copies_is_counted_without_listing_its_pairs(spark):
     assert bag(run.weighted_exceptions.select("pair_rows")) == {(copies**2,): 1}
 
 
+@pytest.mark.parametrize("exact_amounts", [False, True])
+def test_counted_labels_equal_listed_ones_at_the_edge_of_the_tolerance(hot_spark, exact_amounts):
+    edges = [amount + step for amount in (-0.05, 0.0, 100.0, 458.03) for step in (-0.05, 0.0, 0.05)]
+    amounts = [None, 458.08, *edges, *(math.nextafter(edge, way) for edge in edges for way in (-math.inf, math.inf))]
+    times = [None, at(0), at(3), at(3, microseconds=-1), at(-3)]
+    records = [(amount, times[index % len(times)]) for index, amount in enumerate(amounts)]
+    both = feeds(hot_spark, *([side("T1", *record) for record in records] for side in (payment, posting)))
+    run = reconcile(*both, exact_amounts=exact_amounts)
+    listed = exceptions_by_type(by_exception_type(run.explain(run.exceptions)))
+    assert bag(exceptions_by_type(run.labelled_records)) == bag(listed)
+
+
 def test_extra_columns_pass_through_and_shared_names_get_suffixes(spark):
     payments, postings = feeds(spark, [payment(), payment("T2"), payment("T3")], [posting(), *[posting("T2")] * 2])
     payments = payments.withColumns({"note": F.lit("p"), "mandate_id": F.lit("abc"), "a.b": F.lit(1)})

@@ -104,9 +104,9 @@ def test_corrections_apply_in_any_order_and_any_number_of_times(spark, data, tmp
     for portion in (newest, corrections.exceptAll(newest), newest):
         ledger.merge(portion)
     assert_same_table(ledger.read().toArrow(), query(data["odd"], expected_sql(changes.apply_ledger_corrections)))
-    quarantined = spark.read.parquet(str(tmp_path / "quarantine")).select("change_id")
+    quarantined = ledger.quarantine.read().select("change_id")
     invalid = corrections.where("entry_id IS NULL OR change_type = 'UPSERT'").select("change_id")
-    assert set(bag(quarantined)) == set(bag(invalid))
+    assert bag(quarantined) == bag(invalid.distinct())
 
 
 def test_an_upsert_table_folds_its_versions_without_changing(spark, tmp_path):

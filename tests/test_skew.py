@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.support import bag, plan_of, runs
 from tieout.operators.running import OrderedScan, Running
-from tieout.operators.skew import HotKeys, attach, grid_join, with_group_totals
+from tieout.operators.skew import HotKeys, attach, grid_join, salted, with_group_totals
 from tieout.plans import audit, investigation
 from tieout.session import GROUP_ROWS
 
@@ -52,7 +52,14 @@ def test_group_totals(skewed):
 
 
 def test_exact_copies_are_spread_too(skewed):
-    assert largest_share(with_group_totals(skewed.select("key"), ["key"], {"rows": F.count("*")})) < 0.45
+    copies = skewed.select("key").repartition(2, F.lit(0))
+    assert largest_share(with_group_totals(copies, ["key"], {"rows": F.count("*")})) < 0.25
+
+
+def test_salts_do_not_depend_on_the_order_in_which_rows_arrive(skewed):
+    orders = (skewed.sortWithinPartitions(order).select("key", "value").checkpoint() for order in ("id", F.desc("id")))
+    first, second = (bag(salted(rows, F.col("key").isNull())) for rows in orders)
+    assert first == second
 
 
 def test_running_aggregates(skewed):

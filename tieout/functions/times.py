@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tieout.functions.columns import ColumnOrName, as_column
 
-MICROS_PER_DAY = 86_400_000_000
+MICROS_PER_HOUR = 3_600_000_000
+MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
 # Longer than the whole calendar, yet short enough to add to any date without overflow.
 _UNLIMITED_DAYS = 4_000_000
@@ -31,7 +32,7 @@ def day_gap(a: ColumnOrName, b: ColumnOrName) -> Column:
 
 def lag_hours(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Hours from ``start`` to ``end``, with fractions and sign."""
-    return _micros(start, end) / 3_600_000_000
+    return _micros(start, end) / MICROS_PER_HOUR
 
 
 def epoch_micros(time: ColumnOrName) -> Column:

@@ -14,10 +14,11 @@ from tieout.feeds import DEFAULT_TOLERANCE, Tolerance
 from tieout.functions.columns import named
 from tieout.functions.money import cents
 from tieout.functions.times import lag_hours
+from tieout.operators.id_match import repeated_payments, stored_id_groups
 from tieout.operators.running import OrderedScan
 from tieout.operators.skew import attach
 from tieout.operators.verdict import exception_labels, own_record
-from tieout.reconciliation import reconcile
+from tieout.reconciliation import Reconciliation, reconcile
 from tieout.sources.storage import stage
 from tieout.sources.tables import read_narrow_feeds
 
@@ -28,6 +29,9 @@ _HABIT_KEYS = {"breaks": "0L", **{trait: f"xxhash64('{trait}', {trait})" for tra
 # How many breaks of its own a merchant or user needs to weigh as much as the wider habit.
 _PRIOR_BREAKS = 10
 
+# An id with more records than this in each feed is a stand-in, not one payment.
+_FLOOD_RECORDS = 200
+
 
 def cluster_merchant_faults(
     spark: SparkSession,
@@ -61,8 +65,16 @@ def cluster_merchant_faults(
 
 
 def rank_unusual_exceptions(spark: SparkSession, data_dir: str, tolerance: Tolerance = DEFAULT_TOLERANCE) -> DataFrame:
-    """Rank exceptions by how unlike their merchant's and user's usual breaks they are."""
-    return rank_by_surprise(reconcile(*read_narrow_feeds(spark, data_dir, "merchant"), tolerance).weighted_exceptions)
+    """Rank exceptions by how unlike their merchant's and user's usual breaks they are.
+
+    Where an id floods both feeds, its combinations say nothing, so each payment is ranked on its own values.
+    """
+    groups = stored_id_groups(*read_narrow_feeds(spark, data_dir, "merchant"))
+    flooded = F.least("_payments", "_postings") > _FLOOD_RECORDS
+    floods = repeated_payments(groups.where(flooded))
+    floods = floods.withColumn("exception_reasons", F.lit("duplicate_processor;duplicate_ledger"))
+    others = Reconciliation(groups.where(~flooded), tolerance).weighted_exceptions
+    return rank_by_surprise(others.unionByName(floods, allowMissingColumns=True))
 
 
 def rank_by_surprise(exceptions: DataFrame) -> DataFrame:

@@ -41,8 +41,8 @@ class StoredLedger:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.path = path
         self._table = UpsertTable(spark, f"{path}/ledger", ["entry_id"])
+        self.quarantine = UpsertTable(spark, f"{path}/quarantine", ["change_id"])
 
     def create(self, postings: DataFrame) -> None:
         """Store the opening ledger, unless there is one."""
@@ -55,14 +55,12 @@ class StoredLedger:
 
     def merge(self, changes: DataFrame) -> None:
         """Apply the changes that are newer than what the ledger has, and quarantine the invalid ones."""
-        version = self._table.next_version()
-        invalid_changes(changes).write.parquet(f"{self.path}/quarantine/merge={version}", mode="overwrite")
+        self.quarantine.merge(self.quarantine.next_version(), lambda: invalid_changes(changes))
         changed = self._table.read().where("change_id IS NOT NULL")
         applied = changed.selectExpr("entry_id", "struct(changed_at, change_id) AS applied")
         newer = "applied IS NULL OR struct(changed_at, change_id) > applied"
-        self._table.merge(
-            version, lambda: latest_changes(changes).join(applied, "entry_id", "left").where(newer).drop("applied")
-        )
+        winners = latest_changes(changes).join(applied, "entry_id", "left").where(newer).drop("applied")
+        self._table.merge(self._table.next_version(), lambda: winners)
 
     def read(self) -> DataFrame:
         """The current postings, each with the ``change_id`` that wrote it, if any."""

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tieout.operators.running import OrderedScan, Running
 
-# A sketch is read at this many evenly spaced ranks. With its accuracy, a rank is off by under 0.2%.
+# A sketch is read at this many evenly spaced ranks. With its accuracy, a rank is off by at most 0.15%.
 _SKETCH_POINTS = 400
-_SKETCH_ACCURACY = 2_000
+_SKETCH_ACCURACY = 4_000
 
 
 def exact_percentile(rows: DataFrame, keys: list[str], percent: int) -> DataFrame:
@@ -31,15 +31,11 @@ def approx_quantiles(rows: DataFrame, key: str, quantiles: Mapping[str, float])
     sketch, and the sketches are merged through a fixed number of points. ``observations`` is exact.
     """
     bits = F.explode(F.sequence(F.lit(0), F.length(F.bin("weight")) - 1))
-    ranks = ", ".join(f"{(point + 0.5) / _SKETCH_POINTS}D" for point in range(_SKETCH_POINTS))
     sketches = (
         rows.withColumn("bit", bits)
         .where("getbit(weight, bit) = 1")
         .groupingSets([[key, "bit"], ["bit"]], key, "bit")
-        .agg(
-            F.count("*").alias("rows"),
-            F.expr(f"percentile_approx(value, array({ranks}), {_SKETCH_ACCURACY}) AS points"),
-        )
+        .agg(F.count("*").alias("rows"), _sketch_points())
     )
     group = Window.partitionBy(key)
     points = (
@@ -52,3 +48,26 @@ def approx_quantiles(rows: DataFrame, key: str, quantiles: Mapping[str, float])
         F.expr(f"sum(weight) DIV {_SKETCH_POINTS} AS observations"),
         *(F.expr(f"min(IF(up_to >= {rank}D * `all`, value, NULL)) AS {name}") for name, rank in quantiles.items()),
     )
+
+
+def condensed(rows: DataFrame, keys: list[str], size: str) -> DataFrame:
+    """Each group's distinct values with their ``weight``, where the weights add up to its rows exactly.
+
+    A group whose ``size`` column exceeds the points of a sketch is represented by those points.
+    """
+    large = F.col(size) > _SKETCH_POINTS
+    below, up_to = (f"({at} * rows + {_SKETCH_POINTS // 2}) DIV {_SKETCH_POINTS}" for at in ("point", "(point + 1)"))
+    sketched = (
+        rows.where(large)
+        .groupBy(*keys)
+        .agg(F.count("*").alias("rows"), _sketch_points())
+        .selectExpr(*keys, "rows", "posexplode(points) AS (point, value)")
+        .selectExpr(*keys, "value", f"{up_to} - {below} AS weight")
+    )
+    weighted = sketched.union(rows.where(~large).selectExpr(*keys, "value", "1"))
+    return weighted.groupBy(*keys, "value").agg(F.sum("weight").alias("weight")).where("weight > 0")
+
+
+def _sketch_points() -> Column:
+    ranks = ", ".join(f"{(point + 0.5) / _SKETCH_POINTS}D" for point in range(_SKETCH_POINTS))
+    return F.expr(f"percentile_approx(value, array({ranks}), {_SKETCH_ACCURACY}) AS points")

@@ -62,13 +62,18 @@ class HotKeys:
         return F.expr(f"{_hash_sql(columns or self.columns)} IN ({listed})")
 
 
-def row_salt(rows: DataFrame) -> Column:
-    """A number that differs between rows, and between exact copies from different partitions.
+def content_hash(rows: DataFrame) -> Column:
+    return F.xxhash64(*(quoted(name) for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind))
 
-    It does not depend on row order, so a retried task sends every row where the lost one did.
+
+def salted(rows: DataFrame, where: Column) -> DataFrame:
+    """Add ``_salt``: a hash that differs even between exact copies, or null where the condition fails.
+
+    Each partition is sorted by content before its rows are numbered. So a retried task sends every
+    row where the lost one did, in whatever order its input arrives.
     """
-    hashable = [quoted(name) for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
-    return F.xxhash64(F.spark_partition_id(), *hashable)
+    in_order = rows.withColumn("_salt", F.when(where, content_hash(rows))).sortWithinPartitions("_salt")
+    return in_order.withColumn("_salt", F.expr("IF(_salt IS NULL, NULL, xxhash64(monotonically_increasing_id()))"))
 
 
 def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -104,9 +109,9 @@ def with_group_totals(
         return rows.withColumn("_part", key_hash).withColumns(windowed).drop("_part")
 
     hot_totals = rows.where(hot.test()).groupBy(*keys).agg(F.struct(*named(totals)).alias("_hot"))
-    salted = rows.withColumn("_part", F.when(hot.test(), row_salt(rows)).otherwise(key_hash))
+    scattered = salted(rows, hot.test()).withColumn("_part", F.coalesce("_salt", key_hash)).drop("_salt")
     return (
-        attach(salted.withColumns(windowed), F.broadcast(hot_totals), keys)
+        attach(scattered.withColumns(windowed), F.broadcast(hot_totals), keys)
         .withColumns({name: F.coalesce(f"_hot.{name}", name) for name in totals})
         .drop("_hot", "_part")
     )
@@ -128,8 +133,9 @@ def grid_join(left: DataFrame, right: DataFrame, keys: Sequence[str], left_rows:
 
     def placed(rows: DataFrame, own: str, own_size: Column, other: str, other_size: Column) -> DataFrame:
         return (
-            rows.where(f"{left_rows} > 0 AND {right_rows} > 0")
-            .withColumn(own, F.when(own_size > 1, F.pmod(row_salt(rows), own_size)).otherwise(0))
+            salted(rows.where(f"{left_rows} > 0 AND {right_rows} > 0"), own_size > 1)
+            .withColumn(own, F.pmod(F.coalesce("_salt", F.lit(0)), own_size))
+            .drop("_salt")
             .withColumn(other, F.explode(F.sequence(F.lit(0), other_size - 1)))
             # A fixed partition count, because small inputs can have a large product.
             .repartition(shuffle_partitions(spark), *cell)

@@ -1,25 +1,27 @@
 """Many-to-many clearing: sets of one user's payments and postings whose sums agree.
 
 A set has both sides, one currency, sums within the amount tolerance, and all its times within the
-date window of each other. No item is in two sets. Sets are found in three ways, in this order:
+date window of each other. No item is in two sets. Sets are found in four ways, in this order:
 
+``number``   the items whose ids hold the same number, such as the re-keyed pieces of one payment;
 ``bundle``   a day's payments at one merchant, against a day's postings under one id, to the cent;
 ``period``   everything that a user has left in a crowded stretch of days;
 ``search``   the smallest of all subsets, where the stretch is not crowded.
 
-The first two work at any size. Among many items nearly any sum can be made by chance, so a subset
+The first three work at any size. Among many items nearly any sum can be made by chance, so a subset
 found there would prove nothing. Such items come back as ``crowded``, and all other uncleared items
 as ``open``.
 """
 
 from __future__ import annotations
 
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.feeds import Tolerance
+from tieout.functions.ids import id_number
 from tieout.functions.times import MICROS_PER_DAY, date_of, day_gap, epoch_micros, period_of, reach
 from tieout.operators.closest_first import closest_first
 from tieout.operators.heuristic import BLOCK, matchable
@@ -40,13 +42,22 @@ def match_subset_sums(items: DataFrame, tolerance: Tolerance, crowded_above: int
     The residuals must carry ``merchant`` and ``entry_id``. ``set_id`` is the set's smallest ``txn_id``.
     """
     bundle = _digest(*_OWNER, "is_payment", F.expr("IF(is_payment, merchant, record_id)"), date_of("event_at"))
-    keyed = {"item": _digest(*_ITEM), "bundle": bundle, "net": F.expr("IF(is_payment, -cents, cents)")}
-    items = stage(matchable(items).select(*_ITEM, "merchant").distinct().withColumns(keyed), "items")
-    items = stage(attach(items, _balanced_bundles(items, tolerance.days), ["bundle"]), "bundled")
-    bundled = items.where("set_key IS NOT NULL").withColumn("outcome", F.lit("bundle"))
-    others = _clear_by_period(items.where("set_key IS NULL").drop("set_key"), tolerance, crowded_above)
-
-    judged = stage(bundled.unionByName(others.select(bundled.columns)), "cleared")
+    keyed = {
+        "item": _digest(*_ITEM),
+        "number": id_number("record_id"),
+        "bundle": bundle,
+        "net": F.expr("IF(is_payment, -cents, cents)"),
+    }
+    remaining = stage(matchable(items).select(*_ITEM, "merchant").distinct().withColumns(keyed), "items")
+    cleared = []
+    for outcome, find_sets in (("number", _balanced_numbers), ("bundle", _balanced_bundles)):
+        found = find_sets(remaining, tolerance)
+        tried = stage(attach(remaining, found, [name for name in found.columns if name != "set_key"]), outcome)
+        cleared.append(tried.where("set_key IS NOT NULL").withColumn("outcome", F.lit(outcome)))
+        remaining = tried.where("set_key IS NULL").drop("set_key")
+    others = _clear_by_period(remaining, tolerance, crowded_above).select(cleared[0].columns)
+
+    judged = stage(reduce(DataFrame.union, cleared, others), "cleared")
     sets = (
         judged.where("set_key IS NOT NULL")
         .groupBy("set_key")
@@ -63,19 +74,31 @@ def match_subset_sums(items: DataFrame, tolerance: Tolerance, crowded_above: int
     )
 
 
-def _balanced_bundles(items: DataFrame, days: int) -> DataFrame:
+def _balances(tolerance: Tolerance) -> Column:
+    """An aggregate: the items of a group form a set."""
+    agree = F.expr(f"any(is_payment) AND any(NOT is_payment) AND abs(sum(net)) <= {tolerance.cents}")
+    return (agree & (day_gap(F.min("event_at"), F.max("event_at")) <= tolerance.days)).alias("balances")
+
+
+def _balanced_numbers(items: DataFrame, tolerance: Tolerance) -> DataFrame:
+    keys = [*_OWNER, "number"]
+    numbers = items.where("number IS NOT NULL").groupBy(*keys).agg(_balances(tolerance))
+    return numbers.where("balances").select(*keys, _digest(*keys).alias("set_key"))
+
+
+def _balanced_bundles(items: DataFrame, tolerance: Tolerance) -> DataFrame:
     """Pair bundles of equal sum one to one, and give both the same ``set_key``."""
     bundles = items.groupBy(*_OWNER, "is_payment", F.col("bundle").alias("record_id")).agg(
         F.sum("cents").alias("cents"), F.min("event_at").alias("event_at"), F.max("event_at").alias("last_at")
     )
     bundles = stage(bundles, "bundles")
     return (
-        closest_first(bundles, days)
+        closest_first(bundles, tolerance.days)
         .selectExpr("txn_id AS set_key", "explode(array(txn_id, external_id)) AS record_id")
         .join(bundles, "record_id")
         .groupBy("set_key")
         .agg(F.collect_list("record_id").alias("both"), day_gap(F.min("event_at"), F.max("last_at")).alias("span"))
-        .where(F.col("span") <= days)
+        .where(F.col("span") <= tolerance.days)
         .select("set_key", F.explode("both").alias("bundle"))
     )
 
@@ -84,8 +107,7 @@ def _clear_by_period(items: DataFrame, tolerance: Tolerance, crowded_above: int)
     """Add ``set_key`` and ``outcome``. What reaches the search is bounded by the calendar, even for a hot user."""
     stretch = [*_OWNER, "period"]
     items = items.withColumn("period", period_of("event_at", reach(tolerance.days)))
-    balances = F.expr(f"any(is_payment) AND any(NOT is_payment) AND abs(sum(net)) <= {tolerance.cents}")
-    crowds = items.groupBy(*stretch).agg(F.count("*").alias("size"), balances.alias("balances"))
+    crowds = items.groupBy(*stretch).agg(F.count("*").alias("size"), _balances(tolerance))
     items = attach(items, crowds.where(F.col("size") > crowded_above), stretch)
 
     crowded = (

@@ -50,21 +50,15 @@ def with_match_rate(counts: DataFrame) -> DataFrame:
     return counts.withColumn("match_rate_pct", rate).select(*others, *FIGURES)
 
 
-def exceptions_by_type(explained: DataFrame) -> DataFrame:
-    """For each label, the rows that carry it (``count``) and those that carry no other."""
-    combinations = explained.groupBy("exception_reasons").agg(pair_rows(explained).alias("rows"))
-    return (
-        by_exception_type(combinations)
-        .groupBy("exception_type")
-        .agg(
-            total("rows").alias("count"),
-            total("rows", F.expr("exception_type = exception_reasons")).alias("sole_reason_rows"),
-        )
+def exceptions_by_type(labelled: DataFrame) -> DataFrame:
+    """For each ``exception_type`` of labelled rows, the rows that carry it and those that carry no other."""
+    return labelled.groupBy("exception_type").agg(
+        pair_rows(labelled).alias("count"), pair_rows(labelled, "is_sole").alias("sole_reason_rows")
     )
 
 
 def with_breakdown(summary: DataFrame, explained: DataFrame) -> DataFrame:
     """Add ``exceptions_by_type`` to a summary, as a map from label to count."""
     entries = F.sort_array(F.collect_list(F.struct("exception_type", "count")))
-    breakdown = exceptions_by_type(explained).agg(F.map_from_entries(entries))
+    breakdown = exceptions_by_type(by_exception_type(explained)).agg(F.map_from_entries(entries))
     return summary.withColumn("exceptions_by_type", breakdown.scalar())

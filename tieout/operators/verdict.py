@@ -10,6 +10,15 @@ from tieout.functions.checks import pair_agrees, pair_checks
 _BOTH_IDS = "txn_id IS NOT NULL AND external_id IS NOT NULL"
 NO_DUPLICATE = "dup_flag_p IS NOT TRUE AND dup_flag_l IS NOT TRUE"
 
+# The fields of the record that a pair row is about, and where a payment and a posting keep them.
+OWN_RECORD = {
+    "item_id": ("txn_id", "external_id"),
+    "user_id": ("user_id_p", "user_id_l"),
+    "amount": ("amount_p", "amount_l"),
+    "currency": ("currency_p", "currency_l"),
+    "event_at": ("settled_at", "posting_date"),
+}
+
 
 def is_match(tolerance: Column | float, days: Column | int, exact: bool = False) -> Column:
     """A pair row has both ids, repeats on neither side and passes the three tests. Never null."""
@@ -49,22 +58,15 @@ def exception_reasons(
 
 
 def by_exception_type(explained: DataFrame) -> DataFrame:
-    """Each exception once under each of its labels, as ``exception_type``."""
-    labels = F.split("exception_reasons", ";")
-    return explained.withColumn("exception_type", F.explode(labels)).where("exception_type != ''")
+    """Each exception once under each of its labels, as ``exception_type``, with ``is_sole`` if it has one label."""
+    labelled = explained.withColumn("exception_type", F.explode(F.split("exception_reasons", ";")))
+    return labelled.where("exception_type != ''").withColumn("is_sole", F.expr("exception_type = exception_reasons"))
 
 
 def own_record(pairs: DataFrame) -> DataFrame:
     """Add the values of the record that a row is about: its payment, or its posting if it has no payment."""
-    sources = {
-        "item_id": ("txn_id", "external_id"),
-        "user_id": ("user_id_p", "user_id_l"),
-        "amount": ("amount_p", "amount_l"),
-        "currency": ("currency_p", "currency_l"),
-        "event_at": ("settled_at", "posting_date"),
-    }
     return pairs.withColumns(
-        {name: F.expr(f"IF(_merge = 'right_only', {posted}, {paid})") for name, (paid, posted) in sources.items()}
+        {name: F.expr(f"IF(_merge = 'right_only', {posted}, {paid})") for name, (paid, posted) in OWN_RECORD.items()}
     )
 
 

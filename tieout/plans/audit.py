@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tieout.feeds import DEFAULT_TOLERANCE, FEEDS, LEDGER, PROCESSOR, Feed, Tolerance
@@ -12,7 +12,6 @@ from tieout.operators import sequences
 from tieout.operators.faults import sample_rows
 from tieout.operators.skew import attach
 from tieout.operators.summary import pair_rows
-from tieout.operators.verdict import by_exception_type
 from tieout.reconciliation import reconcile
 from tieout.sources.storage import stage
 from tieout.sources.tables import read_feed, read_narrow_feeds
@@ -36,9 +35,8 @@ def audit_sample_by_reason(
     spark: SparkSession, data_dir: str, tolerance: Tolerance = DEFAULT_TOLERANCE, per_type: int = 25, seed: Seed = 42
 ) -> DataFrame:
     """A reproducible sample of equal size from each exception type, so that rare types are seen too."""
-    exceptions = reconcile(*read_narrow_feeds(spark, data_dir), tolerance).weighted_exceptions
-    items = by_exception_type(exceptions).selectExpr("exception_type", "coalesce(txn_id, external_id) AS item_id")
-    items = stage(items.dropna().distinct(), "items")
+    labelled = reconcile(*read_narrow_feeds(spark, data_dir), tolerance).labelled_records
+    items = stage(labelled.select("exception_type", "item_id").dropna().distinct(), "items")
     populations = items.groupBy("exception_type").agg(F.count("*").alias("population"))
     # Spark applies a limit on row_number before the shuffle too, so a large type is never sorted in one task.
     lottery = Window.partitionBy("exception_type").orderBy(draw(seed, "item_id"), "item_id")
@@ -73,7 +71,7 @@ def row_count_bridge(spark: SparkSession, data_dir: str, tolerance: Tolerance =
     """True input totals and match rates, and why the standard summary counts other numbers of rows."""
     run = reconcile(*read_narrow_feeds(spark, data_dir), tolerance)
 
-    def received(feed: Feed) -> list:
+    def received(feed: Feed) -> list[Column]:
         present = f"dup_flag{feed.suffix} IS NOT NULL"
         return [
             F.expr(f"count_if({present}) AS source_rows"),
@@ -81,7 +79,7 @@ def row_count_bridge(spark: SparkSession, data_dir: str, tolerance: Tolerance =
             F.expr(f"count_if({present} AND _kind != 'leftover') AS paired_records"),
         ]
 
-    def reported(feed: Feed) -> list:
+    def reported(feed: Feed) -> list[Column]:
         conditions = {
             "paired_rows": "_merge = 'both'",
             "backfilled_rows": f"{feed is LEDGER} AND _merge = 'left_only' AND external_id IS NOT NULL",

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from tieout.feeds import DEFAULT_TOLERANCE, FEEDS, LEDGER, PROCESSOR, Feed, Tolerance
 from tieout.functions.columns import total
 from tieout.functions.draws import Seed, hashed_below
-from tieout.functions.times import lag_hours, month_of
-from tieout.operators.id_match import repeated_pairs, single_pairs, stored_id_groups
+from tieout.functions.times import MICROS_PER_HOUR, epoch_micros, lag_hours, month_of
+from tieout.operators.id_match import single_pairs, stored_id_groups
 from tieout.operators.id_status import id_statuses
-from tieout.operators.quantiles import approx_quantiles
-from tieout.operators.verdict import by_exception_type, own_record
+from tieout.operators.normalize import tag_side
+from tieout.operators.quantiles import approx_quantiles, condensed
+from tieout.operators.skew import grid_join
 from tieout.reconciliation import reconcile
 from tieout.sources.storage import output_folder, replace_table, run_together, stage
 from tieout.sources.tables import read_feed, read_narrow_feeds, read_records, stack_feeds
@@ -34,9 +35,9 @@ def approx_exception_users(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, tolerance: Tolerance = DEFAULT_TOLERANCE
 ) -> DataFrame:
     """How many users each exception type affects, per month and overall, from stored sketches that combine."""
-    exceptions = own_record(reconcile(*read_narrow_feeds(spark, data_dir), tolerance).weighted_exceptions)
+    labelled = reconcile(*read_narrow_feeds(spark, data_dir), tolerance).labelled_records
     sketches = (
-        by_exception_type(exceptions.dropna(subset=["user_id", "event_at"]))
+        labelled.dropna(subset=["user_id", "event_at"])
         .groupBy("exception_type", month_of("event_at").alias("event_month"))
         .agg(
             total("pair_rows").alias("exception_rows"),
@@ -52,13 +53,24 @@ def approx_exception_users(
 
 
 def approx_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The median and tail of the hours from settlement to posting, per merchant and overall."""
+    """The median and tail of the hours from settlement to posting, per merchant and overall.
+
+    Every combination of a repeated id counts, but a side with very many records enters through its sketch.
+    """
     groups = stored_id_groups(*read_narrow_feeds(spark, data_dir, "merchant"))
-    # Without the columns that do not bear on the lag, more records of a repeated id are copies.
-    groups = groups.drop(*(name + feed.suffix for name in ("user_id", "amount", "currency") for feed in FEEDS))
-    pairs = single_pairs(groups).withColumn("pair_rows", F.lit(1)).unionByName(repeated_pairs(groups, weighted=True))
-    lag = lag_hours("settled_at", "posting_date")
-    lags = pairs.select("merchant", lag.alias("value"), F.col("pair_rows").alias("weight"))
+    sizes = {PROCESSOR: "_payments", LEDGER: "_postings"}
+
+    def times(feed: Feed, *extra: str) -> DataFrame:
+        keys = [*extra, *sizes.values()]
+        records = groups.where("_kind = 'repeated'").select(
+            F.col(feed.id_column).alias("id"), *keys, epoch_micros(feed.time_column).alias("value")
+        )
+        return tag_side(condensed(records.dropna(), ["id", *keys], sizes[feed]), feed.suffix, ["value", "weight"])
+
+    combined = grid_join(times(PROCESSOR, "merchant"), times(LEDGER), ["id"], *sizes.values())
+    lags = combined.selectExpr(
+        "merchant", f"(value_l - value_p) / {MICROS_PER_HOUR} AS value", "weight_p * weight_l AS weight"
+    ).union(single_pairs(groups).select("merchant", lag_hours("settled_at", "posting_date"), F.lit(1)))
     quantiles = approx_quantiles(lags.dropna(), "merchant", {"p50_hours": 0.5, "p90_hours": 0.9, "p99_hours": 0.99})
     return quantiles.withColumnRenamed("observations", "pairs")
 

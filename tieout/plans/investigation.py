@@ -14,7 +14,6 @@ from tieout.functions.times import date_of
 from tieout.operators.running import OrderedScan, Running
 from tieout.operators.skew import attach
 from tieout.operators.summary import distinct_payments
-from tieout.operators.verdict import by_exception_type, own_record
 from tieout.reconciliation import reconcile
 from tieout.sources.storage import stage
 from tieout.sources.tables import read_narrow_feeds
@@ -52,12 +51,11 @@ def exception_worklist(
     spark: SparkSession, data_dir: str, tolerance: Tolerance = DEFAULT_TOLERANCE, per_list: int = 20
 ) -> DataFrame:
     """The most valuable items of each exception type and currency."""
-    exceptions = own_record(reconcile(*read_narrow_feeds(spark, data_dir), tolerance).weighted_exceptions)
-    valued = exceptions.withColumn("cents", F.abs(cents("amount"))).dropna(subset=["item_id", "cents", "currency"])
+    labelled = reconcile(*read_narrow_feeds(spark, data_dir), tolerance).labelled_records
+    valued = labelled.withColumn("cents", F.abs(cents("amount"))).dropna(subset=["item_id", "cents", "currency"])
     by_value = Window.partitionBy("exception_type", "currency").orderBy(F.desc("value_cents"), "item_id")
     return (
-        by_exception_type(valued)
-        .groupBy("exception_type", "currency", "item_id")
+        valued.groupBy("exception_type", "currency", "item_id")
         .agg(F.max("cents").alias("value_cents"), total("pair_rows").alias("exception_rows"))
         .withColumn("item_rank", F.row_number().over(by_value))
         .where(F.col("item_rank") <= per_list)

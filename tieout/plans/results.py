@@ -32,7 +32,7 @@ def explained_exceptions(spark: SparkSession, data_dir: str, tolerance: Toleranc
 
 def exceptions_by_type(spark: SparkSession, data_dir: str, tolerance: Tolerance = DEFAULT_TOLERANCE) -> DataFrame:
     """The number of exceptions under each single reason."""
-    return summary.exceptions_by_type(reconcile(*read_narrow_feeds(spark, data_dir), tolerance).weighted_exceptions)
+    return summary.exceptions_by_type(reconcile(*read_narrow_feeds(spark, data_dir), tolerance).labelled_records)
 
 
 def write_run_summary(

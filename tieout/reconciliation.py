@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from tieout.feeds import DEFAULT_TOLERANCE, LEDGER, PROCESSOR, Tolerance
 from tieout.operators import heuristic, id_match, verdict
+from tieout.operators.label_counts import count_labels
 from tieout.operators.normalize import normalize_feed
 from tieout.operators.summary import recon_summary, with_match_rate
+from tieout.session import GROUP_ROWS, limit
 from tieout.sources.storage import stage
 
 
@@ -84,7 +86,23 @@ class Reconciliation:
     @cached_property
     def weighted_exceptions(self) -> DataFrame:
         """The exceptions with their reasons, where exact copies are counted in ``pair_rows``, not listed."""
-        return self.explain(verdict.exceptions(self._weighted(id_match.repeated_pairs(self.groups, weighted=True))))
+        return self._weighted_exceptions(self.groups)
+
+    @cached_property
+    def labelled_records(self) -> DataFrame:
+        """The records that exceptions are about, under each ``exception_type``. It grows only with the feeds.
+
+        ``pair_rows`` counts the exception rows behind a row, and ``is_sole`` says that they have no other label.
+        """
+        columns = [*verdict.OWN_RECORD, "exception_type", "pair_rows", "is_sole"]
+        crowded = F.least("_payments", "_postings") > max(1, limit(self.groups.sparkSession, GROUP_ROWS) // 100)
+        listed = verdict.by_exception_type(self._weighted_exceptions(self.groups.where(~crowded)))
+        labelled = verdict.own_record(listed).select(columns)
+        crowded_ids = self.groups.where("_kind = 'repeated'").where(crowded)
+        if crowded_ids.isEmpty():
+            return labelled
+        counted = count_labels(crowded_ids, self.tolerance, self.exact_amounts)
+        return labelled.union(verdict.own_record(counted).select(columns))
 
     @property
     def unduplicated(self) -> DataFrame:
@@ -149,6 +167,9 @@ class Reconciliation:
         plain = self._single_rows.unionByName(self._leftover_rows).withColumn("pair_rows", F.lit(1).cast("bigint"))
         return self._judged(plain.unionByName(repeated))
 
+    def _weighted_exceptions(self, groups: DataFrame) -> DataFrame:
+        return self.explain(verdict.exceptions(self._weighted(id_match.repeated_pairs(groups, weighted=True))))
+
     def _judged(self, pairs: DataFrame) -> DataFrame:
         return verdict.match_verdict(pairs, self.tolerance.amount, self.tolerance.days, self.exact_amounts)
 

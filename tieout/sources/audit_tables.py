@@ -36,5 +36,7 @@ def audit_counts(spark: SparkSession, database: str) -> DataFrame:
 
 def top_exception_reasons(spark: SparkSession, database: str, k: int = 5) -> DataFrame:
     """The ``k`` most frequent combinations of reasons in the stored exceptions; ties go to the smaller text."""
-    tally = spark.sql(f"SELECT exception_reasons, count(*) AS n FROM {quoted(database)}.exceptions GROUP BY ALL")
-    return tally.orderBy(tally.n.desc(), "exception_reasons").limit(k)
+    return spark.sql(
+        f"""SELECT exception_reasons, count(*) AS n FROM {quoted(database)}.exceptions
+            GROUP BY ALL ORDER BY n DESC, exception_reasons LIMIT {k:d}"""
+    )

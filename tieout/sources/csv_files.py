@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from tieout.functions.columns import quoted
 from tieout.functions.parsing import NULL_TOKENS, without_null_tokens
-from tieout.operators.skew import attach, row_salt
+from tieout.operators.skew import HotKeys, attach, salted
 from tieout.session import shuffle_partitions
 from tieout.sources.storage import run_together, stage
 
@@ -63,12 +63,14 @@ def sink_result_csv(results: Mapping[str, DataFrame], output_dir: str) -> dict[s
 def sink_sorted_feed(rows: DataFrame, key: str, path: str) -> None:
     """Write CSV files that, taken in name order, ascend by ``key`` with nulls last.
 
-    A salt breaks ties, so that the rows of one frequent key can span several files.
+    A salt breaks ties, so that the rows of a hot key can span several files.
     """
-    order = [F.asc_nulls_last(key), F.col("_salt")]
+    order = [F.asc_nulls_last(key)]
+    if hot := HotKeys.find(rows, [key]):
+        rows = salted(rows, hot.test())
+        order.append(F.col("_salt"))
     files = min(shuffle_partitions(rows.sparkSession), _MAX_SORTED_FILES)
-    ordered = rows.withColumn("_salt", row_salt(rows)).repartitionByRange(files, *order).sortWithinPartitions(*order)
-    write_csv(ordered.drop("_salt"), path)
+    write_csv(rows.repartitionByRange(files, *order).sortWithinPartitions(*order).drop("_salt"), path)
 
 
 def read_sorted_feed(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

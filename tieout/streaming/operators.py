@@ -14,7 +14,7 @@ from tieout.functions.money import cents
 from tieout.functions.times import date_of, epoch_micros
 from tieout.operators.id_match import stack_records
 from tieout.operators.id_status import id_statuses
-from tieout.operators.skew import HotKeys, row_salt
+from tieout.operators.skew import HotKeys, content_hash
 
 # How far out of order deliveries may be read before the joins treat their rows as too late.
 DISORDER = "2 hours"
@@ -147,7 +147,9 @@ def _join_on_arrival(
 
 
 def _one_lane(rows: DataFrame, is_hot: Column) -> Column:
-    return F.when(is_hot, F.pmod(row_salt(rows), F.lit(_LANES_PER_HOT_ID))).otherwise(0).cast("int")
+    """By content and source partition, which a retried task reproduces."""
+    salt = F.xxhash64(content_hash(rows), F.spark_partition_id())
+    return F.when(is_hot, F.pmod(salt, F.lit(_LANES_PER_HOT_ID))).otherwise(0).cast("int")
 
 
 def _all_lanes(is_hot: Column) -> Column:
