@@ -14,11 +14,11 @@ from tieout.feeds import DEFAULT_TOLERANCE, Tolerance
 from tieout.functions.columns import named
 from tieout.functions.money import cents
 from tieout.functions.times import lag_hours
-from tieout.operators.id_match import repeated_payments, stored_id_groups
+from tieout.operators.id_match import repeated_payments
 from tieout.operators.running import OrderedScan
 from tieout.operators.skew import attach
 from tieout.operators.verdict import exception_labels, own_record
-from tieout.reconciliation import Reconciliation, reconcile
+from tieout.reconciliation import Reconciliation, reconcile, reconcile_breaks
 from tieout.sources.storage import stage
 from tieout.sources.tables import read_narrow_feeds
 
@@ -69,7 +69,7 @@ def rank_unusual_exceptions(spark: SparkSession, data_dir: str, tolerance: Toler
 
     Where an id floods both feeds, its combinations say nothing, so each payment is ranked on its own values.
     """
-    groups = stored_id_groups(*read_narrow_feeds(spark, data_dir, "merchant"))
+    groups = reconcile_breaks(*read_narrow_feeds(spark, data_dir, "merchant"), tolerance).groups
     flooded = F.least("_payments", "_postings") > _FLOOD_RECORDS
     floods = repeated_payments(groups.where(flooded))
     floods = floods.withColumn("exception_reasons", F.lit("duplicate_processor;duplicate_ledger"))

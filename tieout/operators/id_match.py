@@ -14,11 +14,11 @@ Only jobs that return the combinations of repeated ids ever produce them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.feeds import LEDGER, PROCESSOR, Feed
-from tieout.functions.columns import quoted
+from tieout.functions.columns import holds, quoted
 from tieout.functions.money import cents
 from tieout.operators.normalize import tag_side
 from tieout.operators.skew import grid_join, with_group_totals
@@ -64,9 +64,20 @@ def group_by_id(payments: DataFrame, postings: DataFrame) -> DataFrame:
     )
 
 
-def stored_id_groups(payments: DataFrame, postings: DataFrame) -> DataFrame:
-    """The id groups, stored by kind, so that later passes read only the small part that they need."""
-    return stage(group_by_id(payments, postings), "id-groups", partition_by="_kind")
+def stored_id_groups(payments: DataFrame, postings: DataFrame, skip: Column | None = None) -> DataFrame:
+    """The id groups, stored by kind, so that later passes read only the small part that they need.
+
+    Single pairs that meet ``skip`` are left out. They are most of the data and affect no other row.
+    """
+    groups = group_by_id(payments, postings)
+    if skip is not None:
+        groups = groups.where(F.expr("_kind != 'single'") | ~holds(skip))
+    return stage(groups, "id-groups", partition_by="_kind")
+
+
+def skipped_pairs(payments: DataFrame, groups: DataFrame) -> Column:
+    """How many single pairs were left out of the stored groups of these payments."""
+    return payments.selectExpr("count(*)").scalar() - groups.selectExpr(f"count_if({HAS_PAYMENT})").scalar()
 
 
 def single_pairs(groups: DataFrame) -> DataFrame:

@@ -50,6 +50,12 @@ def with_match_rate(counts: DataFrame) -> DataFrame:
     return counts.withColumn("match_rate_pct", rate).select(*others, *FIGURES)
 
 
+def with_more_matches(summary: DataFrame, matches: Column) -> DataFrame:
+    """The summary after adding a number of matched pair rows."""
+    grown = {name: F.expr(f"{name} + _more") for name in ("total_processor_rows", "total_ledger_rows", "matched_rows")}
+    return with_match_rate(summary.withColumn("_more", matches).withColumns(grown).drop("_more"))
+
+
 def exceptions_by_type(labelled: DataFrame) -> DataFrame:
     """For each ``exception_type`` of labelled rows, the rows that carry it and those that carry no other."""
     return labelled.groupBy("exception_type").agg(

@@ -8,13 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.feeds import Tolerance
-from tieout.functions.checks import check_currency
+from tieout.functions.checks import check_currency, pair_agrees
 from tieout.functions.columns import total
 from tieout.functions.times import day_gap
 from tieout.operators import id_match
 from tieout.operators.heuristic import first_candidate_by_window, heuristic_backfill
 from tieout.operators.skew import attach
-from tieout.operators.summary import with_match_rate
+from tieout.operators.summary import with_more_matches
 from tieout.operators.verdict import match_verdict
 
 SETTING = ("amount_tolerance", "date_window")
@@ -23,58 +23,70 @@ SETTING = ("amount_tolerance", "date_window")
 MAX_SETTINGS = 10_000
 
 
-def tolerance_sweep(groups: DataFrame, settings: DataFrame) -> DataFrame:
+def tolerance_sweep(payments: DataFrame, postings: DataFrame, settings: DataFrame) -> DataFrame:
     """Add the five summary figures to each row of ``settings``, which has the columns of ``SETTING``.
 
-    Every pair is read once and counted under the tightest setting that it passes. The second pass
-    runs once for each distinct window, because a wider window can change a pick.
+    Every pair is counted once, under the tightest limits that it passes, and those that pass all
+    settings are not even stored. The second pass runs once per distinct window, which can change a pick.
     """
     distinct = _distinct_settings(settings)
     amounts, windows = (sorted({setting[index] for setting in distinct}) for index in (0, 1))
-    items = id_match.residuals(groups)
-    in_each_window = items.withColumn("date_window", F.explode(F.lit(windows).cast("array<int>")))
-    picks = first_candidate_by_window(in_each_window, per=["date_window"])
+    passes_all = pair_agrees(min(amounts, default=0), min(windows, default=0))
+    groups = id_match.stored_id_groups(payments, postings, skip=passes_all)
+
+    listed = F.array(*(F.struct(F.lit(amount), F.lit(days)) for amount, days in distinct))
+    passes = F.expr("needs_amount <= amount_tolerance AND needs_window <= date_window")
+    counts = (
+        _tally(groups, amounts, windows)
+        .select("*", F.inline(listed.cast("array<struct<amount_tolerance: double, date_window: int>>")))
+        .where("picked_in IS NULL OR picked_in = date_window")
+        .groupBy(*SETTING)
+        .agg(
+            total("processor_rows").alias("total_processor_rows"),
+            total("ledger_rows").alias("total_ledger_rows"),
+            total("pairs", passes).alias("matched_rows"),
+            (total("pair_rows") - total("pairs", passes)).alias("exceptions_rows"),
+        )
+    )
+    figures = attach(settings, counts, SETTING).fillna(0, counts.columns[len(SETTING) :])
+    return with_more_matches(figures, id_match.skipped_pairs(payments, groups))
 
+
+def _tally(groups: DataFrame, amounts: Sequence[float], windows: Sequence[int]) -> DataFrame:
+    """Row counts by the least limits under which the rows match, and by the window in which a pick fills them."""
     comparable = (F.col("_kind") == "single") & check_currency("currency_p", "currency_l")
     rows = f"CASE WHEN _kind != 'repeated' THEN 1 WHEN {id_match.HAS_PAYMENT} THEN _postings ELSE 0 END"
     by_id = groups.select(
-        F.lit(None).cast("int").alias("picked_in"),
         F.when(comparable, F.expr("abs(amount_p - amount_l)")).alias("difference"),
         day_gap("settled_at", "posting_date").alias("gap"),
         F.expr(f"{rows} AS pair_rows"),
         F.expr(f"IF(txn_id IS NULL, 0, {rows}) AS processor_rows"),
         F.expr(f"IF(external_id IS NULL AND _kind = 'leftover', 0, {rows}) AS ledger_rows"),
     )
+    items = id_match.residuals(groups)
+    in_each_window = items.distinct().withColumn("date_window", F.explode(F.lit(windows).cast("array<int>")))
     by_pick = (
         items.where("is_payment")
-        .join(picks, F.expr("record_id = txn_id"))
-        .selectExpr("date_window", "IF(is_repeated, NULL, abs(amount - amount_l))", "0", "0", "0", "1")
+        .join(first_candidate_by_window(in_each_window, per=["date_window"]), F.expr("record_id = txn_id"))
+        .selectExpr(
+            "date_window AS picked_in",
+            "IF(is_repeated, NULL, abs(amount - amount_l)) AS difference",
+            "date_window AS gap",
+            "1 AS ledger_rows",
+        )
     )
-    tally = (
-        by_id.union(by_pick)
+    return (
+        by_id.unionByName(by_pick, allowMissingColumns=True)
         .groupBy(
             "picked_in",
             _least_covering("difference", amounts).alias("needs_amount"),
             _least_covering("gap", windows).alias("needs_window"),
         )
-        .agg(F.count("*").alias("pairs"), *(F.sum(name).alias(name) for name in by_id.columns[3:]))
-    )
-    listed = F.array(*(F.struct(F.lit(amount), F.lit(days)) for amount, days in distinct))
-    counts = (
-        tally.select("*", F.inline(listed.cast("array<struct<amount_tolerance: double, date_window: int>>")))
-        .where("picked_in IS NULL OR picked_in = date_window")
-        .groupBy(*SETTING)
         .agg(
-            total("processor_rows").alias("total_processor_rows"),
-            total("ledger_rows").alias("total_ledger_rows"),
-            total("pairs", F.expr("needs_amount <= amount_tolerance AND needs_window <= date_window")).alias(
-                "matched_rows"
-            ),
-            total("pair_rows").alias("pair_rows"),
+            F.count("*").alias("pairs"),
+            *(F.sum(name).alias(name) for name in ("pair_rows", "processor_rows", "ledger_rows")),
         )
     )
-    figures = attach(settings, counts, SETTING).fillna(0, counts.columns[2:])
-    return with_match_rate(figures.withColumn("exceptions_rows", F.expr("pair_rows - matched_rows")).drop("pair_rows"))
 
 
 def reconcile_by_terms(groups: DataFrame, terms: DataFrame, profiles: DataFrame, fallback: Tolerance) -> DataFrame:

@@ -12,7 +12,7 @@ from tieout.operators import sequences
 from tieout.operators.faults import sample_rows
 from tieout.operators.skew import attach
 from tieout.operators.summary import pair_rows
-from tieout.reconciliation import reconcile
+from tieout.reconciliation import reconcile, reconcile_breaks
 from tieout.sources.storage import stage
 from tieout.sources.tables import read_feed, read_narrow_feeds
 
@@ -35,7 +35,7 @@ def audit_sample_by_reason(
     spark: SparkSession, data_dir: str, tolerance: Tolerance = DEFAULT_TOLERANCE, per_type: int = 25, seed: Seed = 42
 ) -> DataFrame:
     """A reproducible sample of equal size from each exception type, so that rare types are seen too."""
-    labelled = reconcile(*read_narrow_feeds(spark, data_dir), tolerance).labelled_records
+    labelled = reconcile_breaks(*read_narrow_feeds(spark, data_dir), tolerance).labelled_records
     items = stage(labelled.select("exception_type", "item_id").dropna().distinct(), "items")
     populations = items.groupBy("exception_type").agg(F.count("*").alias("population"))
     # Spark applies a limit on row_number before the shuffle too, so a large type is never sorted in one task.
@@ -46,7 +46,10 @@ def audit_sample_by_reason(
 
 def suspect_matches(spark: SparkSession, data_dir: str, tolerance: Tolerance = DEFAULT_TOLERANCE) -> DataFrame:
     """Matches that deserve a second look, because the verdict ignores users, statuses and reused postings."""
-    run = reconcile(*read_narrow_feeds(spark, data_dir, "status"), tolerance, reuse=True)
+    other_user = "(user_id_p != user_id_l) IS TRUE"
+    not_settled = r"(status_p RLIKE r'(?i)\A(failed|pending)\z') IS TRUE"
+    unremarkable = F.expr(f"NOT ({other_user} OR {not_settled})")
+    run = reconcile(*read_narrow_feeds(spark, data_dir, "status"), tolerance, reuse=True, skip=unremarkable)
     reuse = run.picks.groupBy("external_id").agg(
         (F.count("*") > 1).alias("shared"), F.max("posting_repeats").alias("repeats")
     )
@@ -58,8 +61,8 @@ def suspect_matches(spark: SparkSession, data_dir: str, tolerance: Tolerance = D
             "txn_id",
             "external_id",
             "IF(_merge = 'both', 1, 2) AS match_pass",
-            "(user_id_p != user_id_l) IS TRUE AS other_user",
-            r"(status_p RLIKE r'(?i)\A(failed|pending)\z') IS TRUE AS not_settled",
+            f"{other_user} AS other_user",
+            f"{not_settled} AS not_settled",
             "shared IS TRUE AS shared_posting",
             "repeats IS TRUE AS duplicate_posting",
         )

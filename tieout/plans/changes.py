@@ -12,7 +12,7 @@ from tieout.functions.times import month_of
 from tieout.incremental import IncrementalReconciliation
 from tieout.operators.corrections import StoredLedger, corrected_ledger
 from tieout.operators.id_status import status_history
-from tieout.reconciliation import reconcile
+from tieout.reconciliation import reconcile_breaks
 from tieout.sources.storage import output_folder, replace_table, run_together
 from tieout.sources.tables import read_feed, read_feeds, read_narrow_feeds, read_records, read_table
 
@@ -33,10 +33,10 @@ def rerun_after_corrections(spark: SparkSession, data_dir: str, tolerance: Toler
 
     def states(when: str) -> DataFrame:
         """Matches by id, the great majority, are left out: they are what the absence of a row means."""
-        outcomes = reconcile(payments, ledgers[when].drop("entry_id"), tolerance).outcomes
+        outcomes = reconcile_breaks(payments, ledgers[when].drop("entry_id"), tolerance).outcomes
         state = "CASE WHEN match_flag THEN 'matched' WHEN external_id IS NULL THEN 'unposted' ELSE 'exception' END"
         return (
-            outcomes.where("txn_id IS NOT NULL AND NOT (match_flag AND _merge = 'both')")
+            outcomes.where("txn_id IS NOT NULL")
             .selectExpr("txn_id", f"struct({state} AS state, external_id) AS {when}")
             .distinct()
         )

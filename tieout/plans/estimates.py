@@ -16,7 +16,7 @@ from tieout.operators.id_status import id_statuses
 from tieout.operators.normalize import tag_side
 from tieout.operators.quantiles import approx_quantiles, condensed
 from tieout.operators.skew import grid_join
-from tieout.reconciliation import reconcile
+from tieout.reconciliation import reconcile_breaks
 from tieout.sources.storage import output_folder, replace_table, run_together, stage
 from tieout.sources.tables import read_feed, read_narrow_feeds, read_records, stack_feeds
 
@@ -35,7 +35,7 @@ def approx_exception_users(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, tolerance: Tolerance = DEFAULT_TOLERANCE
 ) -> DataFrame:
     """How many users each exception type affects, per month and overall, from stored sketches that combine."""
-    labelled = reconcile(*read_narrow_feeds(spark, data_dir), tolerance).labelled_records
+    labelled = reconcile_breaks(*read_narrow_feeds(spark, data_dir), tolerance).labelled_records
     sketches = (
         labelled.dropna(subset=["user_id", "event_at"])
         .groupBy("exception_type", month_of("event_at").alias("event_month"))

@@ -13,7 +13,7 @@ from tieout.functions.money import cents
 from tieout.functions.times import date_of, day_gap, month_of, time_literal
 from tieout.operators.sequences import running_balances
 from tieout.operators.skew import attach
-from tieout.reconciliation import reconcile
+from tieout.reconciliation import reconcile, reconcile_breaks
 from tieout.sources.tables import read_narrow_feeds, read_records
 
 QUARTER_END = datetime(2026, 4, 1)
@@ -74,9 +74,10 @@ def user_running_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def month_end_cutoff(spark: SparkSession, data_dir: str, tolerance: Tolerance = DEFAULT_TOLERANCE) -> DataFrame:
     """The cut-off test for period close: money settled in one month but posted in another."""
+    settled, posted = month_of("settled_at"), month_of("posting_date")
     return (
-        reconcile(*read_narrow_feeds(spark, data_dir), tolerance)
-        .unduplicated.withColumns({"settled_month": month_of("settled_at"), "posted_month": month_of("posting_date")})
+        reconcile(*read_narrow_feeds(spark, data_dir), tolerance, skip=settled == posted)
+        .unduplicated.withColumns({"settled_month": settled, "posted_month": posted})
         .where("settled_month != posted_month")
         .groupBy("settled_month", "posted_month", F.col("currency_p").alias("currency"))
         .agg(
@@ -95,7 +96,7 @@ def out_of_balance_causes(spark: SparkSession, data_dir: str, tolerance: Toleran
                      WHEN abs(posted) < abs(paid) THEN 'under_posted'
                      ELSE 'over_posted' END AS cause"""
     return (
-        reconcile(*read_narrow_feeds(spark, data_dir), tolerance)
+        reconcile_breaks(*read_narrow_feeds(spark, data_dir), tolerance)
         .unduplicated.where(F.expr("currency_p = currency_l") & (F.expr("abs(amount_p - amount_l)") > tolerance.amount))
         .withColumns({"paid": cents("amount_p"), "posted": cents("amount_l")})
         .groupBy(F.col("currency_p").alias("currency"), F.expr(cause))
@@ -114,7 +115,7 @@ def open_item_aging(
     """The unmatched payments and postings as they stood at a cut-off, by age, count and value."""
     at = time_literal(cutoff)
     known = (rows.where(F.col("received_at") < at) for rows in read_narrow_feeds(spark, data_dir, "received_at"))
-    run = reconcile(*known, tolerance, reuse=True)
+    run = reconcile(*known, tolerance, reuse=True, skip=F.lit(True))
     picked = run.picks.select("external_id").distinct()
     payments = run.leftovers.where("_merge = 'left_only' AND external_id IS NULL").selectExpr(
         "'processor' AS feed", "currency_p AS currency", "amount_p AS amount", "settled_at AS event_at"

@@ -14,7 +14,7 @@ from tieout.functions.times import date_of
 from tieout.operators.running import OrderedScan, Running
 from tieout.operators.skew import attach
 from tieout.operators.summary import distinct_payments
-from tieout.reconciliation import reconcile
+from tieout.reconciliation import reconcile, reconcile_breaks
 from tieout.sources.storage import stage
 from tieout.sources.tables import read_narrow_feeds
 
@@ -51,7 +51,7 @@ def exception_worklist(
     spark: SparkSession, data_dir: str, tolerance: Tolerance = DEFAULT_TOLERANCE, per_list: int = 20
 ) -> DataFrame:
     """The most valuable items of each exception type and currency."""
-    labelled = reconcile(*read_narrow_feeds(spark, data_dir), tolerance).labelled_records
+    labelled = reconcile_breaks(*read_narrow_feeds(spark, data_dir), tolerance).labelled_records
     valued = labelled.withColumn("cents", F.abs(cents("amount"))).dropna(subset=["item_id", "cents", "currency"])
     by_value = Window.partitionBy("exception_type", "currency").orderBy(F.desc("value_cents"), "item_id")
     return (

@@ -12,7 +12,7 @@ from tieout.operators.id_match import stored_id_groups
 from tieout.operators.normalize import drop_resent
 from tieout.operators.tolerances import reconcile_by_terms
 from tieout.operators.verdict import is_match
-from tieout.reconciliation import reconcile
+from tieout.reconciliation import reconcile, reconcile_breaks, summarize
 from tieout.sources import audit_tables
 from tieout.sources.storage import output_folder, scratch_scope
 from tieout.sources.summaries import scan_summary_json, sink_summary_json
@@ -26,13 +26,14 @@ def reconcile_feeds(spark: SparkSession, data_dir: str, tolerance: Tolerance = D
 
 def explained_exceptions(spark: SparkSession, data_dir: str, tolerance: Tolerance = DEFAULT_TOLERANCE) -> DataFrame:
     """Every exception with all the reasons why it failed."""
-    run = reconcile(*read_feeds(spark, data_dir), tolerance)
+    run = reconcile_breaks(*read_feeds(spark, data_dir), tolerance)
     return run.explain(run.exceptions)
 
 
 def exceptions_by_type(spark: SparkSession, data_dir: str, tolerance: Tolerance = DEFAULT_TOLERANCE) -> DataFrame:
     """The number of exceptions under each single reason."""
-    return summary.exceptions_by_type(reconcile(*read_narrow_feeds(spark, data_dir), tolerance).labelled_records)
+    run = reconcile_breaks(*read_narrow_feeds(spark, data_dir), tolerance)
+    return summary.exceptions_by_type(run.labelled_records)
 
 
 def write_run_summary(
@@ -41,7 +42,7 @@ def write_run_summary(
     """Publish the five summary figures as a JSON document, and return them as read back."""
     path = f"{output_folder(spark, output_dir, 'summary')}/summary"
     with scratch_scope(spark):
-        sink_summary_json(reconcile(*read_narrow_feeds(spark, data_dir), tolerance).summary, path)
+        sink_summary_json(summarize(*read_narrow_feeds(spark, data_dir), tolerance), path)
     return scan_summary_json(spark, path).select(*summary.FIGURES)
 
 

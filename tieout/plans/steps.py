@@ -14,7 +14,7 @@ from tieout.operators.heuristic import PICKED
 from tieout.operators.normalize import normalize_amount, normalize_dates, tag_side
 from tieout.operators.verdict import match_verdict
 from tieout.plans.csv_run import stack_results
-from tieout.reconciliation import reconcile
+from tieout.reconciliation import reconcile, reconcile_breaks, summarize
 from tieout.sources.csv_files import read_sorted_feed, sink_result_csv, sink_sorted_feed
 from tieout.sources.deliveries import Delivery
 from tieout.sources.storage import output_folder
@@ -93,7 +93,7 @@ def residual_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def second_pass_picks(spark: SparkSession, data_dir: str, tolerance: Tolerance = DEFAULT_TOLERANCE) -> DataFrame:
     """The values that the second pass copies into each payment for which it finds a posting."""
-    return reconcile(*read_narrow_feeds(spark, data_dir), tolerance).picks.select("txn_id", *PICKED)
+    return reconcile_breaks(*read_narrow_feeds(spark, data_dir), tolerance).picks.select("txn_id", *PICKED)
 
 
 def backfilled_pairs(spark: SparkSession, data_dir: str, tolerance: Tolerance = DEFAULT_TOLERANCE) -> DataFrame:
@@ -114,22 +114,22 @@ def matched_pairs(spark: SparkSession, data_dir: str, tolerance: Tolerance = DEF
 
 def exception_pairs(spark: SparkSession, data_dir: str, tolerance: Tolerance = DEFAULT_TOLERANCE) -> DataFrame:
     """The pair rows that fail."""
-    return reconcile(*read_feeds(spark, data_dir), tolerance).exceptions
+    return reconcile_breaks(*read_feeds(spark, data_dir), tolerance).exceptions
 
 
 def unmatched_payments(spark: SparkSession, data_dir: str, tolerance: Tolerance = DEFAULT_TOLERANCE) -> DataFrame:
     """The exceptions that have no ledger id."""
-    return reconcile(*read_feeds(spark, data_dir), tolerance).unmatched_processor
+    return reconcile_breaks(*read_feeds(spark, data_dir), tolerance).unmatched_processor
 
 
 def unmatched_postings(spark: SparkSession, data_dir: str, tolerance: Tolerance = DEFAULT_TOLERANCE) -> DataFrame:
     """The exceptions that have no payment id."""
-    return reconcile(*read_feeds(spark, data_dir), tolerance).unmatched_ledger
+    return reconcile_breaks(*read_feeds(spark, data_dir), tolerance).unmatched_ledger
 
 
 def run_summary(spark: SparkSession, data_dir: str, tolerance: Tolerance = DEFAULT_TOLERANCE) -> DataFrame:
     """The five summary figures, without publishing them."""
-    return reconcile(*read_narrow_feeds(spark, data_dir), tolerance).summary
+    return summarize(*read_narrow_feeds(spark, data_dir), tolerance)
 
 
 def result_files(

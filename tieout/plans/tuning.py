@@ -9,7 +9,7 @@ from tieout.functions.columns import total
 from tieout.functions.money import cents
 from tieout.functions.times import day_gap
 from tieout.operators import tolerances
-from tieout.operators.id_match import group_by_id, single_pairs, stored_id_groups
+from tieout.operators.id_match import group_by_id, single_pairs
 from tieout.operators.quantiles import exact_percentile
 from tieout.operators.skew import attach
 from tieout.sources.storage import stage
@@ -19,7 +19,7 @@ from tieout.sources.tables import literal_rows, read_narrow_feeds, read_table
 def tolerance_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The run summary under each stored tolerance profile."""
     profiles = read_table(spark, data_dir, "tolerance_profiles").select("profile_name", *tolerances.SETTING)
-    return tolerances.tolerance_sweep(stored_id_groups(*read_narrow_feeds(spark, data_dir)), profiles)
+    return tolerances.tolerance_sweep(*read_narrow_feeds(spark, data_dir), profiles)
 
 
 def tolerance_grid(spark: SparkSession, data_dir: str, max_cents: int = 10, max_days: int = 7) -> DataFrame:
@@ -27,7 +27,7 @@ def tolerance_grid(spark: SparkSession, data_dir: str, max_cents: int = 10, max_
     settings = literal_rows(spark, "tolerance_cents", range(max_cents + 1)).selectExpr(
         "*", "tolerance_cents / 100 AS amount_tolerance", f"explode(sequence(0, {max_days})) AS date_window"
     )
-    swept = tolerances.tolerance_sweep(stored_id_groups(*read_narrow_feeds(spark, data_dir)), settings)
+    swept = tolerances.tolerance_sweep(*read_narrow_feeds(spark, data_dir), settings)
     return swept.select("tolerance_cents", "date_window", "matched_rows", "match_rate_pct")
 
 

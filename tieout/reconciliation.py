@@ -5,14 +5,15 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.feeds import DEFAULT_TOLERANCE, LEDGER, PROCESSOR, Tolerance
+from tieout.functions.checks import pair_agrees
 from tieout.operators import heuristic, id_match, verdict
 from tieout.operators.label_counts import count_labels
 from tieout.operators.normalize import normalize_feed
-from tieout.operators.summary import recon_summary, with_match_rate
+from tieout.operators.summary import recon_summary, with_match_rate, with_more_matches
 from tieout.session import GROUP_ROWS, limit
 from tieout.sources.storage import stage
 
@@ -26,6 +27,7 @@ def reconcile(
     consume_ledger: bool = False,
     source_totals: bool = False,
     reuse: bool = False,
+    skip: Column | None = None,
 ) -> Reconciliation:
     """Pair payments with postings by id, then by user, currency, amount and date, and judge every pair.
 
@@ -36,13 +38,28 @@ def reconcile(
     :param consume_ledger: let a posting found by the second pass serve one payment, and drop its own row.
     :param source_totals: let the summary count input rows rather than pair rows.
     :param reuse: store the later steps too, which pays when several results are read.
+    :param skip: leave out the ids with one payment and one posting whose pair row meets this condition,
+        as if neither had been sent. A job that has no use for them then never stores them.
     :raises MissingColumnsError: before any work, if a feed lacks a required column.
     """
     payments, postings = normalize_feed(payments, PROCESSOR), normalize_feed(postings, LEDGER)
-    groups = id_match.stored_id_groups(payments, postings)
+    groups = id_match.stored_id_groups(payments, postings, skip)
     return Reconciliation(groups, tolerance, exact_amounts, consume_ledger, source_totals, reuse)
 
 
+def reconcile_breaks(
+    payments: DataFrame, postings: DataFrame, tolerance: Tolerance = DEFAULT_TOLERANCE
+) -> Reconciliation:
+    """A run without the pairs that match by id. It has all exceptions and picks, and stores far less."""
+    return reconcile(payments, postings, tolerance, skip=pair_agrees(tolerance.amount, tolerance.days))
+
+
+def summarize(payments: DataFrame, postings: DataFrame, tolerance: Tolerance = DEFAULT_TOLERANCE) -> DataFrame:
+    """The summary of a full run, where the pairs that match by id are only counted."""
+    run = reconcile_breaks(payments, postings, tolerance)
+    return with_more_matches(run.summary, id_match.skipped_pairs(payments, run.groups))
+
+
 @dataclass(frozen=True, eq=False)
 class Reconciliation:
     """The results of one run, as views of its id groups. See :func:`reconcile` for the options."""
