@@ -14,6 +14,8 @@ from tieout.operators.closest_first import closest_first
 from tieout.operators.clusters import connected_components
 from tieout.operators.subset_sums import match_subset_sums
 from tieout.plans import matching
+from tieout.session import SOLVER_ROWS
+from tieout.sources.storage import stage
 
 ITEM = "user_id string, currency string, cents bigint, is_payment boolean, record_id string, event_at timestamp_ntz"
 
@@ -56,6 +58,23 @@ def test_blocks_too_large_for_a_task_give_the_same_pairs(hot_spark):
     assert bag(closest_first(frame(hot_spark, rows, ITEM), days=2)) == Counter(expected)
 
 
+def test_long_tied_queues_with_mixed_ids_drain_in_a_few_steps(spark, monkeypatch):
+    session = spark.newSession()
+    session.conf.set(SOLVER_ROWS, "3000")
+    numbers = Random(0).sample(range(10_000, 99_999), 3600)
+    rows = [item(f"{'TX'[index % 2]}{number}", 24 * (index % 6)) for index, number in enumerate(numbers)]
+    steps = Counter()
+
+    def counting_stage(rows, label):
+        steps[label] += 1
+        assert steps["accepted"] <= 4
+        return stage(rows, label)
+
+    monkeypatch.setattr("tieout.operators.closest_first.stage", counting_stage)
+    assert bag(closest_first(frame(session, rows, ITEM), 2)) == bag(closest_first(frame(spark, rows, ITEM), 2))
+    assert steps["accepted"] > 0
+
+
 @runs(matching.maximum_matching, "odd", "hot", "medium", "empty")
 def test_maximum_matching_is_a_largest_set_of_candidates(outcome):
     blocks = defaultdict(set)

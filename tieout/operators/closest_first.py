@@ -34,7 +34,7 @@ def closest_first(items: DataFrame, days: int) -> DataFrame:
     task_rows = limit(items.sparkSession, SOLVER_ROWS)
     reach_micros = reach(days) * MICROS_PER_DAY
     items = items.select(*BLOCK, "is_payment", "record_id", "event_at", epoch_micros("event_at").alias("micros"))
-    steps = cycle([_pair_facing_queues, partial(_pair_within_slices, task_rows=task_rows)])
+    steps = cycle([_pair_facing_queues, partial(_pair_within_stretches, task_rows=task_rows)])
     solvable, accepted = [], []
     while not (oversized := _oversized_blocks(items, task_rows)).isEmpty():
         solvable.append(attach(items, oversized, BLOCK, "left_anti"))
@@ -105,14 +105,25 @@ def _pair_facing_queues(queued: DataFrame, reach_micros: int) -> DataFrame:
     return payments.join(postings, meeting).where(unrivalled).select("txn_id", "external_id")
 
 
-def _pair_within_slices(queued: DataFrame, reach_micros: int, task_rows: int) -> DataFrame:
+def _fronts(queued: DataFrame, task_rows: int) -> DataFrame:
+    """The same share of every queue, and at least its first item, followed by one item marked foreign.
+
+    Equally spaced queues all wait on each other, so the share is such that a block's fronts fit one task.
+    """
+    queues = queued.groupBy(*_QUEUE).agg(F.count("*").alias("queue_rows"))
+    blocks = queues.groupBy(*BLOCK).agg(F.sum("queue_rows").alias("block_rows"))
+    front = f"ceil({0.75 * task_rows}D * queue_rows / block_rows) AS front"
+    sized = attach(queued, attach(queues, blocks, BLOCK).selectExpr(*_QUEUE, front), _QUEUE)
+    return sized.where("place <= front + 1").selectExpr(*_QUEUE, "record_id", "place > front AS is_foreign")
+
+
+def _pair_within_stretches(queued: DataFrame, reach_micros: int, task_rows: int) -> DataFrame:
     """Solve task-sized stretches of time side by side. This resolves long chains of displaced choices.
 
     A stretch holds only the front of each queue. The rest of a queue, and the nearest items of each
     side outside the stretch, are shown to the solver as foreign items.
     """
-    front = max(1, task_rows // 4)
-    fronts = queued.where(F.col("place") <= front + 1).withColumn("is_foreign", F.col("place") > front)
+    fronts = stage(_fronts(queued, task_rows), "fronts")
     ranked = OrderedScan(fronts, BLOCK, ["micros", "record_id"]).ranked(fronts, "rank")
     stretches = stage(
         ranked.selectExpr(*_QUEUE, "record_id", "is_foreign", f"(rank - 1) DIV {task_rows} AS stretch"), "stretches"
