@@ -12,10 +12,10 @@ import pytest
 from tests.odd_rows import odd_tables
 from tests.support import Outcome, write_data_folder
 from tieout import build_session
-from tieout.session import GROUP_ROWS, SOLVER_ROWS
+from tieout.session import GROUP_ROWS, SOLVER_ROWS, STATE_ROWS
 
 # Limits so low that a handful of rows takes the paths meant for hot keys.
-LOW_LIMITS = {GROUP_ROWS: "6", SOLVER_ROWS: "12"}
+LOW_LIMITS = {GROUP_ROWS: "6", SOLVER_ROWS: "12", STATE_ROWS: "0"}
 
 # The odd rows cross a daylight-saving change in this zone, which must make no difference.
 SETTINGS = {"odd": {"spark.sql.session.timeZone": "America/New_York"}, "hot": LOW_LIMITS}

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -17,15 +18,17 @@ def draw(seed: Seed, key: ColumnOrName) -> Column:
 
     MD5 is used because an auditor can recompute it on any system.
     """
-    digest = F.md5(F.concat(F.lit(f"{seed}:"), as_column(key).cast("string")))
-    return F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") / 2**32
+    return F.conv(F.substring(_digest(seed, key), 1, 8), 16, 10).cast("bigint") / 2**32
 
 
 def drawn(seed: Seed, key: ColumnOrName, fraction: float) -> Column:
-    """True for about ``fraction`` of the keys. A larger fraction chooses a superset."""
+    """True where the draw is below ``fraction``. A larger fraction chooses a superset."""
     if not 0 <= fraction <= 1:
         raise ValueError(f"a fraction lies between 0 and 1, got {fraction}")
-    return holds(draw(seed, key) < fraction)
+    if fraction * 2**32 > 2**32 - 1:
+        return as_column(key).isNotNull()
+    # Hexadecimal digits sort like the numbers they spell, which saves converting them.
+    return holds(_digest(seed, key) < f"{math.ceil(fraction * 2**32):08x}")
 
 
 def hashed_below(bound: int, seed: Seed, *keys: ColumnOrName) -> Column:
@@ -36,3 +39,7 @@ def hashed_below(bound: int, seed: Seed, *keys: ColumnOrName) -> Column:
 def one_of(options: Sequence[object], seed: Seed, *keys: ColumnOrName) -> Column:
     """One of the options, each as likely as the others."""
     return F.get(F.lit(list(options)), hashed_below(len(options), seed, *keys).cast("int"))
+
+
+def _digest(seed: Seed, key: ColumnOrName) -> Column:
+    return F.md5(F.concat(F.lit(f"{seed}:"), as_column(key).cast("string")))

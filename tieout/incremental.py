@@ -68,28 +68,37 @@ class IncrementalReconciliation:
         """The table's new counts are its old ones, less those of the rows replaced, plus those of the rows written."""
         if version == 0:
             return self._write(version, payments, postings)
-        reopened = self._reopened(version - 1, payments, postings)
-        payments = payments.unionByName(records_of(reopened, PROCESSOR))
-        postings = postings.unionByName(records_of(reopened, LEDGER))
+        last = version - 1
+        reopened = self._paired_groups(last, payments, postings)
+        # Open items are written with every version, so the last one holds them all.
+        earlier = reopened.unionByName(self._groups.changes(last).where("_kind = 'leftover'"))
+        payments = payments.unionByName(records_of(earlier, PROCESSOR))
+        postings = postings.unionByName(records_of(earlier, LEDGER))
         written, replaced = run_together(
-            self.spark,
-            lambda: self._write(version, payments, postings),
-            lambda: Reconciliation(reopened, self.tolerance).summary.first(),
+            self.spark, lambda: self._write(version, payments, postings), lambda: self._count_replaced(last, reopened)
         )
-        before = self._finished.facts(self._started.facts(str(version - 1))["increment"])
+        before = self._finished.facts(self._started.facts(str(last))["increment"])
         return {name: before[name] - replaced[name] + written[name] for name in _COUNTS}
 
-    def _reopened(self, version: int, payments: DataFrame, postings: DataFrame) -> DataFrame:
-        """The stored groups of the arriving ids, and the open items, all of which the last version holds."""
+    def _paired_groups(self, version: int, payments: DataFrame, postings: DataFrame) -> DataFrame:
+        """The stored groups of those arriving ids that both feeds knew already."""
         arriving = payments.selectExpr("txn_id AS record_id").union(postings.select("external_id")).dropna().distinct()
-        paired = self._groups.lookup(stage(arriving, "arriving"), as_of=version).where("_kind != 'leftover'")
-        return stage(paired.unionByName(self._groups.changes(version).where("_kind = 'leftover'")), "reopened")
+        known = self._groups.lookup(stage(arriving, "arriving"), as_of=version)
+        return stage(known.where("_kind != 'leftover'"), "reopened")
+
+    def _count_replaced(self, version: int, reopened: DataFrame) -> Facts:
+        open_items = self._pairs.changes(version).where("_merge != 'both'").withColumn("pair_rows", F.lit(1))
+        return _counts(Reconciliation(reopened, self.tolerance).outcomes.unionByName(open_items))
 
     def _write(self, version: int, payments: DataFrame, postings: DataFrame) -> Facts:
         self._groups.merge(version, lambda: _keyed(group_by_id(payments, postings)))
         groups = self._groups.changes(version).drop("record_id")
         self._pairs.merge(version, lambda: _keyed(Reconciliation(groups, self.tolerance).pairs))
-        return recon_summary(self._pairs.changes(version)).select(*_COUNTS).first().asDict()
+        return _counts(self._pairs.changes(version))
+
+
+def _counts(pairs: DataFrame) -> Facts:
+    return recon_summary(pairs).select(*_COUNTS).first().asDict()
 
 
 def _keyed(rows: DataFrame) -> DataFrame:

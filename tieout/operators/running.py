@@ -53,6 +53,7 @@ class OrderedScan:
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> None:
         self.keys = list(keys)
         self.order = list(order)
+        self._layout = self._layout_of(rows)
         self._hot = HotKeys.find(rows, keys)
         self._cuts, self._search_steps = self._sample_cuts(rows) if self._hot else (None, 0)
 
@@ -62,6 +63,8 @@ class OrderedScan:
 
     def running(self, rows: DataFrame, **columns: Running) -> DataFrame:
         """Add the named running aggregates. A second call on the result reuses its shuffle."""
+        if self._layout_of(rows) != self._layout:
+            raise TypeError(f"the scan was prepared for {self._layout}, but the rows have {self._layout_of(rows)}")
         if not self._hot:
             return rows.withColumns(self._windowed(self.keys, columns))
         if "_slice" not in rows.columns:
@@ -75,6 +78,9 @@ class OrderedScan:
         """Add each row's place in its group, from 1."""
         return self.running(rows, **{name: Running("sum", F.lit(1))})
 
+    def _layout_of(self, rows: DataFrame) -> dict[str, str]:
+        return {name: kind for name, kind in rows.dtypes if name in (*self.keys, *self.order)}
+
     def _sliced(self, rows: DataFrame) -> DataFrame:
         """Add ``_slice``: in a hot group the number of cuts at or before the row, and elsewhere 0."""
         if self.keys:

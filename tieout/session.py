@@ -12,11 +12,13 @@ from pyspark.sql import SparkSession
 
 GROUP_ROWS = "spark.tieout.groupRows"
 SOLVER_ROWS = "spark.tieout.solverRows"
+STATE_ROWS = "spark.tieout.stateRows"
 
 # These limits only choose between plans. No result depends on them.
 _LIMIT_DEFAULTS = {
     GROUP_ROWS: 20_000,  # a key with more rows is spread over several tasks
     SOLVER_ROWS: 500_000,  # the largest matching problem that one task solves in memory
+    STATE_ROWS: 1_000_000,  # the most rows of bounded streaming state that one partition keeps in memory
 }
 
 _SESSION_DEFAULTS = {

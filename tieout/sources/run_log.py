@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from typing import Any
@@ -57,4 +58,6 @@ class RunLog:
         return self.spark.read.json(self.folder, schema)
 
     def _path(self, step: str) -> str:
+        if not re.fullmatch(r"[A-Za-z0-9][\w.-]*", step):
+            raise ValueError(f"a step's name must be a plain file name, got {step!r}")
         return f"{self.folder}/{step}.json"

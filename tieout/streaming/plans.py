@@ -18,7 +18,7 @@ from tieout.sources.upsert_table import UpsertTable
 from tieout.streaming import operators
 from tieout.streaming.operators import HotIds
 from tieout.streaming.replay import Replay
-from tieout.streaming.sinks import append_to, ingest_lines, read_appended, upsert_into
+from tieout.streaming.sinks import StreamOptions, append_to, ingest_lines, read_appended, upsert_into
 
 DELIVERIES = 3
 
@@ -48,7 +48,7 @@ def stream_drop_resent_payments(
     """Pass on each payment record once, however often and however late it is sent again."""
     folder = f"{output_folder(spark, output_dir, 'stream')}/first_deliveries"
     replay = Replay([read_feed(spark, data_dir, PROCESSOR)], folder, deliveries)
-    replay.in_arrival_order(lambda payments: append_to(operators.first_deliveries(payments), folder, "update"))
+    replay.in_arrival_order(lambda payments: append_to(operators.first_deliveries(payments), folder, mode="update"))
     return read_appended(spark, folder)
 
 
@@ -63,12 +63,12 @@ def stream_id_match(
     """Match payments and postings by id as both arrive, and judge each pair at once."""
     folder = f"{output_folder(spark, output_dir, 'stream')}/id_pairs"
     replay = Replay(read_narrow_feeds(spark, data_dir, "entry_id", "received_at"), folder, deliveries)
-    hot = _hot_ids(replay)
+    hot, options = _hot_ids(replay), _for_bounded_state(replay)
 
     def start(*feeds: DataFrame) -> StreamingQuery:
-        return append_to(operators.pairs_by_id(*feeds, tolerance, within_hours, hot), folder)
+        return append_to(operators.pairs_by_id(*feeds, tolerance, within_hours, hot), folder, options)
 
-    replay.in_arrival_order(start)
+    replay.in_arrival_order(start, rebalance=bool(hot.payments or hot.postings))
     return read_appended(spark, folder)
 
 
@@ -89,12 +89,12 @@ def stream_overdue_payments(
     payments = read_feed(spark, data_dir, PROCESSOR).select("txn_id", "user_id", "merchant", "received_at")
     postings = read_feed(spark, data_dir, LEDGER).select("external_id", "received_at")
     replay = Replay([payments, postings], folder, deliveries)
-    hot = _hot_ids(replay)
+    hot, options = _hot_ids(replay), _for_bounded_state(replay)
 
     def start(*feeds: DataFrame) -> StreamingQuery:
-        return append_to(operators.overdue_payments(*feeds, deadline_hours, lookback_hours, hot), folder)
+        return append_to(operators.overdue_payments(*feeds, deadline_hours, lookback_hours, hot), folder, options)
 
-    replay.in_arrival_order(start)
+    replay.in_arrival_order(start, rebalance=bool(hot.payments or hot.postings))
     alerts = read_appended(spark, folder)
     (last_alert,) = alerts.agg(F.max("received_at")).first()
     if last_alert is not None:
@@ -117,7 +117,8 @@ def stream_control_totals(
     table = UpsertTable(spark, folder, ["posting_day", "account", "currency"])
     postings = read_feed(spark, data_dir, LEDGER).select("posting_date", "account", "currency", "amount", "received_at")
     replay = Replay([postings], folder, deliveries)
-    replay.in_arrival_order(lambda arriving: upsert_into(operators.control_totals(arriving, late_hours), table))
+    options = _for_bounded_state(replay)
+    replay.in_arrival_order(lambda stream: upsert_into(operators.control_totals(stream, late_hours), table, options))
     return table.read()
 
 
@@ -136,11 +137,16 @@ def stream_id_status(
     return table.read()
 
 
+def _for_bounded_state(replay: Replay) -> StreamOptions:
+    return StreamOptions(state_on_disk=replay.outgrows_memory)
+
+
 def _hot_ids(replay: Replay) -> HotIds:
     """Learn the hot ids from history once, and keep them beside the checkpoint."""
 
     def find() -> dict[str, tuple[int, ...]]:
-        return {feed.name: HotKeys.find(rows, [feed.id_column]).hashes for feed, rows in zip(FEEDS, replay.tables)}
+        ids = {feed.name: rows.select(feed.id_column).dropna() for feed, rows in zip(FEEDS, replay.tables)}
+        return {name: HotKeys.find(rows, rows.columns).hashes for name, rows in ids.items()}
 
     hashes = replay.log.once("hot-ids", find)
     return HotIds(*(HotKeys((feed.id_column,), tuple(hashes[feed.name])) for feed in FEEDS))

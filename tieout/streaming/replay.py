@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from functools import partial, reduce
+from functools import cached_property, partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tieout.functions.times import epoch_micros
-from tieout.session import preferring
+from tieout.session import STATE_ROWS, limit, preferring, shuffle_partitions
 from tieout.sources.run_log import Facts, RunLog
 from tieout.sources.storage import run_together
 
@@ -31,16 +31,24 @@ class Replay:
         self.spark = tables[0].sparkSession
         self.log = RunLog(self.spark, f"{folder}/replay_log")
 
-    def in_arrival_order(self, start: Callable[..., StreamingQuery]) -> None:
+    @property
+    def outgrows_memory(self) -> bool:
+        """Whether the history has too many rows to promise that a window of it fits in memory."""
+        return self._history["rows"] > limit(self.spark, STATE_ROWS) * shuffle_partitions(self.spark)
+
+    def in_arrival_order(self, start: Callable[..., StreamingQuery], rebalance: bool = False) -> None:
         """Deliver equal stretches of ``received_at``. ``start`` takes one stream for each table."""
-        span = self.log.once("span", self._arrival_span)
-        length = (span["last"] - span["first"]) // self.deliveries + 1
-        self.by(F.call_function("div", epoch_micros("received_at") - span["first"], F.lit(length)), start)
+        first, last = self._history["first"], self._history["last"]
+        length = (last - first) // self.deliveries + 1
+        self.by(F.call_function("div", epoch_micros("received_at") - first, F.lit(length)), start, rebalance)
+
+    def by(self, delivery: Column, start: Callable[..., StreamingQuery], rebalance: bool = False) -> None:
+        """Deliver rows by a column that numbers their deliveries from 0.
 
-    def by(self, delivery: Column, start: Callable[..., StreamingQuery]) -> None:
-        """Deliver rows by a column that numbers their deliveries from 0."""
+        ``rebalance`` evens out the files, so that a flood of copies does not arrive through one task.
+        """
         for number in range(self.deliveries):
-            self.log.once(f"delivery-{number}", partial(self._land, delivery == number, number))
+            self.log.once(f"delivery-{number}", partial(self._land, delivery == number, number, rebalance))
             streams = (
                 self.spark.readStream.schema(table.schema).parquet(self._landing(index, "*"))
                 for index, table in enumerate(self.tables)
@@ -51,17 +59,24 @@ class Replay:
                 query = start(*streams)
             query.awaitTermination()
 
-    def _land(self, belongs: Column, number: int) -> None:
-        writes = (
-            partial(table.where(belongs).write.parquet, self._landing(index, number), mode="overwrite")
-            for index, table in enumerate(self.tables)
-        )
-        run_together(self.spark, *writes)
-
-    def _arrival_span(self) -> Facts:
-        arrivals = reduce(DataFrame.union, (table.select("received_at") for table in self.tables))
-        first, last = arrivals.agg(epoch_micros(F.min("received_at")), epoch_micros(F.max("received_at"))).first()
-        return {"first": first or 0, "last": last or 0}
+    def _land(self, belongs: Column, number: int, rebalance: bool) -> None:
+        def write(index: int, table: DataFrame) -> None:
+            rows = table.where(belongs)
+            if rebalance:
+                rows = rows.repartition(shuffle_partitions(self.spark))
+            rows.write.parquet(self._landing(index, number), mode="overwrite")
+
+        run_together(self.spark, *(partial(write, index, table) for index, table in enumerate(self.tables)))
+
+    @cached_property
+    def _history(self) -> Facts:
+        def measure() -> Facts:
+            arrivals = reduce(DataFrame.union, (table.select("received_at") for table in self.tables))
+            ends = (epoch_micros(end("received_at")) for end in (F.min, F.max))
+            rows, first, last = arrivals.agg(F.count("*"), *ends).first()
+            return {"rows": rows, "first": first or 0, "last": last or 0}
+
+        return self.log.once("history", measure)
 
     def _landing(self, table: int, delivery: int | str) -> str:
         return f"{self.folder}/landing/{table}/{delivery}"

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
+from dataclasses import dataclass
 from functools import partial
-from types import MappingProxyType
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -16,44 +16,51 @@ from tieout.sources.deliveries import Delivery
 from tieout.sources.storage import run_together, scratch_scope
 from tieout.sources.upsert_table import UpsertTable
 
-Trigger = Mapping[str, object]
-
-# Process what has arrived and stop. Pass ``{"processingTime": "1 minute"}`` to keep running instead.
-AVAILABLE_NOW: Trigger = MappingProxyType({"availableNow": True})
-
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-# State grows with the feeds, so it is kept on disk unless the session has chosen a state store.
 _STATE_ON_DISK = {
     _STATE_PROVIDER: _ROCKSDB,
-    "spark.sql.streaming.join.stateFormatVersion": "3",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
-def append_to(rows: DataFrame, folder: str, mode: str = "append", trigger: Trigger = AVAILABLE_NOW) -> StreamingQuery:
+@dataclass(frozen=True)
+class StreamOptions:
+    """How a stream runs.
+
+    :param every: an interval such as ``1 minute``. Without one, the stream handles what has arrived and stops.
+    :param state_on_disk: keep state in RocksDB, unless the session has chosen a state store.
+    """
+
+    every: str | None = None
+    state_on_disk: bool = True
+
+
+CATCH_UP = StreamOptions()
+
+
+def append_to(rows: DataFrame, folder: str, options: StreamOptions = CATCH_UP, mode: str = "append") -> StreamingQuery:
     """Append each batch to the table in ``folder``. See :func:`read_appended`."""
-    return _start(rows, mode, partial(_write_batch, f"{folder}/rows"), folder, trigger)
+    return _start(rows, mode, partial(_write_batch, f"{folder}/rows"), folder, options)
 
 
 def read_appended(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/rows").drop("batch")
 
 
-def upsert_into(rows: DataFrame, table: UpsertTable, trigger: Trigger = AVAILABLE_NOW) -> StreamingQuery:
+def upsert_into(rows: DataFrame, table: UpsertTable, options: StreamOptions = CATCH_UP) -> StreamingQuery:
     """After each batch, merge the rows of an aggregate that changed into the table."""
-    return _start(rows, "update", lambda batch, number: table.merge_batch(number, batch), table.path, trigger)
+    return _start(rows, "update", lambda batch, number: table.merge_batch(number, batch), table.path, options)
 
 
-def ingest_lines(lines: DataFrame, feed: Feed, folder: str, trigger: Trigger = AVAILABLE_NOW) -> StreamingQuery:
+def ingest_lines(lines: DataFrame, feed: Feed, folder: str, options: StreamOptions = CATCH_UP) -> StreamingQuery:
     """Append the typed records of a stream of numbered lines, in which each batch holds whole files."""
-    return _start(lines, "append", partial(_ingest_batch, feed, folder), folder, trigger)
+    return _start(lines, "append", partial(_ingest_batch, feed, folder), folder, options)
 
 
 def ingest_files(
-    spark: SparkSession, landing: str, feed: Feed, folder: str, trigger: Trigger = AVAILABLE_NOW
+    spark: SparkSession, landing: str, feed: Feed, folder: str, options: StreamOptions = CATCH_UP
 ) -> StreamingQuery:
     """Append the typed records of each CSV file that appears in ``landing``."""
 
@@ -61,7 +68,7 @@ def ingest_files(
         with scratch_scope(batch.sparkSession):
             _ingest_batch(feed, folder, number_lines(batch), number)
 
-    return _start(with_file_place(spark.readStream.text(landing)), "append", ingest, folder, trigger)
+    return _start(with_file_place(spark.readStream.text(landing)), "append", ingest, folder, options)
 
 
 def _ingest_batch(feed: Feed, folder: str, lines: DataFrame, number: int) -> None:
@@ -80,10 +87,13 @@ def _write_batch(table: str, batch: DataFrame, number: int) -> None:
 
 
 def _start(
-    rows: DataFrame, mode: str, write: Callable[[DataFrame, int], None], folder: str, trigger: Trigger
+    rows: DataFrame, mode: str, write: Callable[[DataFrame, int], None], folder: str, options: StreamOptions
 ) -> StreamingQuery:
     spark = rows.sparkSession
+    settings = {"spark.sql.shuffle.partitions": str(shuffle_partitions(spark))}
+    if options.state_on_disk and spark.conf.get(_STATE_PROVIDER, _ROCKSDB) == _ROCKSDB:
+        settings |= _STATE_ON_DISK
+    trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
     writer = rows.writeStream.outputMode(mode).foreachBatch(write).trigger(**trigger)
-    state = _STATE_ON_DISK if spark.conf.get(_STATE_PROVIDER, _ROCKSDB) == _ROCKSDB else {}
-    with preferring(spark, {**state, "spark.sql.shuffle.partitions": str(shuffle_partitions(spark))}):
+    with preferring(spark, settings):
         return writer.option("checkpointLocation", f"{folder}/checkpoint").start()
