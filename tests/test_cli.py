@@ -1,6 +1,7 @@
 """The command line, from real files to real files."""
 
 import json
+import os
 
 from tests.odd_rows import PROCESSOR_HEADER
 from tieout.cli import main
@@ -15,7 +16,7 @@ def test_from_a_payment_file_to_test_feeds_results_and_report(spark, tmp_path, c
 
     matched = []
     for window in ("2", "9"):
-        paths = [f"{feeds}/test_processor", f"{feeds}/test_ledger", str(output)]
+        paths = [f"{feeds}/test_processor", f"{feeds}/test_ledger", os.path.relpath(output)]
         main(["reconcile", *paths, "--date-window", window, "--database", "from_files"], spark)
         (document,) = output.glob("summary/*.json")
         summary = json.loads(document.read_text())
@@ -23,6 +24,7 @@ def test_from_a_payment_file_to_test_feeds_results_and_report(spark, tmp_path, c
         assert (counts.matched, counts.exceptions) == (summary["matched_rows"], summary["exceptions_rows"])
         assert spark.read.csv(f"{output}/matched", header=True).count() == counts.matched
         matched.append(counts.matched)
+    assert list(output.glob("audit/matched/*.parquet"))
     assert 250 < matched[0] < matched[1] < 300
     assert top_exception_reasons(spark, "from_files", k=2).count() == 2
 

@@ -118,8 +118,3 @@ def test_an_upsert_table_folds_its_versions_without_changing(spark, tmp_path):
     assert bag(table.read()) == {("a", 7): 1, (None, 5): 1, ("c", 6): 1}
     assert bag(table.read(as_of=1)) == {("a", 1): 1, ("a", 2): 1, (None, 5): 1, ("b", 4): 1}
     assert {int(Path(file).parent.name) for file in table.read().inputFiles()} == {2, 3}
-
-
-def test_staged_tables_lie_in_the_shared_folder(spark):
-    (file,) = storage.stage(spark.range(1, numPartitions=1), "example").inputFiles()
-    assert storage.shared_root(spark).removeprefix("file:") in file

@@ -122,10 +122,14 @@ def grid_join(left: DataFrame, right: DataFrame, keys: Sequence[str], left_rows:
 
     ``left_rows`` and ``right_rows`` name columns, on both inputs, that give the key's row count on
     each side. A left row takes one grid row and visits every grid column, and a right row does the
-    opposite, so each combination meets exactly once. Small keys have a single cell.
+    opposite, so each combination meets exactly once. Without a large key, it is a plain join.
     """
     spark = left.sparkSession
-    cell_rows = max(1, limit(spark, GROUP_ROWS) // 20)
+    group_rows = limit(spark, GROUP_ROWS)
+    if right.where(f"double({left_rows}) * {right_rows} > {group_rows}").isEmpty():
+        return left.join(right.drop(left_rows, right_rows), list(keys))
+
+    cell_rows = max(1, group_rows // 20)
     height, width = (
         F.least(F.ceil(F.col(rows) / cell_rows), F.lit(_MAX_GRID_SIDE)) for rows in (left_rows, right_rows)
     )

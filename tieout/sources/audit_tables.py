@@ -9,12 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tieout.functions.columns import quoted
 from tieout.operators.verdict import RESULTS
-from tieout.sources.storage import run_together
+from tieout.sources.storage import absolute, run_together
 
 
 def sink_audit_tables(results: Mapping[str, DataFrame], database: str, location: str) -> None:
     """Create the database if it is absent, and replace one table under ``location`` for each named result."""
     spark = next(iter(results.values())).sparkSession
+    # The catalog would read a relative path as one inside its warehouse.
+    location = absolute(spark, location)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION :location", args={"location": location})
 
     def replace(name: str, rows: DataFrame) -> None:

@@ -89,6 +89,11 @@ def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
         return [action.result() for action in running]
 
 
+def absolute(spark: SparkSession, location: str) -> str:
+    file_system, path = _locate(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     file_system, path = _locate(spark, location)
     return file_system.exists(path)
