@@ -10,6 +10,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,7 @@ from tieout.session import preferring
 T = TypeVar("T")
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+_staged_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -53,9 +55,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _scope.reset(entered)
-        file_system, path = _locate(spark, folder)
-        file_system.delete(path, True)
-        file_system.cancelDeleteOnExit(path)
+        _remove_scratch(spark, folder)
 
 
 def output_folder(spark: SparkSession, output_dir: str | None, label: str) -> str:
@@ -69,17 +69,27 @@ def replace_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def stage(rows: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:
+def stage(rows: DataFrame, label: str, partition_by: str | None = None, compression: str | None = None) -> DataFrame:
     """Compute rows once for several readers, and cut their lineage.
 
     Unlike a cache, the table outlives a lost executor, and each reader prunes its own columns.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark, label)}/rows"
+    folder = scratch_folder(spark, label)
     # Writing is the main cost, so it skips dictionaries, and keeps a file open per partition instead of sorting.
     with preferring(spark, {"spark.sql.maxConcurrentOutputFileWriters": "4"} if partition_by else {}):
-        rows.write.option("parquet.enable.dictionary", False).parquet(path, partitionBy=partition_by)
-    return spark.read.schema(rows.schema).parquet(path)
+        writer = rows.write.option("parquet.enable.dictionary", False)
+        writer.parquet(f"{folder}/rows", partitionBy=partition_by, compression=compression)
+    staged = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    _staged_folders[staged] = folder
+    return staged
+
+
+def discard(*tables: DataFrame) -> None:
+    """Free tables that ``stage`` returned and that nothing will read again. Other DataFrames are left alone."""
+    for table in tables:
+        if folder := _staged_folders.pop(table, None):
+            _remove_scratch(table.sparkSession, folder)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
@@ -108,14 +118,14 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 
-def create_file(spark: SparkSession, location: str, text: str = "") -> None:
+def create_file(spark: SparkSession, location: str, content: str | bytes = "") -> None:
     """Create a small file that is either complete or absent."""
     folder, _, name = location.rpartition("/")
     file_system, path = _locate(spark, location)
     _, draft = _locate(spark, f"{folder}/_{name}.draft")
     stream = file_system.create(draft, True)
     try:
-        stream.write(text.encode())
+        stream.write(content.encode() if isinstance(content, str) else content)
     finally:
         stream.close()
     if file_system.exists(path) or not file_system.rename(draft, path):
@@ -131,6 +141,12 @@ def read_file(spark: SparkSession, location: str) -> str:
         stream.close()
 
 
+def _remove_scratch(spark: SparkSession, folder: str) -> None:
+    file_system, path = _locate(spark, folder)
+    file_system.delete(path, True)
+    file_system.cancelDeleteOnExit(path)
+
+
 def _locate(spark: SparkSession, location: str):
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
