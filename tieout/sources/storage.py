@@ -35,15 +35,18 @@ def shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def application_folder(spark: SparkSession, label: str) -> str:
+    """Make a new folder in shared storage that is removed when the application ends."""
+    folder = _make_folder(spark, shared_root(spark), label)
+    file_system, path = _locate(spark, folder)
+    file_system.deleteOnExit(path)
+    return folder
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Make a new folder in shared storage. It is removed when its scope ends, or else the application."""
     scope = _scope.get()
-    folder = f"{scope or shared_root(spark)}/tieout-{label}-{uuid.uuid4().hex}"
-    file_system, path = _locate(spark, folder)
-    file_system.mkdirs(path)
-    if not scope:
-        file_system.deleteOnExit(path)
-    return folder
+    return _make_folder(spark, scope, label) if scope else application_folder(spark, label)
 
 
 @contextmanager
@@ -141,6 +144,13 @@ def read_file(spark: SparkSession, location: str) -> str:
         stream.close()
 
 
+def _make_folder(spark: SparkSession, parent: str, label: str) -> str:
+    folder = f"{parent}/tieout-{label}-{uuid.uuid4().hex}"
+    file_system, path = _locate(spark, folder)
+    file_system.mkdirs(path)
+    return folder
+
+
 def _remove_scratch(spark: SparkSession, folder: str) -> None:
     file_system, path = _locate(spark, folder)
     file_system.delete(path, True)
