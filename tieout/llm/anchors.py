@@ -25,6 +25,7 @@ from tieout.llm.arrays import (
 )
 
 ANCHOR_SCHEMA = "position long, rank long, shape long, margins long"
+WINDOW_SCHEMA = "rank long, margins long, position long, windows long"
 
 # An anchor's ``shape`` packs its small measures, this many bits each, to keep the shuffled rows narrow.
 _FIELD_BITS = 10
@@ -106,21 +107,38 @@ class AnchorPlan:
         )
         return pa.chunked_array(parts, pa.binary())
 
-    def list_windows(self, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        """Rank, margin digest and position of each window of quoted anchors. Known repeats get no position."""
+    def compare_windows(self, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        """Compare the windows of quoted anchors that arrive in order of rank. Yields ``WINDOW_SCHEMA``.
+
+        Windows found to be unique come as runs, without a rank. The first and last rank of a chunk may go on
+        elsewhere, so their distinct windows come singly, with no position where they already repeat.
+        """
         for batch in batches:
-            for part in slices_of_weight(np.diff(bytes_of(batch.column("excerpt"))[1]), 4 * _STRETCH):
-                data, offsets = bytes_of(batch.column("excerpt")[part])
-                counts = self._field(batch.column("shape")[part].to_numpy(), "windows")
-                position, rank, shape, repeats = (
-                    np.repeat(batch.column(name)[part].to_numpy(zero_copy_only=False), counts)
-                    for name in ("position", "rank", "shape", "repeats")
-                )
-                starts = ranges(offsets[:-1], counts)
-                lead = self._field(shape, "before") - ranges(0, counts)
-                margins = SubstringDigests(data).between(starts, starts + self.min_length - self._field(shape, "depth"))
-                margins = scramble(margins).view(np.int64) ^ lead
-                yield [rank, margins, pa.array(position - lead, mask=repeats)]
+            for part in slices_of_weight(np.diff(bytes_of(batch.column("excerpt"))[1]), 8 * _STRETCH):
+                rank, margins, position, repeats = self._list_windows(batch[part])
+                _, firsts, copies = np.unique(scramble(rank) + margins, return_index=True, return_counts=True)
+                alone = (copies == 1) & ~repeats[firsts]
+                is_open = (rank[firsts] == rank[0]) | (rank[firsts] == rank[-1])
+                unsettled = firsts[is_open]
+                positions = pa.array(position[unsettled], mask=~alone[is_open])
+                yield [rank[unsettled], margins[unsettled].view(np.int64), positions, np.ones(len(unsettled), int)]
+
+                unique = position[np.sort(firsts[alone & ~is_open])]
+                runs = run_starts(unique - np.arange(len(unique)))
+                yield [pa.nulls(len(runs)), pa.nulls(len(runs)), unique[runs], np.diff(runs, append=len(unique))]
+
+    def _list_windows(self, anchors: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+        """Rank, margin digest and position of each window, and whether its whole anchor repeats."""
+        data, offsets = bytes_of(anchors.column("excerpt"))
+        counts = self._field(anchors.column("shape").to_numpy(), "windows")
+        position, rank, shape, repeats = (
+            np.repeat(anchors.column(name).to_numpy(zero_copy_only=False), counts)
+            for name in ("position", "rank", "shape", "repeats")
+        )
+        starts = ranges(offsets[:-1], counts)
+        lead = self._field(shape, "before") - ranges(0, counts)
+        margins = SubstringDigests(data).between(starts, starts + self.min_length - self._field(shape, "depth"))
+        return rank, scramble(margins) ^ lead.view(np.uint64), position - lead, repeats
 
     def _field(self, shapes: np.ndarray, name: str) -> np.ndarray:
         return shapes >> self._shifts[name] & _FIELD_MASK

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tieout.llm.anchors import ANCHOR_SCHEMA, AnchorPlan
+from tieout.llm.anchors import ANCHOR_SCHEMA, WINDOW_SCHEMA, AnchorPlan
 from tieout.llm.arrays import binary_array, bytes_of, list_array, offsets_of
 from tieout.llm.tasks import map_batches, materialize, text_chunks
 from tieout.sources.storage import discard
@@ -132,9 +132,8 @@ def _cut_repeats(docs: DataFrame, min_length: int, whole_characters: bool = Fals
     corpus = materialize(map_batches(docs.coalesce(1 << _TASK_BITS), _lay_out, placed), "corpus")
     suffixes = rank_suffixes(corpus, plan).suffixes.where(plan.column("windows") > 0)
     first_window = (F.col("position") - plan.column("before")).alias("position")
-    marks = suffixes.select(first_window, plan.column("windows").alias("windows")).unionByName(
-        _unique_windows(corpus, suffixes, plan), allowMissingColumns=True
-    )
+    shared = suffixes.select(first_window, plan.column("windows").alias("windows"), F.lit(False).alias("unique"))
+    marks = shared.unionByName(_unique_windows(corpus, suffixes, plan).withColumn("unique", F.lit(True)))
     added = StructType.fromDDL("n_bytes long, spans array<struct<start: long, end: long>>, kept binary")
 
     def cut(texts: pa.Table, block_marks: pa.Table) -> pa.Table:
@@ -159,7 +158,7 @@ def _by_block(corpus: DataFrame, notes: DataFrame, apply: Callable, schema: Stru
 
 
 def _unique_windows(corpus: DataFrame, suffixes: DataFrame, plan: AnchorPlan) -> DataFrame:
-    """The ``position`` of each window that occurs once although its anchor shares a rank."""
+    """Runs of ``windows`` from a ``position`` that occur once although their anchor shares a rank."""
     variants = suffixes.groupBy("rank", "margins", "shape").agg(
         F.min("position").alias("position"), (F.count("*") > 1).alias("repeats")
     )
@@ -172,19 +171,20 @@ def _unique_windows(corpus: DataFrame, suffixes: DataFrame, plan: AnchorPlan) ->
 
     schema = "position long, rank long, shape long, repeats boolean, excerpt binary"
     excerpts = materialize(_by_block(corpus.select("position", "text"), disputed, quote, schema), "margins")
-    windows = map_batches(excerpts, plan.list_windows, "rank long, margins long, position long")
-    groups = windows.groupBy("rank", "margins").agg(F.count("*").alias("copies"), F.min("position").alias("position"))
-    unique = materialize(groups.where("copies = 1 AND position IS NOT NULL").select("position"), "unique-windows")
+    ordered = excerpts.repartitionByRange("rank", "position").sortWithinPartitions("rank")
+    windows = materialize(map_batches(ordered, plan.compare_windows, WINDOW_SCHEMA), "windows")
     discard(excerpts)
-    return unique
+    unsettled = windows.where("rank IS NOT NULL").groupBy("rank", "margins")
+    settled = unsettled.agg(F.min("position").alias("position"), F.count("*").alias("windows")).where("windows = 1")
+    return windows.where("rank IS NULL").unionByName(settled).where("position IS NOT NULL").select("position", "windows")
 
 
 def _cut_block(texts: pa.Table, marks: pa.Table, min_length: int, whole_characters: bool) -> pa.Table:
-    """A mark is a run of ``windows`` that may repeat or, without that number, one window that does not."""
+    """A mark is a run of ``windows``. They repeat unless another mark calls them ``unique``."""
     data, offsets = bytes_of(_texts_of(texts))
-    starts, counts = marks["position"].to_numpy() & _BYTE_MASK, marks["windows"].fill_null(0).to_numpy()
-    repeats = _covered(starts[counts > 0], (starts + counts)[counts > 0], len(data))
-    repeats[starts[counts == 0]] = False
+    starts, unique = marks["position"].to_numpy() & _BYTE_MASK, marks["unique"].to_numpy()
+    ends = starts + marks["windows"].to_numpy()
+    repeats = _covered(starts[~unique], ends[~unique], len(data)) & ~_covered(starts[unique], ends[unique], len(data))
 
     edges = np.flatnonzero(np.diff(repeats, prepend=False, append=False))
     starts, ends = edges[0::2], edges[1::2] + min_length - 1
