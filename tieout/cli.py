@@ -10,7 +10,6 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-import tieout
 from tieout.feeds import DEFAULT_TOLERANCE, PROCESSOR, Tolerance
 from tieout.operators.faults import DEFAULT_FAULTS, FaultPlan
 from tieout.operators.summary import FIGURES
@@ -28,7 +27,8 @@ _SHOWN_ROWS = 30
 
 def find_jobs() -> dict[str, Callable[..., DataFrame]]:
     """The ready-to-run jobs by name: the public functions of the job modules that take a data folder."""
-    modules = (found.name for found in pkgutil.walk_packages(tieout.__path__, "tieout."))
+    packages = (importlib.import_module(f"tieout.{name}") for name in ("plans", "models", "streaming"))
+    modules = (found.name for one in packages for found in pkgutil.iter_modules(one.__path__, f"{one.__name__}."))
     return {
         name: function
         for module in modules

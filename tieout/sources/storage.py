@@ -72,17 +72,18 @@ def replace_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def stage(rows: DataFrame, label: str, partition_by: str | None = None, compression: str | None = None) -> DataFrame:
+def stage(rows: DataFrame, label: str, partition_by: str | None = None, **options: str | int) -> DataFrame:
     """Compute rows once for several readers, and cut their lineage.
 
     Unlike a cache, the table outlives a lost executor, and each reader prunes its own columns.
+    The options go to the Parquet writer.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, label)
     # Writing is the main cost, so it skips dictionaries, and keeps a file open per partition instead of sorting.
     with preferring(spark, {"spark.sql.maxConcurrentOutputFileWriters": "4"} if partition_by else {}):
-        writer = rows.write.option("parquet.enable.dictionary", False)
-        writer.parquet(f"{folder}/rows", partitionBy=partition_by, compression=compression)
+        writer = rows.write.option("parquet.enable.dictionary", False).options(**options)
+        writer.parquet(f"{folder}/rows", partitionBy=partition_by)
     staged = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
     _staged_folders[staged] = folder
     return staged
