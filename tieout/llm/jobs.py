@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tieout.llm import bpe, exact_dedup, packing, repeats
+from tieout.llm import bpe, exact_dedup, impact_search, language_id, packing, repeats, simhash, toxicity
+from tieout.llm.url_filter import Rule, filter_urls
+from tieout.llm.voters import LEXICONS
 from tieout.llm.words import tokenizer_file
 from tieout.sources.tables import read_table
 
@@ -13,12 +15,49 @@ BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT_ID = 1
 
+URL_RULES = (
+    Rule("allow", "com"),
+    Rule("block", "example.com", "/en/"),
+    Rule("allow", "www.example.com", "/en/"),
+    Rule("block", "net", "/es/"),
+    Rule("block", "net", "/fr/"),
+)
+
+# What ``exact_duplicate_groups`` returns, as DuckDB SQL.
+EXACT_DUPLICATE_GROUPS_SQL = r"""
+SELECT doc_id, min(doc_id) OVER copies AS keep_id, count(*) OVER copies AS group_size,
+       row_number() OVER (copies ORDER BY doc_id NULLS LAST) = 1 AS kept, text_sha256
+FROM (
+  SELECT doc_id, sha256(regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]+', ' ', 'g')) AS text_sha256
+  FROM documents)
+WINDOW copies AS (PARTITION BY text_sha256)
+"""
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page's URL. For its host's reputation, a crawled page is bad if it uses an insult."""
+    pages = read_table(spark, data_dir, "pages")
+    insulting = F.lower("html").rlike(rf"\b({'|'.join(LEXICONS['insults'])})\b")
+    return filter_urls(pages, pages.select("url", insulting.alias("bad")), URL_RULES)
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str, k: int = 5, query_every: int = 50) -> DataFrame:
+    """The ``k`` best matches among all embeddings, in 256ths, for each whose id is a multiple of ``query_every``."""
+    vectors = impact_search.quantise(read_table(spark, data_dir, "embeddings"), scale=256)
+    return impact_search.search(impact_search.build_index(vectors), vectors.where(F.col("vec_id") % query_every == 0), k)
+
 
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its group of exact copies, and whether it is the one that stays."""
     return exact_dedup.exact_duplicates(read_table(spark, data_dir, "documents"))
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its SimHash fingerprint in hex, and the smallest id in its group of near copies."""
+    groups = simhash.near_duplicates(read_table(spark, data_dir, "documents"))
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
 def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
     return packing_manifest(read_table(spark, data_dir, "documents"), tokenizer_dir)
@@ -50,3 +89,28 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         "bigint(size(spans)) AS n_spans",
         "sha2(kept, 256) AS kept_sha256",
     )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, and whether it was held out from training."""
+    scores = toxicity_model(spark, data_dir).score(read_table(spark, data_dir, "documents"))
+    predicted = (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted")
+    return scores.select("doc_id", _in_fold(0, of=5).alias("held_out"), "score", predicted)
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    """The model of a folder's documents and labels. A fifth of both is held out, to measure it by."""
+    docs, labels = (read_table(spark, data_dir, name).where(~_in_fold(0, of=5)) for name in ("documents", "labels"))
+    return toxicity.fit_toxicity_model(docs, labels)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's predicted language, and whether it is in the third that was held out from training."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(1, of=3)
+    predictions = language_id.fit_language_model(docs.where(~held_out)).predict(docs)
+    return predictions.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    """A null id is in no fold."""
+    return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)

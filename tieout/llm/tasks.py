@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tieout.functions.columns import quoted
 from tieout.llm.arrays import slices_of_weight
 from tieout.session import preferring
 from tieout.sources.storage import application_folder, create_file, stage
@@ -49,18 +48,10 @@ def prepare_workers(spark: SparkSession) -> None:
         _supplied.add(spark.sparkContext)
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, **options: str | int) -> DataFrame:
     """Stage rows compactly in shared storage, and free the shuffle files that made them."""
     with preferring(rows.sparkSession, {_FREE_SHUFFLES: "true"}):
-        return stage(rows, label, compression="zstd")
-
-
-def unused_name(rows: DataFrame, name: str) -> str:
-    """A name for a working column that none of the caller's columns has."""
-    taken = {column.lower() for column in rows.columns}
-    while name in taken:
-        name += "_"
-    return name
+        return stage(rows, label, compression="zstd", **options)
 
 
 def map_batches(
@@ -90,16 +81,11 @@ def map_texts(
     docs: DataFrame, compute: Callable[[pa.StringArray], Sequence], added: str, keep: Sequence[str] = ("doc_id",)
 ) -> DataFrame:
     """The columns in ``keep``, then those that ``compute`` makes from the texts and that ``added`` declares."""
-    source = docs.select(*(quoted(name) for name in dict.fromkeys([*keep, "text"])))
+    source = docs.select(*dict.fromkeys([*keep, "text"]))
     schema = StructType([*source.schema.fields[: len(keep)], *StructType.fromDDL(added)])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for chunk, texts in text_chunks(batches):
             yield [*chunk.columns[: len(keep)], *compute(texts)]
 
-    return map_batches(source.toDF(*_plain_names(source)), run, schema)
-
-
-def _plain_names(rows: DataFrame) -> list[str]:
-    """Names without dots or backticks, which Spark cannot hand to Python."""
-    return [name if name == "text" else f"column_{place}" for place, name in enumerate(rows.columns)]
+    return map_batches(source, run, schema)
