@@ -16,8 +16,8 @@ def test_the_supplied_documents(spark, data):
     assert_same_table(jobs.exact_duplicate_groups(spark, data["medium"]).toArrow(), expected)
 
 
-def test_frequent_and_rare_digests_among_odd_rows(spark, data):
-    docs = corpus(spark, ODD_DOCS + CROWD + [(101, "the same")] * 50)
+def test_frequent_and_rare_digests_among_odd_rows(scattered_spark, data):
+    docs = corpus(scattered_spark, ODD_DOCS + CROWD + [(101, "the same")] * 50)
     groups = exact_duplicates(docs, counters=8)
     assert_same_table(groups.toArrow(), query(data["empty"], jobs.EXACT_DUPLICATE_GROUPS_SQL, documents=docs.toArrow()))
     assert "Python" not in plan_of(groups) and "Arrow" not in plan_of(groups)

@@ -67,11 +67,11 @@ def frequent_winners(digests: DataFrame, counters: int) -> DataFrame:
     candidates = (
         digests.groupBy(F.shiftright("row_id", 33) % _MERGE_TASKS)
         .agg(F.expr(f"approx_top_k_accumulate(digest, {counters:d}) AS summary"))
+        # With a key, tasks that have no summary merge nothing. Spark cannot store the merge of none.
+        .groupBy(F.lit("all"))
         .agg(F.expr(f"approx_top_k_combine(summary, {counters:d}) AS summary"))
         .selectExpr(f"explode(approx_top_k_estimate(summary, {counters:d}).item) AS digest")
     )
-    if digests.isEmpty():
-        candidates = digests.select("digest")
     verified = digests.join(F.broadcast(candidates), "digest", "left_semi").groupBy("digest")
     winners = verified.agg(F.min(_claim()).alias("winner"), F.count("*").alias("group_size")).where("group_size > 1")
     return materialize(winners, "winners")
