@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 from datetime import timedelta
+from itertools import combinations
 from random import Random
 
 import pyarrow.parquet as pq
@@ -12,9 +13,13 @@ from tests.support import at, bag, frame, runs
 from tieout import Tolerance
 from tieout.operators.closest_first import closest_first
 from tieout.operators.clusters import connected_components
+from tieout.operators.maximum_matching import compose_clamps
+from tieout.operators.recovery import match_nearest
+from tieout.operators.running import OrderedScan
+from tieout.operators.solvers import map_sorted_groups
 from tieout.operators.subset_sums import match_subset_sums
 from tieout.plans import matching
-from tieout.session import SOLVER_ROWS
+from tieout.session import GROUP_ROWS, SOLVER_ROWS, limit
 from tieout.sources.storage import stage
 
 ITEM = "user_id string, currency string, cents bigint, is_payment boolean, record_id string, event_at timestamp_ntz"
@@ -75,6 +80,50 @@ def test_long_tied_queues_with_mixed_ids_drain_in_a_few_steps(spark, monkeypatch
     assert steps["accepted"] > 0
 
 
+def test_only_contested_blocks_reach_the_solver(spark, monkeypatch):
+    blocks = [["T1", "T2"], ["T3", "X3"], ["T4", "X4", "X5"], ["T6", "T7", "X6", "X7"]]
+    rows = [item(record_id, cents=cents) for cents, block in enumerate(blocks) for record_id in block]
+    solved = []
+
+    def watched(items, *arguments):
+        solved.extend(row.record_id for row in items.collect())
+        return map_sorted_groups(items, *arguments)
+
+    monkeypatch.setattr("tieout.operators.closest_first.map_sorted_groups", watched)
+    assert set(bag(closest_first(frame(spark, rows, ITEM), 2))) == {(f"T{n}", f"X{n}") for n in (3, 4, 6, 7)}
+    assert sorted(solved) == blocks[-1]
+
+
+def test_payments_that_all_visit_one_posted_amount_are_sliced(spark, monkeypatch):
+    sizes, running = [], OrderedScan.running
+
+    def measured(scan, rows, **columns):
+        scanned = running(scan, rows, **columns)
+        part = [name for name in (*scan.keys, "_slice") if name in scanned.columns]
+        sizes.extend(row["count"] for row in scanned.groupBy(part).count().collect())
+        return scanned
+
+    monkeypatch.setattr(OrderedScan, "running", measured)
+    values = ("'U1'", "'USD'", "999L", "true", "concat('T', id)", "TIMESTAMP_NTZ '2026-02-10'")
+    items = frame(spark, [item("X1", cents=1000)], ITEM).union(spark.range(200_000).selectExpr(*values))
+    assert match_nearest(items, Tolerance()).count() == 200_000
+    assert max(sizes) <= limit(spark, GROUP_ROWS)
+
+
+def test_a_composed_clamp_equals_its_parts_in_turn(spark):
+    random = Random(0)
+    clamps = [(random.randint(-3000, 9), random.randint(-9, 3000)) for _ in range(2200)]
+    rows = [("U1", "USD", 1, place, *clamp) for place, clamp in enumerate(clamps, 1)]
+    schema = "user_id string, currency string, cents long, place long, low long, high long"
+    composed = sorted(compose_clamps(spark.createDataFrame(rows, schema)).select("place", "low", "high").collect())
+    assert len(composed) == len(clamps)
+    for start in (-5000, 0, 5000):
+        value = start
+        for (low, high), (_, floor, ceiling) in zip(clamps, composed):
+            value = min(high, max(low, value))
+            assert value == min(ceiling, max(floor, start))
+
+
 @runs(matching.maximum_matching, "odd", "hot", "medium", "empty")
 def test_maximum_matching_is_a_largest_set_of_candidates(outcome):
     blocks = defaultdict(set)
@@ -111,7 +160,7 @@ def test_components_of_long_chains(spark):
 def test_cleared_sets_agree_within_the_tolerances(outcome):
     sets = defaultdict(list)
     for row in outcome.rows:
-        assert (row["set_id"] is None) == (row["outcome"] in ("open", "crowded"))
+        assert (row["set_id"] is None) == (row["outcome"] == "open")
         sets[row["set_id"]].append(row)
     sets.pop(None, None)
     assert bool(sets) == (outcome.dataset != "empty")
@@ -133,20 +182,51 @@ PLANTED_SETS = {
         *(item(f"T{index}", cents=1000 + index, merchant="Shop") for index in range(40)),
         item("X1", 24, 40_780),
     ],
-    "search": [item("T1", 0, 700, merchant="A"), item("T2", 30, 500), item("X1", 5, 900), item("X2", 60, 303)],
-    "period": [*(item(f"T{index}", cents=100, merchant=str(index)) for index in range(20)), item("X99", cents=2002)],
-    "crowded": [*(item(f"T{index}", cents=100, merchant=str(index)) for index in range(20)), item("X1", cents=300)],
+    "trio": [item("T1", 0, 700, merchant="A"), item("T2", 30, 500), item("X3", 60, 1203)],
+    "run": [item("T1", 0, 700, merchant="A"), item("T2", 30, 500), item("X1", 5, 900), item("X2", 60, 303)],
+    "long run": [*(item(f"T{index}", cents=100, merchant=str(index)) for index in range(20)), item("X99", cents=2002)],
     "open": [item("T1", 0, 700, merchant="A"), item("T2", 0, 500), item("X1", 72, 1200)],
 }
+CROWDS = (0, 10, 5_000)
 
 
 @pytest.fixture(scope="module")
 def planted_outcomes(spark):
-    rows = [{**row, "user_id": kind} for kind, members in PLANTED_SETS.items() for row in members]
-    cleared = match_subset_sums(frame(spark, rows, f"{ITEM}, merchant string, entry_id string"), Tolerance())
-    return bag(cleared.select("user_id", "outcome"))
+    users, random = dict(PLANTED_SETS), Random(0)
+    for size in CROWDS:
+        unrelated = (item(f"T{9000 + n}", n % 40, 50_000 + 17 * n, merchant=str(n % 3)) for n in range(size))
+        planted = [item("T1", 1, 3000, merchant="0"), item("T2", 20, 7000, merchant="1"), item("X3", 38, 10_000)]
+        users[f"crowd {size}"] = [*planted, *unrelated]
+    for user in range(150):
+        names = (f"{random.choice('TX')}{index}" for index in range(1, 6))
+        users[f"random {user}"] = [item(name, random.randrange(130), random.randint(-20, 99), merchant=name) for name in names]
+    rows = [{**row, "user_id": user} for user, members in users.items() for row in members]
+    outcomes = defaultdict(list)
+    for row in match_subset_sums(frame(spark, rows, f"{ITEM}, merchant string, entry_id string"), Tolerance()).collect():
+        outcomes[row.user_id].append(row)
+    return outcomes
 
 
 @pytest.mark.parametrize("kind", PLANTED_SETS)
 def test_planted_sets_get_their_outcome(planted_outcomes, kind):
-    assert planted_outcomes[kind, kind] == len(PLANTED_SETS[kind])
+    assert [row.outcome for row in planted_outcomes[kind]] == [kind.split()[-1]] * len(PLANTED_SETS[kind])
+
+
+def test_a_set_clears_beside_any_number_of_unrelated_items_but_grows_doubtful(planted_outcomes):
+    chances = []
+    for size in CROWDS:
+        cleared = [row for row in planted_outcomes[f"crowd {size}"] if row.set_id]
+        assert sorted(row.record_id for row in cleared) == ["T1", "T2", "X3"]
+        chances.append(cleared[0].chance)
+    assert 0 < chances[0] < chances[1] < 0.05 < chances[2] <= 1
+
+
+def test_random_sets_balance_and_a_user_with_a_trio_always_clears_something(planted_outcomes):
+    def balances(members) -> bool:
+        times, net = [row.event_at for row in members], sum(row.cents * (-1) ** (row.feed == "ledger") for row in members)
+        return len({row.feed for row in members}) == 2 and abs(net) <= 5 and max(times) - min(times) < timedelta(days=3)
+
+    for rows in (planted_outcomes[f"random {user}"] for user in range(150)):
+        set_ids = {row.set_id for row in rows} - {None}
+        assert len(rows) == 5 and all(balances([row for row in rows if row.set_id == one]) for one in set_ids)
+        assert set_ids or not any(map(balances, combinations(rows, 3)))

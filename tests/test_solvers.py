@@ -1,13 +1,10 @@
 """The steps that run inside a task, against brute force on many small inputs."""
 
-from collections import defaultdict
-from itertools import combinations
-
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.brute_force import greedy_pairs
-from tieout.operators.solvers import clear_balanced_sets, compose_clamps, pair_closest
+from tieout.operators.solvers import pair_closest
 
 REACH = 4
 THOROUGH = settings(max_examples=300, deadline=None, database=None, derandomize=True)
@@ -42,31 +39,3 @@ def test_pair_closest_makes_no_wrong_pair_around_foreign_items(rows, foreign):
 def test_pair_closest_follows_a_very_long_chain():
     rows = [(time, -time, time % 2 == 0, False) for time in range(40_001)]
     assert sorted(pair_closest(rows, REACH)) == sorted((-time, 1 - time) for time in range(2, 40_001, 2))
-
-
-@THOROUGH
-@given(st.lists(st.tuples(st.integers(-9, 9), st.integers(-9, 9))), st.integers(-12, 12))
-def test_a_composed_clamp_equals_its_parts_in_turn(clamps, start):
-    value = start
-    for (low, high), (_, floor, ceiling) in zip(clamps, compose_clamps((0, *clamp) for clamp in clamps)):
-        value = min(high, max(low, value))
-        assert value == min(ceiling, max(floor, start))
-
-
-@THOROUGH
-@given(st.lists(st.tuples(st.integers(0, 6), st.booleans(), st.integers(-30, 30)), max_size=9))
-def test_cleared_sets_balance_and_none_is_left(entries):
-    rows = sorted((time, item, is_payment, net) for item, (time, is_payment, net) in enumerate(entries))
-
-    def balances(members) -> bool:
-        times, _, sides, nets = zip(*members)
-        return len(set(sides)) == 2 and abs(sum(nets)) <= 1 and max(times) - min(times) < REACH
-
-    cleared = list(clear_balanced_sets(rows, REACH, tolerance=1))
-    sets = defaultdict(list)
-    for row in rows:
-        sets[dict(cleared).get(row[1])].append(row)
-    left = sets.pop(None, [])
-    assert len(cleared) == len(dict(cleared))
-    assert all(map(balances, sets.values()))
-    assert not any(balances(subset) for size in range(2, len(left) + 1) for subset in combinations(left, size))

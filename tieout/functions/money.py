@@ -31,6 +31,13 @@ def exact_amount(amount: ColumnOrName) -> Column:
     return as_column(amount).try_cast("decimal(18,4)")
 
 
+def bands(value: ColumnOrName, margin: float, reaching: Column | bool = True) -> Column:
+    """A generator of join keys under which values at most ``margin`` apart meet. Only the reaching side has two."""
+    value, width = as_column(value), 2 * margin + 1
+    covered = F.array_distinct(F.array(F.floor((value - margin) / width), F.floor((value + margin) / width)))
+    return F.explode(F.when(F.lit(reaching), covered).otherwise(F.array(F.floor(value / width))))
+
+
 def percentage(part: ColumnOrName, whole: ColumnOrName) -> Column:
     """``part`` in percent of ``whole``, where an empty whole counts as one."""
     return as_column(part) * 100.0 / F.greatest(whole, F.lit(1))

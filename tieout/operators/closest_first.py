@@ -3,9 +3,9 @@
 The result is that of going through all candidates by time distance, payment id and posting id, and
 accepting each one whose two ids are still free. The candidates themselves are never listed.
 
-Blocks are independent, and one that fits a task is solved there. A larger block is worn down by two
-distributed steps in turn until it fits. Both accept only items that are each other's first choice,
-so the result is the same either way.
+Blocks are independent. One with a single item on either side needs only a minimum, and a contested one
+that fits a task is solved there. A larger block is worn down by two distributed steps in turn until it
+fits. Both accept only items that are each other's first choice, so the result is the same either way.
 """
 
 from __future__ import annotations
@@ -20,10 +20,10 @@ from pyspark.sql import functions as F
 from tieout.functions.times import MICROS_PER_DAY, epoch_micros, reach
 from tieout.operators.heuristic import BLOCK, anchor_links
 from tieout.operators.running import OrderedScan, Running
-from tieout.operators.skew import attach
+from tieout.operators.skew import attach, with_group_totals
 from tieout.operators.solvers import map_sorted_groups, pair_closest
 from tieout.session import SOLVER_ROWS, limit
-from tieout.sources.storage import stage
+from tieout.sources.storage import discard, scratch_scope, stage
 
 # The items of one side at one instant. They have the same candidates and leave in id order.
 _QUEUE = (*BLOCK, "micros", "is_payment")
@@ -34,19 +34,36 @@ def closest_first(items: DataFrame, days: int) -> DataFrame:
     task_rows = limit(items.sparkSession, SOLVER_ROWS)
     reach_micros = reach(days) * MICROS_PER_DAY
     items = items.select(*BLOCK, "is_payment", "record_id", "event_at", epoch_micros("event_at").alias("micros"))
+    sizes = {"payments": F.expr("count_if(is_payment)"), "postings": F.expr("count_if(NOT is_payment)")}
+    two_sided = stage(with_group_totals(items, BLOCK, sizes).where(F.least(*sizes) > 0), "two-sided")
+    solvable, accepted = [], [_nearest_to_lone_items(two_sided.where(F.least(*sizes) == 1), reach_micros)]
+    items = two_sided.where(F.least(*sizes) > 1).drop(*sizes)
+
     steps = cycle([_pair_facing_queues, partial(_pair_within_stretches, task_rows=task_rows)])
-    solvable, accepted = [], []
     while not (oversized := _oversized_blocks(items, task_rows)).isEmpty():
-        solvable.append(attach(items, oversized, BLOCK, "left_anti"))
+        solvable.append(stage(attach(items, oversized, BLOCK, "left_anti"), "solvable"))
         crowded = _with_candidates(attach(items, oversized, BLOCK, "left_semi"), days)
-        queued = stage(OrderedScan(items, _QUEUE, ["record_id"]).ranked(crowded, "place").drop("_slice"), "queued")
-        accepted.append(stage(next(steps)(queued, reach_micros), "accepted"))
-        taken = accepted[-1].selectExpr("stack(2, true, txn_id, false, external_id) AS (is_payment, record_id)")
-        items = stage(queued.join(taken, taken.columns, "left_anti").select(items.columns), "still-free")
+        with scratch_scope(items.sparkSession) as outside:
+            ranked = OrderedScan(items, _QUEUE, ["record_id"]).ranked(crowded, "place")
+            queued = stage(ranked.drop("_slice"), "queued")
+            accepted.append(outside.run(stage, next(steps)(queued, reach_micros), "accepted"))
+            taken = accepted[-1].selectExpr("stack(2, true, txn_id, false, external_id) AS (is_payment, record_id)")
+            free = outside.run(stage, queued.join(taken, taken.columns, "left_anti").select(items.columns), "free")
+        discard(items)
+        items = free
     whole_blocks = reduce(DataFrame.unionByName, solvable, items).withColumn("is_foreign", F.lit(False))
     return reduce(DataFrame.unionByName, accepted, _solve(whole_blocks, BLOCK, reach_micros))
 
 
+def _nearest_to_lone_items(items: DataFrame, reach_micros: int) -> DataFrame:
+    """The one pair of each block that has a single payment or a single posting."""
+    payments = items.where("is_payment").selectExpr(*BLOCK, "record_id AS txn_id", "micros AS paid_at")
+    postings = items.where("NOT is_payment").selectExpr(*BLOCK, "record_id AS external_id", "micros")
+    pairs = payments.join(postings, list(BLOCK)).withColumn("away", F.expr("abs(micros - paid_at)"))
+    in_reach = pairs.where(F.col("away") < reach_micros).groupBy(*BLOCK)
+    return in_reach.agg(F.expr("min(struct(away, txn_id, external_id)) AS best")).select("best.txn_id", "best.external_id")
+
+
 def _oversized_blocks(items: DataFrame, task_rows: int) -> DataFrame:
     return items.groupBy(*BLOCK).count().where(F.col("count") > task_rows).select(*BLOCK)
 

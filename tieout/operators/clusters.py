@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tieout.operators.heuristic import anchor_links, matchable
 from tieout.operators.skew import attach
-from tieout.sources.storage import stage
+from tieout.sources.storage import discard, stage
 
 
 def break_clusters(items: DataFrame, days: int) -> DataFrame:
@@ -44,7 +44,9 @@ def connected_components(links: DataFrame) -> DataFrame:
         levels.append(merges)
         relabelled = attach(attach(links, merges, ["node"]), merges.toDF("neighbour", "other"), ["neighbour"])
         between = relabelled.where("component != other").selectExpr("component AS node", "other AS neighbour")
-        links = stage(between.distinct(), "links")
+        contracted = stage(between.distinct(), "links")
+        discard(links)
+        links = contracted
 
     labels = levels.pop()
     for merges in reversed(levels):

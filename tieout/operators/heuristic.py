@@ -228,6 +228,6 @@ def _count_open_ids(items: DataFrame, payments: DataFrame, days: int) -> DataFra
         .where("change != 0")
     )
     standing = marks_of(payments).selectExpr(*keys, *order, "0 AS change")
-    scan = OrderedScan(marks_of(items), keys, order)
-    swept = scan.running(changes.unionByName(standing), candidate_ids=Running("sum", "change"))
+    marks = stage(changes.unionByName(standing), "id-marks")
+    swept = OrderedScan(marks, keys, order).running(marks, candidate_ids=Running("sum", "change"))
     return swept.where(f"mark = {STANDS} AND candidate_ids > 0").selectExpr("record_id AS txn_id", "candidate_ids")

@@ -6,27 +6,29 @@ order, posting ``i`` reaches the numbers ``first(i)`` to ``last(i)``, and the hi
 
     used(i) = min(last(i), max(first(i), used(i - 1) + 1))
 
-Subtracting ``i`` turns each step into a clamp. Clamps compose, so a hot block is solved in slices.
+Subtracting ``i`` turns each step into a clamp. Clamps compose, so a block of any size is solved in
+short slices, and those in slices of slices.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tieout.operators.heuristic import BLOCK, CLOSES, OPENS, STANDS, reach_marks
 from tieout.operators.running import OrderedScan, Running
-from tieout.operators.solvers import compose_clamps, map_sorted_groups
-from tieout.session import SOLVER_ROWS, limit
+from tieout.operators.skew import attach
 from tieout.sources.storage import stage
 
+_SLICE_ROWS = 32
+
 
 class MaximumMatching:
     """A largest matching of matchable residuals whose ids are unique."""
 
     def __init__(self, items: DataFrame, days: int) -> None:
+        sides = items.groupBy(*BLOCK).agg(F.expr("any(is_payment) AND any(NOT is_payment) AS two_sided"))
+        items = stage(attach(items, sides.where("two_sided"), BLOCK, "left_semi"), "two-sided")
         marks = reach_marks(items, F.col("is_payment"), days)
         counts = {"opened": OPENS, "closed": CLOSES, "posted": STANDS}
         swept = OrderedScan(marks, BLOCK, ["marked_at", "mark", "record_id"]).running(
@@ -51,9 +53,9 @@ class MaximumMatching:
         """The matching: the block, ``txn_id`` and ``external_id``."""
         # A posting that finds no free payment repeats the number of the one before it.
         takers = (
-            self._postings.where("has_candidate")
-            .join(_used_numbers(self._postings), [*BLOCK, "place"])
-            .groupBy(*BLOCK, "number")
+            compose_clamps(self._postings)
+            .where("has_candidate")
+            .groupBy(*BLOCK, F.expr("place + low").alias("number"))
             .agg(F.min_by("external_id", "place").alias("external_id"))
         )
         return self._payments.join(takers, [*BLOCK, "number"]).select(*BLOCK, "txn_id", "external_id")
@@ -64,17 +66,18 @@ class MaximumMatching:
         return members.groupBy(*BLOCK).agg(F.count("txn_id").alias("payments"), F.count("place").alias("postings"))
 
 
-def _used_numbers(postings: DataFrame) -> DataFrame:
-    """``used`` for each posting: compose clamps within slices, then pass each slice's outcome to the next."""
-    slice_rows = limit(postings.sparkSession, SOLVER_ROWS)
-    sliced = postings.withColumn("slice", F.expr(f"(place - 1) DIV {slice_rows}"))
-    within = stage(_composed(sliced, [*BLOCK, "slice"]), "clamps")
-    full_slices = within.where(F.col("place") % slice_rows == 0)
-    entering = _composed(full_slices, BLOCK).selectExpr(*BLOCK, f"place DIV {slice_rows} AS slice", "low AS entering")
-    carried = within.join(entering, [*BLOCK, "slice"], "left")
-    return carried.selectExpr(*BLOCK, "place", "place + least(high, greatest(low, entering)) AS number")
-
-
-def _composed(clamps: DataFrame, keys: Sequence[str]) -> DataFrame:
-    output = "place bigint, low bigint, high bigint"
-    return map_sorted_groups(clamps, keys, ["place", "low", "high"], compose_clamps, output)
+def compose_clamps(clamps: DataFrame) -> DataFrame:
+    """Replace each ``low`` and ``high`` by the one clamp that equals all those of its block up to its ``place``."""
+    sliced = clamps.withColumn("slice", F.expr(f"(place - 1) DIV {_SLICE_ROWS}"))
+    so_far = F.collect_list(F.struct("low", "high")).over(Window.partitionBy(*BLOCK, "slice").orderBy("place"))
+    composed = {
+        end: F.aggregate("steps", F.col("steps")[0][end], lambda at, step: F.least(step.high, F.greatest(step.low, at)))
+        for end in ("low", "high")
+    }
+    within = stage(sliced.withColumn("steps", so_far).withColumns(composed).drop("steps"), "clamps")
+    full_slices = within.where(F.col("place") % _SLICE_ROWS == 0).selectExpr(*BLOCK, "slice + 1 AS place", "low", "high")
+    if full_slices.isEmpty():
+        return within.drop("slice")
+    entering = compose_clamps(full_slices).selectExpr(*BLOCK, "place AS slice", "struct(low, high) AS entering")
+    carried = {end: F.expr(f"least(high, greatest(low, coalesce(entering.{end}, {end})))") for end in ("low", "high")}
+    return within.join(entering, [*BLOCK, "slice"], "left").withColumns(carried).select(clamps.columns)

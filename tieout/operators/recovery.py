@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieout.feeds import Tolerance
 from tieout.functions.checks import check_amount_tolerance
 from tieout.functions.columns import holds
 from tieout.functions.ids import edit_signatures, id_number, single_edit
-from tieout.functions.money import cents
+from tieout.functions.money import bands, cents
 from tieout.functions.times import date_of, day_gap, distance
 from tieout.operators.heuristic import BLOCK, matchable, outermost_times, pair_sides, pairs_within_window
 from tieout.operators.id_match import HAS_POSTING, residuals, stack_records
@@ -42,22 +42,15 @@ def _agreeing_ids(numbered: DataFrame, tolerance: Tolerance) -> DataFrame:
     usable = numbered.dropna(subset=["currency", "amount", "event_at"])
     thinned = outermost_times(usable, [*keys, "is_payment", "record_id", "amount"], tolerance.days)
     # A cent of slack, so that rounding at the edge of a band cannot hide a pair.
-    bands = _bands(F.col("amount"), tolerance.amount + 0.01, ~F.col("is_payment"))
+    band = bands("amount", tolerance.amount + 0.01, ~F.col("is_payment"))
     return (
-        pairs_within_window(thinned.withColumn("band", bands), [*keys, "band"], tolerance.days)
+        pairs_within_window(thinned.withColumn("band", band), [*keys, "band"], tolerance.days)
         .where(check_amount_tolerance("payment.amount", "posting.amount", tolerance.amount))
         .selectExpr("payment.record_id AS payment", "posting.record_id AS posting", "true AS agrees")
         .distinct()
     )
 
 
-def _bands(value: Column, margin: float, reaching: Column) -> Column:
-    """Join keys under which values at most ``margin`` apart meet. Only the reaching side has two."""
-    width = 2 * margin + 1
-    covered = F.array_distinct(F.array(F.floor((value - margin) / width), F.floor((value + margin) / width)))
-    return F.explode(F.when(reaching, covered).otherwise(F.array(F.floor(value / width))))
-
-
 def match_mistyped_ids(groups: DataFrame, days: int) -> DataFrame:
     """Residual payments and postings, paired or not, that would be candidates and whose ids are one edit apart.
 
@@ -97,22 +90,21 @@ def match_nearest(items: DataFrame, tolerance: Tolerance) -> DataFrame:
     order = ["event_at", "is_payment", "record_id"]
     postings = items.where("NOT is_payment")
     amounts = postings.select(*BLOCK).distinct()
-    amounts = amounts.withColumn("band", _bands(F.col("cents"), tolerance.cents, F.lit(True)))
+    amounts = amounts.withColumn("band", bands("cents", tolerance.cents))
     visits = (
         items.where("is_payment")
         .withColumnRenamed("cents", "paid")
-        .withColumn("band", _bands(F.col("paid"), tolerance.cents, F.lit(False)))
+        .withColumn("band", bands("paid", tolerance.cents, reaching=False))
         .join(amounts, ["user_id", "currency", "band"])
         .selectExpr(*BLOCK, *order, "cents - paid AS cents_diff")
         .where(F.abs("cents_diff") <= tolerance.cents)
     )
     firsts = postings.groupBy(*BLOCK, "event_at", "is_payment").agg(F.min("record_id").alias("record_id"))
     posting = F.expr("IF(is_payment, NULL, struct(event_at, record_id))")
-    scan = OrderedScan(items, BLOCK, order)
+    marks = stage(visits.unionByName(firsts, allowMissingColumns=True), "visits")
+    scan = OrderedScan(marks, BLOCK, order)
     swept = scan.running(
-        scan.without_hot_copies(visits).unionByName(firsts, allowMissingColumns=True),
-        before=Running("max", posting),
-        after=Running("min", posting, backwards=True),
+        scan.without_hot_copies(marks), before=Running("max", posting), after=Running("min", posting, backwards=True)
     )
     closeness = F.struct(
         F.abs("cents_diff"),

@@ -46,8 +46,8 @@ class OrderedScan:
     """How to scan groups of ``keys`` in the order of ``order``, learned from a sample of ``rows``.
 
     Any cut points give right results, so ``rows`` may be a cheaper table than the one scanned later,
-    such as its input. Rows that tie in the order share a slice: aggregate them first, or end the
-    order with an id.
+    such as its input, provided that it has at least as many rows at every key and place. Rows that tie
+    in the order share a slice: aggregate them first, or end the order with an id.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> None:

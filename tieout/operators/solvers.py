@@ -1,6 +1,6 @@
-"""The few matching steps that are sequential by nature, as they run inside a task.
+"""The one matching step that is sequential by nature, as it runs inside a task.
 
-Spark partitions, bounds and sorts their input. This module imports nothing from the library, and it
+Spark partitions, bounds and sorts its input. This module imports nothing from the library, and it
 travels with the task, so executors do not need the package installed.
 """
 
@@ -107,57 +107,3 @@ def pair_closest(rows: Iterable[tuple], reach: int) -> Iterator[tuple]:
                 yield tuple(sides[side].items[places[side]].popleft()[0] for side in (True, False))
             else:
                 chain.append(choice)
-
-
-def compose_clamps(rows: Iterable[tuple]) -> Iterator[tuple]:
-    """For ``(place, low, high)`` rows in order, the one clamp that equals applying all of them so far."""
-    floor, ceiling = -sys.maxsize, sys.maxsize
-    for place, low, high in rows:
-        floor, ceiling = min(high, max(low, floor)), min(high, max(low, ceiling))
-        yield place, floor, ceiling
-
-
-def clear_balanced_sets(rows: Iterable[tuple], reach: int, tolerance: int) -> Iterator[tuple]:
-    """Clear sets from sorted ``(time, item, is_payment, net)`` rows, yielding ``(item, set_key)``.
-
-    Each item is tried with every subset of the open items within reach before it. It takes the
-    smallest one that makes a set with both sides and a net within the tolerance.
-    """
-    pool: list[tuple] = []
-    for row in rows:
-        pool = [other for other in pool if row[0] - other[0] < reach]
-        members = _balancing_subset(row, pool, tolerance)
-        if members is None:
-            pool.append(row)
-            continue
-        pool = [other for other in pool if other[1] not in members]
-        yield from ((member, row[1]) for member in members)
-
-
-def _balancing_subset(row: tuple, pool: list[tuple], tolerance: int) -> tuple | None:
-    """Meet in the middle: list the sums of each half of the pool, and look for two that cancel."""
-    if all(other[2] == row[2] for other in pool):
-        return None
-    half = len(pool) // 2
-    with_row = _subset_sums(pool[:half], {(row[3], 1 << row[2]): (row[1],)})
-    others = sorted(_subset_sums(pool[half:], {(0, 0): ()}).items())
-    nets = [net for (net, _), _ in others]
-    balanced = (
-        (len(members + more), abs(net + other_net), members + more)
-        for (net, sides), members in with_row.items()
-        for (other_net, other_sides), more in others[
-            bisect_left(nets, -net - tolerance) : bisect_left(nets, -net + tolerance + 1)
-        ]
-        if sides | other_sides == 0b11
-    )
-    return min(balanced, default=(0, 0, None))[2]
-
-
-def _subset_sums(rows: list[tuple], sums: dict[tuple[int, int], tuple]) -> dict[tuple[int, int], tuple]:
-    """Extend ``sums`` to the smallest subset for each net and set of sides, the latter as two bits."""
-    for _, item, is_payment, net in rows:
-        for (so_far, sides), members in list(sums.items()):
-            key = (so_far + net, sides | 1 << is_payment)
-            if key not in sums or len(members) + 1 < len(sums[key]):
-                sums[key] = (*members, item)
-    return sums

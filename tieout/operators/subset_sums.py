@@ -1,77 +1,79 @@
 """Many-to-many clearing: sets of one user's payments and postings whose sums agree.
 
 A set has both sides, one currency, sums within the amount tolerance, and all its times within the
-date window of each other. No item is in two sets. Sets are found in four ways, in this order:
+date window of each other. No item is in two sets. Four rules apply in this order, to every user alike:
 
 ``number``   the items whose ids hold the same number, such as the re-keyed pieces of one payment;
 ``bundle``   a day's payments at one merchant, against a day's postings under one id, to the cent;
-``period``   everything that a user has left in a crowded stretch of days;
-``search``   the smallest of all subsets, where the stretch is not crowded.
+``trio``     one item against any two of the other side, whatever lies between them;
+``run``      any number of the user's open items that follow each other in time.
 
-The first three work at any size. Among many items nearly any sum can be made by chance, so a subset
-found there would prove nothing. Such items come back as ``crowded``, and all other uncleared items
-as ``open``.
+Among many items nearly any sum can be made by accident, so each set comes with the ``chance`` of that.
 """
 
 from __future__ import annotations
 
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.feeds import Tolerance
 from tieout.functions.ids import id_number
-from tieout.functions.times import MICROS_PER_DAY, date_of, day_gap, epoch_micros, period_of, reach
+from tieout.functions.money import bands
+from tieout.functions.times import date_of, day_gap, period_of, reach
 from tieout.operators.closest_first import closest_first
-from tieout.operators.heuristic import BLOCK, matchable
+from tieout.operators.heuristic import BLOCK, matchable, pairs_within_window
+from tieout.operators.running import OrderedScan, Running
 from tieout.operators.skew import attach
-from tieout.operators.solvers import clear_balanced_sets, map_sorted_groups
 from tieout.sources.storage import stage
 
-# Twelve items have 4,096 subsets, which is where chance agreement on everyday amounts sets in.
-CROWDED_ABOVE = 12
-
 _OWNER = ("user_id", "currency")
 _ITEM = (*BLOCK, "is_payment", "record_id", "entry_id", "event_at")
 
+# About how many sums each rule tries for one item, given the user's items in that period.
+_TRIES = "CASE outcome WHEN 'number' THEN 1 WHEN 'trio' THEN nearby * nearby / 2 ELSE nearby END"
+
 
-def match_subset_sums(items: DataFrame, tolerance: Tolerance, crowded_above: int = CROWDED_ABOVE) -> DataFrame:
-    """Each distinct matchable residual with its ``outcome`` and, if it is cleared, its set.
+def match_subset_sums(items: DataFrame, tolerance: Tolerance) -> DataFrame:
+    """Each distinct matchable residual with its ``outcome``, a rule or ``open``, and its set if it has one.
 
     The residuals must carry ``merchant`` and ``entry_id``. ``set_id`` is the set's smallest ``txn_id``.
+    ``chance`` roughly estimates how likely unrelated amounts were to agree as closely under that rule.
     """
-    bundle = _digest(*_OWNER, "is_payment", F.expr("IF(is_payment, merchant, record_id)"), date_of("event_at"))
     keyed = {
         "item": _digest(*_ITEM),
         "number": id_number("record_id"),
-        "bundle": bundle,
+        "bundle": _digest(*_OWNER, "is_payment", F.expr("IF(is_payment, merchant, record_id)"), date_of("event_at")),
         "net": F.expr("IF(is_payment, -cents, cents)"),
+        "stretch": period_of("event_at", reach(tolerance.days)),
     }
     remaining = stage(matchable(items).select(*_ITEM, "merchant").distinct().withColumns(keyed), "items")
+    crowds = remaining.groupBy(*_OWNER, "stretch").agg(F.count("*").cast("double").alias("nearby"))
+    rules = {"number": _balanced_numbers, "bundle": _balanced_bundles, "trio": _balanced_trios, "run": _balanced_runs}
     cleared = []
-    for outcome, find_sets in (("number", _balanced_numbers), ("bundle", _balanced_bundles)):
+    for outcome, find_sets in rules.items():
         found = find_sets(remaining, tolerance)
         tried = stage(attach(remaining, found, [name for name in found.columns if name != "set_key"]), outcome)
         cleared.append(tried.where("set_key IS NOT NULL").withColumn("outcome", F.lit(outcome)))
         remaining = tried.where("set_key IS NULL").drop("set_key")
-    others = _clear_by_period(remaining, tolerance, crowded_above).select(cleared[0].columns)
 
-    judged = stage(reduce(DataFrame.union, cleared, others), "cleared")
+    members = reduce(DataFrame.union, cleared)
     sets = (
-        judged.where("set_key IS NOT NULL")
+        attach(members, crowds, [*_OWNER, "stretch"])
         .groupBy("set_key")
         .agg(
             F.expr("min(IF(is_payment, record_id, NULL)) AS set_id"),
             F.expr("count_if(is_payment) AS set_payments"),
             F.expr("count_if(NOT is_payment) AS set_postings"),
             F.sum("net").alias("difference_cents"),
+            F.expr(f"-expm1(-max({_TRIES}) * (2 * abs(sum(net)) + 1) / (max(abs(cents)) + 1D)) AS chance"),
         )
     )
+    still_open = remaining.withColumn("outcome", F.lit("open"))
+    judged = attach(members, sets, ["set_key"]).unionByName(still_open, allowMissingColumns=True)
     feed = "IF(is_payment, 'processor', 'ledger') AS feed"
-    return attach(judged, sets, ["set_key"]).selectExpr(
-        feed, "record_id", "entry_id", *BLOCK, "event_at", "outcome", *sets.columns[1:]
-    )
+    return judged.selectExpr(feed, "record_id", "entry_id", *BLOCK, "event_at", "outcome", *sets.columns[1:])
 
 
 def _balances(tolerance: Tolerance) -> Column:
@@ -103,28 +105,76 @@ def _balanced_bundles(items: DataFrame, tolerance: Tolerance) -> DataFrame:
     )
 
 
-def _clear_by_period(items: DataFrame, tolerance: Tolerance, crowded_above: int) -> DataFrame:
-    """Add ``set_key`` and ``outcome``. What reaches the search is bounded by the calendar, even for a hot user."""
-    stretch = [*_OWNER, "period"]
-    items = items.withColumn("period", period_of("event_at", reach(tolerance.days)))
-    crowds = items.groupBy(*stretch).agg(F.count("*").alias("size"), _balances(tolerance))
-    items = attach(items, crowds.where(F.col("size") > crowded_above), stretch)
+def _balanced_trios(items: DataFrame, tolerance: Tolerance) -> DataFrame:
+    """Complete each payment and posting with a third item. A trio clears if it is the closest for all three.
+
+    Equal amounts of a period take turns, three at a time, so the work grows with the distinct amounts
+    on the two sides and only in proportion to how often they recur.
+    """
+    scan = OrderedScan(items, [*BLOCK, "is_payment", "stretch"], ["event_at", "item"])
+    details = ["is_payment", "item", "net", "event_at", "stretch"]
+    turns = stage(scan.ranked(items, "place").selectExpr(*_OWNER, "(place - 1) DIV 3 AS turn", *details), "turns")
+    keys = [*_OWNER, "turn"]
+    lacking = bands(F.expr("-payment.net - posting.net"), tolerance.cents, reaching=False).alias("band")
+    pairs = pairs_within_window(turns, keys, tolerance.days).select("*", "payment.stretch", lacking)
+    thirds = turns.select(*keys, F.struct(*details).alias("third"), bands("net", tolerance.cents).alias("band"))
+    thirds = thirds.withColumn("stretch", F.expr("explode(sequence(third.stretch - 1, third.stretch + 1))"))
+
+    times = [f"{member}.event_at" for member in ("payment", "posting", "third")]
+    difference = F.expr("abs(payment.net + posting.net + third.net)")
+    span = F.greatest(*times) - F.least(*times)
+    trio = F.struct(difference, span, F.array("payment.item", "posting.item", "third.item").alias("members"))
+    return (
+        pairs.join(thirds, [*keys, "stretch", "band"])
+        .where("third.item > IF(third.is_payment, payment.item, posting.item)")
+        .where((difference <= tolerance.cents) & (day_gap(F.least(*times), F.greatest(*times)) <= tolerance.days))
+        .select(trio.alias("trio"), F.explode(trio.members).alias("item"))
+        .groupBy("item")
+        .agg(F.min("trio").members.alias("members"))
+        .groupBy("members")
+        .count()
+        .where("count = 3")
+        .select(_digest("members").alias("set_key"), F.explode("members").alias("item"))
+    )
+
+
+def _balanced_runs(items: DataFrame, tolerance: Tolerance) -> DataFrame:
+    """A run ends where the user's running sum comes back to a level that it had before.
 
-    crowded = (
-        items.where("size IS NOT NULL")
-        .withColumn("set_key", F.when(F.col("balances"), _digest(*stretch)))
-        .withColumn("outcome", F.expr("IF(balances, 'period', 'crowded')"))
+    Each item takes the shortest run that ends with it, and a run clears unless one that ends earlier reaches into it.
+    """
+    order = ["event_at", "item"]
+    in_order, own = OrderedScan(items, _OWNER, order), F.struct(*order)
+    summed = in_order.running(
+        items,
+        level=Running("sum", "net"),
+        last_payment=Running("max", F.when(F.col("is_payment"), own)),
+        last_posting=Running("max", F.when(~F.col("is_payment"), own)),
     )
-    quiet = items.where("size IS NULL")
-    found = map_sorted_groups(
-        quiet.withColumn("micros", epoch_micros("event_at")),
-        _OWNER,
-        ["micros", "item", "is_payment", "net"],
-        partial(clear_balanced_sets, reach=reach(tolerance.days) * MICROS_PER_DAY, tolerance=tolerance.cents),
-        "item string, set_key string",
+    other_side = F.expr("IF(is_payment, last_posting, last_payment) AS other_side")
+    summed = stage(summed.select(*_OWNER, *order, "net", "level", other_side), "running-sums")
+
+    # To hold both sides, a run must start no later than the last item of the other side.
+    starts = summed.selectExpr(*_OWNER, "level - net AS level", *order)
+    levels = starts.select(*_OWNER, "level").distinct().withColumn("band", bands("level", tolerance.cents))
+    ends = (
+        summed.where("other_side IS NOT NULL")
+        .select(*_OWNER, F.col("level").alias("reached"), "other_side.*", own.alias("last"))
+        .withColumn("band", bands("reached", tolerance.cents, reaching=False))
+        .join(levels, [*_OWNER, "band"])
+        .where(F.expr("abs(reached - level)") <= tolerance.cents)
     )
-    searched = quiet.join(found.drop(*_OWNER), "item", "left")
-    return crowded.unionByName(searched.withColumn("outcome", F.expr("IF(set_key IS NULL, 'open', 'search')")))
+    marks = stage(starts.unionByName(ends.drop("band", "reached"), allowMissingColumns=True), "run-marks")
+    by_level = OrderedScan(marks, [*_OWNER, "level"], [*order, "last"])
+    runs = by_level.running(marks, first=Running("max", F.when(F.isnull("last"), own)))
+    runs = runs.where(day_gap("first.event_at", "last.event_at") <= tolerance.days)
+    runs = runs.groupBy(F.col("last.item").alias("item")).agg(F.max("first").alias("first"))
+
+    ending = stage(summed.select(*_OWNER, *order).join(runs, "item", "left"), "runs")
+    spaced = in_order.running(ending, earlier_end=Running("max", F.when(F.isnotnull("first"), own), inclusive=False))
+    clears = F.expr("first IS NOT NULL AND (earlier_end IS NULL OR earlier_end < first)")
+    covered = in_order.running(spaced, run=Running("min", F.when(clears, F.col("first")), backwards=True))
+    return covered.where(F.col("run") <= own).select("item", _digest("run").alias("set_key"))
 
 
 def _digest(*values: Column | str) -> Column:

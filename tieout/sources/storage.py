@@ -8,7 +8,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import ContextVar, copy_context
+from contextvars import Context, ContextVar, copy_context
 from typing import TypeVar
 from weakref import WeakKeyDictionary
 
@@ -50,12 +50,15 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Free everything that is staged in a ``with`` block when it ends. Its DataFrames are then unusable."""
-    folder = scratch_folder(spark, "scope")
+def scratch_scope(spark: SparkSession) -> Iterator[Context]:
+    """Free everything that is staged in a ``with`` block when it ends. Its DataFrames are then unusable.
+
+    What is staged through the ``run`` method of the yielded context lies outside the scope and stays.
+    """
+    folder, outside = scratch_folder(spark, "scope"), copy_context()
     entered = _scope.set(folder)
     try:
-        yield
+        yield outside
     finally:
         _scope.reset(entered)
         _remove_scratch(spark, folder)
@@ -113,6 +116,14 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder a name that is not in use, so that all its files appear there at once."""
+    (file_system, old), (_, new) = _locate(spark, source), _locate(spark, target)
+    file_system.mkdirs(new.getParent())
+    if file_system.exists(new) or not file_system.rename(old, new):
+        raise FileExistsError(target)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without hidden ones; none if the folder is absent."""
     file_system, path = _locate(spark, folder)
