@@ -43,8 +43,9 @@ def test_lag_quantiles(outcome):
             assert_near_rank(row[f"p{percent}_hours"], lags[row["merchant"]], percent / 100)
 
 
-def test_lag_quantiles_of_an_id_that_floods_both_feeds(spark, tmp_path):
-    settled, posted = [hour**2 % 997 for hour in range(900)], [hour**3 % 2003 for hour in range(700)]
+@pytest.mark.parametrize("paid, booked", [(400, 400), (401, 401), (900, 700), (150, 3_500)])
+def test_lag_quantiles_of_an_id_that_floods_both_feeds(spark, tmp_path, paid, booked):
+    settled, posted = [hour**2 % 997 for hour in range(paid)], [hour**3 % 2003 for hour in range(booked)]
     payments = [payment(settled_at=at(hours=hour), merchant="AB"[hour % 9 == 0]) for hour in settled]
     postings = [posting(posting_date=at(hours=hour)) for hour in posted]
     folder = write_data_folder(tmp_path, processor_transactions=payments, ledger_postings=postings)

@@ -9,7 +9,7 @@ import pytest
 from pyspark.ml import PipelineModel
 
 from tests.odd_rows import odd_tables
-from tests.support import assert_same_table, at, bag, feeds, payment, posting, runs, write_data_folder
+from tests.support import assert_same_table, at, bag, feeds, frame, payment, posting, runs, write_data_folder
 from tieout import reconcile
 from tieout.functions.columns import named
 from tieout.models import break_patterns, pair_matching, payment_forecasts
@@ -133,10 +133,31 @@ def test_the_ranking_covers_every_exception_in_order(outcome):
     ranked = sorted(outcome.rows, key=lambda row: row["unusual_rank"])
     assert [row["unusual_rank"] for row in ranked] == list(range(1, len(ranked) + 1))
     assert all(first["surprise_bits"] >= second["surprise_bits"] > 0 for first, second in zip(ranked, ranked[1:]))
-    covered = Counter()
-    for row in ranked:
-        covered[(row["exception_reasons"],)] += row["exception_rows"]
-    assert covered == bag(outcome.sql("SELECT exception_reasons FROM explained_exceptions", "explained_exceptions"))
+    explained = outcome.sql("FROM explained_exceptions", "explained_exceptions").to_pylist()
+    expected = [(row["external_id" if row["_merge"] == "right_only" else "txn_id"], row) for row in explained]
+    covered = Counter(row["item_id"] for row in ranked for _ in range(row["exception_rows"]))
+    assert covered == Counter(item_id for item_id, _ in expected)
+    assert labels_of((row["item_id"], row) for row in ranked) == labels_of(expected)
+
+
+def labels_of(items) -> set[tuple]:
+    return {(item_id, row["merchant"], label) for item_id, row in items for label in row["exception_reasons"].split(";")}
+
+
+def test_an_id_has_the_same_reasons_however_often_it_repeats(spark, tmp_path):
+    sizes = (2, 200, 201)
+    payments = [payment(f"T{size}") for size in sizes for _ in range(size)]
+    postings = [posting(row["txn_id"], 90.0, at(9), currency="EUR") for row in payments]
+    folder = write_data_folder(tmp_path, processor_transactions=payments, ledger_postings=postings)
+    ranked = break_patterns.rank_unusual_exceptions(spark, folder).select("exception_reasons", "exception_rows")
+    reasons = "duplicate_processor;duplicate_ledger;currency_mismatch;date_out_of_window;amount_out_of_tolerance"
+    assert bag(ranked) == {(reasons, size * size): 1 for size in sizes}
+
+
+def test_a_missing_date_is_not_taken_for_an_early_one(spark):
+    dates = [{"settled_at": at(), "posting_date": posted} for posted in (None, at(-9), at(1))]
+    lateness = frame(spark, dates, "settled_at timestamp_ntz, posting_date timestamp_ntz")
+    assert set(bag(lateness.select(pair_matching.pair_features()["days_late"]))) == {("unknown",), ("-4",), ("1",)}
 
 
 def test_a_break_that_is_usual_elsewhere_stands_out_at_its_own_merchant(spark):

@@ -14,7 +14,7 @@ from tieout.feeds import DEFAULT_TOLERANCE, Tolerance
 from tieout.functions.columns import named
 from tieout.functions.money import cents
 from tieout.functions.times import lag_hours
-from tieout.operators.id_match import repeated_payments
+from tieout.operators.id_match import HAS_POSTING, repeated_payments
 from tieout.operators.running import OrderedScan
 from tieout.operators.skew import attach
 from tieout.operators.verdict import exception_labels, own_record
@@ -29,8 +29,7 @@ _HABIT_KEYS = {"breaks": "0L", **{trait: f"xxhash64('{trait}', {trait})" for tra
 # How many breaks of its own a merchant or user needs to weigh as much as the wider habit.
 _PRIOR_BREAKS = 10
 
-# An id with more records than this in each feed is a stand-in, not one payment.
-_FLOOD_RECORDS = 200
+_COMPARED = {"amount_l": "amount_p", "posting_date": "settled_at"}
 
 
 def cluster_merchant_faults(
@@ -67,14 +66,34 @@ def cluster_merchant_faults(
 def rank_unusual_exceptions(spark: SparkSession, data_dir: str, tolerance: Tolerance = DEFAULT_TOLERANCE) -> DataFrame:
     """Rank exceptions by how unlike their merchant's and user's usual breaks they are.
 
-    Where an id floods both feeds, its combinations say nothing, so each payment is ranked on its own values.
+    A payment whose id repeats is ranked once against all of that id's postings: it has every reason that
+    any of them gives, and the widest gaps in amount and time. So combinations are never listed.
     """
     groups = reconcile_breaks(*read_narrow_feeds(spark, data_dir, "merchant"), tolerance).groups
-    flooded = F.least("_payments", "_postings") > _FLOOD_RECORDS
-    floods = repeated_payments(groups.where(flooded))
-    floods = floods.withColumn("exception_reasons", F.lit("duplicate_processor;duplicate_ledger"))
-    others = Reconciliation(groups.where(~flooded), tolerance).weighted_exceptions
-    return rank_by_surprise(others.unionByName(floods, allowMissingColumns=True))
+    others = Reconciliation(groups.where("_kind != 'repeated'"), tolerance).weighted_exceptions.drop("match_flag")
+    return rank_by_surprise(others.unionByName(_against_all_postings(groups, tolerance).select(others.columns)))
+
+
+def _against_all_postings(groups: DataFrame, tolerance: Tolerance) -> DataFrame:
+    """The weighted exceptions of repeated ids, one for each payment, from the extremes of its id's postings."""
+    postings = groups.where(f"_kind = 'repeated' AND {HAS_POSTING}").groupBy(F.col("external_id").alias("txn_id"))
+    extremes = postings.agg(
+        *(F.struct(F.min(name).alias("low"), F.max(name).alias("high")).alias(f"{name}_range") for name in _COMPARED),
+        F.expr("IF(count(currency_l) = count(*) AND min(currency_l) = max(currency_l), min(currency_l), NULL) AS agreed"),
+        F.expr("any(posting_date IS NULL) AS invalid_date"),
+        F.expr("any(amount_l IS NULL) AS invalid_amount"),
+    )
+    furthest = {
+        name: F.expr(f"IF({own} - {name}_range.low > {name}_range.high - {own}, {name}_range.low, {name}_range.high)")
+        for name, own in _COMPARED.items()
+    }
+    labels = exception_labels(tolerance.amount, tolerance.days)
+    labels |= {name: labels[name] | F.col(name) for name in ("invalid_date", "invalid_amount")}
+    return (
+        attach(repeated_payments(groups), extremes, ["txn_id"])
+        .withColumns({**furthest, "currency_l": F.col("agreed")})
+        .withColumn("exception_reasons", F.concat_ws(";", *(F.when(applies, name) for name, applies in labels.items())))
+    )
 
 
 def rank_by_surprise(exceptions: DataFrame) -> DataFrame:
@@ -106,9 +125,10 @@ def rank_by_surprise(exceptions: DataFrame) -> DataFrame:
         *breaks.columns,
         strongest.trait.alias("unusual_trait"),
         (-F.round(reduce(operator.add, bits.values()), 6)).alias("ordinariness"),
+        F.md5(F.to_json(F.struct(*identity, *_TRAITS))).alias("tiebreak"),
     )
     scored = stage(scored, "scored")
-    ranked = OrderedScan(scored, [], ["ordinariness", *identity, *_TRAITS]).ranked(scored, "unusual_rank")
+    ranked = OrderedScan(scored, [], ["ordinariness", "tiebreak"]).ranked(scored, "unusual_rank")
     return ranked.selectExpr(
         "unusual_rank",
         *identity,

@@ -75,12 +75,13 @@ def pair_features(tolerance: Tolerance = DEFAULT_TOLERANCE) -> dict[str, Column]
         .otherwise(F.upper(F.regexp_extract("external_id", "^[A-Za-z]*", 0)))
     )
     days_late = F.floor(lag_hours("settled_at", "posting_date") / 24)
+    bounded_lateness = F.least(F.greatest(days_late, F.lit(-4)), F.lit(7)).cast("string")
     return {
         "same_user": agrees["user"],
         "same_currency": agrees["currency"],
         "amounts": amounts,
         "ids": ids,
-        "days_late": F.least(F.greatest(days_late, F.lit(-4)), F.lit(7)).cast("string"),
+        "days_late": F.when(days_late.isNull(), "unknown").otherwise(bounded_lateness),
         "user_and_amount": agrees["user"] & agrees["cents"],
     }
 

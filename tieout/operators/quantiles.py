@@ -13,6 +13,8 @@ from tieout.operators.running import OrderedScan, Running
 _SKETCH_POINTS = 400
 _SKETCH_ACCURACY = 4_000
 
+_RANK_BINS = 1_000
+
 
 def exact_percentile(rows: DataFrame, keys: list[str], percent: int) -> DataFrame:
     """Each group's observed ``value`` at place ``ceil(percent * n / 100)``, from a running count of its histogram."""
@@ -50,22 +52,18 @@ def approx_quantiles(rows: DataFrame, key: str, quantiles: Mapping[str, float])
     )
 
 
-def condensed(rows: DataFrame, keys: list[str], size: str) -> DataFrame:
-    """Each group's distinct values with their ``weight``, where the weights add up to its rows exactly.
+def condensed(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """At most ``_RANK_BINS`` of each group's values, with a ``weight`` that adds up to its rows exactly.
 
-    A group whose ``size`` column exceeds the points of a sketch is represented by those points.
+    Values are binned by their exact rank and move up to the last of their bin. So in a group of any size,
+    less than one row in ``_RANK_BINS`` passes any given value.
     """
-    large = F.col(size) > _SKETCH_POINTS
-    below, up_to = (f"({at} * rows + {_SKETCH_POINTS // 2}) DIV {_SKETCH_POINTS}" for at in ("point", "(point + 1)"))
-    sketched = (
-        rows.where(large)
-        .groupBy(*keys)
-        .agg(F.count("*").alias("rows"), _sketch_points())
-        .selectExpr(*keys, "rows", "posexplode(points) AS (point, value)")
-        .selectExpr(*keys, "value", f"{up_to} - {below} AS weight")
+    histogram = rows.groupBy(*keys, "value").agg(F.count("*").alias("weight"))
+    counted = OrderedScan(rows, keys, ["value"]).running(
+        histogram, up_to=Running("sum", "weight"), onward=Running("sum", "weight", backwards=True)
     )
-    weighted = sketched.union(rows.where(~large).selectExpr(*keys, "value", "1"))
-    return weighted.groupBy(*keys, "value").agg(F.sum("weight").alias("weight")).where("weight > 0")
+    binned = counted.groupBy(*keys, F.expr(f"(up_to - weight) * {_RANK_BINS} DIV (up_to + onward - weight)").alias("bin"))
+    return binned.agg(F.max("value").alias("value"), F.sum("weight").alias("weight")).drop("bin")
 
 
 def _sketch_points() -> Column:

@@ -55,7 +55,8 @@ def approx_exception_users(
 def approx_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median and tail of the hours from settlement to posting, per merchant and overall.
 
-    Every combination of a repeated id counts, but a side with very many records enters through its sketch.
+    Every combination of a repeated id counts. Condensing each of its sides moves a rank by under 0.1%, and
+    the sketch by at most 0.15%, so an estimate is within 0.35% of its rank at every size.
     """
     groups = stored_id_groups(*read_narrow_feeds(spark, data_dir, "merchant"))
     sizes = {PROCESSOR: "_payments", LEDGER: "_postings"}
@@ -65,7 +66,7 @@ def approx_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
         records = groups.where("_kind = 'repeated'").select(
             F.col(feed.id_column).alias("id"), *keys, epoch_micros(feed.time_column).alias("value")
         )
-        return tag_side(condensed(records.dropna(), ["id", *keys], sizes[feed]), feed.suffix, ["value", "weight"])
+        return tag_side(condensed(records.dropna(), ["id", *keys]), feed.suffix, ["value", "weight"])
 
     combined = grid_join(times(PROCESSOR, "merchant"), times(LEDGER), ["id"], *sizes.values())
     lags = combined.selectExpr(
