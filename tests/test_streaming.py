@@ -5,11 +5,11 @@ from pathlib import Path
 import pytest
 
 from tests.odd_rows import PROCESSOR_HEADER
-from tests.support import assert_same_table, bag, runs
-from tieout import PROCESSOR
+from tests.support import TABLES, assert_same_table, at, bag, frame, payment, posting, runs, write_data_folder
+from tieout import LEDGER, PROCESSOR, Tolerance
 from tieout.expected_sql import expected_sql
-from tieout.streaming import plans
-from tieout.streaming.sinks import ingest_files, read_appended
+from tieout.streaming import operators, plans
+from tieout.streaming.sinks import StreamOptions, append_with_late_rows, ingest_files, read_appended, read_late_rows
 
 STREAMS = [
     plans.stream_ingest_csv,
@@ -37,15 +37,45 @@ def test_a_batch_that_was_written_but_not_committed_is_not_doubled(outcome):
 
 
 @runs(plans.stream_overdue_payments, "odd")
-def test_alerts_come_out_while_the_stream_runs(outcome, spark):
-    assert 0 < read_appended(spark, f"{outcome.output_dir}/overdue_payments").count() < len(outcome.rows)
-
-
-@runs(plans.stream_id_match, "odd")
-def test_rows_too_old_to_pair_leave_the_state(outcome, spark):
-    state = spark.read.load(f"{outcome.output_dir}/id_pairs/checkpoint", format="statestore", joinSide="left")
-    (span,) = state.selectExpr("max(value.received_p) - min(value.received_p)").first()
-    assert span.days <= 7
+def test_alerts_come_out_while_the_stream_runs_and_the_last_are_appended_too(outcome, spark):
+    batches = spark.read.parquet(f"{outcome.output_dir}/overdue_payments/rows")
+    assert 0 < batches.where("batch != 'closing'").count() < batches.count() == len(outcome.rows)
+
+
+def test_a_payment_meets_one_row_per_day_however_often_its_id_is_posted(spark, monkeypatch):
+    def arriving(*columns):
+        return spark.range(2000).selectExpr(*columns, "TIMESTAMP_NTZ '2026-02-10' + id * INTERVAL 1 MINUTE AS received_at")
+
+    joins, join = [], operators._join_on_arrival
+    monkeypatch.setattr(operators, "_join_on_arrival", lambda *sides: joins.append(join(*sides)) or joins[-1])
+    payments = arriving("'T1' AS txn_id", "'U1' AS user_id", "'Shop' AS merchant")
+    assert operators.overdue_payments(payments, arriving("'T1' AS external_id"), 72, 720).isEmpty()
+    assert joins[0].count() == 2000 * 2
+
+
+def test_rows_too_old_to_pair_leave_the_state_with_every_batch(spark, tmp_path):
+    payments = [payment(f"T{day}", received_at=at(day)) for day in range(15)]
+    postings = [posting(f"T{day}", received_at=at(day)) for day in range(15)]
+    folder = write_data_folder(tmp_path / "data", processor_transactions=payments, ledger_postings=postings)
+    assert plans.stream_id_match(spark, folder, str(tmp_path), within_hours=48).count() == 15
+    checkpoint, held = tmp_path / "id_pairs/checkpoint", []
+    for batch in range(len(list(checkpoint.glob("commits/[0-9]*")))):
+        held.append(spark.read.load(str(checkpoint), format="statestore", joinSide="left", batchId=batch).count())
+    assert len(held) >= 8 and max(held) <= 5 and held[-1] <= 3
+
+
+def test_rows_behind_the_watermark_are_reported(spark, tmp_path):
+    tables, folder = ("processor_transactions", "ledger_postings"), str(tmp_path / "pairs")
+    for days in ([10], [11], [1, 9, 12]):
+        for table, record in zip(tables, (payment, posting)):
+            rows = frame(spark, [record(f"T{day}", received_at=at(day)) for day in days], table)
+            rows.write.parquet(str(tmp_path / table), mode="append")
+        streams = [spark.readStream.schema(TABLES[table]).parquet(str(tmp_path / table)) for table in tables]
+        pairs = operators.pairs_by_id(*streams, Tolerance(), 168, disorder="3 days")
+        append_with_late_rows(pairs, streams, folder, StreamOptions(state_on_disk=False)).awaitTermination()
+    assert sorted(row.txn_id for row in read_appended(spark, folder).collect()) == ["T10", "T11", "T12", "T9"]
+    for feed in (PROCESSOR, LEDGER):
+        assert bag(read_late_rows(spark, folder, feed).select(feed.id_column)) == {("T1",): 1}
 
 
 @pytest.mark.parametrize("deliveries", [0, -1])

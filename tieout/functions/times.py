@@ -39,6 +39,11 @@ def epoch_micros(time: ColumnOrName) -> Column:
     return _micros(F.expr("TIMESTAMP_NTZ '1970-01-01'"), time)
 
 
+def arrival_clock(time: ColumnOrName) -> Column:
+    """The time as the instant after 1970 that a watermark needs: read as UTC, and kept above that."""
+    return F.timestamp_micros(F.greatest(epoch_micros(time), F.lit(1_000_000)))
+
+
 def add_days(time: ColumnOrName, days: Column | int) -> Column:
     return as_column(time) + F.make_dt_interval(F.lit(days))
 

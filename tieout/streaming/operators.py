@@ -11,12 +11,12 @@ from tieout.feeds import PROCESSOR, Tolerance
 from tieout.functions.checks import pair_checks
 from tieout.functions.columns import named, total
 from tieout.functions.money import cents
-from tieout.functions.times import date_of, epoch_micros
+from tieout.functions.times import MICROS_PER_HOUR, arrival_clock, date_of, epoch_micros
 from tieout.operators.id_match import stack_records
 from tieout.operators.id_status import id_statuses
 from tieout.operators.skew import HotKeys, content_hash
 
-# How far out of order deliveries may be read before the joins treat their rows as too late.
+# By default, deliveries may be read this far out of order before the joins treat their rows as too late.
 DISORDER = "2 hours"
 
 _CLOCK_SLACK_HOURS = 3
@@ -51,11 +51,17 @@ def first_deliveries(payments: DataFrame) -> DataFrame:
 
 
 def pairs_by_id(
-    payments: DataFrame, postings: DataFrame, tolerance: Tolerance, within_hours: int, hot: HotIds = NO_HOT_IDS
+    payments: DataFrame,
+    postings: DataFrame,
+    tolerance: Tolerance,
+    within_hours: int,
+    hot: HotIds = NO_HOT_IDS,
+    disorder: str = DISORDER,
 ) -> DataFrame:
     """Payments and postings with one id that arrive at most ``within_hours`` apart, each pair judged at once.
 
-    Rows leave the state once they are too old to pair.
+    Rows leave the state once they are too old to pair. A row that is read more than ``disorder`` out of
+    order cannot pair; ``sinks.append_with_late_rows`` keeps such rows.
     """
     left = payments.selectExpr(
         "txn_id", "amount AS amount_p", "currency AS currency_p", "settled_at", "received_at AS received_p"
@@ -68,24 +74,46 @@ def pairs_by_id(
         "posting_date",
         "received_at AS received_l",
     )
-    pairs = _join_on_arrival(_clocked(left, "_p"), _clocked(right, "_l"), within_hours, within_hours, hot, "inner")
+    left, right = _clocked(left, "_p", disorder), _clocked(right, "_l", disorder)
+    close = f"abs(received_l - received_p) <= INTERVAL {within_hours} HOURS"
+    pairs = _join_on_arrival(left, right, close, within_hours, within_hours, hot, "inner")
     paired_at = F.greatest("received_p", "received_l").alias("paired_at")
     return pairs.select("txn_id", "entry_id", paired_at, *named(pair_checks(tolerance.amount, tolerance.days)))
 
 
 def overdue_payments(
-    payments: DataFrame, postings: DataFrame, deadline_hours: int, lookback_hours: int, hot: HotIds = NO_HOT_IDS
+    payments: DataFrame,
+    postings: DataFrame,
+    deadline_hours: int,
+    lookback_hours: int,
+    hot: HotIds = NO_HOT_IDS,
+    disorder: str = DISORDER,
+    period_hours: int = 24,
 ) -> DataFrame:
     """The payments for which no posting arrived from ``lookback_hours`` before them up to their deadline.
 
-    On streams, an alert comes out once both feeds have moved past its deadline. It works on tables too.
+    An id's postings are reduced, before any shuffle, to their first and last arrival in each period. So a
+    payment meets one row per period however many postings there are. On streams, an alert comes out once
+    both feeds have moved a period past its deadline. It works on tables too.
     """
+    # No longer than a payment's window, so that arrivals which span the window also have an end inside it.
+    period_hours = min(period_hours, deadline_hours + lookback_hours)
+    if period_hours < 1:
+        raise ValueError("the period and a payment's window must each be an hour or longer")
     left = payments.where("txn_id IS NOT NULL").selectExpr("txn_id", "user_id", "merchant", "received_at AS received_p")
     right = postings.where("external_id IS NOT NULL").selectExpr("external_id", "received_at AS received_l")
-    # One posting per id and delivery is enough, so a payment never meets all copies of a stand-in id.
-    arrivals = _clocked(right, "_l").dropDuplicates(["external_id", "clock_l"])
-    lanes = HotIds(payments=hot.payments)
-    joined = _join_on_arrival(_clocked(left, "_p"), arrivals, lookback_hours, deadline_hours, lanes, "left")
+    period = F.floor(epoch_micros("received_l") / (period_hours * MICROS_PER_HOUR))
+    arrivals = (
+        _clocked(right, "_l", disorder)
+        .groupBy("external_id", F.window("clock_l", f"{period_hours} hours"), period)
+        .agg(F.min("received_l").alias("first_l"), F.max("received_l").alias("last_l"))
+        .select("external_id", "first_l", "last_l", F.window_time("window").alias("clock_l"))
+    )
+    covers = (
+        f"first_l - received_p <= INTERVAL {deadline_hours} HOURS AND received_p - last_l <= INTERVAL {lookback_hours} HOURS"
+    )
+    left, lanes = _clocked(left, "_p", disorder), HotIds(payments=hot.payments)
+    joined = _join_on_arrival(left, arrivals, covers, lookback_hours, deadline_hours + period_hours, lanes, "left")
     return joined.where("external_id IS NULL").selectExpr(
         "txn_id",
         "user_id",
@@ -116,21 +144,18 @@ def live_statuses(payments: DataFrame, postings: DataFrame, tolerance: Tolerance
     return statuses.select("record_id", "status", "payments", "postings", "first_received_at", "last_received_at")
 
 
-def _clocked(rows: DataFrame, suffix: str) -> DataFrame:
-    """A watermark needs an instant after 1970, so the time of arrival is read as UTC and kept above that."""
-    clock = F.timestamp_micros(F.greatest(epoch_micros(f"received{suffix}"), F.lit(1_000_000)))
-    return rows.withColumn(f"clock{suffix}", clock).withWatermark(f"clock{suffix}", DISORDER)
+def _clocked(rows: DataFrame, suffix: str, disorder: str) -> DataFrame:
+    return rows.withColumn(f"clock{suffix}", arrival_clock(f"received{suffix}")).withWatermark(f"clock{suffix}", disorder)
 
 
 def _join_on_arrival(
-    payments: DataFrame, postings: DataFrame, hours_before: int, hours_after: int, hot: HotIds, how: str
+    payments: DataFrame, postings: DataFrame, in_time: str, hours_before: int, hours_after: int, hot: HotIds, how: str
 ) -> DataFrame:
     # The clocks only tell Spark when to forget a row, so they get slack for daylight saving in the
-    # session zone. The zone-less times decide what pairs.
-    window = f"INTERVAL {-hours_before} HOURS AND INTERVAL {hours_after} HOURS"
+    # session zone. The condition on the zone-less times decides what pairs.
     conditions = [
         "txn_id = external_id",
-        f"(received_l - received_p BETWEEN {window}) IS TRUE",
+        f"({in_time}) IS TRUE",
         f"clock_l >= clock_p - INTERVAL {hours_before + _CLOCK_SLACK_HOURS} HOURS",
         f"clock_l <= clock_p + INTERVAL {hours_after + _CLOCK_SLACK_HOURS} HOURS",
     ]

@@ -12,16 +12,25 @@ from tieout.functions.draws import hashed_below
 from tieout.functions.money import cents
 from tieout.functions.times import time_literal
 from tieout.operators.skew import HotKeys
-from tieout.sources.storage import output_folder, replace_table
+from tieout.sources.storage import output_folder
 from tieout.sources.tables import read_delivered_lines, read_feed, read_narrow_feeds
 from tieout.sources.upsert_table import UpsertTable
 from tieout.streaming import operators
 from tieout.streaming.operators import HotIds
 from tieout.streaming.replay import Replay
-from tieout.streaming.sinks import StreamOptions, append_to, ingest_lines, read_appended, upsert_into
+from tieout.streaming.sinks import (
+    StreamOptions,
+    append_to,
+    append_with_late_rows,
+    ingest_lines,
+    read_appended,
+    upsert_into,
+)
 
 DELIVERIES = 3
 
+_AT_ONCE = "0 seconds"
+
 
 def stream_ingest_csv(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = DELIVERIES
@@ -59,16 +68,18 @@ def stream_id_match(
     deliveries: int = DELIVERIES,
     tolerance: Tolerance = DEFAULT_TOLERANCE,
     within_hours: int = 168,
+    disorder: str = operators.DISORDER,
 ) -> DataFrame:
     """Match payments and postings by id as both arrive, and judge each pair at once."""
     folder = f"{output_folder(spark, output_dir, 'stream')}/id_pairs"
     replay = Replay(read_narrow_feeds(spark, data_dir, "entry_id", "received_at"), folder, deliveries)
-    hot, options = _hot_ids(replay), _for_bounded_state(replay)
+    hot, options = _hot_ids(replay), _for_bounded_state(replay, _AT_ONCE)
 
     def start(*feeds: DataFrame) -> StreamingQuery:
-        return append_to(operators.pairs_by_id(*feeds, tolerance, within_hours, hot), folder, options)
+        pairs = operators.pairs_by_id(*feeds, tolerance, within_hours, hot, disorder)
+        return append_with_late_rows(pairs, feeds, folder, options)
 
-    replay.in_arrival_order(start, rebalance=bool(hot.payments or hot.postings))
+    replay.continuously(start, within_hours, rebalance=bool(hot.payments or hot.postings))
     return read_appended(spark, folder)
 
 
@@ -79,6 +90,7 @@ def stream_overdue_payments(
     deliveries: int = DELIVERIES,
     deadline_hours: int = 72,
     lookback_hours: int = 720,
+    disorder: str = operators.DISORDER,
 ) -> DataFrame:
     """Raise an alert for each payment whose posting has not arrived by its deadline.
 
@@ -89,20 +101,22 @@ def stream_overdue_payments(
     payments = read_feed(spark, data_dir, PROCESSOR).select("txn_id", "user_id", "merchant", "received_at")
     postings = read_feed(spark, data_dir, LEDGER).select("external_id", "received_at")
     replay = Replay([payments, postings], folder, deliveries)
-    hot, options = _hot_ids(replay), _for_bounded_state(replay)
+    hot, options = _hot_ids(replay), _for_bounded_state(replay, _AT_ONCE)
 
     def start(*feeds: DataFrame) -> StreamingQuery:
-        return append_to(operators.overdue_payments(*feeds, deadline_hours, lookback_hours, hot), folder, options)
+        alerts = operators.overdue_payments(*feeds, deadline_hours, lookback_hours, hot, disorder)
+        return append_with_late_rows(alerts, feeds, folder, options)
 
-    replay.in_arrival_order(start, rebalance=bool(hot.payments or hot.postings))
-    alerts = read_appended(spark, folder)
-    (last_alert,) = alerts.agg(F.max("received_at")).first()
+    replay.continuously(start, (deadline_hours + lookback_hours) // 2, rebalance=bool(hot.payments))
+    streamed = spark.read.parquet(f"{folder}/rows").where("string(batch) != 'closing'")
+    (last_alert,) = streamed.agg(F.max("received_at")).first()
     if last_alert is not None:
         judged_until = time_literal(last_alert)
         payments = payments.where(F.col("received_at") > judged_until)
         postings = postings.where(F.col("received_at") > judged_until - F.expr(f"INTERVAL {lookback_hours} HOURS"))
     closing = operators.overdue_payments(payments, postings, deadline_hours, lookback_hours, hot)
-    return alerts.unionByName(replace_table(closing, f"{folder}/at_close"))
+    closing.write.parquet(f"{folder}/rows/batch=closing", mode="overwrite")
+    return read_appended(spark, folder)
 
 
 def stream_control_totals(
@@ -137,8 +151,8 @@ def stream_id_status(
     return table.read()
 
 
-def _for_bounded_state(replay: Replay) -> StreamOptions:
-    return StreamOptions(state_on_disk=replay.outgrows_memory)
+def _for_bounded_state(replay: Replay, every: str | None = None) -> StreamOptions:
+    return StreamOptions(every, state_on_disk=replay.outgrows_memory)
 
 
 def _hot_ids(replay: Replay) -> HotIds:

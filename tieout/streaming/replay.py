@@ -9,17 +9,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tieout.functions.times import epoch_micros
+from tieout.functions.times import MICROS_PER_HOUR, epoch_micros
 from tieout.session import STATE_ROWS, limit, preferring, shuffle_partitions
 from tieout.sources.run_log import Facts, RunLog
-from tieout.sources.storage import run_together
+from tieout.sources.storage import list_names, move, run_together
+
+_EMPTY_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 
 
 class Replay:
     """Lands tables, unchanged, in several deliveries, and lets the job catch up after each.
 
-    The job starts from its checkpoint every time, as a scheduled job would. A replay that is
-    stopped continues with the first delivery that has not landed.
+    The job either keeps running or starts from its checkpoint every time, as a scheduled job would. A
+    replay that is stopped continues with the first delivery that has not landed.
     """
 
     def __init__(self, tables: Sequence[DataFrame], folder: str, deliveries: int) -> None:
@@ -55,10 +57,47 @@ class Replay:
             )
             # Until the last delivery, the next batch expires old state, so no empty batch is needed for that.
             last = number == self.deliveries - 1
-            with preferring(self.spark, {"spark.sql.streaming.noDataMicroBatches.enabled": str(last).lower()}):
+            with preferring(self.spark, {_EMPTY_BATCHES: str(last).lower()}):
                 query = start(*streams)
             query.awaitTermination()
 
+    def continuously(self, start: Callable[..., StreamingQuery], max_hours: int, rebalance: bool = False) -> None:
+        """Deliver stretches of at most ``max_hours`` to one running query, which ``start`` must give a trigger interval.
+
+        Each stretch is one batch, which also expires what the one before left behind. So the state of a
+        join never spans more than its window and a stretch, however long the history is.
+        """
+        first, last = self._history["first"], self._history["last"]
+        length = min((last - first) // self.deliveries + 1, max(max_hours, 1) * MICROS_PER_HOUR)
+        stretch = F.call_function("div", epoch_micros("received_at") - first, F.lit(length)).alias("stretch")
+        names = [f"table_{index}" for index in range(len(self.tables))]
+        parts = (table.select(F.struct("*").alias(name), stretch) for name, table in zip(names, self.tables))
+        stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+        if rebalance:
+            stacked = stacked.repartition(shuffle_partitions(self.spark))
+        waiting, landing = f"{self.folder}/waiting", f"{self.folder}/landing"
+        self.log.once("cut", lambda: stacked.write.parquet(waiting, mode="overwrite", partitionBy="stretch"))
+        # An empty first delivery makes even a replay without rows run a batch, and so create its tables.
+        empty = stacked.drop("stretch").limit(0)
+        self.log.once("opened", lambda: empty.write.parquet(f"{landing}/opening", mode="overwrite"))
+
+        def deliver(numbers: Sequence[int], empty_batches: bool) -> None:
+            source = self.spark.readStream.schema(empty.schema).parquet(f"{landing}/*")
+            with preferring(self.spark, {_EMPTY_BATCHES: str(empty_batches).lower()}):
+                query = start(*(source.where(F.isnotnull(name)).select(f"{name}.*") for name in names))
+            try:
+                query.processAllAvailable()
+                for number in numbers:
+                    move(self.spark, f"{waiting}/stretch={number}", f"{landing}/{number}")
+                    query.processAllAvailable()
+            finally:
+                query.stop()
+
+        # No further delivery follows the last one, so only that needs an empty batch to expire state after it.
+        left = sorted(int(name.removeprefix("stretch=")) for name in list_names(self.spark, waiting))
+        deliver(left[:-1], empty_batches=False)
+        deliver(left[-1:], empty_batches=True)
+
     def _land(self, belongs: Column, number: int, rebalance: bool) -> None:
         def write(index: int, table: DataFrame) -> None:
             rows = table.where(belongs)

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tieout.feeds import Feed
+from tieout.feeds import FEEDS, Feed
+from tieout.functions.times import arrival_clock
 from tieout.session import preferring, shuffle_partitions
 from tieout.sources.csv_files import number_lines, with_file_place
 from tieout.sources.deliveries import Delivery
-from tieout.sources.storage import run_together, scratch_scope
+from tieout.sources.storage import read_file, run_together, scratch_scope
 from tieout.sources.upsert_table import UpsertTable
 
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
@@ -45,6 +48,27 @@ def append_to(rows: DataFrame, folder: str, options: StreamOptions = CATCH_UP, m
     return _start(rows, mode, partial(_write_batch, f"{folder}/rows"), folder, options)
 
 
+def append_with_late_rows(
+    rows: DataFrame, feeds: Sequence[DataFrame], folder: str, options: StreamOptions = CATCH_UP
+) -> StreamingQuery:
+    """Like :func:`append_to`, for a join of the payment and posting streams in ``feeds``.
+
+    Their rows that are read behind the join's watermark, and that it may have ignored, go to a table of
+    their own. See :func:`read_late_rows`.
+    """
+    inputs = (
+        stream.select(F.struct("*").alias(feed.name), F.unix_micros(arrival_clock("received_at")).alias("clock"))
+        for feed, stream in zip(FEEDS, feeds)
+    )
+    results = rows.select(F.struct("*").alias("result"))
+    combined = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), inputs, results)
+    return _start(combined, "append", partial(_write_results_and_late_rows, folder), folder, options)
+
+
+def read_late_rows(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
+    return spark.read.parquet(f"{folder}/late").where(F.isnotnull(feed.name)).select(f"{feed.name}.*")
+
+
 def read_appended(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/rows").drop("batch")
 
@@ -81,6 +105,26 @@ def _ingest_batch(feed: Feed, folder: str, lines: DataFrame, number: int) -> Non
         )
 
 
+def _write_results_and_late_rows(folder: str, batch: DataFrame, number: int) -> None:
+    is_late = F.col("clock") <= 1000 * _late_before_ms(batch.sparkSession, folder, number)
+    kept = batch.where(F.isnotnull("result") | is_late).persist()
+    try:
+        _write_batch(f"{folder}/rows", kept.where("result IS NOT NULL").select("result.*"), number)
+        late = kept.where(is_late).drop("result", "clock")
+        if number == 0 or not late.isEmpty():
+            _write_batch(f"{folder}/late", late, number)
+    finally:
+        kept.unpersist()
+
+
+def _late_before_ms(spark: SparkSession, folder: str, number: int) -> int:
+    """A batch judges lateness by the watermark that the checkpoint records for the batch before it."""
+    if number == 0:
+        return 0
+    _, metadata, *_ = read_file(spark, f"{folder}/checkpoint/offsets/{number - 1}").splitlines()
+    return json.loads(metadata)["batchWatermarkMs"]
+
+
 def _write_batch(table: str, batch: DataFrame, number: int) -> None:
     """A batch that is run again after a stop replaces its own partition."""
     batch.write.parquet(f"{table}/batch={number}", mode="overwrite")
