@@ -3,10 +3,11 @@
 import json
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_same_table, at, bag, feeds, frame, payment, posting, query, runs
-from tieout import Tolerance, reconcile
+from tests.support import assert_same_table, at, bag, feeds, frame, payment, posting, query, runs, write_data_folder
+from tieout import LEDGER, PROCESSOR, Tolerance, reconcile
 from tieout.expected_sql import expected_sql, statement
 from tieout.incremental import IncrementalReconciliation
 from tieout.operators.corrections import StoredLedger
@@ -85,6 +86,39 @@ def test_increments_survive_a_stop_and_a_repeat(spark, tmp_path, stop_before_log
     assert store.history().count() == 2
 
 
+def test_a_late_row_in_a_stored_month_is_refused(spark, tmp_path):
+    def run(name, postings):
+        folder = write_data_folder(tmp_path / name, processor_transactions=[payment()], ledger_postings=postings)
+        return changes.reconcile_incrementally(spark, folder, str(tmp_path / "store"))
+
+    run("before", [])
+    with pytest.raises(ConflictingRunError):
+        run("after", [posting()])
+
+
+def test_a_small_increment_leaves_other_open_items_alone_and_keeps_the_callers_columns(spark, tmp_path):
+    def records(feed, prefix, start, end):
+        values = (f"concat('{prefix}', 500000 + id)", "concat('U', id)", "1D", "'USD'", "TIMESTAMP_NTZ '2026-02-10'")
+        return spark.range(start, end).selectExpr(*values, "id", "-id").toDF(*feed.required, "memo", f"own{feed.suffix}")
+
+    payments, postings = records(PROCESSOR, "T", 0, 100_000), records(LEDGER, "T", 0, 5).union(records(LEDGER, "X", 5, 10))
+    store = IncrementalReconciliation(spark, str(tmp_path))
+    store.apply("first", payments, postings.limit(0))
+    assert store.apply("second", payments.limit(0), postings)["matched_rows"] == 10
+    for table in ("id_groups", "open_items", "pairs"):
+        assert pq.read_table(tmp_path / table / "changes/0000000001").num_rows <= 15
+    assert_same_table(store.pairs().toArrow(), reconcile(payments, postings).pairs.toArrow())
+
+
+def test_a_lookup_opens_only_files_that_can_hold_its_keys(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), ["id"], fold_every=2, cluster="id DIV 10")
+    for version in range(4):
+        table.merge_batch(version, spark.range(100 * version, 100 * version + 100))
+    for key, version in ((5, 2), (305, 3)):
+        found = table.lookup(spark.range(key, key + 1))
+        assert bag(found) == {(key,): 1} and [int(Path(file).parent.name) for file in found.inputFiles()] == [version]
+
+
 @runs(changes.reconcile_incrementally, "odd")
 def test_the_stored_pair_table_equals_a_full_run(outcome, spark):
     stored = IncrementalReconciliation(spark, outcome.output_dir).pairs()

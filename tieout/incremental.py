@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from dataclasses import asdict
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tieout.feeds import DEFAULT_TOLERANCE, LEDGER, PROCESSOR, Tolerance
-from tieout.operators.id_match import group_by_id, records_of
+from tieout.feeds import DEFAULT_TOLERANCE, FEEDS, LEDGER, PROCESSOR, Feed, Tolerance
+from tieout.operators.heuristic import BLOCK, matchable
+from tieout.operators.id_match import group_by_id, records_of, residuals
 from tieout.operators.normalize import normalize_feed
+from tieout.operators.skew import content_hash
 from tieout.operators.summary import FIGURES, recon_summary, with_match_rate
 from tieout.reconciliation import Reconciliation
 from tieout.sources.run_log import Facts, RunLog
@@ -18,20 +21,25 @@ from tieout.sources.upsert_table import UpsertTable
 
 _COUNTS = tuple(name for name, kind in FIGURES.items() if kind == "bigint")
 
+# Serial ids that differ only in their last three characters are stored together, as are a user's similar amounts.
+_ID_CLUSTER = "left(_key, length(_key) - 3)"
+_BLOCK_CLUSTER = "concat_ws(' ', user_id, currency, cents DIV 100)"
+
 
 class IncrementalReconciliation:
     """After each increment, :meth:`pairs` equals a full reconciliation of everything received so far.
 
-    An increment matches and writes only its own records, the earlier records of the same ids, and
-    the open items, which are carried forward. So a late copy turns an old match into duplicates, and
-    a late posting closes an open payment or displaces a pick, while settled history stays as written.
+    An increment matches and writes only its own ids, and the open payments of blocks (user, currency and
+    cents) in which it opens or closes a posting. So a late copy turns an old match into duplicates, and a
+    late posting closes an open payment or displaces a pick, while everything else stays as written.
     """
 
     def __init__(self, spark: SparkSession, path: str, tolerance: Tolerance = DEFAULT_TOLERANCE) -> None:
         self.spark = spark
         self.tolerance = tolerance
-        self._groups = UpsertTable(spark, f"{path}/id_groups", ["record_id"])
-        self._pairs = UpsertTable(spark, f"{path}/pairs", ["record_id"])
+        self._groups = UpsertTable(spark, f"{path}/id_groups", ["_key"], cluster=_ID_CLUSTER)
+        self._pairs = UpsertTable(spark, f"{path}/pairs", ["_key"], cluster=_ID_CLUSTER)
+        self._open = UpsertTable(spark, f"{path}/open_items", [*BLOCK, "_key"], "withdrawn", cluster=_BLOCK_CLUSTER)
         self._started = RunLog(spark, f"{path}/started")
         self._finished = RunLog(spark, f"{path}/finished")
         self._started.insist("tolerance", asdict(tolerance))
@@ -39,68 +47,109 @@ class IncrementalReconciliation:
     def apply(self, increment: str, payments: DataFrame, postings: DataFrame) -> Facts:
         """Merge the records of a named increment and return its counts. A finished increment is not redone.
 
-        :raises ConflictingRunError: if another increment was cut off and has to be applied first.
+        Columns are carried along as ``reconcile`` carries them.
+
+        :raises ConflictingRunError: if the increment held other rows before, if the feeds' columns have
+            changed, or if another increment was cut off and has to be applied first.
         """
-        payments = normalize_feed(payments, PROCESSOR).select(PROCESSOR.columns)
-        postings = normalize_feed(postings, LEDGER).select(LEDGER.columns)
+        feeds = [normalize_feed(rows, feed).drop("received_at") for rows, feed in zip((payments, postings), FEEDS)]
+        self._started.insist("columns", {feed.name: rows.schema.simpleString() for feed, rows in zip(FEEDS, feeds)})
+        paid, posted = run_together(self.spark, *(partial(_contents, rows, feed) for rows, feed in zip(feeds, FEEDS)))
+        version = (self._finished.facts(increment) or {}).get("version", len(self._finished.steps()))
+        self._started.insist(str(version), {"increment": increment, PROCESSOR.name: paid, LEDGER.name: posted})
 
         def merge_and_count() -> Facts:
-            version = len(self._finished.steps())
-            self._started.insist(str(version), {"increment": increment})
             with scratch_scope(self.spark):
-                counts, new_payments, new_postings = run_together(
-                    self.spark, lambda: self._merge(version, payments, postings), payments.count, postings.count
-                )
-            return {"increment": increment, "new_payments": new_payments, "new_postings": new_postings, **counts}
+                changes = self._merge(version, *feeds)
+            changes |= {"unnamed_p": paid["unnamed"], "unnamed_l": posted["unnamed"]}
+            before = self._facts(version - 1) if version else dict.fromkeys(changes, 0)
+            own = {"increment": increment, "version": version, "new_payments": paid["rows"], "new_postings": posted["rows"]}
+            return own | {name: before[name] + change for name, change in changes.items()}
 
         return self._finished.once(increment, merge_and_count)
 
     def pairs(self) -> DataFrame:
         """The pair table after the last finished increment."""
-        return self._pairs.read(as_of=len(self._finished.steps()) - 1).drop("record_id")
+        version = len(self._finished.steps()) - 1
+        pairs, facts = self._pairs.read(as_of=version).drop("_key"), self._facts(version)
+        # Records without an id are never written again, though a second one makes duplicates of them all.
+        for feed in FEEDS:
+            flag, repeats = f"dup_flag{feed.suffix}", facts[f"unnamed{feed.suffix}"] > 1
+            pairs = pairs.withColumn(flag, F.expr(f"IF({feed.id_column} IS NULL AND NOT {flag}, {repeats}, {flag})"))
+        return pairs
 
     def history(self) -> DataFrame:
         """One row for each finished increment, with its record counts and the summary after it."""
         counts = ", ".join(f"{name} bigint" for name in ("new_payments", "new_postings", *_COUNTS))
         return with_match_rate(self._finished.table(f"increment string, {counts}"))
 
-    def _merge(self, version: int, payments: DataFrame, postings: DataFrame) -> Facts:
-        """The table's new counts are its old ones, less those of the rows replaced, plus those of the rows written."""
+    def _facts(self, version: int) -> Facts:
+        return self._finished.facts(self._started.facts(str(version))["increment"])
+
+    def _merge(self, version: int, payments: DataFrame, postings: DataFrame) -> dict[str, int]:
+        """Store one version of all three tables, and return the changes in the summary's counts."""
         if version == 0:
-            return self._write(version, payments, postings)
-        last = version - 1
-        reopened = self._paired_groups(last, payments, postings)
-        # Open items are written with every version, so the last one holds them all.
-        earlier = reopened.unionByName(self._groups.changes(last).where("_kind = 'leftover'"))
-        payments = payments.unionByName(records_of(earlier, PROCESSOR))
-        postings = postings.unionByName(records_of(earlier, LEDGER))
+            groups = self._store_groups(version, payments, postings)
+            run = Reconciliation(groups.drop("_key"), self.tolerance)
+            store_open_items = partial(self._open.merge, version, lambda: _open_items(groups))
+            return run_together(self.spark, partial(self._store_pairs, version, run), store_open_items)[0]
+
+        ids = payments.select("txn_id").union(postings.select("external_id"))
+        arriving = stage(ids.select(_key(F.col("txn_id"), version)).distinct(), "arriving")
+        earlier = stage(self._groups.lookup(arriving, version - 1), "earlier")
+        feeds = (rows.unionByName(records_of(earlier, feed, rows.columns)) for rows, feed in zip((payments, postings), FEEDS))
+        groups = self._store_groups(version, *feeds)
+        self._open.merge(version, lambda: _open_items(groups).union(_open_items(earlier, withdrawn=True)))
+
+        affected = stage(self._payments_beside_changes(version).join(arriving, "_key", "left_anti"), "affected")
         written, replaced = run_together(
-            self.spark, lambda: self._write(version, payments, postings), lambda: self._count_replaced(last, reopened)
+            self.spark,
+            lambda: self._rematch(version, stage(groups.unionByName(self._groups.lookup(affected, version - 1)), "redone")),
+            lambda: _counts(self._pairs.lookup(arriving.union(affected), version - 1)),
         )
-        before = self._finished.facts(self._started.facts(str(last))["increment"])
-        return {name: before[name] - replaced[name] + written[name] for name in _COUNTS}
-
-    def _paired_groups(self, version: int, payments: DataFrame, postings: DataFrame) -> DataFrame:
-        """The stored groups of those arriving ids that both feeds knew already."""
-        arriving = payments.selectExpr("txn_id AS record_id").union(postings.select("external_id")).dropna().distinct()
-        known = self._groups.lookup(stage(arriving, "arriving"), as_of=version)
-        return stage(known.where("_kind != 'leftover'"), "reopened")
-
-    def _count_replaced(self, version: int, reopened: DataFrame) -> Facts:
-        open_items = self._pairs.changes(version).where("_merge != 'both'").withColumn("pair_rows", F.lit(1))
-        return _counts(Reconciliation(reopened, self.tolerance).outcomes.unionByName(open_items))
-
-    def _write(self, version: int, payments: DataFrame, postings: DataFrame) -> Facts:
-        self._groups.merge(version, lambda: _keyed(group_by_id(payments, postings)))
-        groups = self._groups.changes(version).drop("record_id")
-        self._pairs.merge(version, lambda: _keyed(Reconciliation(groups, self.tolerance).pairs))
+        return {name: written[name] - replaced[name] for name in _COUNTS}
+
+    def _payments_beside_changes(self, version: int) -> DataFrame:
+        """The keys of the open payments in whose blocks this version opened or closed a posting."""
+        postings = self._open.changes(version).where("NOT is_payment").groupBy(*BLOCK, "_key", "amount", "event_at")
+        changed = postings.agg(F.expr("min(withdrawn) = max(withdrawn) AS differs")).where("differs")
+        blocks = stage(changed.select(*BLOCK).distinct(), "changed-blocks")
+        return self._open.lookup(blocks, version - 1).where("is_payment").select("_key").distinct()
+
+    def _rematch(self, version: int, groups: DataFrame) -> dict[str, int]:
+        blocks = _open_items(groups).where("is_payment").select(*BLOCK).distinct()
+        postings = stage(self._open.lookup(blocks, version).where("NOT is_payment"), "open-postings")
+        return self._store_pairs(version, Reconciliation(groups.drop("_key"), self.tolerance, open_postings=postings))
+
+    def _store_groups(self, version: int, payments: DataFrame, postings: DataFrame) -> DataFrame:
+        self._groups.merge(version, lambda: _keyed(group_by_id(payments, postings), version))
+        return self._groups.changes(version)
+
+    def _store_pairs(self, version: int, run: Reconciliation) -> dict[str, int]:
+        self._pairs.merge(version, lambda: _keyed(run.pairs, version))
         return _counts(self._pairs.changes(version))
 
 
-def _counts(pairs: DataFrame) -> Facts:
+def _contents(rows: DataFrame, feed: Feed) -> Facts:
+    """The number of rows, of rows without an id, and a checksum that ignores their order."""
+    checksum = F.sum(content_hash(rows).cast("decimal(38)")).cast("string").alias("checksum")
+    unnamed = F.count_if(F.isnull(feed.id_column)).alias("unnamed")
+    return rows.agg(F.count("*").alias("rows"), unnamed, checksum).first().asDict()
+
+
+def _counts(pairs: DataFrame) -> dict[str, int]:
     return recon_summary(pairs).select(*_COUNTS).first().asDict()
 
 
-def _keyed(rows: DataFrame) -> DataFrame:
+def _open_items(groups: DataFrame, withdrawn: bool = False) -> DataFrame:
+    return matchable(residuals(groups, "_key")).withColumn("withdrawn", F.lit(withdrawn))
+
+
+def _keyed(rows: DataFrame, version: int) -> DataFrame:
     """A payment that the second pass filled stays under its own id."""
-    return rows.withColumn("record_id", F.coalesce("txn_id", "external_id"))
+    return rows.select("*", _key(F.coalesce("txn_id", "external_id"), version))
+
+
+def _key(record_id: Column, version: int) -> Column:
+    """Records without an id can never pair, so each version keeps its own under a key of their own."""
+    return F.coalesce(F.concat(F.lit("id "), record_id), F.lit(f"unnamed {version}")).alias("_key")

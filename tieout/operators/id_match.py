@@ -30,6 +30,12 @@ HAS_POSTING = "dup_flag_l IS NOT NULL"
 
 _BOOKKEEPING = ("_payments", "_postings", "_kind")
 
+# The text columns with few distinct values, for which a dictionary is both smaller and quicker to write.
+_DICTIONARIES = {
+    f"parquet.enable.dictionary#{name}": "true"
+    for name in ("merchant", "account", "currency_p", "currency_l", "status_p", "status_l")
+}
+
 
 def flag_duplicates(rows: DataFrame, key: str, flag: str) -> DataFrame:
     """Add ``flag``, true on every row whose key repeats, the first included. Null keys are equal."""
@@ -72,7 +78,17 @@ def stored_id_groups(payments: DataFrame, postings: DataFrame, skip: Column | No
     groups = group_by_id(payments, postings)
     if skip is not None:
         groups = groups.where(F.expr("_kind != 'single'") | ~holds(skip))
-    return stage(groups, "id-groups", partition_by="_kind")
+    return stage(groups, "id-groups", partition_by="_kind", **_DICTIONARIES)
+
+
+def pair_row_counts() -> dict[str, Column]:
+    """How many first-pass pair rows a row of the id groups stands for: in all, and with an id of either feed."""
+    rows = f"CASE WHEN _kind != 'repeated' THEN 1 WHEN {HAS_PAYMENT} THEN _postings ELSE 0 END"
+    return {
+        "pair_rows": F.expr(rows),
+        "processor_rows": F.expr(f"IF(txn_id IS NULL, 0, {rows})"),
+        "ledger_rows": F.expr(f"IF(external_id IS NULL AND _kind = 'leftover', 0, {rows})"),
+    }
 
 
 def skipped_pairs(payments: DataFrame, groups: DataFrame) -> Column:
@@ -185,11 +201,11 @@ def stack_records(payments: DataFrame, postings: DataFrame, *extra: str) -> Data
     return stacked.withColumn("cents", cents("amount"))
 
 
-def records_of(groups: DataFrame, feed: Feed) -> DataFrame:
-    """One feed's records, taken back out of id groups under their feed column names."""
+def records_of(groups: DataFrame, feed: Feed, columns: list[str]) -> DataFrame:
+    """One feed's records, taken back out of id groups under the column names that they came with."""
     present = HAS_PAYMENT if feed is PROCESSOR else HAS_POSTING
     names = side_columns(groups, feed)[:-1]
-    return groups.where(present).select(*(F.col(quoted(name)).alias(name.removesuffix(feed.suffix)) for name in names))
+    return groups.where(present).select(*map(quoted, names)).toDF(*columns)
 
 
 def side_columns(groups: DataFrame, feed: Feed) -> list[str]:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tieout.feeds import Tolerance
 from tieout.functions.checks import check_currency, pair_agrees
-from tieout.functions.columns import total
+from tieout.functions.columns import named, total
 from tieout.functions.times import day_gap
 from tieout.operators import id_match
 from tieout.operators.heuristic import first_candidate_by_window, heuristic_backfill
@@ -55,13 +55,10 @@ def tolerance_sweep(payments: DataFrame, postings: DataFrame, settings: DataFram
 def _tally(groups: DataFrame, amounts: Sequence[float], windows: Sequence[int]) -> DataFrame:
     """Row counts by the least limits under which the rows match, and by the window in which a pick fills them."""
     comparable = (F.col("_kind") == "single") & check_currency("currency_p", "currency_l")
-    rows = f"CASE WHEN _kind != 'repeated' THEN 1 WHEN {id_match.HAS_PAYMENT} THEN _postings ELSE 0 END"
     by_id = groups.select(
         F.when(comparable, F.expr("abs(amount_p - amount_l)")).alias("difference"),
         day_gap("settled_at", "posting_date").alias("gap"),
-        F.expr(f"{rows} AS pair_rows"),
-        F.expr(f"IF(txn_id IS NULL, 0, {rows}) AS processor_rows"),
-        F.expr(f"IF(external_id IS NULL AND _kind = 'leftover', 0, {rows}) AS ledger_rows"),
+        *named(id_match.pair_row_counts()),
     )
     items = id_match.residuals(groups)
     in_each_window = items.distinct().withColumn("date_window", F.explode(F.lit(windows).cast("array<int>")))

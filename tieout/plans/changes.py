@@ -62,7 +62,7 @@ def reconcile_incrementally(
 ) -> DataFrame:
     """Merge the feeds into a stored pair table month by month of arrival, and return the summary after each.
 
-    A month that ``output_dir`` already holds is not read again, so run it on whole months.
+    A month that ``output_dir`` already holds is not merged again, and the run fails if its rows have changed.
     """
     feeds = read_feeds(spark, data_dir)
     store = IncrementalReconciliation(spark, output_folder(spark, output_dir, "incremental"), tolerance)

@@ -5,15 +5,17 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tieout.feeds import DEFAULT_TOLERANCE, LEDGER, PROCESSOR, Tolerance
-from tieout.functions.checks import pair_agrees
+from tieout.functions.checks import check_amount_tolerance, pair_agrees
+from tieout.functions.columns import total
 from tieout.operators import heuristic, id_match, verdict
 from tieout.operators.label_counts import count_labels
 from tieout.operators.normalize import normalize_feed
-from tieout.operators.summary import recon_summary, with_match_rate, with_more_matches
+from tieout.operators.skew import attach
+from tieout.operators.summary import recon_summary, with_match_rate
 from tieout.session import GROUP_ROWS, limit
 from tieout.sources.storage import stage
 
@@ -37,7 +39,7 @@ def reconcile(
     :param exact_amounts: compare amounts as decimals rather than doubles.
     :param consume_ledger: let a posting found by the second pass serve one payment, and drop its own row.
     :param source_totals: let the summary count input rows rather than pair rows.
-    :param reuse: store the later steps too, which pays when several results are read.
+    :param reuse: store the picks too, which pays when several results are read.
     :param skip: leave out the ids with one payment and one posting whose pair row meets this condition,
         as if neither had been sent. A job that has no use for them then never stores them.
     :raises MissingColumnsError: before any work, if a feed lacks a required column.
@@ -55,14 +57,37 @@ def reconcile_breaks(
 
 
 def summarize(payments: DataFrame, postings: DataFrame, tolerance: Tolerance = DEFAULT_TOLERANCE) -> DataFrame:
-    """The summary of a full run, where the pairs that match by id are only counted."""
-    run = reconcile_breaks(payments, postings, tolerance)
-    return with_more_matches(run.summary, id_match.skipped_pairs(payments, run.groups))
+    """The summary of a full run, without its pair table.
+
+    The pass by id is counted as it goes by, and stores only the residuals. The second pass then adds a
+    ledger id to each payment row that it fills, and turns some of those rows into matches.
+    """
+    groups = id_match.group_by_id(normalize_feed(payments, PROCESSOR), normalize_feed(postings, LEDGER))
+    is_match = F.expr("_kind = 'single'") & pair_agrees(tolerance.amount, tolerance.days)
+    per_row, by_id = {**id_match.pair_row_counts(), "matches": is_match.cast("int")}, Observation()
+    counted = groups.observe(by_id, *(total(count).alias(name) for name, count in per_row.items()))
+    items = stage(id_match.residuals(counted), "residuals")
+
+    picks = heuristic.first_candidate(items, tolerance.days).selectExpr("txn_id AS record_id", "amount_l")
+    agrees = ~F.col("is_repeated") & check_amount_tolerance("amount", "amount_l", tolerance.amount)
+    counts = by_id.get
+    matched_rows = F.count_if(agrees) + counts["matches"]
+    return with_match_rate(
+        attach(items.where("is_payment"), picks, ["record_id"], "inner").agg(
+            F.lit(counts["processor_rows"]).cast("bigint").alias("total_processor_rows"),
+            (F.count("*") + counts["ledger_rows"]).alias("total_ledger_rows"),
+            matched_rows.alias("matched_rows"),
+            (counts["pair_rows"] - matched_rows).alias("exceptions_rows"),
+        )
+    )
 
 
 @dataclass(frozen=True, eq=False)
 class Reconciliation:
-    """The results of one run, as views of its id groups. See :func:`reconcile` for the options."""
+    """The results of one run, as views of its id groups. See :func:`reconcile` for the options.
+
+    Where the groups are only part of a run, ``open_postings`` holds the residuals that their payments can pick.
+    """
 
     groups: DataFrame
     tolerance: Tolerance = DEFAULT_TOLERANCE
@@ -70,16 +95,21 @@ class Reconciliation:
     consume_ledger: bool = False
     source_totals: bool = False
     reuse: bool = False
+    open_postings: DataFrame | None = None
 
     @cached_property
     def picks(self) -> DataFrame:
         """The posting that the second pass chooses for each leftover ``txn_id``."""
-        return self._kept(heuristic.first_candidate(id_match.residuals(self.groups), self.tolerance.days), "picks")
+        items = id_match.residuals(self.groups)
+        if self.open_postings is not None:
+            items = items.where("is_payment").unionByName(self.open_postings.select(items.columns))
+        picks = heuristic.first_candidate(items, self.tolerance.days)
+        return stage(picks, "picks") if self.reuse else picks
 
     @cached_property
     def pairs(self) -> DataFrame:
         """The pair table: a row per combination of records with one id, and per record without a partner."""
-        repeated = self._kept(id_match.repeated_pairs(self.groups), "repeated-pairs")
+        repeated = id_match.repeated_pairs(self.groups)
         return self._judged(self._single_rows.unionByName(repeated).unionByName(self._leftover_rows))
 
     @cached_property
@@ -189,6 +219,3 @@ class Reconciliation:
 
     def _judged(self, pairs: DataFrame) -> DataFrame:
         return verdict.match_verdict(pairs, self.tolerance.amount, self.tolerance.days, self.exact_amounts)
-
-    def _kept(self, rows: DataFrame, label: str) -> DataFrame:
-        return stage(rows, label) if self.reuse else rows

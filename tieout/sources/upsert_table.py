@@ -21,16 +21,26 @@ class UpsertTable:
     simply written again. Every ``fold_every`` versions, the whole table is written, which keeps
     reading cheap; the folders before that one are no longer read. There is one writer at a time.
     A row that meets the SQL condition ``deleted`` removes its key.
+
+    ``cluster`` is a SQL expression of the key. Rows are then laid out by it, and each version lists the
+    clusters in each of its files, so that a lookup opens only the files that can hold its keys.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], deleted: str = "false", fold_every: int = 24
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        deleted: str = "false",
+        fold_every: int = 24,
+        cluster: str | None = None,
     ) -> None:
         self.spark = spark
         self.path = path
         self.keys = list(keys)
         self.deleted = deleted
         self.fold_every = fold_every
+        self.cluster = cluster
         self._log = RunLog(spark, f"{path}/log")
 
     def next_version(self) -> int:
@@ -41,10 +51,10 @@ class UpsertTable:
 
         def write() -> Facts:
             changes, live = rows(), self._live_versions()
-            stored = replace_table(changes, self._folder("changes", version))
+            stored = self._write(changes, "changes", version)
             fold = len(live) >= self.fold_every
             if fold:
-                replace_table(self._newest([*self._layers(), stored]), self._folder("folded", version))
+                self._write(self._newest([*self._layers(), stored]), "folded", version)
             base = live[0] if live and not fold else version
             return {"base": base, "folded": fold, "schema": changes.schema.jsonValue()}
 
@@ -62,23 +72,43 @@ class UpsertTable:
         return self._newest(self._layers(as_of))
 
     def lookup(self, keys: DataFrame, as_of: int | None = None) -> DataFrame:
-        """Like :meth:`read`, for some distinct keys only. Other rows are dropped before versions are compared."""
-        return self._newest([attach(rows, keys, self.keys, "left_semi") for rows in self._layers(as_of)])
+        """Like :meth:`read`, for the distinct values in a table of some or all of the key columns."""
+        return self._newest([attach(rows, keys, keys.columns, "left_semi") for rows in self._layers(as_of, keys)])
 
     def changes(self, version: int) -> DataFrame:
         """The rows that were merged as one version."""
         return self._stored("changes", version)
 
-    def _layers(self, as_of: int | None = None) -> list[DataFrame]:
+    def _write(self, rows: DataFrame, kind: str, version: int) -> DataFrame:
+        if not self.cluster:
+            return replace_table(rows, self._folder(kind, version))
+        # Ranges keep old clusters apart from recent ones, which matters only once all history shares a version.
+        rows = rows.withColumn("_cluster", F.expr(self.cluster))
+        laid_out = rows.repartitionByRange("_cluster") if kind == "folded" else rows.hint("rebalance", "_cluster")
+        stored = replace_table(laid_out.drop("_cluster"), self._folder(kind, version))
+        listing = stored.selectExpr(f"xxhash64({self.cluster}) AS cluster", "_metadata.file_name AS file").distinct()
+        replace_table(listing.withColumn("version", F.lit(version)), self._folder(f"{kind}_files", version))
+        return stored
+
+    def _layers(self, as_of: int | None = None, keys: DataFrame | None = None) -> list[DataFrame]:
+        """The live versions, oldest first. Given keys, files that cannot hold any are left out."""
         live = self._live_versions(as_of)
         if not live:
             raise FileNotFoundError(f"nothing has been stored in {self.path}")
-        base = self._stored("folded" if self._log.facts(_name(live[0]))["folded"] else "changes", live[0])
-        return [base, *map(self.changes, live[1:])]
-
-    def _stored(self, kind: str, version: int) -> DataFrame:
+        kinds = dict.fromkeys(live, "changes")
+        if self._log.facts(_name(live[0]))["folded"]:
+            kinds[live[0]] = "folded"
+        if keys is None or not self.cluster:
+            return [self._stored(kind, version) for version, kind in kinds.items()]
+        folders = (self._folder(f"{kind}_files", version) for version, kind in kinds.items())
+        listings = self.spark.read.schema("cluster bigint, file string, version int").parquet(*folders)
+        holding = listings.join(keys.selectExpr(f"xxhash64({self.cluster}) AS cluster"), "cluster", "left_semi")
+        files = dict(holding.groupBy("version").agg(F.collect_set("file")).collect())
+        return [self._stored(kind, version, files.get(version, [])) for version, kind in kinds.items()]
+
+    def _stored(self, kind: str, version: int, files: Sequence[str] = ("",)) -> DataFrame:
         schema = StructType.fromJson(self._log.facts(_name(version))["schema"])
-        return self.spark.read.schema(schema).parquet(self._folder(kind, version))
+        return self.spark.read.schema(schema).parquet(*(f"{self._folder(kind, version)}/{name}" for name in files))
 
     def _newest(self, layers: list[DataFrame]) -> DataFrame:
         """Only the keys of the later layers are aggregated, so small changes to a large base stay cheap."""
