@@ -2,6 +2,10 @@
 
 import json
 import os
+from pathlib import Path
+from urllib.parse import urlparse
+
+import pytest
 
 from tests.odd_rows import PROCESSOR_HEADER
 from tieout.cli import main
@@ -33,6 +37,30 @@ def test_from_a_payment_file_to_test_feeds_results_and_report(spark, tmp_path, c
     assert f"{matched[1]}.0" in capsys.readouterr().out
 
 
+def test_senders_columns_dates_and_line_breaks_and_then_an_unusable_feed(spark, tmp_path, capsys):
+    payments, postings, output = tmp_path / "payments.csv", tmp_path / "postings.csv", tmp_path / "output"
+    payments.write_text('txn_id,user_id,amount,currency,settled_at,memo\nT1,U1,5,USD,04/17/2026,"two\nlines"\n1,2,3,4,5,6,7\n')
+    postings.write_text("external_id,user_id,amount,currency,posting_date,memo,batch\nT1,U1,5,USD,2026-04-17,m,007\n")
+    options = ["--extra-columns", "--multiline", "--date-format", "MM/dd/yyyy"]
+    command = ["reconcile", str(payments), str(postings), str(output), *options]
+    main(command, spark)
+    assert "too_many_fields" in capsys.readouterr().out
+    (match,) = spark.read.csv(f"{output}/matched", header=True, multiLine=True).collect()
+    assert (match.memo_p, match.memo_l, match.batch) == ("two\nlines", "m", "007")
+
+    written = sorted(output.rglob("*"))
+    postings.write_text(postings.read_text().replace("amount", "Amount"))
+    with pytest.raises(SystemExit, match="ledger feed is rejected; missing: amount"):
+        main(command, spark)
+    assert sorted(output.rglob("*")) == written
+
+
+def test_audit_tables_without_an_output_folder_lie_in_the_warehouse(spark, data):
+    main(["job", "publish_audit_tables", data["small"]], spark)
+    warehouse = Path(urlparse(spark.conf.get("spark.sql.warehouse.dir")).path)
+    assert list(warehouse.glob("tieout_audit.db/matched/*.parquet"))
+
+
 def test_any_job_runs_by_name(spark, data, tmp_path):
     main(["job", "balance_bridge", data["small"], "--output", str(tmp_path)], spark)
     for currency in spark.read.parquet(str(tmp_path / "result")).collect():

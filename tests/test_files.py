@@ -2,6 +2,7 @@
 
 import csv
 import json
+from collections import Counter
 from datetime import datetime
 from pathlib import Path
 
@@ -13,6 +14,7 @@ from tieout import LEDGER, PROCESSOR
 from tieout.functions.parsing import parse_amount, parse_formatted_time, parse_iso_time
 from tieout.operators.normalize import normalize_amount, normalize_dates
 from tieout.plans import files, steps
+from tieout.session import preferring
 from tieout.sources.csv_files import read_csv, read_lines, scan_feed_csv, write_csv
 from tieout.sources.deliveries import Delivery
 from tieout.sources.summaries import report_rows, scan_summary_json
@@ -40,7 +42,7 @@ def test_bad_text_becomes_null(spark, parse, expected):
 
 def test_a_pattern_with_words_is_refused(spark):
     with pytest.raises(ValueError, match="numeric"):
-        parse_formatted_time("text", "dd MMM yyyy")
+        parse_formatted_time("text", "dd MMMM yyyy")
 
 
 def test_csv_round_trip_is_exact_and_replaces_older_files(spark, tmp_path):
@@ -61,6 +63,34 @@ def test_a_plain_feed_keeps_text_and_extra_columns(spark, tmp_path):
     assert tuple(normalize_dates(rows, columns=["Created_On"]).first()) == ("007", "1.50", None, "abc", None)
 
 
+def test_a_plain_feed_keeps_quoted_line_breaks(spark, tmp_path):
+    written = frame(spark, [{"id": "a\nb", "memo": "c\r\n,d"}, {"id": "e", "memo": "f"}], "id string, memo string")
+    write_csv(written, str(tmp_path / "feed"))
+    assert bag(scan_feed_csv(spark, str(tmp_path / "feed"))) == bag(written)
+
+
+def test_exports_keep_line_breaks_across_splits_and_each_file_has_its_date_format(hot_spark, tmp_path):
+    memos = [f'{number}\n\n"",\r\n' * (number % 3) + "end" for number in range(40)]
+    dates = {"a.csv": ["", "04/05/2026 01:02:03", "2026/04/05 01:02:03"], "b.csv": ["05-Apr-2026 01:02:03"] * 40}
+    (tmp_path / "in").mkdir()
+    for name, texts in dates.items():
+        with (tmp_path / "in" / name).open("w", newline="") as file:
+            rows = (["T1", "U1", 1, "USD", text, memo] for text, memo in zip(texts, memos))
+            csv.writer(file).writerows([[*PROCESSOR.required, "memo"], *rows])
+    with preferring(hot_spark, {"spark.sql.files.maxPartitionBytes": "500", "spark.sql.files.openCostInBytes": "1"}):
+        loaded = files.load_exports(hot_spark, str(tmp_path / "in"), PROCESSOR, str(tmp_path / "out"))
+    time = datetime(2026, 4, 5, 1, 2, 3)
+    assert bag(loaded.select("settled_at", "memo")) == Counter([*zip([None, time, None], memos), *zip([time] * 40, memos)])
+
+
+def test_extra_columns_get_names_that_do_not_clash(spark):
+    header = f"{','.join(PROCESSOR.required)},Memo,memo,Status,,_merge,a.b"
+    lines = frame(spark, lines_of({"a": [header, "T1,U1,1,USD,,1,2,3,4,5,6"]}), "processor_csv_lines")
+    extras = Delivery(lines, PROCESSOR, carry_extras=True).records.drop("file_name", "line_no", *PROCESSOR.columns)
+    names = ["extra_Memo", "memo", "extra_Status", "extra_", "extra__merge", "a.b"]
+    assert extras.first().asDict() == dict(zip(names, "123456"))
+
+
 def test_lines_keep_their_numbers_when_a_file_is_read_in_splits(spark, tmp_path):
     contents = {"a.csv": [f"line {number}" * (number % 3) for number in range(400)], "b.csv": ["only"]}
     for name, lines in contents.items():

@@ -10,14 +10,15 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tieout.feeds import DEFAULT_TOLERANCE, PROCESSOR, Tolerance
+import tieout
+from tieout.feeds import DEFAULT_TOLERANCE, PROCESSOR, MissingColumnsError, Tolerance
 from tieout.operators.faults import DEFAULT_FAULTS, FaultPlan
 from tieout.operators.summary import FIGURES
 from tieout.plans.control_tests import write_control_feeds
 from tieout.plans.csv_run import reconcile_deliveries
 from tieout.session import build_session
-from tieout.sources.csv_files import read_lines
-from tieout.sources.deliveries import Delivery
+from tieout.sources.csv_files import read_lines, read_multiline_records
+from tieout.sources.deliveries import Delivery, quarantine_counts
 from tieout.sources.storage import replace_table
 from tieout.sources.summaries import report_rows, scan_summary_json
 from tieout.sources.tables import stack_feeds
@@ -40,12 +41,18 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     options = _parser().parse_args(arguments)
-    options.command(spark or build_session(), options).show(_SHOWN_ROWS, truncate=60)
+    try:
+        options.command(spark or build_session(), options).show(_SHOWN_ROWS, truncate=60)
+    except MissingColumnsError as error:
+        raise SystemExit(str(error)) from error
 
 
 def _reconcile(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    lines = read_lines(spark, options.processor), read_lines(spark, options.ledger)
-    reconcile_deliveries(*lines, options.output, _tolerance(options), options.database)
+    read = read_multiline_records if options.multiline else read_lines
+    lines = read(spark, options.processor), read(spark, options.ledger)
+    reading = {"date_formats": options.date_format, "carry_extras": options.extra_columns, "require_usable": True}
+    reconcile_deliveries(*lines, options.output, _tolerance(options), options.database, **reading)
+    quarantine_counts(spark.read.parquet(f"{options.output}/quarantine")).orderBy("feed", "reason").show()
     return scan_summary_json(spark, f"{options.output}/summary").select(*FIGURES)
 
 
@@ -54,7 +61,9 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _control_feeds(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    payments = Delivery(read_lines(spark, options.processor), PROCESSOR).load(options.output)
+    delivery = Delivery(read_lines(spark, options.processor), PROCESSOR)
+    delivery.require_usable()
+    payments = delivery.load(options.output)
     written = write_control_feeds(payments, options.output, FaultPlan(ledger_seed=options.seed))
     return stack_feeds(rows.selectExpr("count(*) AS records") for rows in written)
 
@@ -86,6 +95,9 @@ def _parser() -> argparse.ArgumentParser:
     reconcile.add_argument("ledger", help="a CSV file of postings, or a folder of them")
     reconcile.add_argument("output", help="the folder for results, summary and quarantine")
     reconcile.add_argument("--database", help="also replace the audit tables in this catalog database")
+    reconcile.add_argument("--extra-columns", action="store_true", help="carry all other columns into the results")
+    reconcile.add_argument("--date-format", action="append", default=[], help="a pattern such as MM/dd/yyyy; repeatable")
+    reconcile.add_argument("--multiline", action="store_true", help="quoted fields may hold line breaks")
     reconcile.set_defaults(command=_reconcile)
 
     report = commands.add_parser("report", help="show the report of a written summary")

@@ -71,7 +71,10 @@ def parse_iso_time(text: ColumnOrName) -> Column:
 
 
 def parse_formatted_time(text: ColumnOrName, pattern: str) -> Column:
-    """A time in a numeric Spark datetime pattern such as ``dd.MM.yyyy``, with exactly that many digits."""
+    """A time in a Spark datetime pattern such as ``dd.MM.yyyy``, with exactly that many digits.
+
+    The only word that a pattern may hold is ``MMM``, the English abbreviation of the month.
+    """
     text = F.trim(text)
     # Naming UTC on the way in and out keeps a daylight-saving gap in the session zone from moving the time.
     instant = F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{pattern} X"))
@@ -80,10 +83,11 @@ def parse_formatted_time(text: ColumnOrName, pattern: str) -> Column:
 
 
 def _shape_of(pattern: str) -> str:
-    """A regular expression with one digit for each pattern letter."""
+    """A regular expression with one character for each pattern letter."""
     shape = []
-    for literal, letters, other in re.findall(r"'([^']*)'|([yMdHmsS]+)|(.)", pattern):
-        if other.isalpha() or "MMM" in letters:
-            raise ValueError(f"only numeric date patterns are supported, got {pattern!r}")
-        shape.append(f"[0-9]{{{len(letters)}}}" if letters else re.escape(literal or other))
+    for literal, letters, other in re.findall(r"'([^']*)'|(y+|M+|d+|H+|m+|s+|S+)|(.)", pattern):
+        if other.isalpha() or "MMMM" in letters:
+            raise ValueError(f"only numeric date patterns and MMM are supported, got {pattern!r}")
+        kind = "[A-Za-z]" if letters == "MMM" else "[0-9]"
+        shape.append(f"{kind}{{{len(letters)}}}" if letters else re.escape(literal or other))
     return r"\A" + "".join(shape) + r"\z"

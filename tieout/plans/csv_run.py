@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tieout.feeds import DEFAULT_TOLERANCE, FEEDS, Feed, Tolerance
+from tieout.feeds import DEFAULT_TOLERANCE, FEEDS, LEDGER, PROCESSOR, Feed, Tolerance
+from tieout.functions.columns import quoted
+from tieout.operators.id_match import side_columns
 from tieout.operators.summary import recon_summary, with_breakdown
 from tieout.operators.verdict import RESULTS, exception_reasons, exceptions
+from tieout.plans.files import NAMED_DATE_FORMATS
 from tieout.reconciliation import reconcile
 from tieout.sources.audit_tables import has_audit_tables, sink_audit_tables
 from tieout.sources.csv_files import sink_result_csv
-from tieout.sources.deliveries import Delivery, records_path
+from tieout.sources.deliveries import Delivery, quarantine_counts, records_path
 from tieout.sources.run_log import Facts, RunLog
 from tieout.sources.storage import output_folder, replace_table, run_together, scratch_scope
 from tieout.sources.summaries import report_rows, scan_summary_json, sink_summary_json
@@ -32,15 +35,33 @@ def reconcile_deliveries(
     output_dir: str,
     tolerance: Tolerance = DEFAULT_TOLERANCE,
     database: str | None = None,
+    *,
+    date_formats: Sequence[str] = (),
+    carry_extras: bool = False,
+    require_usable: bool = False,
 ) -> dict[str, DataFrame]:
     """Load and reconcile two CSV feeds, replacing whatever an earlier run left in ``output_dir``.
 
-    Writes the typed records, the quarantine, the four results as CSV and the JSON summary, and
-    replaces the audit tables if a ``database`` is named. Returns the four results as they read back.
+    Writes the quarantine, the four results as CSV and the JSON summary, and replaces the audit tables
+    if a ``database`` is named. Returns the four results as they read back.
+
+    :param date_formats: patterns to try on dates that are not ISO.
+    :param carry_extras: carry the senders' other columns into all results, as text.
+    :param require_usable: raise ``MissingColumnsError``, before anything is replaced, if a feed has files
+        and all of them are rejected.
     """
     spark = processor_lines.sparkSession
+
+    def opened(lines: DataFrame, feed: Feed) -> Delivery:
+        delivery = Delivery(lines, feed, date_formats, carry_extras)
+        if require_usable:
+            delivery.require_usable()
+        return delivery
+
     with scratch_scope(spark):
-        run = reconcile(*_load(processor_lines, ledger_lines, output_dir), tolerance, reuse=True)
+        deliveries = run_together(spark, lambda: opened(processor_lines, PROCESSOR), lambda: opened(ledger_lines, LEDGER))
+        feeds = run_together(spark, *(partial(delivery.take_in, output_dir) for delivery in deliveries))
+        run = reconcile(*feeds, tolerance, reuse=True)
         writers = [
             partial(sink_result_csv, run.results, output_dir),
             partial(sink_summary_json, run.summary, f"{output_dir}/summary"),
@@ -57,6 +78,7 @@ class ResumableRun:
     Each stage reads what earlier ones stored and overwrites its own output, so one that is cut off
     can simply run again. ``log/`` holds the parameters, the input row counts and the finished stages.
     A folder belongs to one run: ``source`` names its input, and other parameters are refused.
+    The audit tables go to ``audit_dir``, or else to the warehouse.
     """
 
     processor_lines: DataFrame
@@ -65,6 +87,7 @@ class ResumableRun:
     output_dir: str
     database: str
     tolerance: Tolerance = DEFAULT_TOLERANCE
+    audit_dir: str | None = None
 
     def finish(self) -> DataFrame:
         """Run the stages that are left, and return the report."""
@@ -95,7 +118,7 @@ class ResumableRun:
     def publish_tables(self) -> None:
         pairs = self._stored("pairs")
         tables = {name: select(pairs) for name, select in RESULTS.items()} | {"exceptions": self._explained(pairs)}
-        sink_audit_tables(tables, self.database, f"{self.output_dir}/audit")
+        sink_audit_tables(tables, self.database, self.audit_dir)
 
     def summarize(self) -> None:
         pairs = self._stored("pairs")
@@ -140,6 +163,35 @@ def reconcile_csv_files(
     return stack_results(reconcile_deliveries(*lines, output_folder(spark, output_dir, "run"), tolerance, database))
 
 
+def reconcile_sender_files(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    tolerance: Tolerance = DEFAULT_TOLERANCE,
+    date_formats: Sequence[str] = NAMED_DATE_FORMATS,
+    shown: Sequence[str] = ("mandate_id", "memo"),
+) -> DataFrame:
+    """Reconcile files as senders write them, with their own date formats and columns, or stop if a feed is unusable.
+
+    Every extra column is written, and ``quarantine_counts`` reports what was set aside. Returns the pair
+    table as read back, with each feed's ``shown`` columns at the end, null where it has no such column.
+    """
+    folder = output_folder(spark, output_dir, "run")
+    lines = (read_delivered_lines(spark, data_dir, feed) for feed in FEEDS)
+    options = {"date_formats": date_formats, "carry_extras": True, "require_usable": True}
+    results = reconcile_deliveries(*lines, folder, tolerance, **options)
+    replace_table(quarantine_counts(spark.read.parquet(f"{folder}/quarantine")), f"{folder}/quarantine_counts")
+
+    pairs, usual, extras = results["matched"].union(results["exceptions"]), [], []
+    for feed in FEEDS:
+        own = side_columns(pairs, feed)
+        usual += [*own[: len(feed.columns)], own[-1]]
+        for name in shown:
+            spellings = (F.col(quoted(one)) for one in (name + feed.suffix, name) if one in own)
+            extras.append(next(spellings, F.lit(None).cast("string")).alias(name + feed.suffix))
+    return pairs.select(*usual, "_merge", "match_flag", *extras)
+
+
 def reconcile_and_report(
     spark: SparkSession,
     data_dir: str,
@@ -149,7 +201,8 @@ def reconcile_and_report(
 ) -> DataFrame:
     """Run or resume the whole job on the delivered CSV files, and return its report."""
     lines = (read_delivered_lines(spark, data_dir, feed) for feed in FEEDS)
-    return ResumableRun(*lines, data_dir, output_folder(spark, output_dir, "run"), database, tolerance).finish()
+    folder, audit_dir = output_folder(spark, output_dir, "run"), output_dir and f"{output_dir}/audit"
+    return ResumableRun(*lines, data_dir, folder, database, tolerance, audit_dir).finish()
 
 
 def _load(processor_lines: DataFrame, ledger_lines: DataFrame, output_dir: str) -> list[DataFrame]:

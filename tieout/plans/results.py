@@ -54,10 +54,9 @@ def publish_audit_tables(
     database: str = "tieout_audit",
 ) -> DataFrame:
     """Replace the four result tables of the audit database, and return their row counts."""
-    location = f"{output_folder(spark, output_dir, 'audit')}/audit"
     with scratch_scope(spark):
         run = reconcile(*read_feeds(spark, data_dir), tolerance, reuse=True)
-        audit_tables.sink_audit_tables(run.explained_results, database, location)
+        audit_tables.sink_audit_tables(run.explained_results, database, output_dir and f"{output_dir}/audit")
     return audit_tables.audit_counts(spark, database)
 
 
@@ -70,10 +69,9 @@ def top_exception_reasons(
     k: int = 5,
 ) -> DataFrame:
     """Store the explained exceptions as a SQL table, and return their most frequent combinations of reasons."""
-    location = f"{output_folder(spark, output_dir, 'reasons')}/reasons"
     with scratch_scope(spark):
         explained = explained_exceptions(spark, data_dir, tolerance)
-        audit_tables.sink_audit_tables({"exceptions": explained}, database, location)
+        audit_tables.sink_audit_tables({"exceptions": explained}, database, output_dir and f"{output_dir}/reasons")
     return audit_tables.top_exception_reasons(spark, database, k)
 
 

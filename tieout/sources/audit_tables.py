@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,9 +13,16 @@ from tieout.operators.verdict import RESULTS
 from tieout.sources.storage import absolute, run_together
 
 
-def sink_audit_tables(results: Mapping[str, DataFrame], database: str, location: str) -> None:
-    """Create the database if it is absent, and replace one table under ``location`` for each named result."""
+def sink_audit_tables(results: Mapping[str, DataFrame], database: str, location: str | None = None) -> None:
+    """Create the database if it is absent, and replace one table under ``location`` for each named result.
+
+    By default that is the database's folder in the warehouse, so the tables outlive the application.
+    """
     spark = next(iter(results.values())).sparkSession
+    if location is None:
+        known = spark.catalog.databaseExists(quoted(database))
+        in_warehouse = f"{spark.conf.get('spark.sql.warehouse.dir')}/{database.lower()}.db"
+        location = unquote(spark.catalog.getDatabase(quoted(database)).locationUri) if known else in_warehouse
     # The catalog would read a relative path as one inside its warehouse.
     location = absolute(spark, location)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION :location", args={"location": location})

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from tieout.functions.columns import quoted
 from tieout.functions.parsing import NULL_TOKENS, without_null_tokens
+from tieout.operators.running import OrderedScan, Running
 from tieout.operators.skew import HotKeys, attach, salted
 from tieout.session import shuffle_partitions
 from tieout.sources.storage import run_together, stage
@@ -28,10 +29,10 @@ _DIALECT = {
 _MAX_SORTED_FILES = 100_000
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
+def write_csv(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Replace a folder of RFC 4180 files with headers. Null is written as nothing and empty text as ``""``."""
     writer = rows.write.options(**_DIALECT, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
-    writer.csv(path, mode="overwrite")
+    writer.partitionBy([partition_by] if partition_by else []).csv(path, mode="overwrite")
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -41,14 +42,21 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
 
 
 def scan_feed_csv(
-    spark: SparkSession, path: str, schema: StructType | str | None = None, null_tokens: Sequence[str] = NULL_TOKENS
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str | None = None,
+    null_tokens: Sequence[str] = NULL_TOKENS,
+    splittable: bool = False,
 ) -> DataFrame:
     """Read well-formed CSV files that share one header, with all their columns.
 
     Columns are text unless a schema is given, so ids keep their leading zeros. For files that
     differ in layout or hold broken lines, use :func:`read_lines` and ``Delivery``.
+
+    Quoted fields may hold line breaks, so each file is read by one task. Where none does, ``splittable``
+    lets several tasks share a large file.
     """
-    rows = spark.read.csv(path, schema=schema, header=True, escape='"', enforceSchema=False)
+    rows = spark.read.csv(path, schema=schema, header=True, escape='"', enforceSchema=False, multiLine=not splittable)
     texts = [name for name, kind in rows.dtypes if kind == "string"]
     return rows.withColumns({name: without_null_tokens(quoted(name), null_tokens) for name in texts})
 
@@ -85,6 +93,22 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return number_lines(with_file_place(spark.read.text(path)))
 
 
+def read_multiline_records(spark: SparkSession, path: str) -> DataFrame:
+    """Like :func:`read_lines`, but a line break inside quotes stays in its record, which has its first line's number.
+
+    A line starts a record if an even number of quotes comes before it, so large files are still read in
+    parallel. That needs sound quoting: a stray quote joins all lines up to the next into one broken record.
+    """
+    lines = number_lines(with_file_place(spark.read.text(path, lineSep="\n", recursiveFileLookup=True)))
+    scan = OrderedScan(lines, ["file_name"], ["line_no"])
+    quotes = F.octet_length("line_text") - F.octet_length(F.replace("line_text", F.lit('"')))
+    counted = scan.running(lines, quotes_before=Running("sum", quotes, inclusive=False))
+    placed = scan.running(counted, first_line=Running("max", F.expr("IF(quotes_before % 2 = 1, NULL, line_no)")))
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "line_text"))).line_text, "\n")
+    records = placed.groupBy("file_name", "first_line").agg(F.regexp_replace(text, r"\r\z", "").alias("line_text"))
+    return stage(records.withColumnRenamed("first_line", "line_no"), "records")
+
+
 def with_file_place(rows: DataFrame) -> DataFrame:
     """Add to the rows of a file source, batch or streaming, the file and the split that they come from."""
     return rows.selectExpr("*", "_metadata.file_path AS _file", "_metadata.file_block_start AS _split")
