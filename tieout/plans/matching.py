@@ -9,14 +9,14 @@ from tieout.feeds import DEFAULT_TOLERANCE, FEEDS, Tolerance
 from tieout.functions.checks import pair_checks
 from tieout.functions.columns import named
 from tieout.functions.times import day_gap
-from tieout.operators import clusters, heuristic, recovery, subset_sums
+from tieout.operators import clearing, clusters, heuristic, recovery, subset_sums
 from tieout.operators.closest_first import closest_first
 from tieout.operators.heuristic import BLOCK
-from tieout.operators.id_match import exact_id_join, group_by_id, residuals, stored_id_groups
+from tieout.operators.id_match import exact_id_join, group_by_id, residuals, stack_records, stored_id_groups
 from tieout.operators.maximum_matching import MaximumMatching
 from tieout.operators.normalize import drop_resent
 from tieout.operators.skew import attach
-from tieout.sources.storage import output_folder, replace_table, run_together, stage
+from tieout.sources.storage import output_folder, replace_table, run_together, scratch_scope, stage
 from tieout.sources.tables import read_feed, read_narrow_feeds
 
 
@@ -123,6 +123,27 @@ def match_subset_sums(spark: SparkSession, data_dir: str, tolerance: Tolerance =
     return subset_sums.match_subset_sums(payments.unionByName(postings), tolerance)
 
 
+def clear_in_stages(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, tolerance: Tolerance = DEFAULT_TOLERANCE
+) -> DataFrame:
+    """Run the matching rules in turn, using each record once, so that investigators get only what none explains.
+
+    Replaces the tables ``cleared`` and ``open``, and returns the rows of both.
+    """
+    folder = output_folder(spark, output_dir, "clearing")
+    feeds = (drop_resent(read_feed(spark, data_dir, feed), feed) for feed in FEEDS)
+    columns = ["IF(is_payment, 'processor', 'ledger') AS feed", "record_id", "entry_id", *BLOCK, "event_at"]
+    with scratch_scope(spark):
+        records = clearing.clear_in_stages(stack_records(*feeds, "merchant", "entry_id"), tolerance)
+        records = records.selectExpr(*columns, "stage", "match_id")
+        cleared, still_open = run_together(
+            spark,
+            lambda: replace_table(records.where("stage != 'open'"), f"{folder}/cleared"),
+            lambda: replace_table(records.where("stage = 'open'"), f"{folder}/open"),
+        )
+    return cleared.union(still_open)
+
+
 def _residuals(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
     return residuals(group_by_id(*read_narrow_feeds(spark, data_dir, *extra)), *extra)
 

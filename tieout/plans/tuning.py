@@ -11,6 +11,7 @@ from tieout.functions.times import day_gap
 from tieout.operators import tolerances
 from tieout.operators.id_match import group_by_id, single_pairs
 from tieout.operators.quantiles import exact_percentile
+from tieout.operators.rule_scores import score_rules
 from tieout.operators.skew import attach
 from tieout.sources.storage import stage
 from tieout.sources.tables import literal_rows, read_narrow_feeds, read_table
@@ -31,6 +32,12 @@ def tolerance_grid(spark: SparkSession, data_dir: str, max_cents: int = 10, max_
     return swept.select("tolerance_cents", "date_window", "matched_rows", "match_rate_pct")
 
 
+def score_matching_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many false matches each rule makes and how many true ones it misses, by analysts' decisions, per profile."""
+    reviews, profiles = (read_table(spark, data_dir, name) for name in ("match_reviews", "tolerance_profiles"))
+    return score_rules(reviews, *read_narrow_feeds(spark, data_dir, "entry_id"), profiles)
+
+
 def recommend_merchant_tolerances(spark: SparkSession, data_dir: str, percent: int = 95) -> DataFrame:
     """The amount tolerance and the date window that would each cover most of a merchant's pairs by id."""
     limits = ["tolerance_cents", "date_window"]
