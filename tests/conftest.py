@@ -6,11 +6,12 @@ import inspect
 import os
 import uuid
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
 
 import pytest
 
 from tests.odd_rows import odd_tables
-from tests.support import Outcome, write_data_folder
+from tests.support import Outcome, install_plan_recorder, recorded_plans, write_data_folder
 from tieout import build_session
 from tieout.session import GROUP_ROWS, SOLVER_ROWS, STATE_ROWS
 
@@ -33,7 +34,9 @@ def spark(tmp_path_factory):
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
-    yield session
+    with pytest.MonkeyPatch.context() as patch:
+        install_plan_recorder(patch)
+        yield session
     session.stop()
 
 
@@ -65,8 +68,10 @@ def running_jobs(request):
         name = f"run_{uuid.uuid4().hex}"
         own = {"output_dir": str(scratch / name), "database": name}
         options = {key: value for key, value in own.items() if key in inspect.signature(job).parameters}
-        result = job(_session_with(spark, SETTINGS.get(dataset, {})), data[dataset], **options)
-        return Outcome(job, dataset, data[dataset], own["output_dir"], result, result.toArrow())
+        session = _session_with(spark, SETTINGS.get(dataset, {}))
+        with recorded_plans(session) if dataset == "odd" else nullcontext([]) as plans:
+            result = job(session, data[dataset], **options)
+            return Outcome(job, dataset, data[dataset], own["output_dir"], result, result.toArrow(), plans)
 
     pool = ThreadPoolExecutor(max(2, (os.cpu_count() or 2) * 3 // 4))
     yield {case: pool.submit(run, *case) for case in cases}

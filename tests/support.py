@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import io
+import uuid
 from collections import Counter
-from collections.abc import Callable
-from contextlib import redirect_stdout
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -14,13 +14,17 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
 from tieout import LEDGER, PROCESSOR
 from tieout.expected_sql import statement
 
 START = datetime(2026, 2, 10)
 
+_RECORDING = "spark.tieout.test.recording"
+_recordings: dict[str, list[str]] = {}
+
 _ARROW_TYPES = {
     "string": pa.string(),
     "double": pa.float64(),
@@ -46,7 +50,7 @@ TABLES = {
 
 @dataclass(frozen=True)
 class Outcome:
-    """What a job returned on one of the data folders."""
+    """What a job returned on one of the data folders and, on the odd one, the plan of all that it computed."""
 
     job: Callable
     dataset: str
@@ -54,6 +58,7 @@ class Outcome:
     output_dir: str
     frame: DataFrame
     table: pa.Table
+    plans: list[str]
 
     @property
     def rows(self) -> list[dict]:
@@ -72,9 +77,33 @@ def runs(jobs, *datasets: str):
 
 
 def plan_of(rows: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as text:
-        rows.explain()
-    return text.getvalue()
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "simple")
+
+
+@contextmanager
+def recorded_plans(session: SparkSession) -> Iterator[list[str]]:
+    """The plan of everything that the session writes or fetches in a ``with`` block, in any thread or stream batch."""
+    name = uuid.uuid4().hex
+    session.conf.set(_RECORDING, name)
+    try:
+        yield _recordings.setdefault(name, [])
+    finally:
+        session.conf.unset(_RECORDING)
+
+
+def install_plan_recorder(patch: pytest.MonkeyPatch) -> None:
+    def recording(action: Callable) -> Callable:
+        def run(rows: DataFrame):
+            if name := rows.sparkSession.conf.get(_RECORDING, None):
+                _recordings[name].append(plan_of(rows))
+            return action(rows)
+
+        return run
+
+    for action in ("collect", "toArrow", "count", "isEmpty"):
+        patch.setattr(ClassicDataFrame, action, recording(getattr(ClassicDataFrame, action)))
+    for writer in ("write", "writeStream"):
+        patch.setattr(ClassicDataFrame, writer, property(recording(getattr(ClassicDataFrame, writer).fget)))
 
 
 def at(days: float = 0, **more: float) -> datetime:
