@@ -5,6 +5,7 @@ import pyarrow.parquet as pq
 
 import corpus_pipeline
 from tests.llm.corpora import ODD_DOCS, prose
+from tests.support import arrow_table
 
 PASSAGE = prose(20, 100)
 
@@ -24,7 +25,7 @@ def run_on(spark, folder, docs):
     rows = [{"doc_id": key, "text": text, "n_chars": text and len(text) or None} for key, text in docs]
     pq.write_table(pa.Table.from_pylist(rows, schema), folder / "documents.parquet")
     labels = [{"doc_id": key, "toxic": int("idiot" in text)} for key, text in docs[:30]]
-    pq.write_table(pa.Table.from_pylist(labels, pa.schema({"doc_id": "int64", "toxic": "int32"})), folder / "labels.parquet")
+    pq.write_table(arrow_table(labels, "doc_id bigint, toxic int"), folder / "labels.parquet")
     corpus_pipeline.run(spark, str(folder), str(folder / "out"))
     stages = [pq.read_table(folder / "out" / name) for name, _ in corpus_pipeline.STAGES]
     assert all(table.schema.types == schema.types and table.schema.names == schema.names for table in stages[:-1])
@@ -42,7 +43,8 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
 
     before = {row["doc_id"]: row["text"] for row in stages[2].to_pylist()}
     changed = [row for row in stages[3].to_pylist() if row["text"] != before[row["doc_id"]]]
-    assert {row["doc_id"]: row["text"] for row in changed} == {9: "", 203: f"{prose(22, 200)}<>", 204: f"(){prose(23, 200)}"}
+    expected = {9: "", 203: f"{prose(22, 200)}<>", 204: f"(){prose(23, 200)}"}
+    assert {row["doc_id"]: row["text"] for row in changed} == expected
     assert all(row["n_chars"] == len(row["text"]) for row in changed)
 
 

@@ -25,7 +25,8 @@ def assert_as_brute_force(spark, docs, length):
 def planted(length):
     """Excerpts just around the threshold, overlapping excerpts, a passage in many texts, and self-overlaps."""
     draw, source = random.Random(length), prose(4, 40 * length)
-    texts = [source, "xy" * length, "z" * length, "q" * (length + 1), source[: length // 2], source[length // 2 : length]]
+    texts = [source, "xy" * length, "z" * length, "q" * (length + 1)]
+    texts += [source[: length // 2], source[length // 2 : length]]
     for number in range(400):
         start = draw.randrange(len(source) - 3 * length) if number % 3 else 5 * length + draw.randrange(length // 4)
         excerpt = source[start : start + length + draw.choice([-1, 0, 1, 2, length // 7, length])]

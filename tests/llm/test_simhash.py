@@ -82,7 +82,8 @@ def test_a_chain_that_no_task_sees_whole(spark):
 
 def test_the_supplied_documents(spark, data):
     expected = expected_rows(stored(data["medium"], "documents", "doc_id", "text"))
-    assert bag(jobs.near_duplicate_groups(spark, data["medium"])) == Counter((a, f"{b:016x}", c) for a, b, c in expected)
+    in_hex = Counter((key, f"{value:016x}", group) for key, value, group in expected)
+    assert bag(jobs.near_duplicate_groups(spark, data["medium"])) == in_hex
 
 
 def test_odd_rows(spark):

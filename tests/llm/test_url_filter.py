@@ -2,7 +2,6 @@ from collections import Counter
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from tests.llm.corpora import stored
 from tests.support import bag
@@ -67,15 +66,14 @@ def test_the_weight_of_the_prior_is_recovered(spark):
     draw = np.random.default_rng(0)
     labelled = draw.integers(1, 80, 3000)
     members = zip(labelled.tolist(), draw.binomial(labelled, draw.beta(3, 12, 3000)).tolist())
-    assert _fit_prior_weight(spark.createDataFrame(members, "labelled long, bad long"), []) == pytest.approx(15, rel=0.1)
+    fitted = _fit_prior_weight(spark.createDataFrame(members, "labelled long, bad long"), [])
+    assert fitted == pytest.approx(3 + 12, rel=0.1)
 
 
-def test_the_posterior_bound_against_random_draws(spark):
-    shapes = [(1.0, 1.0), (1.0, 20.0), (20.0, 1.0), (3.0, 4.0), (500.0, 1500.0), (1e9, 1e9), (0.01, 2.0), (2.0, 0.01)]
-    found = spark.createDataFrame(shapes, "a double, b double").select(beta_quantile(F.col("a"), F.col("b"), 0.05))
-    for shape, (bound,) in zip(shapes, found.collect()):
-        drawn = np.quantile(np.random.default_rng(0).beta(*shape, 200_000), 0.05)
-        assert (drawn - 0.01 if min(shape) >= 1 else 0) <= bound <= drawn + 0.01
+def test_the_posterior_bound_against_random_draws():
+    shapes = np.array([(1, 1), (1, 20), (20, 1), (3, 4), (500, 1500), (1e9, 1e9), (0.01, 2), (2, 0.01), (1.8, 0.2)])
+    drawn = [np.quantile(np.random.default_rng(0).beta(*shape, 500_000), 0.05) for shape in shapes]
+    assert beta_quantile(*shapes.T, 0.05) == pytest.approx(drawn, abs=0.003)
 
 
 def test_every_supplied_page_is_judged(spark, data):

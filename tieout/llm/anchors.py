@@ -85,7 +85,8 @@ class AnchorPlan:
             first = np.maximum(runs, text_starts)[own]
             count = np.maximum(np.minimum(np.append(runs[1:], len(picks)), window_ends)[own] - first, 0)
             anchors = anchors[own]
-            fields = {"before": anchors - first, "windows": count} | {name: field[own] for name, field in fields.items()}
+            fields = {name: field[own] for name, field in fields.items()}
+            fields |= {"before": anchors - first, "windows": count}
 
             head = digests.between(first, anchors)
             tail = digests.between(anchors + fields["depth"], first + count - 1 + self.min_length)

@@ -40,12 +40,9 @@ def exact_duplicates(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
     shuffled = marked.where("winner IS NULL").withColumns(
         {"winner": F.min(_claim()).over(group), "group_size": F.count("*").over(group)}
     )
-    return (
-        marked.where("winner IS NOT NULL")
-        .unionByName(shuffled)
-        .selectExpr(
-            "doc_id", "winner.doc_id AS keep_id", "group_size", "row_id = winner.row_id AS kept", "digest AS text_sha256"
-        )
+    judged = marked.where("winner IS NOT NULL").unionByName(shuffled)
+    return judged.selectExpr(
+        "doc_id", "winner.doc_id AS keep_id", "group_size", "row_id = winner.row_id AS kept", "digest AS text_sha256"
     )
 
 

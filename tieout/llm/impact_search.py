@@ -32,6 +32,7 @@ _WAVES = (1 / 32, 1 / 64, 1 / 128, 0.0)
 # Rescoring this share of a shard costs less than another wave.
 _RESCORED_SHARE = 1 / 8
 
+_MAX_TASKS = 100_000
 _LONG = np.iinfo(np.int64)
 _SHARD_SCHEMA = """
     shard long, row_ids array<long>, vec_ids array<long>, vectors binary,
@@ -65,19 +66,19 @@ def search(index: DataFrame, queries: DataFrame, k: int, block_queries: int = BL
     like any other. Ties go to the smaller ``vec_id``, nulls last. A shorter vector counts as padded with
     zeros, and a score beyond 64 bits is reported as the nearest that fits.
     """
-    shards, blocks = index.select("shard"), -(-queries.count() // block_queries)
-    shard_count = (shards.agg(F.max("shard")).first()[0] or 0) + 1
+    shards, blocks = (index.agg(F.max("shard")).first()[0] or 0) + 1, -(-queries.count() // block_queries)
     batched = queries.groupBy(_deal(blocks).alias("block")).agg(
         F.collect_list(F.struct("row_id", "vec_id", "vector")).alias("queries")
     )
-    # One task per shard and block of queries: their work is far greater than their size suggests.
-    cells = min(max(shard_count * blocks, 1), 64 * index.sparkSession.sparkContext.defaultParallelism)
-    sides = (
-        rows.withColumn(name, F.expr(f"explode(sequence(0L, {max(count, 1) - 1}))")).repartition(cells, "shard", "block")
-        for rows, name, count in ((index, "block", blocks), (batched, "shard", shard_count))
-    )
-    schema = "query_row long, query_id long, vec_id long, score long"
-    found = map_batches(DataFrame.join(*sides, ["shard", "block"]), partial(_search_cells, k=k), schema)
+    # About one task per shard and block of queries: their work is far greater than their size suggests.
+    tasks = min(max(shards * blocks, 1), _MAX_TASKS)
+
+    def beside_every(rows: DataFrame, other: str, count: int) -> DataFrame:
+        numbers = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(max(count, 1) - 1)))
+        return rows.withColumn(other, numbers).repartition(tasks, "shard", "block")
+
+    cells = beside_every(index, "block", blocks).join(beside_every(batched, "shard", shards), ["shard", "block"])
+    found = map_batches(cells, partial(_search_cells, k=k), "query_row long, query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_row").orderBy(F.desc("score"), F.asc_nulls_last("vec_id")))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
@@ -114,7 +115,7 @@ class Shard:
         for share in _WAVES:
             levels = np.clip(np.ceil(share * _LEVELS * sizes.max() / sizes), 1, _LEVELS + 1).astype(int)
             ends = self._segment_ends[dimensions, levels]
-            for dimension, weight, start, end in zip(dimensions.tolist(), weights.tolist(), read.tolist(), ends.tolist()):
+            for dimension, weight, start, end in zip(*(part.tolist() for part in (dimensions, weights, read, ends))):
                 np.add.at(totals, self._postings[dimension, start:end], self._impacts[dimension, start:end] * weight)
             self.postings_read += int((ends - read).sum())
             read = ends
@@ -130,7 +131,8 @@ class Shard:
     def _rescore(self, query: np.ndarray, places: np.ndarray) -> np.ndarray:
         if np.abs(query.astype(float)).sum() * self._step * _LEVELS < 2.0**62:
             return self._vectors[places] @ query
-        return np.clip(self._vectors[places].astype(object) @ query.astype(object), _LONG.min, _LONG.max).astype(np.int64)
+        unbounded = self._vectors[places].astype(object) @ query.astype(object)
+        return np.clip(unbounded, _LONG.min, _LONG.max).astype(np.int64)
 
 
 def _deal(groups: int) -> Column:

@@ -44,7 +44,8 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, data_dir: str, k: int = 5, query_every: int = 50) -> DataFrame:
     """The ``k`` best matches among all embeddings, in 256ths, for each whose id is a multiple of ``query_every``."""
     vectors = impact_search.quantise(read_table(spark, data_dir, "embeddings"), scale=256)
-    return impact_search.search(impact_search.build_index(vectors), vectors.where(F.col("vec_id") % query_every == 0), k)
+    queries = vectors.where(F.col("vec_id") % query_every == 0)
+    return impact_search.search(impact_search.build_index(vectors), queries, k)
 
 
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """A generative model of noisy voters, for labelling data by weak supervision (Ratner et al., 2016).
 
 Each voter fires or stays silent. Given the hidden label, it does so with its own probabilities, which
-may also depend on one other voter. Those dependencies form a Chow-Liu tree, so voters that echo each
+may also depend on one other voter. Those dependencies form a Chow-Liu forest, so voters that echo each
 other are not counted twice. The model is fitted by expectation maximisation to counts of vote patterns.
 """
 
@@ -15,13 +15,19 @@ from tieout.llm.logistic import sigmoid
 
 _ITERATIONS = 50
 
+# A voter and its echo can pass for the label, so the fit starts from several numbers of votes and keeps the best.
+_STARTING_QUORUMS = (1, 2, 3)
+
+# Weaker dependencies are left out. If any were allowed, they could explain the agreement that reveals the label.
+_LEAST_CORRELATION = 0.3
+
 # Rows of made-up evidence that pull a voter's conditional rates towards its overall rate in that class.
 _SMOOTHING = 2.0
 
 
 @dataclass(frozen=True)
 class LabelModel:
-    """``rates[label, voter, its parent's vote]`` is the chance that the voter fires. The root's parent is -1."""
+    """``rates[label, voter, its parent's vote]`` is the chance that the voter fires. A root's parent is -1."""
 
     prior: float
     parents: np.ndarray
@@ -36,18 +42,29 @@ class LabelModel:
         ``accuracies`` is how often each voter is right when it fires, and ``correlations`` is how each
         pair of voters goes together once the label is accounted for.
         """
-        unknown = np.isnan(labels)
-        beliefs = np.where(unknown, np.minimum(votes.sum(axis=1) / 2, 1), labels)
-        for _ in range(_ITERATIONS):
-            model = cls._maximise(votes, np.stack([counts * (1 - beliefs), counts * beliefs]))
-            beliefs = np.where(unknown, model.posterior(votes), labels)
-        return model
+        guesses = ((votes.sum(axis=1) >= quorum).astype(float) for quorum in _STARTING_QUORUMS)
+        return max((cls._refine(votes, counts, labels, guess) for guess in guesses), key=lambda fit: fit[0])[1]
 
     def posterior(self, votes: np.ndarray) -> np.ndarray:
         """The chance of label 1 for each row of votes."""
+        negative, positive = self._log_joint(votes)
+        return sigmoid(positive - negative)
+
+    def _log_joint(self, votes: np.ndarray) -> np.ndarray:
         rates = self.rates[:, np.arange(votes.shape[1]), _parent_votes(votes, self.parents)]
-        negative, positive = np.log(np.where(votes, rates, 1 - rates)).sum(axis=2)
-        return sigmoid(positive - negative + np.log(self.prior / (1 - self.prior)))
+        return np.log(np.where(votes, rates, 1 - rates)).sum(axis=2) + np.log([[1 - self.prior], [self.prior]])
+
+    @classmethod
+    def _refine(
+        cls, votes: np.ndarray, counts: np.ndarray, labels: np.ndarray, beliefs: np.ndarray
+    ) -> tuple[float, LabelModel]:
+        """The log-likelihood and the model that expectation maximisation reaches from first beliefs."""
+        for _ in range(_ITERATIONS):
+            beliefs = np.where(np.isnan(labels), beliefs, labels)
+            model = cls._maximise(votes, np.stack([counts * (1 - beliefs), counts * beliefs]))
+            beliefs = model.posterior(votes)
+        possible = np.where([labels != 1, labels != 0], model._log_joint(votes), -np.inf)
+        return counts @ np.logaddexp(*possible), model
 
     @classmethod
     def _maximise(cls, votes: np.ndarray, weights: np.ndarray) -> LabelModel:
@@ -60,26 +77,28 @@ class LabelModel:
         outcomes = np.stack([1 - votes, votes])
         joint = np.einsum("yr,ari,brj->yabij", weights, outcomes, outcomes, optimize=True) + 1e-9
         expected = joint.sum(1, keepdims=True) * joint.sum(2, keepdims=True) / joint.sum((1, 2), keepdims=True)
-        parents = _strongest_tree((joint * np.log(joint / expected)).sum(axis=(0, 1, 2)))
         covariance = (joint - expected)[:, 1, 1].sum(axis=0)
         spread = np.sqrt(np.maximum(covariance.diagonal(), 1e-6))
+        correlations = covariance / np.outer(spread, spread)
+        information = (joint * np.log(joint / expected)).sum(axis=(0, 1, 2))
+        parents = _strongest_forest(information * (np.abs(correlations) >= _LEAST_CORRELATION))
 
         given = np.stack([_parent_votes(votes, parents) == vote for vote in (0, 1)], axis=2)
         trials, hits = (np.tensordot(weights, cases, 1) for cases in (given, given * votes[:, :, None]))
         rates = (hits + _SMOOTHING * in_class[:, :, None]) / (trials + _SMOOTHING)
         accuracies = (fired[1] + prior) / (fired.sum(axis=0) + 1)
-        return cls(prior, parents, rates.clip(1e-9, 1 - 1e-9), accuracies, covariance / np.outer(spread, spread))
+        return cls(prior, parents, rates.clip(1e-9, 1 - 1e-9), accuracies, correlations)
 
 
 def _parent_votes(votes: np.ndarray, parents: np.ndarray) -> np.ndarray:
     return votes[:, parents] * (parents >= 0)
 
 
-def _strongest_tree(information: np.ndarray) -> np.ndarray:
-    """Each voter's parent in the spanning tree of greatest mutual information, by Prim's algorithm."""
+def _strongest_forest(information: np.ndarray) -> np.ndarray:
+    """Each voter's parent in the forest of greatest mutual information, by Prim's algorithm."""
     parents, inside = np.full(len(information), -1), np.arange(len(information)) == 0
     while not inside.all():
         reaching_out = np.where(np.outer(inside, ~inside), information, -np.inf)
         parent, child = np.unravel_index(reaching_out.argmax(), information.shape)
-        parents[child], inside[child] = parent, True
+        parents[child], inside[child] = parent if information[parent, child] > 0 else -1, True
     return parents

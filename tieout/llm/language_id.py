@@ -102,14 +102,20 @@ def fit_language_model(labelled: DataFrame, landmarks: int = 256, max_n: int = 4
 
     Repeated rows each count. Raises ``ValueError`` for more than ``MAX_LANGUAGES`` languages.
     """
-    usable = labelled.select("text", "lang").where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
-    languages = sorted(row.lang for row in usable.select("lang").distinct().take(MAX_LANGUAGES + 1))
-    if len(languages) > MAX_LANGUAGES:
+    named = labelled.select("text", "lang").where("lang IS NOT NULL")
+    language_count = named.select("lang").distinct().count()
+    if language_count > MAX_LANGUAGES:
         raise ValueError(f"there are more than {MAX_LANGUAGES} languages")
+
+    # Each language gets an equal number of lots, and the text with the least hash in a lot is a landmark.
+    usable = named.where(F.col("text").rlike(r"\p{L}"))
+    lot = F.pmod(F.xxhash64("text"), F.lit(max(1, landmarks // max(language_count, 1))))
+    draws = usable.groupBy("lang", lot).agg(F.min(F.xxhash64("text")).alias("key")).collect()
+    languages = sorted({draw.lang for draw in draws})
     if not languages:
         return LanguageModel((), Spectra(np.zeros(0, int), max_n), np.zeros((0, 0), np.float32))
 
-    chosen = _choose_landmarks(usable, max(1, landmarks // len(languages)), max_n)
+    chosen = _landmark_slots(usable, [draw.key for draw in draws], max_n)
     spectra = Spectra(np.unique(np.concatenate(chosen)).astype(np.intp), max_n)
     moments = _normal_equations(usable, languages, spectra, chosen)
     gram, targets = moments[:, : len(chosen)], moments[:, len(chosen) :]
@@ -122,17 +128,16 @@ def fit_language_model(labelled: DataFrame, landmarks: int = 256, max_n: int = 4
     return LanguageModel(languages, spectra, matrix @ duals.astype(np.float32))
 
 
-def _choose_landmarks(usable: DataFrame, per_language: int, max_n: int) -> list[np.ndarray]:
-    """The slots of up to so many distinct texts of each language, drawn by their hashes."""
-    keyed = usable.withColumn("key", F.xxhash64("text"))
-    draws = keyed.groupBy("lang", F.pmod("key", F.lit(per_language))).agg(F.min("key").alias("key")).collect()
-    drawn = keyed.where(F.col("key").isin([draw.key for draw in draws]))
+def _landmark_slots(usable: DataFrame, keys: list[int], max_n: int) -> list[np.ndarray]:
+    """The slots that are present in each of the texts with these hashes."""
+    drawn = usable.withColumn("key", F.xxhash64("text")).where(F.col("key").isin(keys))
 
     def packed_spectra(texts: pa.StringArray) -> list:
         return [[np.packbits(spectrum(text, max_n)).tobytes() for text in texts.to_pylist()]]
 
     found = map_texts(drawn.dropDuplicates(["key"]), packed_spectra, "present binary", keep=("key",)).collect()
-    return [np.flatnonzero(np.unpackbits(np.frombuffer(row.present, np.uint8))).astype(np.int32) for row in sorted(found)]
+    spectra = (np.unpackbits(np.frombuffer(row.present, np.uint8)) for row in sorted(found))
+    return [np.flatnonzero(present).astype(np.int32) for present in spectra]
 
 
 def _normal_equations(

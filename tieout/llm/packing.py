@@ -50,7 +50,8 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int
             content = binary_array(ids.view(np.uint8), 4 * offsets_of(lengths))
             yield [chunk.column("doc_id").take(owners), numbers, numbers * capacity, lengths, content]
 
-    return map_batches(docs.select("doc_id", "text"), cut, "doc_id long, piece int, start long, length long, ids binary")
+    schema = "doc_id long, piece int, start long, length long, ids binary"
+    return map_batches(docs.select("doc_id", "text"), cut, schema)
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:

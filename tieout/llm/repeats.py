@@ -139,7 +139,7 @@ def _cut_repeats(docs: DataFrame, min_length: int, whole_characters: bool = Fals
     def cut(texts: pa.Table, block_marks: pa.Table) -> pa.Table:
         return _cut_block(texts.sort_by("position"), block_marks, min_length, whole_characters)
 
-    return _by_block(corpus, marks, cut, StructType([docs.schema["row"], *added]))
+    return _by_block(corpus, marks, cut, StructType([corpus.schema["row"], *added]))
 
 
 def _lay_out(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
@@ -176,7 +176,8 @@ def _unique_windows(corpus: DataFrame, suffixes: DataFrame, plan: AnchorPlan) ->
     discard(excerpts)
     unsettled = windows.where("rank IS NOT NULL").groupBy("rank", "margins")
     settled = unsettled.agg(F.min("position").alias("position"), F.count("*").alias("windows")).where("windows = 1")
-    return windows.where("rank IS NULL").unionByName(settled).where("position IS NOT NULL").select("position", "windows")
+    unique = windows.where("rank IS NULL").unionByName(settled.where("position IS NOT NULL"))
+    return unique.select("position", "windows")
 
 
 def _cut_block(texts: pa.Table, marks: pa.Table, min_length: int, whole_characters: bool) -> pa.Table:
@@ -200,12 +201,13 @@ def _cut_block(texts: pa.Table, marks: pa.Table, min_length: int, whole_characte
         for _ in range(3):
             starts, ends = starts - inside_character[starts], ends + inside_character[ends]
     stays = ~_covered(starts, ends, len(data))
+    kept_sizes = [np.count_nonzero(part) for part in np.split(stays, offsets[1:-1])]
     return pa.table(
         {
             "row": texts["row"],
             "n_bytes": np.diff(offsets),
             "spans": list_array(spans, np.searchsorted(owners, np.arange(len(offsets)))),
-            "kept": binary_array(data[stays], offsets_of(stays)[offsets]),
+            "kept": binary_array(data[stays], offsets_of(kept_sizes)),
         }
     )
 

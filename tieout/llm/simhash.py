@@ -51,15 +51,14 @@ def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE, tile_size: int = TILE_SIZE
 ) -> DataFrame:
     """One unchanged row of each group: that with the smallest ``doc_id``, and of tied rows just one."""
-    keys = ["doc_id", "text_hash"]
-    rows = docs.select(F.struct("*").alias("row"), "doc_id", "text", F.xxhash64("text").alias("text_hash"))
-    prints = _fingerprints(rows, keys, shingle_words)
+    row_key = F.md5(F.concat_ws(" ", F.isnull("doc_id"), "doc_id", "text")).alias("row_key")
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", "text", row_key)
+    prints = _fingerprints(rows, ("doc_id", "row_key"), shingle_words)
     members = attach(prints, _component_ids(prints, max_distance, tile_size), ["fingerprint"])
-    firsts = members.where("doc_id <=> component_id").groupBy("component", "doc_id")
-    keepers = materialize(firsts.agg(F.min("text_hash").alias("text_hash")).select(keys), "keepers")
-    copy = F.row_number().over(Window.partitionBy(keys).orderBy(keys))
-    single = rows.drop("text").withColumn("copy", copy).where("copy = 1")
-    return attach(single, keepers, keys, "left_semi").select("row.*")
+    firsts = members.where("doc_id <=> component_id").groupBy("component").agg(F.min("row_key").alias("row_key"))
+    copy = F.row_number().over(Window.partitionBy("row_key").orderBy("row_key"))
+    single = rows.select("row", "row_key", copy.alias("copy")).where("copy = 1")
+    return single.join(materialize(firsts.select("row_key"), "keepers"), "row_key", "left_semi").select("row.*")
 
 
 def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -112,7 +111,7 @@ def _verify(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[np
     return spanning_stars(map(close_pairs, batches))
 
 
-def _fingerprints(docs: DataFrame, keep: tuple[str, ...] | list[str], shingle_words: int) -> DataFrame:
+def _fingerprints(docs: DataFrame, keep: tuple[str, ...], shingle_words: int) -> DataFrame:
     def compute(texts: pa.StringArray) -> list:
         return [[fingerprint(text, shingle_words) for text in texts.cast(pa.binary()).to_pylist()]]
 

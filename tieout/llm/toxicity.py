@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tieout.llm.arrays import SubstringDigests, bytes_of, list_array, run_starts, scramble
@@ -92,9 +92,12 @@ def fit_toxicity_model(
         decided = labels.select("doc_id", F.col("toxic").cast("int")).dropna().groupBy("doc_id")
         known = decided.agg(F.round(F.avg("toxic")).alias("label")).orderBy(F.xxhash64("doc_id")).limit(max_labels)
         corpus = docs.select("doc_id", "text").join(F.broadcast(materialize(known, "labels")), "doc_id", "left")
-        corpus = corpus.select(F.xxhash64("text").alias("key"), "label", "text")
+        corpus = corpus.withColumn("key", F.xxhash64("text"))
 
-        panel = Panel({**lexicons, **mine_lexicons(corpus.where("label IS NOT NULL"))}, patterns)
+        # One text for each label, however often its id repeats.
+        place = F.row_number().over(Window.partitionBy("doc_id").orderBy("key"))
+        labelled = corpus.where("label IS NOT NULL").withColumn("place", place).where("place = 1")
+        panel = Panel({**lexicons, **mine_lexicons(labelled)}, patterns)
         ballots = materialize(_poll(corpus, panel), "votes")
         label_model, posteriors = _fit_label_model(ballots, panel)
         features, targets = _examples(corpus, posteriors, panel, max_examples // 2, max_example_words // 2)
@@ -195,8 +198,8 @@ def _examples(
         rows = _features(chunk, panel)
         return [list_array(values, rows.offsets) for values in (rows.slots, rows.values)]
 
-    rows = map_texts(texts.dropDuplicates(["key"]), featurize, "slots array<int>, values array<float>", ("key", "target"))
-    rows = rows.toArrow().sort_by("key")
+    features = "slots array<int>, values array<float>"
+    rows = map_texts(texts.dropDuplicates(["key"]), featurize, features, ("key", "target")).toArrow().sort_by("key")
     slots, values = (rows[name].combine_chunks() for name in ("slots", "values"))
     return SparseRows.of_lists(slots, values), rows["target"].to_numpy()
 

@@ -11,13 +11,15 @@ from __future__ import annotations
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
-from statistics import NormalDist
 from typing import Literal
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tieout.llm.tasks import materialize
+from tieout.llm.logistic import sigmoid
+from tieout.llm.tasks import materialize, prepare_workers
 from tieout.operators.skew import attach
 
 # Common public suffixes of two labels. Pass the full public suffix list to be exact everywhere.
@@ -26,6 +28,9 @@ LONG_SUFFIXES = ("ac.uk", "co.in", "co.jp", "co.nz", "co.uk", "co.za", "com.au",
 # A prior weighs as much as this many labelled pages at least and at most, and as the third where data cannot tell.
 _LEAST_WEIGHT, _MOST_WEIGHT, _UNFITTED_WEIGHT = 2.0, 1000.0, 20.0
 
+# Before any page is labelled, hosts are presumed to be mostly good.
+_PRESUMED_BAD_RATE = 0.05
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -86,26 +91,31 @@ def host_reputation(
     hosts = materialize(counts.select("*", *_ancestors(F.col("host"), long_suffixes)), "hosts")
     totals = [F.sum(name).alias(name) for name in ("labelled", "bad")]
     labelled, bad = hosts.agg(*totals).fillna(0).first()
+    overall_rate = (bad + _PRESUMED_BAD_RATE) / (labelled + 1)
 
-    suffixes = _shrink(hosts.groupBy("suffix").agg(*totals).withColumn("prior", F.lit((bad + 0.5) / (labelled + 1))))
+    suffixes = _shrink(hosts.groupBy("suffix").agg(*totals).withColumn("prior", F.lit(overall_rate)))
     domains = _shrink(_with_prior(hosts.groupBy("suffix", "domain").agg(*totals), suffixes, "suffix"), "suffix")
     shrunk = _shrink(_with_prior(hosts, domains, "domain"), "domain")
-    floor = beta_quantile(F.expr("bad_rate * weight"), F.expr("(1 - bad_rate) * weight"), 1 - confidence)
-    return shrunk.select("host", "domain", "labelled", "bad", "bad_rate", floor.alias("bad_rate_floor"))
 
+    @F.arrow_udf("double")
+    def lower_bound(alpha: pa.Array, beta: pa.Array) -> pa.Array:
+        return pa.array(beta_quantile(alpha.to_numpy(), beta.to_numpy(), 1 - confidence))
 
-def beta_quantile(alpha: Column, beta: Column, probability: float) -> Column:
-    """A lower quantile of a beta distribution by Paulson's cube-root approximation.
+    prepare_workers(hosts.sparkSession)
+    floor = lower_bound(F.expr("bad_rate * weight"), F.expr("greatest(1 - bad_rate, 1e-15) * weight"))
+    return shrunk.select("host", "domain", "labelled", "bad", "bad_rate", floor.alias("bad_rate_floor"))
 
-    It is within 0.01 once both parameters reach 1, and errs downwards below that.
-    """
-    z = -NormalDist().inv_cdf(probability)
-    beta = F.greatest(beta, F.lit(1.0))
-    spread_a, spread_b = 1 / (9 * alpha), 1 / (9 * beta)
-    mean_a, mean_b = 1 - spread_a, 1 - spread_b
-    scatter = F.sqrt(F.greatest(mean_a**2 * spread_b + spread_a * (mean_b**2 - z**2 * spread_b), F.lit(0.0)))
-    odds = alpha / beta * ((mean_a**2 - z**2 * spread_a) / (mean_a * mean_b + z * scatter)) ** 3
-    return F.when(mean_a > z * F.sqrt(spread_a), odds / (1 + odds)).otherwise(0.0)
+
+def beta_quantile(alpha: np.ndarray, beta: np.ndarray, probability: float) -> np.ndarray:
+    """Quantiles of beta distributions, by integrating the density of the log-odds on a grid around its peak."""
+    alpha, beta, steps = alpha[:, None], beta[:, None], np.linspace(-12, 12, 241)
+    peak, scale = np.log(alpha / beta), np.minimum(np.sqrt(1 / alpha + 1 / beta), 1)
+    log_odds = peak + scale * np.sinh((steps[:-1] + steps[1:]) / 2)
+    log_density = alpha * log_odds - (alpha + beta) * np.logaddexp(0, log_odds)
+    mass = np.exp(log_density - log_density.max(axis=1, keepdims=True)) * np.diff(np.sinh(steps))
+    lacking = probability * mass.sum(axis=1, keepdims=True) - (mass.cumsum(axis=1) - mass)
+    cells = (np.clip(lacking, 0, mass + 1e-300) / (mass + 1e-300)).sum(axis=1, keepdims=True)
+    return sigmoid(peak + scale * np.sinh(np.interp(cells, np.arange(len(steps)), steps)))[:, 0]
 
 
 def _fits(rule: Rule) -> Column:

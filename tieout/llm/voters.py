@@ -21,7 +21,7 @@ LEXICONS = {
 
 # English turns of phrase that are often abusive, as RE2 patterns for lower-cased text.
 PATTERNS = {
-    "personal_attack": r"you(?: are|'re|r) (?:such |so |an? )*(?:idiot|moron|stupid|dumb|ugly|loser|worthless|pathetic)",
+    "attack": r"you(?: are|'re|r) (?:such |so |an? )*(?:idiot|moron|stupid|dumb|ugly|loser|worthless|pathetic)",
     "threat": r"(?:will|'ll|gonna|going to) (?:kill|hurt|beat|destroy) you",
     "death_wish": r"kill yourself|drop dead|hope you die",
     "dismissal": r"shut up|get lost|go to hell|nobody (?:likes|wants) you",
