@@ -39,7 +39,9 @@ def test_from_a_payment_file_to_test_feeds_results_and_report(spark, tmp_path, c
 
 def test_senders_columns_dates_and_line_breaks_and_then_an_unusable_feed(spark, tmp_path, capsys):
     payments, postings, output = tmp_path / "payments.csv", tmp_path / "postings.csv", tmp_path / "output"
-    payments.write_text('txn_id,user_id,amount,currency,settled_at,memo\nT1,U1,5,USD,04/17/2026,"two\nlines"\n1,2,3,4,5,6,7\n')
+    # Made up for the test, with one line that has a field too many.
+    records = 'T1,U1,5,USD,04/17/2026,"two\nlines"\n1,2,3,4,5,6,7\n'
+    payments.write_text(f"txn_id,user_id,amount,currency,settled_at,memo\n{records}")
     postings.write_text("external_id,user_id,amount,currency,posting_date,memo,batch\nT1,U1,5,USD,2026-04-17,m,007\n")
     options = ["--extra-columns", "--multiline", "--date-format", "MM/dd/yyyy"]
     command = ["reconcile", str(payments), str(postings), str(output), *options]

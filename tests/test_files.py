@@ -80,7 +80,8 @@ def test_exports_keep_line_breaks_across_splits_and_each_file_has_its_date_forma
     with preferring(hot_spark, {"spark.sql.files.maxPartitionBytes": "500", "spark.sql.files.openCostInBytes": "1"}):
         loaded = files.load_exports(hot_spark, str(tmp_path / "in"), PROCESSOR, str(tmp_path / "out"))
     time = datetime(2026, 4, 5, 1, 2, 3)
-    assert bag(loaded.select("settled_at", "memo")) == Counter([*zip([None, time, None], memos), *zip([time] * 40, memos)])
+    expected = [*zip([None, time, None], memos), *zip([time] * 40, memos)]
+    assert bag(loaded.select("settled_at", "memo")) == Counter(expected)
 
 
 def test_extra_columns_get_names_that_do_not_clash(spark):

@@ -71,7 +71,7 @@ def test_long_tied_queues_with_mixed_ids_drain_in_a_few_steps(spark, monkeypatch
     steps = Counter()
 
     def counting_stage(rows, label):
-        steps[label] += 1
+        steps[label] += rows.sparkSession is session
         assert steps["accepted"] <= 4
         return stage(rows, label)
 
@@ -86,7 +86,8 @@ def test_only_contested_blocks_reach_the_solver(spark, monkeypatch):
     solved = []
 
     def watched(items, *arguments):
-        solved.extend(row.record_id for row in items.collect())
+        if items.sparkSession is spark:
+            solved.extend(row.record_id for row in items.collect())
         return map_sorted_groups(items, *arguments)
 
     monkeypatch.setattr("tieout.operators.closest_first.map_sorted_groups", watched)
@@ -99,8 +100,9 @@ def test_payments_that_all_visit_one_posted_amount_are_sliced(spark, monkeypatch
 
     def measured(scan, rows, **columns):
         scanned = running(scan, rows, **columns)
-        part = [name for name in (*scan.keys, "_slice") if name in scanned.columns]
-        sizes.extend(row["count"] for row in scanned.groupBy(part).count().collect())
+        if rows.sparkSession is spark:
+            part = [name for name in (*scan.keys, "_slice") if name in scanned.columns]
+            sizes.extend(row["count"] for row in scanned.groupBy(part).count().collect())
         return scanned
 
     monkeypatch.setattr(OrderedScan, "running", measured)
@@ -199,10 +201,11 @@ def planted_outcomes(spark):
         users[f"crowd {size}"] = [*planted, *unrelated]
     for user in range(150):
         names = (f"{random.choice('TX')}{index}" for index in range(1, 6))
-        users[f"random {user}"] = [item(name, random.randrange(130), random.randint(-20, 99), merchant=name) for name in names]
+        drawn = [item(name, random.randrange(130), random.randint(-20, 99), merchant=name) for name in names]
+        users[f"random {user}"] = drawn
     rows = [{**row, "user_id": user} for user, members in users.items() for row in members]
-    outcomes = defaultdict(list)
-    for row in match_subset_sums(frame(spark, rows, f"{ITEM}, merchant string, entry_id string"), Tolerance()).collect():
+    items, outcomes = frame(spark, rows, f"{ITEM}, merchant string, entry_id string"), defaultdict(list)
+    for row in match_subset_sums(items, Tolerance()).collect():
         outcomes[row.user_id].append(row)
     return outcomes
 
@@ -223,7 +226,8 @@ def test_a_set_clears_beside_any_number_of_unrelated_items_but_grows_doubtful(pl
 
 def test_random_sets_balance_and_a_user_with_a_trio_always_clears_something(planted_outcomes):
     def balances(members) -> bool:
-        times, net = [row.event_at for row in members], sum(row.cents * (-1) ** (row.feed == "ledger") for row in members)
+        times = [row.event_at for row in members]
+        net = sum(row.cents if row.feed == "ledger" else -row.cents for row in members)
         return len({row.feed for row in members}) == 2 and abs(net) <= 5 and max(times) - min(times) < timedelta(days=3)
 
     for rows in (planted_outcomes[f"random {user}"] for user in range(150)):

@@ -141,7 +141,7 @@ def test_the_ranking_covers_every_exception_in_order(outcome):
 
 
 def labels_of(items) -> set[tuple]:
-    return {(item_id, row["merchant"], label) for item_id, row in items for label in row["exception_reasons"].split(";")}
+    return {(key, row["merchant"], label) for key, row in items for label in row["exception_reasons"].split(";")}
 
 
 def test_an_id_has_the_same_reasons_however_often_it_repeats(spark, tmp_path):

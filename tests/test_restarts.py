@@ -99,9 +99,11 @@ def test_a_late_row_in_a_stored_month_is_refused(spark, tmp_path):
 def test_a_small_increment_leaves_other_open_items_alone_and_keeps_the_callers_columns(spark, tmp_path):
     def records(feed, prefix, start, end):
         values = (f"concat('{prefix}', 500000 + id)", "concat('U', id)", "1D", "'USD'", "TIMESTAMP_NTZ '2026-02-10'")
-        return spark.range(start, end).selectExpr(*values, "id", "-id").toDF(*feed.required, "memo", f"own{feed.suffix}")
+        columns = [*feed.required, "memo", f"own{feed.suffix}"]
+        return spark.range(start, end).selectExpr(*values, "id", "-id").toDF(*columns)
 
-    payments, postings = records(PROCESSOR, "T", 0, 100_000), records(LEDGER, "T", 0, 5).union(records(LEDGER, "X", 5, 10))
+    payments = records(PROCESSOR, "T", 0, 100_000)
+    postings = records(LEDGER, "T", 0, 5).union(records(LEDGER, "X", 5, 10))
     store = IncrementalReconciliation(spark, str(tmp_path))
     store.apply("first", payments, postings.limit(0))
     assert store.apply("second", payments.limit(0), postings)["matched_rows"] == 10

@@ -44,13 +44,18 @@ def test_alerts_come_out_while_the_stream_runs_and_the_last_are_appended_too(out
 
 def test_a_payment_meets_one_row_per_day_however_often_its_id_is_posted(spark, monkeypatch):
     def arriving(*columns):
-        return spark.range(2000).selectExpr(*columns, "TIMESTAMP_NTZ '2026-02-10' + id * INTERVAL 1 MINUTE AS received_at")
+        each_minute = "TIMESTAMP_NTZ '2026-02-10' + id * INTERVAL 1 MINUTE AS received_at"
+        return spark.range(2000).selectExpr(*columns, each_minute)
 
-    joins, join = [], operators._join_on_arrival
-    monkeypatch.setattr(operators, "_join_on_arrival", lambda *sides: joins.append(join(*sides)) or joins[-1])
+    def watched(payments, *others):
+        joins[payments.sparkSession] = join(payments, *others)
+        return joins[payments.sparkSession]
+
+    joins, join = {}, operators._join_on_arrival
+    monkeypatch.setattr(operators, "_join_on_arrival", watched)
     payments = arriving("'T1' AS txn_id", "'U1' AS user_id", "'Shop' AS merchant")
     assert operators.overdue_payments(payments, arriving("'T1' AS external_id"), 72, 720).isEmpty()
-    assert joins[0].count() == 2000 * 2
+    assert joins[spark].count() == 2000 * 2
 
 
 def test_rows_too_old_to_pair_leave_the_state_with_every_batch(spark, tmp_path):

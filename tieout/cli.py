@@ -96,7 +96,7 @@ def _parser() -> argparse.ArgumentParser:
     reconcile.add_argument("output", help="the folder for results, summary and quarantine")
     reconcile.add_argument("--database", help="also replace the audit tables in this catalog database")
     reconcile.add_argument("--extra-columns", action="store_true", help="carry all other columns into the results")
-    reconcile.add_argument("--date-format", action="append", default=[], help="a pattern such as MM/dd/yyyy; repeatable")
+    reconcile.add_argument("--date-format", action="append", default=[], help="such as MM/dd/yyyy; repeatable")
     reconcile.add_argument("--multiline", action="store_true", help="quoted fields may hold line breaks")
     reconcile.set_defaults(command=_reconcile)
 

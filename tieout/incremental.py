@@ -63,8 +63,9 @@ class IncrementalReconciliation:
                 changes = self._merge(version, *feeds)
             changes |= {"unnamed_p": paid["unnamed"], "unnamed_l": posted["unnamed"]}
             before = self._facts(version - 1) if version else dict.fromkeys(changes, 0)
-            own = {"increment": increment, "version": version, "new_payments": paid["rows"], "new_postings": posted["rows"]}
-            return own | {name: before[name] + change for name, change in changes.items()}
+            totals = {name: before[name] + change for name, change in changes.items()}
+            sizes = {"new_payments": paid["rows"], "new_postings": posted["rows"]}
+            return {"increment": increment, "version": version, **sizes, **totals}
 
         return self._finished.once(increment, merge_and_count)
 
@@ -97,14 +98,15 @@ class IncrementalReconciliation:
         ids = payments.select("txn_id").union(postings.select("external_id"))
         arriving = stage(ids.select(_key(F.col("txn_id"), version)).distinct(), "arriving")
         earlier = stage(self._groups.lookup(arriving, version - 1), "earlier")
-        feeds = (rows.unionByName(records_of(earlier, feed, rows.columns)) for rows, feed in zip((payments, postings), FEEDS))
-        groups = self._store_groups(version, *feeds)
+        payments = payments.unionByName(records_of(earlier, PROCESSOR, payments.columns))
+        postings = postings.unionByName(records_of(earlier, LEDGER, postings.columns))
+        groups = self._store_groups(version, payments, postings)
         self._open.merge(version, lambda: _open_items(groups).union(_open_items(earlier, withdrawn=True)))
 
         affected = stage(self._payments_beside_changes(version).join(arriving, "_key", "left_anti"), "affected")
         written, replaced = run_together(
             self.spark,
-            lambda: self._rematch(version, stage(groups.unionByName(self._groups.lookup(affected, version - 1)), "redone")),
+            lambda: self._rematch(version, groups.unionByName(self._groups.lookup(affected, version - 1))),
             lambda: _counts(self._pairs.lookup(arriving.union(affected), version - 1)),
         )
         return {name: written[name] - replaced[name] for name in _COUNTS}
@@ -117,6 +119,7 @@ class IncrementalReconciliation:
         return self._open.lookup(blocks, version - 1).where("is_payment").select("_key").distinct()
 
     def _rematch(self, version: int, groups: DataFrame) -> dict[str, int]:
+        groups = stage(groups, "redone")
         blocks = _open_items(groups).where("is_payment").select(*BLOCK).distinct()
         postings = stage(self._open.lookup(blocks, version).where("NOT is_payment"), "open-postings")
         return self._store_pairs(version, Reconciliation(groups.drop("_key"), self.tolerance, open_postings=postings))

@@ -77,9 +77,10 @@ def rank_unusual_exceptions(spark: SparkSession, data_dir: str, tolerance: Toler
 def _against_all_postings(groups: DataFrame, tolerance: Tolerance) -> DataFrame:
     """The weighted exceptions of repeated ids, one for each payment, from the extremes of its id's postings."""
     postings = groups.where(f"_kind = 'repeated' AND {HAS_POSTING}").groupBy(F.col("external_id").alias("txn_id"))
+    one_currency = F.expr("count(currency_l) = count(*) AND min(currency_l) = max(currency_l)")
     extremes = postings.agg(
         *(F.struct(F.min(name).alias("low"), F.max(name).alias("high")).alias(f"{name}_range") for name in _COMPARED),
-        F.expr("IF(count(currency_l) = count(*) AND min(currency_l) = max(currency_l), min(currency_l), NULL) AS agreed"),
+        F.when(one_currency, F.min("currency_l")).alias("agreed"),
         F.expr("any(posting_date IS NULL) AS invalid_date"),
         F.expr("any(amount_l IS NULL) AS invalid_amount"),
     )

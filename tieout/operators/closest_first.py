@@ -61,7 +61,8 @@ def _nearest_to_lone_items(items: DataFrame, reach_micros: int) -> DataFrame:
     postings = items.where("NOT is_payment").selectExpr(*BLOCK, "record_id AS external_id", "micros")
     pairs = payments.join(postings, list(BLOCK)).withColumn("away", F.expr("abs(micros - paid_at)"))
     in_reach = pairs.where(F.col("away") < reach_micros).groupBy(*BLOCK)
-    return in_reach.agg(F.expr("min(struct(away, txn_id, external_id)) AS best")).select("best.txn_id", "best.external_id")
+    closest = in_reach.agg(F.expr("min(struct(away, txn_id, external_id)) AS pair"))
+    return closest.select("pair.txn_id", "pair.external_id")
 
 
 def _oversized_blocks(items: DataFrame, task_rows: int) -> DataFrame:

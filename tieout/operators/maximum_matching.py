@@ -75,7 +75,7 @@ def compose_clamps(clamps: DataFrame) -> DataFrame:
         for end in ("low", "high")
     }
     within = stage(sliced.withColumn("steps", so_far).withColumns(composed).drop("steps"), "clamps")
-    full_slices = within.where(F.col("place") % _SLICE_ROWS == 0).selectExpr(*BLOCK, "slice + 1 AS place", "low", "high")
+    full_slices = within.where(f"place % {_SLICE_ROWS} = 0").selectExpr(*BLOCK, "slice + 1 AS place", "low", "high")
     if full_slices.isEmpty():
         return within.drop("slice")
     entering = compose_clamps(full_slices).selectExpr(*BLOCK, "place AS slice", "struct(low, high) AS entering")

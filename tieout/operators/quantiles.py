@@ -62,7 +62,7 @@ def condensed(rows: DataFrame, keys: list[str]) -> DataFrame:
     counted = OrderedScan(rows, keys, ["value"]).running(
         histogram, up_to=Running("sum", "weight"), onward=Running("sum", "weight", backwards=True)
     )
-    binned = counted.groupBy(*keys, F.expr(f"(up_to - weight) * {_RANK_BINS} DIV (up_to + onward - weight)").alias("bin"))
+    binned = counted.groupBy(*keys, F.expr(f"(up_to - weight) * {_RANK_BINS} DIV (up_to + onward - weight) AS bin"))
     return binned.agg(F.max("value").alias("value"), F.sum("weight").alias("weight")).drop("bin")
 
 

@@ -33,7 +33,8 @@ def score_rules(reviews: DataFrame, payments: DataFrame, postings: DataFrame, pr
     cases = stage(reviews.dropna(subset=["same_payment"]).groupBy("txn_id", "entry_id").agg(latest), "cases")
 
     item = F.struct("user_id", "amount", "cents", "event_at", id_number("record_id").alias("number")).alias("item")
-    records = stack_records(payments, postings, "entry_id").withColumn("key", F.expr("IF(is_payment, record_id, entry_id)"))
+    key = F.expr("IF(is_payment, record_id, entry_id)")
+    records = stack_records(payments, postings, "entry_id").withColumn("key", key)
     sides = cases.selectExpr("*", "stack(2, true, txn_id, false, entry_id) AS (is_payment, key)")
     evidence = sides.join(records.drop("entry_id"), ["is_payment", "key"]).select(*case, "currency", "is_payment", item)
     pairs = pair_sides(stage(evidence.distinct(), "evidence"), [*case, "currency"])

@@ -9,7 +9,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tieout.feeds import DEFAULT_TOLERANCE, FEEDS, LEDGER, PROCESSOR, Feed, Tolerance
+from tieout.feeds import DEFAULT_TOLERANCE, FEEDS, Feed, Tolerance
 from tieout.functions.columns import quoted
 from tieout.operators.id_match import side_columns
 from tieout.operators.summary import recon_summary, with_breakdown
@@ -59,7 +59,8 @@ def reconcile_deliveries(
         return delivery
 
     with scratch_scope(spark):
-        deliveries = run_together(spark, lambda: opened(processor_lines, PROCESSOR), lambda: opened(ledger_lines, LEDGER))
+        openers = (partial(opened, lines, feed) for lines, feed in zip((processor_lines, ledger_lines), FEEDS))
+        deliveries = run_together(spark, *openers)
         feeds = run_together(spark, *(partial(delivery.take_in, output_dir) for delivery in deliveries))
         run = reconcile(*feeds, tolerance, reuse=True)
         writers = [

@@ -110,7 +110,8 @@ def overdue_payments(
         .select("external_id", "first_l", "last_l", F.window_time("window").alias("clock_l"))
     )
     covers = (
-        f"first_l - received_p <= INTERVAL {deadline_hours} HOURS AND received_p - last_l <= INTERVAL {lookback_hours} HOURS"
+        f"first_l - received_p <= INTERVAL {deadline_hours} HOURS "
+        f"AND received_p - last_l <= INTERVAL {lookback_hours} HOURS"
     )
     left, lanes = _clocked(left, "_p", disorder), HotIds(payments=hot.payments)
     joined = _join_on_arrival(left, arrivals, covers, lookback_hours, deadline_hours + period_hours, lanes, "left")
@@ -145,7 +146,8 @@ def live_statuses(payments: DataFrame, postings: DataFrame, tolerance: Tolerance
 
 
 def _clocked(rows: DataFrame, suffix: str, disorder: str) -> DataFrame:
-    return rows.withColumn(f"clock{suffix}", arrival_clock(f"received{suffix}")).withWatermark(f"clock{suffix}", disorder)
+    clock = f"clock{suffix}"
+    return rows.withColumn(clock, arrival_clock(f"received{suffix}")).withWatermark(clock, disorder)
 
 
 def _join_on_arrival(

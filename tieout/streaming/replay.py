@@ -62,7 +62,7 @@ class Replay:
             query.awaitTermination()
 
     def continuously(self, start: Callable[..., StreamingQuery], max_hours: int, rebalance: bool = False) -> None:
-        """Deliver stretches of at most ``max_hours`` to one running query, which ``start`` must give a trigger interval.
+        """Deliver stretches of at most ``max_hours`` to one running query, which needs a trigger interval.
 
         Each stretch is one batch, which also expires what the one before left behind. So the state of a
         join never spans more than its window and a stretch, however long the history is.
