@@ -13,7 +13,7 @@ from tieout.incremental import IncrementalReconciliation
 from tieout.operators.corrections import StoredLedger, corrected_ledger
 from tieout.operators.id_status import status_history
 from tieout.reconciliation import reconcile_breaks
-from tieout.sources.storage import output_folder, replace_table, run_together
+from tieout.sources.storage import output_folder, replace_table, run_together, stage
 from tieout.sources.tables import read_feed, read_feeds, read_narrow_feeds, read_records, read_table
 
 
@@ -29,7 +29,7 @@ def rerun_after_corrections(spark: SparkSession, data_dir: str, tolerance: Toler
     """The payments that the ledger corrections resolve, break, or tie to another posting."""
     payments, postings = read_narrow_feeds(spark, data_dir, "entry_id")
     corrections = read_table(spark, data_dir, "ledger_corrections")
-    ledgers = {"before": postings, "after": corrected_ledger(postings, corrections)}
+    ledgers = {"before": postings, "after": stage(corrected_ledger(postings, corrections), "corrected")}
 
     def states(when: str) -> DataFrame:
         """Matches by id, the great majority, are left out: they are what the absence of a row means."""

@@ -14,7 +14,7 @@ from tieout.operators.tolerances import reconcile_by_terms
 from tieout.operators.verdict import is_match
 from tieout.reconciliation import reconcile, reconcile_breaks, summarize
 from tieout.sources import audit_tables
-from tieout.sources.storage import output_folder, scratch_scope
+from tieout.sources.storage import output_folder, scratch_scope, stage
 from tieout.sources.summaries import scan_summary_json, sink_summary_json
 from tieout.sources.tables import read_feed, read_feeds, read_narrow_feeds, read_table
 
@@ -95,7 +95,8 @@ def reconcile_consume_ledger(spark: SparkSession, data_dir: str, tolerance: Tole
 
 def reconcile_deduplicated(spark: SparkSession, data_dir: str, tolerance: Tolerance = DEFAULT_TOLERANCE) -> DataFrame:
     """The pair table without records that were merely sent twice, so that only real doubles are duplicates."""
-    return reconcile(*(drop_resent(read_feed(spark, data_dir, feed), feed) for feed in FEEDS), tolerance).pairs
+    distinct = (stage(drop_resent(read_feed(spark, data_dir, feed), feed), "distinct") for feed in FEEDS)
+    return reconcile(*distinct, tolerance).pairs
 
 
 def reconcile_merchant_terms(spark: SparkSession, data_dir: str, tolerance: Tolerance = DEFAULT_TOLERANCE) -> DataFrame:
