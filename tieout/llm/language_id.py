@@ -97,7 +97,7 @@ class LanguageModel:
         return names, scores
 
 
-def fit_language_model(labelled: DataFrame, landmarks: int = 256, max_n: int = 4, ridge: float = 0.01) -> LanguageModel:
+def fit_language_model(labelled: DataFrame, landmarks: int = 256, max_n: int = 3, ridge: float = 0.01) -> LanguageModel:
     """Learn one regression per ``lang``, against the rest, from all rows that have one and whose text has a letter.
 
     Repeated rows each count. Raises ``ValueError`` for more than ``MAX_LANGUAGES`` languages.
