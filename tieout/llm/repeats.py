@@ -31,6 +31,7 @@ from pyspark.sql.types import StructType
 from tieout.llm.anchors import ANCHOR_SCHEMA, WINDOW_SCHEMA, AnchorPlan
 from tieout.llm.arrays import binary_array, bytes_of, list_array, offsets_of
 from tieout.llm.tasks import map_batches, materialize, text_chunks
+from tieout.operators.skew import attach
 from tieout.sources.storage import discard
 
 MIN_LENGTH = 400
@@ -162,7 +163,7 @@ def _unique_windows(corpus: DataFrame, suffixes: DataFrame, plan: AnchorPlan) ->
     variants = suffixes.groupBy("rank", "margins", "shape").agg(
         F.min("position").alias("position"), (F.count("*") > 1).alias("repeats")
     )
-    disputed = variants.join(variants.where("NOT repeats").select("rank").distinct(), "rank", "left_semi")
+    disputed = attach(variants, variants.where("NOT repeats").select("rank").distinct(), ["rank"], "left_semi")
 
     def quote(texts: pa.Table, anchors: pa.Table) -> pa.Table:
         data, _ = bytes_of(_texts_of(texts.sort_by("position")))

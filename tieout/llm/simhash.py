@@ -30,6 +30,9 @@ TILE_SIZE = 512
 
 _SEED = 42
 
+# A fingerprint becomes dozens to hundreds of probes, so tasks cannot be sized by the bytes that they read.
+_FINGERPRINTS_PER_TASK = 100_000
+
 # A long text is split into words about a megabyte at a time.
 _STRETCH = re.compile(rb".{1,1000000}\S*", re.DOTALL)
 
@@ -81,6 +84,7 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
 def close_links(fingerprints: DataFrame, max_distance: int, tile_size: int = TILE_SIZE) -> DataFrame:
     """Links (``node``, ``neighbour``) that connect distinct fingerprints just as all close pairs would."""
     plan = fingerprints.sparkSession.sparkContext.broadcast(ProbePlan.learn(fingerprints, max_distance))
+    fingerprints = fingerprints.repartition(plan.value.population // _FINGERPRINTS_PER_TASK + 1, "fingerprint")
     schema = "bucket long, fingerprint long"
     entries = map_batches(fingerprints, lambda batches: plan.value.entries(batches), schema)
     probes = map_batches(fingerprints, lambda batches: plan.value.probes(batches), schema)
