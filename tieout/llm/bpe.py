@@ -2,6 +2,9 @@
 
 The automaton's arcs are labelled with tokens, and it accepts exactly the token sequences that BPE
 produces. So each word spells one path: encoding follows it, and decoding emits its labels.
+
+Texts of any length are encoded whole. Rows are independent, so repeated rows and null ids come back as they
+are, an empty table gives no rows, and other columns are ignored whatever their names.
 """
 
 from __future__ import annotations

@@ -6,6 +6,9 @@ Only the other digests are shuffled. Everything runs as built-in Spark functions
 
 Texts are equal if they are identical once each run of ASCII white space is one space. Of equal
 texts, the row with the smallest ``doc_id`` stays; a null id comes last, and of tied rows one stays.
+
+A null text equals the empty one, texts of any length are compared whole, and an empty table gives no rows.
+Other columns play no part, whatever their names.
 """
 
 from __future__ import annotations

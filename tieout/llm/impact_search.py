@@ -5,6 +5,9 @@ of equal quantised impact, the largest first. A query adds up segments in waves
 contribution. After each wave, what the unread segments and the quantisation can still change is
 bounded. Reading stops once that bound proves most rows to be out of reach of the exactly scored
 leaders, and every row that it does not rule out is rescored exactly.
+
+An empty index or an empty set of queries gives no rows, a query with fewer than k candidates gets them all, and
+other columns are ignored whatever their names.
 """
 
 from __future__ import annotations

@@ -4,6 +4,9 @@ The blended-spectrum presence kernel counts the character n-grams, of every leng
 that two texts share, scaled so that a text scores 1 with itself. The Nyström method restricts the
 model to kernels against a fixed number of landmark texts. Tasks then only add up the small normal
 equations of their own rows, so the model learns from any number of documents.
+
+Texts of any length are read whole. Repeated rows and null ids come back as they are, an empty table gives no
+rows, and other columns are ignored whatever their names.
 """
 
 from __future__ import annotations

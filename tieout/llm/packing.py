@@ -6,6 +6,9 @@ is the tightest that holds it. Pieces that want the same gap are ranked by their
 each takes the gap of its own level. The gaps then shrink, and pieces without one wait a round.
 
 Only histograms of sizes and the totals of sorted ranges reach the submitting process.
+
+Texts of any length are packed whole. Repeated rows and rows with a null id are packed like any other, an
+empty table gives no rows, and a document's other columns are ignored. Equal sizes go in the order of the input.
 """
 
 from __future__ import annotations

@@ -13,6 +13,9 @@ alone. Equal windows pick the same place, and only the suffixes at anchors are r
    single windows compared, by rank and by a digest of their margins.
 
 No repeat can be missed. A false one needs two 64-bit digests to collide in windows that otherwise agree.
+
+Null texts count as empty, and texts shorter than a window stay as they are; longer ones are read whole. Ids
+play no part, so they may be null or repeat, nor do other columns. An empty table gives no rows.
 """
 
 from __future__ import annotations

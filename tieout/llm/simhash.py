@@ -3,6 +3,9 @@
 Distinct fingerprints are indexed and probed as ``pigeonhole`` plans it, and every candidate is
 verified by its exact bit distance. A crowded bucket is cut into a grid of tiles. Tasks pass on
 spanning stars in place of their links, so a large group of near copies never becomes all its pairs.
+
+Null texts count as empty, and texts of any length are read whole. Repeated rows are copies of each other, an
+empty table gives no rows, and other columns play no part whatever their names.
 """
 
 from __future__ import annotations

@@ -3,6 +3,9 @@
 Each document carries a segment tree whose leaves are short runs of pre-tokens, and whose nodes sum
 the characters and tokens below them. An edit descends to the leaves that hold it and one character
 of context on each side, encodes only those again, and updates the sums above them.
+
+Texts of any length are counted whole. Rows are independent, so repeated rows and null ids come back as they
+are, an empty table gives no rows, and other columns are ignored whatever their names.
 """
 
 from __future__ import annotations

@@ -4,6 +4,9 @@
 2. The panel votes on every document.
 3. A label model learns the voters' accuracies and correlations from the counts of all vote patterns.
 4. A linear classifier learns that model's posterior labels, and so also words that no voter knows.
+
+Null and empty texts score 0, and texts of any length are scored whole. Repeated rows and null ids are scored
+like any other, an empty table gives no rows, and other columns play no part whatever their names.
 """
 
 from __future__ import annotations

@@ -4,6 +4,9 @@ Reputation is an empirical-Bayes estimate of a host's share of bad pages. Each l
 (public suffix, registered domain, host) has a beta prior that is centred on its parent's estimate, and
 whose weight is fitted to how much that level's members really differ. A host with few labels thus
 borrows from its domain, and a new domain from its suffix.
+
+URLs of any length are judged whole. Repeated rows and null ids come back as they are, an empty table gives no
+rows, and other columns are ignored whatever their names. Without any label, only rules block.
 """
 
 from __future__ import annotations
