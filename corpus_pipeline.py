@@ -3,6 +3,8 @@
 Each stage takes the session, the documents that the last one kept, and the data folder. All but the
 last return the columns that they were given. Null texts count as empty, so one of them survives
 deduplication and is packed as a lone end id. A text that is cut to nothing is packed in the same way.
+Of repeated rows one stays, a null id loses to any other, long texts pass whole, extra columns are carried
+along whatever their names, and an empty corpus gives empty tables.
 """
 
 from __future__ import annotations
