@@ -56,7 +56,9 @@ def test_a_few_odd_labels_teach_a_new_vocabulary_and_clean_odd_rows_stay_whole(s
 def test_the_voters_alone_can_train_the_classifier(spark):
     training = [(n, prose(n, 60) + (" you are a stupid idiot, loser" if n % 5 == 0 else "")) for n in range(300)]
     model = fit_toxicity_model(corpus(spark, training), spark.createDataFrame([], LABELS))
-    assert model.predict(pa.array(["what a pathetic moron, a real clown", prose(999, 60)])).round().tolist() == [1, 0]
+    abuse, long_text = "what a pathetic moron, a real clown", prose(999, 20_000)
+    texts = [abuse, f"{long_text} {abuse} {abuse}", prose(999, 60), long_text]
+    assert model.predict(pa.array(texts)).round().tolist() == [1, 1, 0, 0]
 
 
 def test_empty_tables(spark):

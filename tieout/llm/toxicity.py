@@ -31,8 +31,8 @@ MAX_VOTERS = 32
 
 _WORD_SLOTS = 1 << 18
 
-# No word counts for more than this rate, so a text that says one word over and over cannot sway the score.
-_MAX_RATE = 2.0
+# No feature counts for more than this, so a text that says one word over and over cannot sway the score.
+_MAX_VALUE = 2.0
 
 # Single words are held closer to zero than whole lexicons.
 _WORD_PENALTY, _LEXICON_PENALTY = 2.0, 0.05
@@ -40,6 +40,7 @@ _WORD_PENALTY, _LEXICON_PENALTY = 2.0, 0.05
 # A mined term needs this share of its uses in toxic texts. Its evidence is a log-likelihood ratio against chance.
 _LEAST_PRECISION, _LEAST_EVIDENCE, _FIRM_EVIDENCE = 0.7, 9.0, 15.0
 _MINED_TERMS, _FIRM_LEXICONS = 4000, 4
+_MINED_LEXICONS = _FIRM_LEXICONS + 1
 
 # Texts are near copies if most of these many min-hashes of their shingles agree.
 _MIN_HASHES, _SHINGLE_WORDS = 8, 4
@@ -47,7 +48,7 @@ _MIN_HASHES, _SHINGLE_WORDS = 8, 4
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Logistic regression on the rates of hashed words and of lexicons. ``label_model`` is kept for inspection."""
+    """Logistic regression on hashed words and on lexicons. ``label_model`` is kept for inspection."""
 
     panel: Panel
     label_model: LabelModel
@@ -89,7 +90,7 @@ def fit_toxicity_model(
     the submitting machine, to at most ``max_examples`` distinct texts with ``max_example_words`` words in
     all, half of each for either class. With nothing to learn from, nothing is toxic.
     """
-    if 2 * (len(lexicons) + _FIRM_LEXICONS + 1) + len(patterns) > MAX_VOTERS:
+    if 2 * (len(lexicons) + _MINED_LEXICONS) + len(patterns) > MAX_VOTERS:
         raise ValueError(f"these lexicons and patterns make more than {MAX_VOTERS} voters")
     with scratch_scope(docs.sparkSession):
         decided = labels.select("doc_id", F.col("toxic").cast("int")).dropna().groupBy("doc_id")
@@ -104,7 +105,7 @@ def fit_toxicity_model(
         ballots = materialize(_poll(corpus, panel), "votes")
         label_model, posteriors = _fit_label_model(ballots, panel)
         features, targets = _examples(corpus, posteriors, panel, max_examples // 2, max_example_words // 2)
-    penalties = np.repeat([_WORD_PENALTY, _LEXICON_PENALTY], [_WORD_SLOTS, len(panel.lexicons)])
+    penalties = np.repeat([_WORD_PENALTY, _LEXICON_PENALTY], [_WORD_SLOTS, len(panel.lexicons) + len(lexicons)])
     return ToxicityModel(panel, label_model, *fit_logistic(features, targets, penalties))
 
 
@@ -210,15 +211,16 @@ def _examples(
 def _features(texts: pa.StringArray, panel: Panel) -> SparseRows:
     words = Words.of(texts)
     owners, slots, counts = words.tally((scramble(_word_digests(words)) % np.uint64(_WORD_SLOTS)).view(np.int64))
+    rates = counts * words.rate_per_hit[owners]
+    # A given lexicon counts by its hits as well as its rate, so that a long text cannot hide an abusive passage.
+    # Mined terms are less sure, and would add up in any text that is long enough.
     hits = panel.hits(words)
-    hit_owners, lexicons = np.nonzero(hits)
-    places = np.searchsorted(owners, hit_owners)
-    owners, slots, counts = (
-        np.insert(of_words, places, of_lexicons)
-        for of_words, of_lexicons in ((owners, hit_owners), (slots, _WORD_SLOTS + lexicons), (counts, hits[hits > 0]))
-    )
-    rates = np.minimum(counts * words.rate_per_hit[owners], _MAX_RATE).astype(np.float32)
-    return SparseRows(np.searchsorted(owners, np.arange(len(texts) + 1)), slots, rates)
+    by_lexicon = np.hstack([hits * words.rate_per_hit[:, None], np.log2(1 + hits[:, :-_MINED_LEXICONS])])
+    rows, columns = np.nonzero(by_lexicon)
+    places = np.searchsorted(owners, rows)
+    slots = np.insert(slots, places, _WORD_SLOTS + columns)
+    values = np.minimum(np.insert(rates, places, by_lexicon[rows, columns]), _MAX_VALUE).astype(np.float32)
+    return SparseRows(np.searchsorted(np.insert(owners, places, rows), np.arange(len(texts) + 1)), slots, values)
 
 
 def _word_digests(words: Words) -> np.ndarray:
