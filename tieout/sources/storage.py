@@ -31,7 +31,10 @@ def shared_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tieout-"))
+    folder = tempfile.mkdtemp(prefix="tieout-")
+    file_system, path = _locate(spark, folder)
+    file_system.deleteOnExit(path)
+    context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
 
