@@ -18,6 +18,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
@@ -38,8 +39,7 @@ def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     The ids equal those of the ``tokenizers`` library. No special token is added, and one that is
     spelled out in a text gets its id. Raises ``ValueError`` unless the file holds plain byte-level BPE.
     """
-    definition = share_tokenizer(docs.sparkSession, tokenizer_path)
-    _parse(definition.value)
+    definition = _share_compilable(docs, tokenizer_path)
     return map_texts(docs, lambda texts: [_encoder(definition.value).encode_texts(texts)], "token_ids array<int>")
 
 
@@ -54,15 +54,22 @@ def decode(rows: DataFrame, tokenizer_path: str) -> DataFrame:
 
     @F.arrow_udf("string")
     def spelled(paths: pa.Array) -> pa.Array:
-        labels = _arc_labels(definition.value)
-        ids = paths.flatten().fill_null(-1).to_numpy()
-        data, label_offsets = bytes_of(labels.take(np.where((ids >= 0) & (ids < len(labels)), ids, len(labels) - 1)))
-        texts = binary_array(data, label_offsets[offsets_of(paths.value_lengths().fill_null(0).to_numpy())])
-        return pa.array([text.decode(errors="replace") for text in texts.to_pylist()], pa.string())
+        return _spell(paths, _arc_labels(definition.value))
 
     return rows.withColumn("text", spelled("token_ids"))
 
 
+def round_trip(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+    """The result of ``decode`` after ``encode``, from one Python process per task instead of two."""
+    definition = _share_compilable(docs, tokenizer_path)
+
+    def there_and_back(texts: pa.StringArray) -> list[pa.Array]:
+        paths = _encoder(definition.value).encode_texts(texts)
+        return [paths, _spell(paths, _arc_labels(definition.value))]
+
+    return map_texts(docs, there_and_back, "token_ids array<int>, text string")
+
+
 class TokenAutomaton:
     """The automaton of a vocabulary and its merges in order of priority.
 
@@ -143,6 +150,19 @@ def _order_columns(letters: Sequence[str], merges: Sequence[Sequence[str]]) -> t
     return columns, range_ends
 
 
+def _share_compilable(docs: DataFrame, tokenizer_path: str) -> Broadcast[str]:
+    definition = share_tokenizer(docs.sparkSession, tokenizer_path)
+    _parse(definition.value)
+    return definition
+
+
+def _spell(paths: pa.ListArray, labels: pa.BinaryArray) -> pa.StringArray:
+    ids = paths.flatten().fill_null(-1).to_numpy()
+    data, label_offsets = bytes_of(labels.take(np.where((ids >= 0) & (ids < len(labels)), ids, len(labels) - 1)))
+    texts = binary_array(data, label_offsets[offsets_of(paths.value_lengths().fill_null(0).to_numpy())])
+    return pa.array([text.decode(errors="replace") for text in texts.to_pylist()], pa.string())
+
+
 def _parse(definition: str) -> tuple[dict[str, int], list[list[str]], dict[str, int]]:
     """The vocabulary, merges and special tokens of a tokenizer file."""
     tokenizer = json.loads(definition)

@@ -73,7 +73,7 @@ def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataF
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every document, and report digests of its ids and of the decoded text."""
     path = tokenizer_file(BYTE_TOKENIZER, tokenizer_dir)
-    return bpe.decode(bpe.encode(read_table(spark, data_dir, "documents"), path), path).selectExpr(
+    return bpe.round_trip(read_table(spark, data_dir, "documents"), path).selectExpr(
         "doc_id",
         "bigint(size(token_ids)) AS n_tokens",
         "sha2(array_join(CAST(token_ids AS array<string>), ','), 256) AS ids_sha256",

@@ -33,7 +33,7 @@ _supplied_lock = Lock()
 def prepare_workers(spark: SparkSession) -> None:
     """Send this package to the executors, once, and keep Arrow batches small unless the session sizes them."""
     if spark.conf.get(_BATCH_BYTES, None) is None:
-        spark.conf.set(_BATCH_BYTES, 4 * CHUNK_BYTES)
+        spark.conf.set(_BATCH_BYTES, CHUNK_BYTES)
     with _supplied_lock:
         if spark.sparkContext in _supplied:
             return
