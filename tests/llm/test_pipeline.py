@@ -1,10 +1,13 @@
+import os
 from collections import Counter
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from tokenizers import Tokenizer
 
 import corpus_pipeline
-from tests.llm.corpora import ODD_DOCS, prose
+from tests.llm.corpora import ODD_DOCS, WORD_TOKENIZER, prose
+from tests.llm.losses import losing_shuffles
 from tests.support import arrow_table
 
 PASSAGE = prose(20, 100)
@@ -32,9 +35,9 @@ def run_on(spark, folder, docs):
     return stages
 
 
-def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
+def assert_only_planted_cases_go(spark, folder):
     docs = PLANTED + ODD_DOCS
-    stages = run_on(spark, tmp_path, docs)
+    stages = run_on(spark, folder, docs)
     ids = [Counter(key for key, _ in docs), *(Counter(table["doc_id"].to_pylist()) for table in stages)]
     assert ids[0] - ids[1] == Counter(range(100, 200, 5))
     assert ids[1] - ids[2] == Counter([2, 7, 7, None, 200])
@@ -47,6 +50,28 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     assert {row["doc_id"]: row["text"] for row in changed} == expected
     assert all(row["n_chars"] == len(row["text"]) for row in changed)
 
+    filled = Counter()
+    for piece in stages[4].sort_by("offset").to_pylist():
+        assert piece["offset"] == filled[piece["sequence_id"]]
+        filled[piece["sequence_id"]] += piece["length"]
+    texts = stages[3]["text"].fill_null("").to_pylist()
+    encoded = Tokenizer.from_file(WORD_TOKENIZER).encode_batch_fast(texts, add_special_tokens=False)
+    assert max(filled.values()) <= 4096 and filled.total() == sum(len(text.ids) + 1 for text in encoded)
+
+
+def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
+    assert_only_planted_cases_go(spark, tmp_path)
+
+
+def test_the_results_hold_when_shuffle_output_is_lost_midway(spark, tmp_path):
+    # More tasks than cores, so that some read the lost output and the others what replaces it.
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 3 * os.cpu_count())
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    with losing_shuffles(session) as retried:
+        assert_only_planted_cases_go(session, tmp_path)
+    assert retried
+
 
 def test_an_empty_corpus(spark, tmp_path):
     assert [len(table) for table in run_on(spark, tmp_path, [])] == [0] * 5
