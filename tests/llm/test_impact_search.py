@@ -2,8 +2,10 @@ import math
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
+from tests import support
 from tests.llm.corpora import stored
 from tests.support import bag
 from tieout.llm import jobs
@@ -34,7 +36,10 @@ def vectors_of(spark, rows):
 
 def test_the_supplied_embeddings(spark, data):
     expected = brute_force(stored(data["medium"], "embeddings", "vec_id", "embedding"), 5, lambda key: key % 50 == 0)
-    assert bag(jobs.nearest_embeddings(spark, data["medium"])) == expected
+    found = jobs.nearest_embeddings(spark, data["medium"]).toArrow()
+    assert bag(found) == expected
+    embeddings = pq.read_table(f"{data['medium']}/embeddings.parquet")
+    support.assert_same_table(found, support.query(data["medium"], jobs.NEAREST_EMBEDDINGS_SQL, embeddings=embeddings))
 
 
 @pytest.mark.parametrize("count", [0, 3, 400])

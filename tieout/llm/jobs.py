@@ -33,6 +33,23 @@ FROM (
 WINDOW copies AS (PARTITION BY text_sha256)
 """
 
+# What ``nearest_embeddings`` returns for vectors of one length, as DuckDB SQL that scores every candidate.
+NEAREST_EMBEDDINGS_SQL = """
+WITH vectors AS MATERIALIZED (
+  SELECT row_number() OVER () AS row_id, vec_id, [floor(256 * x::DOUBLE) FOR x IN embedding] AS vector
+  FROM embeddings
+  WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)),
+scores AS (
+  SELECT asker.row_id, asker.vec_id AS query_id, other.vec_id,
+         list_inner_product(asker.vector, other.vector)::BIGINT AS score
+  FROM vectors AS asker JOIN vectors AS other ON asker.row_id != other.row_id
+  WHERE asker.vec_id % 50 = 0)
+SELECT query_id, (row_number() OVER (PARTITION BY row_id ORDER BY score DESC, vec_id NULLS LAST))::INT AS rank,
+       vec_id, score
+FROM scores
+QUALIFY rank <= 5
+"""
+
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page's URL. For its host's reputation, a crawled page is bad if it uses an insult."""
