@@ -42,6 +42,15 @@ def test_alerts_come_out_while_the_stream_runs_and_the_last_are_appended_too(out
     assert 0 < batches.where("batch != 'closing'").count() < batches.count() == len(outcome.rows)
 
 
+@runs(plans.stream_id_match, "odd")
+def test_a_state_file_on_a_mounted_folder_has_exactly_one_checksum(outcome):
+    states = list(Path(outcome.output_dir).glob("*/checkpoint/state/**/*.delta"))
+    assert states
+    for state in states:
+        assert state.with_name(f".{state.name}.crc").exists()
+        assert not state.with_name(f"{state.name}.crc").exists()
+
+
 def test_a_payment_meets_one_row_per_day_however_often_its_id_is_posted(spark, monkeypatch):
     def arriving(*columns):
         each_minute = "TIMESTAMP_NTZ '2026-02-10' + id * INTERVAL 1 MINUTE AS received_at"

@@ -16,7 +16,7 @@ from tieout.functions.times import arrival_clock
 from tieout.session import preferring, shuffle_partitions
 from tieout.sources.csv_files import number_lines, with_file_place
 from tieout.sources.deliveries import Delivery
-from tieout.sources.storage import read_file, run_together, scratch_scope
+from tieout.sources.storage import absolute, read_file, run_together, scratch_scope
 from tieout.sources.upsert_table import UpsertTable
 
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
@@ -27,6 +27,15 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# On a mounted folder, Spark's default way to rename a checkpoint file starts several processes to look for links.
+# A plain rename is atomic there too, and Hadoop already keeps a checksum beside each such file.
+_CHECKPOINT_ON_MOUNT = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
+
 
 @dataclass(frozen=True)
 class StreamOptions:
@@ -137,6 +146,8 @@ def _start(
     settings = {"spark.sql.shuffle.partitions": str(shuffle_partitions(spark))}
     if options.state_on_disk and spark.conf.get(_STATE_PROVIDER, _ROCKSDB) == _ROCKSDB:
         settings |= _STATE_ON_DISK
+    if absolute(spark, folder).startswith("file:"):
+        settings |= _CHECKPOINT_ON_MOUNT
     trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
     writer = rows.writeStream.outputMode(mode).foreachBatch(write).trigger(**trigger)
     with preferring(spark, settings):
