@@ -1,7 +1,7 @@
 """One-to-one matching, largest matchings, clusters and subset sums, against brute force."""
 
 from collections import Counter, defaultdict
-from datetime import timedelta
+from datetime import datetime, timedelta
 from itertools import combinations
 from random import Random
 
@@ -224,13 +224,72 @@ def test_a_set_clears_beside_any_number_of_unrelated_items_but_grows_doubtful(pl
     assert 0 < chances[0] < chances[1] < 0.05 < chances[2] <= 1
 
 
-def test_random_sets_balance_and_a_user_with_a_trio_always_clears_something(planted_outcomes):
-    def balances(members) -> bool:
-        times = [row.event_at for row in members]
-        net = sum(row.cents if row.feed == "ledger" else -row.cents for row in members)
-        return len({row.feed for row in members}) == 2 and abs(net) <= 5 and max(times) - min(times) < timedelta(days=3)
+def balances(members) -> bool:
+    times = [row.event_at for row in members]
+    net = sum(row.cents if row.feed == "ledger" else -row.cents for row in members)
+    return len({row.feed for row in members}) == 2 and abs(net) <= 5 and max(times) - min(times) < timedelta(days=3)
+
 
+def test_random_sets_balance_and_a_user_with_a_trio_always_clears_something(planted_outcomes):
     for rows in (planted_outcomes[f"random {user}"] for user in range(150)):
         set_ids = {row.set_id for row in rows} - {None}
         assert len(rows) == 5 and all(balances([row for row in rows if row.set_id == one]) for one in set_ids)
         assert set_ids or not any(map(balances, combinations(rows, 3)))
+
+
+def recurring_amounts() -> dict[str, list[tuple]]:
+    """For each user, items as side, hours from the start of a three-day period, and cents."""
+
+    def fee_sets(hours: float, lag: float) -> list[tuple]:
+        prices = [(hours * n / 1000, 100_000 + 20 * n) for n in range(1000)]
+        return [row for t, x in prices for row in (("T", t, 999), ("T", t, x), ("X", t + lag, x + 999))]
+
+    thirties, random = [("T", hours, 3000) for hours in (0, 1, 2, 60)], Random(1)
+    users = {
+        "one period": fee_sets(40, 30),
+        "two periods": fee_sets(72, 60),
+        "all recur": [("T", n / 9, 3000) for n in range(50)] + [("T", 9, 7000), ("X", 30, 10_000)] * 40,
+        "halves": [("X", n / 9, 5000) for n in range(81)] + [("T", 30, 10_000)] * 50,
+        "only the last": [*thirties, ("T", 61, 7000), ("X", 100, 10_000)],
+        "nearest": [*thirties, ("T", 71, 3000), ("T", 61, 7000), ("X", 62, 10_000)],
+    }
+    for user in range(100):
+        users[f"random {user}"] = [
+            (random.choice("TX"), random.randrange(220), random.choice((-100, 100, 100, 200, 203, 300)))
+            for _ in range(30)
+        ]
+    return users
+
+
+@pytest.fixture(scope="module")
+def recurring_outcomes(spark):
+    start = -((at() - datetime(1970, 1, 1)) % timedelta(days=3)) / timedelta(hours=1)
+    rows = []
+    for user, members in recurring_amounts().items():
+        # A large payment on each day keeps that day's bundle from balancing.
+        padded = [*members, *(("T", 24 * day, 10**10) for day in range(10))]
+        rows += [item(f"{side}{n}", start + hours, cents, user) for n, (side, hours, cents) in enumerate(padded, 1)]
+    items, outcomes = frame(spark, rows, f"{ITEM}, merchant string, entry_id string"), defaultdict(list)
+    for row in match_subset_sums(items, Tolerance()).collect():
+        outcomes[row.user_id].append(row)
+    return outcomes
+
+
+@pytest.mark.parametrize("user, sets", [("one period", 1000), ("two periods", 1000), ("all recur", 40), ("halves", 40)])
+def test_trios_clear_however_often_an_amount_recurs(recurring_outcomes, user, sets):
+    sizes = Counter(row.set_id for row in recurring_outcomes[user] if row.outcome == "trio")
+    assert Counter(sizes.values()) == {3: sets}
+
+
+@pytest.mark.parametrize("user", ["only the last", "nearest"])
+def test_a_trio_takes_the_nearest_item_of_a_recurring_amount(recurring_outcomes, user):
+    assert [row.record_id for row in recurring_outcomes[user] if row.outcome == "trio" and row.cents == 3000] == ["T4"]
+
+
+def test_trios_balance_and_none_is_left_among_the_other_items(recurring_outcomes):
+    for rows in (recurring_outcomes[f"random {user}"] for user in range(100)):
+        trios = defaultdict(list)
+        for row in rows:
+            trios[row.set_id if row.outcome == "trio" else None].append(row)
+        assert len(rows) == 40 and not any(map(balances, combinations(trios.pop(None), 3)))
+        assert all(len(members) == 3 and balances(members) for members in trios.values())

@@ -5,7 +5,7 @@ date window of each other. No item is in two sets. Four rules apply in this orde
 
 ``number``   the items whose ids hold the same number, such as the re-keyed pieces of one payment;
 ``bundle``   a day's payments at one merchant, against a day's postings under one id, to the cent;
-``trio``     one item against any two of the other side, whatever lies between them;
+``trio``     one item against any two of the other side, whatever lies between them, until no such three are left;
 ``run``      any number of the user's open items that follow each other in time.
 
 Among many items nearly any sum can be made by accident, so each set comes with the ``chance`` of that.
@@ -14,6 +14,7 @@ Among many items nearly any sum can be made by accident, so each set comes with
 from __future__ import annotations
 
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,12 +22,12 @@ from pyspark.sql import functions as F
 from tieout.feeds import Tolerance
 from tieout.functions.ids import id_number
 from tieout.functions.money import bands
-from tieout.functions.times import date_of, day_gap, period_of, reach
+from tieout.functions.times import MICROS_PER_DAY, date_of, day_gap, epoch_micros, period_of, reach
 from tieout.operators.closest_first import closest_first
-from tieout.operators.heuristic import BLOCK, matchable, pairs_within_window
+from tieout.operators.heuristic import BLOCK, matchable, pair_sides
 from tieout.operators.running import OrderedScan, Running
 from tieout.operators.skew import attach
-from tieout.sources.storage import stage
+from tieout.sources.storage import discard, scratch_scope, stage
 
 _OWNER = ("user_id", "currency")
 _ITEM = (*BLOCK, "is_payment", "record_id", "entry_id", "event_at")
@@ -34,6 +35,9 @@ _ITEM = (*BLOCK, "is_payment", "record_id", "entry_id", "event_at")
 # About how many sums each rule tries for one item, given the user's items in that period.
 _TRIES = "CASE outcome WHEN 'number' THEN 1 WHEN 'trio' THEN nearby * nearby / 2 ELSE nearby END"
 
+# In microseconds, further from 1970 than any time.
+_BEYOND_TIME = 2**62
+
 
 def match_subset_sums(items: DataFrame, tolerance: Tolerance) -> DataFrame:
     """Each distinct matchable residual with its ``outcome``, a rule or ``open``, and its set if it has one.
@@ -106,38 +110,168 @@ def _balanced_bundles(items: DataFrame, tolerance: Tolerance) -> DataFrame:
 
 
 def _balanced_trios(items: DataFrame, tolerance: Tolerance) -> DataFrame:
-    """Complete each payment and posting with a third item. A trio clears if it is the closest for all three.
+    """Clear trios, the closest in amount and then in time first, until the open items hold none.
+
+    The equal amounts of one user, side and period are a *pile*, and three piles that balance are a *triple*.
+    Sums are tried on piles, so the work grows with the distinct amounts and only in proportion to how often
+    they recur. Each step shares the piles out among their triples; at least every second step clears a trio.
+    """
+    items = items.withColumns({"pile": _digest(*BLOCK, "is_payment", "stretch"), "micros": epoch_micros("event_at")})
+    triples, free = _balanced_piles(items, tolerance), items.select("pile", "micros", "item")
+    in_time = OrderedScan(free, ["pile"], ["micros", "item"])
+    cleared, spent = [free.selectExpr("item AS set_key", "item").limit(0)], []
+    for step in count():
+        ranked = in_time.running(
+            free,
+            place=Running("sum", F.lit(1)),
+            place_from_end=Running("sum", F.lit(1), backwards=True),
+            previous=Running("max", "micros", inclusive=False),
+        )
+        ranked = stage(ranked.drop("_slice"), "piled")
+        triples = stage(_possible_triples(triples, ranked, tolerance), "triples")
+        discard(*spent)
+        spent = [ranked, triples]
+        if triples.isEmpty():
+            break
+        with scratch_scope(items.sparkSession) as outside:
+            seats = stage(_granted_seats(triples, step), "seats")
+            cleared.append(outside.run(stage, _seated_trios(seats, ranked, tolerance), "trios"))
+        claimed = triples.selectExpr("explode(members.pile) AS pile").distinct()
+        free = attach(ranked.select(free.columns), claimed, ["pile"], "left_semi")
+        free = free.join(cleared[-1], "item", "left_anti")
+    discard(*spent)
+    return reduce(DataFrame.union, cleared)
+
 
-    Equal amounts of a period take turns, three at a time, so the work grows with the distinct amounts
-    on the two sides and only in proportion to how often they recur.
+def _balanced_piles(items: DataFrame, tolerance: Tolerance) -> DataFrame:
+    """Every triple, with its distinct piles as ``members``.
+
+    A member gives ``uses`` items to a trio. Its ``edge`` is 1 if the triple reaches into the next period,
+    -1 if into the one before, and otherwise 0.
     """
-    scan = OrderedScan(items, [*BLOCK, "is_payment", "stretch"], ["event_at", "item"])
-    details = ["is_payment", "item", "net", "event_at", "stretch"]
-    turns = stage(scan.ranked(items, "place").selectExpr(*_OWNER, "(place - 1) DIV 3 AS turn", *details), "turns")
-    keys = [*_OWNER, "turn"]
+    details = ["is_payment", "pile", "net", "stretch"]
+    piles = items.groupBy(*_OWNER, *details).agg(F.min("micros").alias("earliest"), F.max("micros").alias("latest"))
+    item = F.struct(*details, "earliest", "latest").alias("item")
+    piles = stage(piles.select(*_OWNER, "is_payment", item), "piles")
+    keys, around = [*_OWNER, "stretch"], "sequence(item.stretch - 1, item.stretch + 1)"
+
+    def within_reach(*names: str) -> Column:
+        span = F.greatest(*(f"{name}.earliest" for name in names)) - F.least(*(f"{name}.latest" for name in names))
+        return _within_window(span, tolerance)
+
+    sides = piles.withColumn("stretch", F.expr(f"explode(IF(is_payment, array(item.stretch), {around}))"))
     lacking = bands(F.expr("-payment.net - posting.net"), tolerance.cents, reaching=False).alias("band")
-    pairs = pairs_within_window(turns, keys, tolerance.days).select("*", "payment.stretch", lacking)
-    thirds = turns.select(*keys, F.struct(*details).alias("third"), bands("net", tolerance.cents).alias("band"))
-    thirds = thirds.withColumn("stretch", F.expr("explode(sequence(third.stretch - 1, third.stretch + 1))"))
-
-    times = [f"{member}.event_at" for member in ("payment", "posting", "third")]
-    difference = F.expr("abs(payment.net + posting.net + third.net)")
-    span = F.greatest(*times) - F.least(*times)
-    trio = F.struct(difference, span, F.array("payment.item", "posting.item", "third.item").alias("members"))
+    pairs = pair_sides(sides, keys).where(within_reach("payment", "posting")).select("*", lacking)
+    thirds = piles.selectExpr(*_OWNER, "item AS third", f"explode({around}) AS stretch")
+    thirds = thirds.withColumn("band", bands("third.net", tolerance.cents))
+
+    names = ("payment", "posting", "third")
+    ids, stretches = ([F.col(f"{name}.{field}") for name in names] for field in ("pile", "stretch"))
+    members = (
+        F.struct(
+            pile.alias("pile"),
+            sum((pile == other).cast("int") for other in ids).alias("uses"),
+            (F.least(*stretches) + F.greatest(*stretches) - 2 * stretch).alias("edge"),
+        )
+        for pile, stretch in zip(ids, stretches)
+    )
+    return (
+        pairs.join(thirds, [*keys, "band"])
+        .where("third.pile >= IF(third.is_payment, payment.pile, posting.pile)")
+        .withColumn("difference", F.expr("abs(payment.net + posting.net + third.net)"))
+        .where((F.col("difference") <= tolerance.cents) & within_reach(*names))
+        .withColumns({"triple": F.md5(F.concat(*ids)), "members": F.array_distinct(F.array(*members))})
+        .select("triple", "difference", "members")
+    )
+
+
+def _possible_triples(triples: DataFrame, ranked: DataFrame, tolerance: Tolerance) -> DataFrame:
+    """Exactly the triples whose piles still hold a trio, with the number of trios ``wanted`` at most.
+
+    Any items of one period pass the date window. Across two, the last of one and the first of the next decide.
+    """
+    ends = (
+        ranked.withColumn("uses", F.explode(F.lit([1, 2])))
+        .where("uses IN (place, place_from_end)")
+        .groupBy("pile", "uses")
+        .agg(
+            F.expr("max(place + place_from_end - 1) AS held"),
+            F.expr("max(IF(place = uses, micros, NULL)) AS earliest"),
+            F.expr("max(IF(place_from_end = uses, micros, NULL)) AS latest"),
+        )
+    )
+    members = triples.selectExpr("triple", "difference", "inline(members)").drop("held")
+    return (
+        attach(members, ends, ["pile", "uses"], "inner")
+        .groupBy("triple", "difference")
+        .agg(
+            F.expr("collect_list(struct(pile, uses, edge, held)) AS members"),
+            F.expr("IF(sum(uses) = 3, min(held DIV uses), 0) AS wanted"),
+            F.expr("min(latest) AS starts"),
+            F.expr("max(earliest) AS ends"),
+        )
+        .where((F.col("wanted") > 0) & _within_window(F.expr("ends - starts"), tolerance))
+    )
+
+
+def _granted_seats(triples: DataFrame, step: int) -> DataFrame:
+    """Three rows for each trio that closer triples leave room for, each with the time that it ``aims`` at.
+
+    Trios across two periods aim at the facing ends of their piles. Even steps line them up there by time, which
+    fits the most into the date window. Odd steps put the closest outermost, where it is sure to fit.
+    """
+    # Spans are compared ever more coarsely, or a chain of slightly closer rivals would clear one trio a step.
+    span = f"shiftright(greatest(ends - starts, 0), {min(4 * step, 63)}) AS span"
+    claims = triples.selectExpr("triple", "difference", span, "wanted", "starts", "ends", "inline(members)")
+    by_closeness = OrderedScan(claims, ["pile"], ["difference", "span", "triple"])
+    granted = (
+        by_closeness.running(claims, claimed=Running("sum", F.expr("wanted * uses")))
+        .withColumn("ahead", F.expr("claimed - wanted * uses"))
+        .where("ahead + uses <= held")
+        .groupBy("triple", "starts", "ends")
+        .agg(
+            F.expr("collect_list(struct(pile, uses, edge, held, ahead)) AS members"),
+            F.expr("IF(sum(uses) = 3, min(least(wanted, (held - ahead) DIV uses)), NULL) AS granted"),
+        )
+    )
+    at_edge = f"edge * ({_BEYOND_TIME} - ahead - trio)" if step % 2 else "IF(edge < 0, starts, ends)"
+    aims = f"IF(edge = 0, (starts + ends) DIV 2, {at_edge}) AS aims"
+    return (
+        granted.selectExpr("*", "inline(members)")
+        .withColumn("trio", F.expr("explode(sequence(1, granted))"))
+        .selectExpr("pile", "held", "triple", "trio", aims, "explode(sequence(1, uses)) AS seat")
+    )
+
+
+def _seated_trios(seats: DataFrame, ranked: DataFrame, tolerance: Tolerance) -> DataFrame:
+    """Give each seat an item of its own, and keep the trios that pass the date window.
+
+    A seat takes the item nearest to its aim, shifted as far as the seats before and behind it need room.
+    """
+    nearest_from = ranked.selectExpr("pile", "(previous + micros) DIV 2 AS aims", "place")
+    marks = seats.unionByName(nearest_from, allowMissingColumns=True)
+    by_aim, is_seat = OrderedScan(marks, ["pile"], ["aims", "triple", "trio", "seat"]), F.expr("int(seat IS NOT NULL)")
+    lined_up = by_aim.running(
+        marks,
+        nearest=Running("max", "place"),
+        seats_so_far=Running("sum", is_seat),
+        seats_to_come=Running("sum", is_seat, backwards=True),
+    ).where("seat IS NOT NULL")
     return (
-        pairs.join(thirds, [*keys, "stretch", "band"])
-        .where("third.item > IF(third.is_payment, payment.item, posting.item)")
-        .where((difference <= tolerance.cents) & (day_gap(F.least(*times), F.greatest(*times)) <= tolerance.days))
-        .select(trio.alias("trio"), F.explode(trio.members).alias("item"))
-        .groupBy("item")
-        .agg(F.min("trio").members.alias("members"))
-        .groupBy("members")
-        .count()
-        .where("count = 3")
+        by_aim.running(lined_up, skipped=Running("max", F.expr("nearest - seats_so_far")))
+        .withColumn("place", F.expr("least(seats_so_far + skipped, held + 1 - seats_to_come)"))
+        .join(ranked, ["pile", "place"])
+        .groupBy("triple", "trio")
+        .agg(F.expr("sort_array(collect_list(item)) AS members"), F.expr("max(micros) - min(micros) AS span"))
+        .where(_within_window(F.col("span"), tolerance))
         .select(_digest("members").alias("set_key"), F.explode("members").alias("item"))
     )
 
 
+def _within_window(span_micros: Column, tolerance: Tolerance) -> Column:
+    return span_micros < reach(tolerance.days) * MICROS_PER_DAY
+
+
 def _balanced_runs(items: DataFrame, tolerance: Tolerance) -> DataFrame:
     """A run ends where the user's running sum comes back to a level that it had before.
 
