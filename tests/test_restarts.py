@@ -112,13 +112,32 @@ def test_a_small_increment_leaves_other_open_items_alone_and_keeps_the_callers_c
     assert_same_table(store.pairs().toArrow(), reconcile(payments, postings).pairs.toArrow())
 
 
-def test_a_lookup_opens_only_files_that_can_hold_its_keys(spark, tmp_path):
+@pytest.mark.parametrize("key, version", [(5, 2), (305, 3)])
+def test_a_lookup_opens_only_files_that_can_hold_its_keys(spark, tmp_path, key, version):
     table = UpsertTable(spark, str(tmp_path), ["id"], fold_every=2, cluster="id DIV 10")
-    for version in range(4):
-        table.merge_batch(version, spark.range(100 * version, 100 * version + 100))
-    for key, version in ((5, 2), (305, 3)):
-        found = table.lookup(spark.range(key, key + 1))
-        assert bag(found) == {(key,): 1} and [int(Path(file).parent.name) for file in found.inputFiles()] == [version]
+    for number in range(4):
+        table.merge_batch(number, spark.range(100 * number, 100 * number + 100))
+    own = tmp_path.glob(f"*/{version:010d}/*/*.parquet")
+    (holding,) = (file for file in own if key in pq.read_table(file)["id"].to_pylist())
+    # The damage is made up for the test: opening any other file now fails.
+    for file in set(tmp_path.rglob("*.parquet")) - {holding}:
+        file.write_bytes(b"damaged")
+    assert bag(table.lookup(spark.range(key, key + 1))) == {(key,): 1}
+
+
+def test_a_lookup_needs_no_index_and_reads_its_keys_only_when_it_is_run(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), ["id"], cluster="id DIV 10")
+    table.merge_batch(0, spark.range(1000))
+    assert {folder.name for folder in tmp_path.iterdir()} == {"changes", "log"}
+    assert table.lookup(spark.range(1).where("assert_true(id < 0) IS NULL")).columns == ["id"]
+
+
+def test_a_lookup_finds_the_rows_of_versions_with_other_buckets_or_none(spark, tmp_path):
+    layouts = [{}, {"cluster": "id DIV 10", "buckets": 3}, {"cluster": "id DIV 10"}]
+    for version, layout in enumerate(layouts):
+        table = UpsertTable(spark, str(tmp_path), ["id"], **layout)
+        table.merge_batch(version, spark.range(100 * version, 300).selectExpr("id", f"{version} AS version"))
+    assert bag(table.lookup(spark.range(5, 300, 100))) == {(5, 0): 1, (105, 1): 1, (205, 2): 1}
 
 
 @runs(changes.reconcile_incrementally, "odd")

@@ -72,9 +72,9 @@ def output_folder(spark: SparkSession, output_dir: str | None, label: str) -> st
     return output_dir.rstrip("/") if output_dir else scratch_folder(spark, label)
 
 
-def replace_table(rows: DataFrame, path: str) -> DataFrame:
+def replace_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Overwrite the Parquet table at ``path`` and return its stored rows."""
-    rows.write.parquet(path, mode="overwrite")
+    rows.write.parquet(path, mode="overwrite", partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

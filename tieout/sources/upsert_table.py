@@ -5,14 +5,16 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructType
 
 from tieout.operators.skew import attach
 from tieout.sources.run_log import Facts, RunLog
 from tieout.sources.storage import replace_table
 
+_BUCKET = "cluster_bucket"
+
 
 class UpsertTable:
     """A table kept as numbered folders, where a version replaces all earlier rows of the keys that it holds.
@@ -22,8 +24,9 @@ class UpsertTable:
     reading cheap; the folders before that one are no longer read. There is one writer at a time.
     A row that meets the SQL condition ``deleted`` removes its key.
 
-    ``cluster`` is a SQL expression of the key. Rows are then laid out by it, and each version lists the
-    clusters in each of its files, so that a lookup opens only the files that can hold its keys.
+    ``cluster`` is a SQL expression of the key. Each version is then partitioned by its hash into at most
+    ``buckets`` folders, and Spark prunes those that cannot hold a lookup's keys. A version keeps the number
+    of buckets that it was written with, so that number can be raised as the table grows.
     """
 
     def __init__(
@@ -34,6 +37,7 @@ class UpsertTable:
         deleted: str = "false",
         fold_every: int = 24,
         cluster: str | None = None,
+        buckets: int = 32,
     ) -> None:
         self.spark = spark
         self.path = path
@@ -41,6 +45,7 @@ class UpsertTable:
         self.deleted = deleted
         self.fold_every = fold_every
         self.cluster = cluster
+        self.buckets = buckets if cluster else None
         self._log = RunLog(spark, f"{path}/log")
 
     def next_version(self) -> int:
@@ -56,7 +61,7 @@ class UpsertTable:
             if fold:
                 self._write(self._newest([*self._layers(), stored]), "folded", version)
             base = live[0] if live and not fold else version
-            return {"base": base, "folded": fold, "schema": changes.schema.jsonValue()}
+            return {"base": base, "folded": fold, "schema": changes.schema.jsonValue(), "buckets": self.buckets}
 
         self._log.once(_name(version), write)
 
@@ -82,13 +87,11 @@ class UpsertTable:
     def _write(self, rows: DataFrame, kind: str, version: int) -> DataFrame:
         if not self.cluster:
             return replace_table(rows, self._folder(kind, version))
-        # Ranges keep old clusters apart from recent ones, which matters only once all history shares a version.
-        rows = rows.withColumn("_cluster", F.expr(self.cluster))
-        laid_out = rows.repartitionByRange("_cluster") if kind == "folded" else rows.hint("rebalance", "_cluster")
-        stored = replace_table(laid_out.drop("_cluster"), self._folder(kind, version))
-        listing = stored.selectExpr(f"xxhash64({self.cluster}) AS cluster", "_metadata.file_name AS file").distinct()
-        replace_table(listing.withColumn("version", F.lit(version)), self._folder(f"{kind}_files", version))
-        return stored
+        laid_out = rows.withColumn(_BUCKET, self._bucket(self.buckets)).hint("rebalance", _BUCKET)
+        return replace_table(laid_out, self._folder(kind, version), _BUCKET).drop(_BUCKET)
+
+    def _bucket(self, buckets: int) -> Column:
+        return F.expr(f"pmod(xxhash64({self.cluster}), {buckets})")
 
     def _layers(self, as_of: int | None = None, keys: DataFrame | None = None) -> list[DataFrame]:
         """The live versions, oldest first. Given keys, files that cannot hold any are left out."""
@@ -98,17 +101,19 @@ class UpsertTable:
         kinds = dict.fromkeys(live, "changes")
         if self._log.facts(_name(live[0]))["folded"]:
             kinds[live[0]] = "folded"
-        if keys is None or not self.cluster:
-            return [self._stored(kind, version) for version, kind in kinds.items()]
-        folders = (self._folder(f"{kind}_files", version) for version, kind in kinds.items())
-        listings = self.spark.read.schema("cluster bigint, file string, version int").parquet(*folders)
-        holding = listings.join(keys.selectExpr(f"xxhash64({self.cluster}) AS cluster"), "cluster", "left_semi")
-        files = dict(holding.groupBy("version").agg(F.collect_set("file")).collect())
-        return [self._stored(kind, version, files.get(version, [])) for version, kind in kinds.items()]
-
-    def _stored(self, kind: str, version: int, files: Sequence[str] = ("",)) -> DataFrame:
-        schema = StructType.fromJson(self._log.facts(_name(version))["schema"])
-        return self.spark.read.schema(schema).parquet(*(f"{self._folder(kind, version)}/{name}" for name in files))
+        return [self._stored(kind, version, keys) for version, kind in kinds.items()]
+
+    def _stored(self, kind: str, version: int, keys: DataFrame | None = None) -> DataFrame:
+        facts, folder = self._log.facts(_name(version)), self._folder(kind, version)
+        schema = StructType.fromJson(facts["schema"])
+        if not facts.get("buckets"):
+            return self.spark.read.schema(schema).parquet(folder)
+        rows = self.spark.read.schema(schema.add(_BUCKET, LongType())).parquet(folder)
+        if keys is not None and self.cluster:
+            # A scalar subquery always prunes partitions. A join would only if the keys were broadcast.
+            wanted = keys.agg(F.collect_set(self._bucket(facts["buckets"]))).scalar()
+            rows = rows.where(F.array_contains(wanted, F.col(_BUCKET)))
+        return rows.drop(_BUCKET)
 
     def _newest(self, layers: list[DataFrame]) -> DataFrame:
         """Only the keys of the later layers are aggregated, so small changes to a large base stay cheap."""
