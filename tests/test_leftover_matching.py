@@ -11,6 +11,7 @@ import pytest
 from tests.brute_force import components, greedy_pairs, largest_matching_size
 from tests.support import at, bag, frame, runs
 from tieout import Tolerance
+from tieout.operators import subset_sums
 from tieout.operators.closest_first import closest_first
 from tieout.operators.clusters import connected_components
 from tieout.operators.maximum_matching import compose_clamps
@@ -293,3 +294,24 @@ def test_trios_balance_and_none_is_left_among_the_other_items(recurring_outcomes
             trios[row.set_id if row.outcome == "trio" else None].append(row)
         assert len(rows) == 40 and not any(map(balances, combinations(trios.pop(None), 3)))
         assert all(len(members) == 3 and balances(members) for members in trios.values())
+
+
+def test_a_busy_users_triples_are_not_all_stored_and_still_no_trio_is_left(spark, monkeypatch):
+    def counting_stage(rows, label):
+        staged = stage(rows, label)
+        if "members" in rows.columns:
+            stored.append(staged.count())
+        return staged
+
+    session, stored = spark.newSession(), []
+    session.conf.set(GROUP_ROWS, "40")
+    monkeypatch.setattr(subset_sums, "stage", counting_stage)
+    rows = [item(f"T{n}", cents=1000 + n, merchant=str(n)) for n in range(1, 45)]
+    rows += [item(f"X{n}", cents=2045 + n % 2) for n in range(100, 120)]
+    found = match_subset_sums(frame(session, rows, f"{ITEM}, merchant string, entry_id string"), Tolerance()).collect()
+    trios = defaultdict(list)
+    for row in found:
+        trios[row.set_id if row.outcome == "trio" else None].append(row)
+    assert len(found) == len(rows) and not any(map(balances, combinations(trios.pop(None), 3)))
+    assert all(len(members) == 3 and balances(members) for members in trios.values())
+    assert max(stored) < 2 * len(rows)

@@ -1,6 +1,6 @@
-"""The one matching step that is sequential by nature, as it runs inside a task.
+"""The matching steps that run inside a task: one is sequential by nature, the other tries too many sums to shuffle.
 
-Spark partitions, bounds and sorts its input. This module imports nothing from the library, and it
+Spark partitions, bounds and sorts their input. This module imports nothing from the library, and it
 travels with the task, so executors do not need the package installed.
 """
 
@@ -12,6 +12,7 @@ from collections import deque
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import groupby, islice
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -22,6 +23,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _BATCH_ROWS = 10_000
 
+# The place of an amount in a search for triples: alone on its side, or either, the first or the second of the other.
+LONE, EITHER, FIRST, SECOND = range(4)
+
 
 def map_sorted_groups(
     rows: DataFrame,
@@ -29,12 +33,15 @@ def map_sorted_groups(
     values: Sequence[str],
     solve: Callable[[Iterator[tuple]], Iterable[tuple]],
     output: str,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Stream each group's ``values``, in their own order, through ``solve``; return the keys and ``output``.
 
     Unlike ``applyInPandas``, this has no cost per group, which matters when most groups have two rows.
+    ``tasks`` fixes the number of partitions, for few rows that make much work.
     """
-    ordered = rows.select(*keys, *values).repartition(*keys).sortWithinPartitions(*keys, *values)
+    spread = [tasks, *keys] if tasks else keys
+    ordered = rows.select(*keys, *values).repartition(*spread).sortWithinPartitions(*keys, *values)
     width = len(keys)
     schema = StructType([*ordered.schema.toNullable().fields[:width], *StructType.fromDDL(output).fields])
     arrow_schema = to_arrow_schema(schema)
@@ -107,3 +114,57 @@ def pair_closest(rows: Iterable[tuple], reach: int) -> Iterator[tuple]:
                 yield tuple(sides[side].items[places[side]].popleft()[0] for side in (True, False))
             else:
                 chain.append(choice)
+
+
+class _Amounts:
+    """Rows of ``(net, name, period, earliest, latest)`` in order of ``net``, as arrays. Names are hex digests."""
+
+    def __init__(self, rows: Sequence[Sequence]) -> None:
+        nets, self.names, self.periods, earliest, latest = zip(*rows)
+        self.nets, self.earliest, self.latest = map(np.array, (nets, earliest, latest))
+        self.lots = np.array([int(name[:7], 16) for name in self.names])
+
+    def sums_near(self, other: _Amounts, total: int, margin: int) -> tuple[np.ndarray, np.ndarray]:
+        """The places here and in ``other`` of all pairs whose sum is within ``margin`` of the total, each once."""
+        lacking = total - self.nets
+        starts = np.searchsorted(other.nets, lacking - margin)
+        if other is self:
+            starts = np.maximum(starts, np.arange(len(starts)))
+        counts = np.maximum(np.searchsorted(other.nets, lacking + margin, "right") - starts, 0)
+        own = np.repeat(np.arange(len(counts)), counts)
+        return own, np.arange(len(own)) + (starts + counts - np.cumsum(counts))[own]
+
+
+def closest_triples(rows: Iterable[tuple], margin: int, reach: int, day: int, keep: int) -> Iterator[tuple]:
+    """Balance each lone amount of sorted ``(place, net, name, period, earliest, latest)`` rows with two others.
+
+    Yields the three names, the two others' periods, the difference, and whether the lone amount has more than
+    ``keep`` such pairs. It then gets only the closest by difference and whole days. Ties are drawn by lot, so that
+    rivals do not all choose alike. An amount paired with itself may not occur twice, so it takes up no room.
+    """
+    places: list[list] = [[], [], [], []]
+    for place, *amount in rows:
+        places[place].append(amount)
+    if places[EITHER]:
+        first = second = _Amounts(places[EITHER])
+    elif places[FIRST] and places[SECOND]:
+        first, second = _Amounts(places[FIRST]), _Amounts(places[SECOND])
+    else:
+        return
+    for net, name, _, earliest, latest in places[LONE]:
+        for within in (0, margin):
+            a, b = first.sums_near(second, -net, within)
+            ends = np.maximum(np.maximum(first.earliest[a], second.earliest[b]), earliest)
+            span = ends - np.minimum(np.minimum(first.latest[a], second.latest[b]), latest)
+            doubled = (a == b) & (first is second)
+            chosen = np.flatnonzero((span < reach) & ~doubled)
+            if has_more := len(chosen) > keep:
+                break
+        difference = np.abs(net + first.nets[a] + second.nets[b])
+        if has_more:
+            lots = ((first.lots[a] + second.lots[b]) ^ int(name[:7], 16)) * 2_654_435_761 % 2**32
+            order = np.lexsort((lots[chosen], np.maximum(span[chosen], 0) // day, difference[chosen]))
+            chosen = chosen[order[:keep]]
+        for at in (*chosen, *np.flatnonzero((span < reach) & doubled)):
+            names, periods = (first.names[a[at]], second.names[b[at]]), (first.periods[a[at]], second.periods[b[at]])
+            yield name, *names, *periods, int(difference[at]), has_more

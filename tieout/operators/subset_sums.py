@@ -13,7 +13,7 @@ Among many items nearly any sum can be made by accident, so each set comes with
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
@@ -23,10 +23,12 @@ from tieout.feeds import Tolerance
 from tieout.functions.ids import id_number
 from tieout.functions.money import bands
 from tieout.functions.times import MICROS_PER_DAY, date_of, day_gap, epoch_micros, period_of, reach
+from tieout.operators import solvers
 from tieout.operators.closest_first import closest_first
-from tieout.operators.heuristic import BLOCK, matchable, pair_sides
+from tieout.operators.heuristic import BLOCK, matchable
 from tieout.operators.running import OrderedScan, Running
-from tieout.operators.skew import attach
+from tieout.operators.skew import attach, with_group_totals
+from tieout.session import GROUP_ROWS, limit, preferring, shuffle_partitions
 from tieout.sources.storage import discard, scratch_scope, stage
 
 _OWNER = ("user_id", "currency")
@@ -38,6 +40,14 @@ _TRIES = "CASE outcome WHEN 'number' THEN 1 WHEN 'trio' THEN nearby * nearby / 2
 # In microseconds, further from 1970 than any time.
 _BEYOND_TIME = 2**62
 
+# In cents, an unlimited tolerance that can still be added to an amount.
+_BEYOND_AMOUNTS = 2**61
+
+# How many of a pile's triples one search lists. Later searches find the others, if their items are still open.
+_SHORTLIST = 4
+
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def match_subset_sums(items: DataFrame, tolerance: Tolerance) -> DataFrame:
     """Each distinct matchable residual with its ``outcome``, a rule or ``open``, and its set if it has one.
@@ -114,10 +124,29 @@ def _balanced_trios(items: DataFrame, tolerance: Tolerance) -> DataFrame:
 
     The equal amounts of one user, side and period are a *pile*, and three piles that balance are a *triple*.
     Sums are tried on piles, so the work grows with the distinct amounts and only in proportion to how often
-    they recur. Each step shares the piles out among their triples; at least every second step clears a trio.
+    they recur. A busy user's triples grow with the cube of those amounts, so they are never all listed: a search
+    shortlists each pile's closest, those are cleared, and a user who had more is searched again.
     """
     items = items.withColumns({"pile": _digest(*BLOCK, "is_payment", "stretch"), "micros": epoch_micros("event_at")})
-    triples, free = _balanced_piles(items, tolerance), items.select("pile", "micros", "item")
+    items, cleared = items.select(*_OWNER, "is_payment", "net", "stretch", "pile", "micros", "item"), []
+    while True:
+        with scratch_scope(items.sparkSession) as outside, preferring(items.sparkSession, _FREE_SHUFFLES):
+            triples = stage(_balanced_piles(items, tolerance), "shortlists")
+            trios = _cleared_trios(triples, items.selectExpr("unhex(pile) AS pile", "micros", "item"), tolerance)
+            cleared.append(outside.run(stage, trios, "trios"))
+            unfinished = triples.where("has_more").select(*_OWNER)
+            if unfinished.isEmpty():
+                break
+            left = attach(items, unfinished.distinct(), _OWNER, "left_semi").join(cleared[-1], "item", "left_anti")
+            left = outside.run(stage, left, "unfinished")
+        discard(items)
+        items = left
+    discard(items)
+    return reduce(DataFrame.union, cleared)
+
+
+def _cleared_trios(triples: DataFrame, free: DataFrame, tolerance: Tolerance) -> DataFrame:
+    """Share the piles out among the triples until none holds a trio. At least every second step clears one."""
     in_time = OrderedScan(free, ["pile"], ["micros", "item"])
     cleared, spent = [free.selectExpr("item AS set_key", "item").limit(0)], []
     for step in count():
@@ -133,7 +162,7 @@ def _balanced_trios(items: DataFrame, tolerance: Tolerance) -> DataFrame:
         spent = [ranked, triples]
         if triples.isEmpty():
             break
-        with scratch_scope(items.sparkSession) as outside:
+        with scratch_scope(free.sparkSession) as outside:
             seats = stage(_granted_seats(triples, step), "seats")
             cleared.append(outside.run(stage, _seated_trios(seats, ranked, tolerance), "trios"))
         claimed = triples.selectExpr("explode(members.pile) AS pile").distinct()
@@ -144,44 +173,62 @@ def _balanced_trios(items: DataFrame, tolerance: Tolerance) -> DataFrame:
 
 
 def _balanced_piles(items: DataFrame, tolerance: Tolerance) -> DataFrame:
-    """Every triple, with its distinct piles as ``members``.
+    """The shortlisted triples, with their distinct piles as ``members``, and whether the lone pile ``has_more``.
 
     A member gives ``uses`` items to a trio. Its ``edge`` is 1 if the triple reaches into the next period,
     -1 if into the one before, and otherwise 0.
     """
-    details = ["is_payment", "pile", "net", "stretch"]
-    piles = items.groupBy(*_OWNER, *details).agg(F.min("micros").alias("earliest"), F.max("micros").alias("latest"))
-    item = F.struct(*details, "earliest", "latest").alias("item")
-    piles = stage(piles.select(*_OWNER, "is_payment", item), "piles")
-    keys, around = [*_OWNER, "stretch"], "sequence(item.stretch - 1, item.stretch + 1)"
-
-    def within_reach(*names: str) -> Column:
-        span = F.greatest(*(f"{name}.earliest" for name in names)) - F.least(*(f"{name}.latest" for name in names))
-        return _within_window(span, tolerance)
-
-    sides = piles.withColumn("stretch", F.expr(f"explode(IF(is_payment, array(item.stretch), {around}))"))
-    lacking = bands(F.expr("-payment.net - posting.net"), tolerance.cents, reaching=False).alias("band")
-    pairs = pair_sides(sides, keys).where(within_reach("payment", "posting")).select("*", lacking)
-    thirds = piles.selectExpr(*_OWNER, "item AS third", f"explode({around}) AS stretch")
-    thirds = thirds.withColumn("band", bands("third.net", tolerance.cents))
-
-    names = ("payment", "posting", "third")
-    ids, stretches = ([F.col(f"{name}.{field}") for name in names] for field in ("pile", "stretch"))
+    piles = items.groupBy(*_OWNER, "is_payment", "pile", "net", F.col("stretch").alias("own_stretch"))
+    piles = piles.agg(F.min("micros").alias("earliest"), F.max("micros").alias("latest"))
+    limits = {"margin": int(min(tolerance.cents, _BEYOND_AMOUNTS)), "reach": reach(tolerance.days) * MICROS_PER_DAY}
+    found = solvers.map_sorted_groups(
+        _search_cells(stage(piles, "piles")),
+        [*_OWNER, "lone_payment", "stretch", "share", "first_part", "second_part"],
+        ["place", "net", "pile", "own_stretch", "earliest", "latest"],
+        partial(solvers.closest_triples, **limits, day=MICROS_PER_DAY, keep=_SHORTLIST),
+        "lone string, a string, b string, a_stretch bigint, b_stretch bigint, difference bigint, has_more boolean",
+        tasks=shuffle_partitions(items.sparkSession),
+    )
+    ids, stretches = [*map(F.col, ("lone", "a", "b"))], [*map(F.col, ("stretch", "a_stretch", "b_stretch"))]
     members = (
         F.struct(
-            pile.alias("pile"),
+            F.unhex(pile).alias("pile"),
             sum((pile == other).cast("int") for other in ids).alias("uses"),
             (F.least(*stretches) + F.greatest(*stretches) - 2 * stretch).alias("edge"),
         )
         for pile, stretch in zip(ids, stretches)
     )
+    triple = F.expr("unhex(md5(IF(lone_payment, lone || least(a, b), least(a, b) || lone) || greatest(a, b)))")
+    found = found.withColumns({"triple": triple, "members": F.array_distinct(F.array(*members))})
+    return found.select(*_OWNER, "has_more", "triple", "difference", "members")
+
+
+def _search_cells(piles: DataFrame) -> DataFrame:
+    """Deal piles into cells of bounded size, so that each meets any two of the other side nearby exactly once.
+
+    A period's lone piles are cut into shares and their partners into parts. A cell is a share and two parts.
+    """
+    part_rows = limit(piles.sparkSession, GROUP_ROWS)
+    share_rows = max(part_rows // 40, _SHORTLIST)
+    visits = "stack(4, true, 0, false, -1, false, 0, false, 1) AS (is_lone, away)"
+    placed = piles.selectExpr("*", visits).withColumns(
+        {"lone_payment": F.expr("is_payment = is_lone"), "stretch": F.expr("own_stretch + away")}
+    )
+    sizes = {"lones": F.expr("count_if(is_lone)"), "partners": F.expr("count_if(NOT is_lone)")}
+    sized = with_group_totals(placed, [*_OWNER, "lone_payment", "stretch"], sizes).where(F.least(*sizes) > 0)
+
+    def own_or_all(has_own: str, rows: str, size: int) -> Column:
+        pieces = f"ceil({rows} / {size})"
+        return F.expr(f"explode(IF({has_own}, array(pmod(xxhash64(pile), {pieces})), sequence(0, {pieces} - 1)))")
+
+    place = f"""CASE WHEN is_lone THEN {solvers.LONE} WHEN part = other_part THEN {solvers.EITHER}
+                     WHEN part < other_part THEN {solvers.FIRST} ELSE {solvers.SECOND} END AS place"""
     return (
-        pairs.join(thirds, [*keys, "band"])
-        .where("third.pile >= IF(third.is_payment, payment.pile, posting.pile)")
-        .withColumn("difference", F.expr("abs(payment.net + posting.net + third.net)"))
-        .where((F.col("difference") <= tolerance.cents) & within_reach(*names))
-        .withColumns({"triple": F.md5(F.concat(*ids)), "members": F.array_distinct(F.array(*members))})
-        .select("triple", "difference", "members")
+        sized.withColumn("share", own_or_all("is_lone", "lones", share_rows))
+        .withColumn("part", own_or_all("NOT is_lone", "partners", part_rows))
+        .withColumn("other_part", own_or_all("false", "partners", part_rows))
+        .where("NOT is_lone OR part <= other_part")
+        .selectExpr("*", place, "least(part, other_part) AS first_part", "greatest(part, other_part) AS second_part")
     )
 
 
