@@ -17,8 +17,22 @@ def sink_summary_json(summary: DataFrame, path: str) -> None:
     summary.repartition(1).write.json(path, mode="overwrite")
 
 
-def scan_summary_json(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """One row for each summary file: its ``path`` and the columns of :func:`parse_summaries`."""
+def sink_summary_archive(documents: DataFrame, path: str) -> None:
+    """Replace the folder at ``path`` with an archive of documents, each a ``path`` and its ``summary_json``.
+
+    A file for each run costs far more to create, list and open than to parse. An archive holds many documents
+    in each JSON Lines file, as strings, so that a broken one stays as it is and cannot spoil its neighbours.
+    """
+    documents.selectExpr("string(path) AS path", "summary_json").write.json(path, mode="overwrite")
+
+
+def scan_summary_json(spark: SparkSession, paths: str | list[str], archived: bool = False) -> DataFrame:
+    """One row for each summary: its ``path`` and the columns of :func:`parse_summaries`.
+
+    Each file is one summary or, with ``archived``, a part of what :func:`sink_summary_archive` wrote.
+    """
+    if archived:
+        return parse_summaries(spark.read.json(paths, "path string, summary_json string", recursiveFileLookup=True))
     files = spark.read.text(paths, wholetext=True, recursiveFileLookup=True)
     return parse_summaries(files.selectExpr("_metadata.file_path AS path", "value AS summary_json"))
 
