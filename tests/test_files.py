@@ -15,7 +15,7 @@ from tieout.functions.parsing import parse_amount, parse_formatted_time, parse_i
 from tieout.operators.normalize import normalize_amount, normalize_dates
 from tieout.plans import files, steps
 from tieout.session import preferring
-from tieout.sources.csv_files import read_csv, read_lines, scan_feed_csv, write_csv
+from tieout.sources.csv_files import read_csv, read_lines, scan_feed_csv, sink_result_csv, write_csv
 from tieout.sources.deliveries import Delivery
 from tieout.sources.summaries import report_rows, scan_summary_json
 
@@ -54,6 +54,13 @@ def test_csv_round_trip_is_exact_and_replaces_older_files(spark, tmp_path):
     assert bag(read_csv(spark, str(tmp_path / "out"), written.schema)) == bag(written)
 
 
+def test_a_large_result_is_written_in_files_of_bounded_size(spark, tmp_path):
+    stored = sink_result_csv({"matched": spark.range(250_000, numPartitions=1)}, str(tmp_path))["matched"]
+    records = [len(file.read_text().splitlines()) - 1 for file in tmp_path.glob("matched/*.csv")]
+    assert sorted(records) == [50_000, 100_000, 100_000]
+    assert sorted(stored.toArrow()["id"].to_pylist()) == list(range(250_000))
+
+
 def test_a_plain_feed_keeps_text_and_extra_columns(spark, tmp_path):
     (tmp_path / "feed.csv").write_text("txn_id,amount,Created_On,mandate_id,note\n007,1.50,17.04.2026,abc,NA\n")
     rows = scan_feed_csv(spark, str(tmp_path))
