@@ -7,13 +7,15 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from tests.odd_rows import odd_tables
 from tests.support import assert_same_table, at, bag, feeds, frame, payment, posting, runs, write_data_folder
 from tieout import reconcile
 from tieout.functions.columns import named
 from tieout.models import break_patterns, pair_matching, payment_forecasts
-from tieout.models.training import HOLDOUT_START, with_chance
+from tieout.models.training import HOLDOUT_START, fit_classifier, fit_regressor, with_chance, with_prediction
 from tieout.plans.steps import tagged_payments
 
 SHARES = ["unposted_rate", "rekeyed_rate", "late_rate", "drift_rate"]
@@ -170,3 +172,12 @@ def test_a_break_that_is_usual_elsewhere_stands_out_at_its_own_merchant(spark):
     postings.append(posting("ODD", **merchants["Short"]))
     ranked = break_patterns.rank_by_surprise(reconcile(*feeds(spark, payments, postings)).weighted_exceptions)
     assert ranked.orderBy("unusual_rank").first().item_id == "ODD"
+
+
+def test_models_score_in_a_session_that_has_observed_metrics(spark, tmp_path):
+    rows = spark.newSession().range(40).selectExpr("string(id % 2) AS kind", "id % 2 = 1 AS odd", "id % 2 AS rest")
+    rows.observe(Observation(), F.count("*")).collect()
+    classifier = fit_classifier(rows, ["kind"], "odd", str(tmp_path / "classifier"), 64)
+    regressor = fit_regressor(rows, ["kind"], "rest", str(tmp_path / "regressor"), 64, prior_rows=1)
+    for scored in (with_chance(rows, classifier, "score"), with_prediction(rows, regressor, "score")):
+        assert bag(scored.selectExpr("odd", "score > 0.5")) == {(True, True): 20, (False, False): 20}

@@ -73,4 +73,6 @@ def _fit(learner: Predictor, cases: DataFrame, features: Sequence[str], path: st
     learner.setParams(weightCol="count", maxIter=_MAX_ITERATIONS, tol=1e-5, standardization=False)
     model = Pipeline(stages=[hasher, learner]).fit(cases)
     model.write().overwrite().save(path)
-    return model
+    # A fresh model's training summary holds the session, which cannot be sent to tasks once it has observed
+    # metrics. The saved model has no summary.
+    return PipelineModel.load(path)
