@@ -18,7 +18,7 @@ STATE_ROWS = "spark.tieout.stateRows"
 _LIMIT_DEFAULTS = {
     GROUP_ROWS: 20_000,  # a key with more rows is spread over several tasks
     SOLVER_ROWS: 500_000,  # the largest matching problem that one task solves in memory
-    STATE_ROWS: 1_000_000,  # the most rows of bounded streaming state that one partition keeps in memory
+    STATE_ROWS: 1_000_000,  # the most rows of stream state in one partition's memory; longer histories join in bulk
 }
 
 _SESSION_DEFAULTS = {

@@ -19,8 +19,10 @@ from tieout.streaming import operators
 from tieout.streaming.operators import HotIds
 from tieout.streaming.replay import Replay
 from tieout.streaming.sinks import (
+    Arrivals,
     StreamOptions,
     append_to,
+    append_with_held_rows,
     append_with_late_rows,
     ingest_lines,
     read_appended,
@@ -75,7 +77,14 @@ def stream_id_match(
     replay = Replay(read_narrow_feeds(spark, data_dir, "entry_id", "received_at"), folder, deliveries)
     hot, options = _hot_ids(replay), _for_bounded_state(replay, _AT_ONCE)
 
+    def new_pairs(batch: Arrivals) -> DataFrame:
+        (payments, postings), (held_payments, held_postings) = batch.new, batch.held
+        meetings = (payments, postings.union(held_postings)), (held_payments, postings)
+        return DataFrame.union(*(operators.pairs_by_id(*sides, tolerance, within_hours, hot) for sides in meetings))
+
     def start(*feeds: DataFrame) -> StreamingQuery:
+        if replay.joins_in_bulk:
+            return append_with_held_rows(new_pairs, feeds, folder, within_hours, disorder, options)
         pairs = operators.pairs_by_id(*feeds, tolerance, within_hours, hot, disorder)
         return append_with_late_rows(pairs, feeds, folder, options)
 

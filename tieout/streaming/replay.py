@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tieout.functions.times import MICROS_PER_HOUR, epoch_micros
 from tieout.session import STATE_ROWS, limit, preferring, shuffle_partitions
 from tieout.sources.run_log import Facts, RunLog
-from tieout.sources.storage import list_names, move, run_together
+from tieout.sources.storage import exists, list_names, move, run_together
 
 _EMPTY_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 
@@ -38,6 +38,16 @@ class Replay:
         """Whether the history has too many rows to promise that a window of it fits in memory."""
         return self._history["rows"] > limit(self.spark, STATE_ROWS) * shuffle_partitions(self.spark)
 
+    @property
+    def joins_in_bulk(self) -> bool:
+        """Whether a join had better hold its rows in tables than in a state store. A checkpoint keeps its choice."""
+
+        def choose() -> Facts:
+            is_large = self._history["rows"] > limit(self.spark, STATE_ROWS)
+            return {"in_bulk": is_large and not exists(self.spark, f"{self.folder}/checkpoint/state")}
+
+        return self.log.once("join", choose)["in_bulk"]
+
     def in_arrival_order(self, start: Callable[..., StreamingQuery], rebalance: bool = False) -> None:
         """Deliver equal stretches of ``received_at``. ``start`` takes one stream for each table."""
         first, last = self._history["first"], self._history["last"]

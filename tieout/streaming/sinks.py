@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tieout.feeds import FEEDS, Feed
-from tieout.functions.times import arrival_clock
+from tieout.functions.times import MICROS_PER_HOUR, arrival_clock, epoch_micros
 from tieout.session import preferring, shuffle_partitions
 from tieout.sources.csv_files import number_lines, with_file_place
 from tieout.sources.deliveries import Delivery
-from tieout.sources.storage import absolute, read_file, run_together, scratch_scope
+from tieout.sources.run_log import Facts, RunLog
+from tieout.sources.storage import absolute, read_file, replace_table, run_together, scratch_scope
 from tieout.sources.upsert_table import UpsertTable
 
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
@@ -51,6 +52,22 @@ class StreamOptions:
 
 CATCH_UP = StreamOptions()
 
+# In microseconds from 1970, before any arrival.
+_NEVER = -(2**62)
+
+
+@dataclass(frozen=True)
+class Arrivals:
+    """What one batch of a join sees: the ``new`` payments and postings, and those still ``held`` from earlier ones.
+
+    The batch moves the watermark from ``since`` to ``until``, both in microseconds from 1970.
+    """
+
+    new: Sequence[DataFrame]
+    held: Sequence[DataFrame]
+    since: int
+    until: int
+
 
 def append_to(rows: DataFrame, folder: str, options: StreamOptions = CATCH_UP, mode: str = "append") -> StreamingQuery:
     """Append each batch to the table in ``folder``. See :func:`read_appended`."""
@@ -74,6 +91,26 @@ def append_with_late_rows(
     return _start(combined, "append", partial(_write_results_and_late_rows, folder), folder, options)
 
 
+def append_with_held_rows(
+    join: Callable[[Arrivals], DataFrame],
+    feeds: Sequence[DataFrame],
+    folder: str,
+    hold_hours: int,
+    disorder: str,
+    options: StreamOptions = CATCH_UP,
+) -> StreamingQuery:
+    """Like :func:`append_with_late_rows`, for large batches: what the join remembers lies in Parquet tables.
+
+    A state store is read and written row by row, and is scanned whole for old rows in every batch. Here each
+    batch is stored once and joined in bulk. Rows more than ``hold_hours`` behind the watermark are forgotten:
+    a folder under ``held`` that has no others is never read again.
+    """
+    inputs = (stream.select(F.struct("*").alias(feed.name), "received_at") for feed, stream in zip(FEEDS, feeds))
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), inputs)
+    write = partial(_join_with_held_rows, stacked.sparkSession, join, folder, hold_hours * MICROS_PER_HOUR, disorder)
+    return _start(stacked, "append", write, folder, options)
+
+
 def read_late_rows(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
     return spark.read.parquet(f"{folder}/late").where(F.isnotnull(feed.name)).select(f"{feed.name}.*")
 
@@ -126,6 +163,41 @@ def _write_results_and_late_rows(folder: str, batch: DataFrame, number: int) ->
         kept.unpersist()
 
 
+def _join_with_held_rows(
+    spark: SparkSession,
+    join: Callable[[Arrivals], DataFrame],
+    folder: str,
+    hold_micros: int,
+    disorder: str,
+    batch: DataFrame,
+    number: int,
+) -> None:
+    log, clock = RunLog(spark, f"{folder}/held_log"), epoch_micros("received_at")
+    before = log.facts(str(number - 1)) if number else {"marks": [_NEVER] * len(FEEDS), "last_arrivals": {}}
+    since = min(before["marks"])
+    live = {name: last for name, last in before["last_arrivals"].items() if last >= since - hold_micros}
+
+    def hold() -> Facts:
+        rows = replace_table(batch, f"{folder}/held/{number}")
+        mark = epoch_micros(F.expr(f"received_at - INTERVAL '{disorder}'"))
+        marks = (F.max(F.when(F.isnotnull(feed.name), mark)) for feed in FEEDS)
+        marks = (F.greatest(new, F.lit(old)) for new, old in zip(marks, before["marks"]))
+        late, last, *reached = rows.agg(F.count_if(clock < since), F.max(clock), *marks).first()
+        return {"late": late, "marks": reached, "last_arrivals": live if last is None else {**live, str(number): last}}
+
+    def stored(*names: str | int) -> DataFrame:
+        return spark.read.schema(batch.schema).parquet(*(f"{folder}/held/{name}" for name in names))
+
+    def by_feed(rows: DataFrame) -> list[DataFrame]:
+        return [rows.where(F.isnotnull(feed.name)).select(f"{feed.name}.*") for feed in FEEDS]
+
+    facts, new = log.once(str(number), hold), stored(number)
+    held = stored(*live).where(clock >= since - hold_micros) if live else new.limit(0)
+    _write_batch(f"{folder}/rows", join(Arrivals(by_feed(new), by_feed(held), since, min(facts["marks"]))), number)
+    if number == 0 or facts["late"]:
+        _write_batch(f"{folder}/late", new.where(clock < since).drop("received_at"), number)
+
+
 def _late_before_ms(spark: SparkSession, folder: str, number: int) -> int:
     """A batch judges lateness by the watermark that the checkpoint records for the batch before it."""
     if number == 0:
