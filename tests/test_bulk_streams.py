@@ -19,7 +19,7 @@ def history(tmp_path) -> str:
     return write_data_folder(tmp_path / "data", processor_transactions=payments, ledger_postings=postings)
 
 
-@pytest.mark.parametrize("job", [plans.stream_id_match])
+@pytest.mark.parametrize("job", [plans.stream_id_match, plans.stream_overdue_payments])
 def test_a_long_history_needs_no_state_store_and_resumes(hot_spark, history, tmp_path, job):
     expected, output = query(history, expected_sql(job)), tmp_path / "out"
     assert_same_table(job(hot_spark, history, str(output)).toArrow(), expected)

@@ -10,7 +10,7 @@ from tieout.feeds import DEFAULT_TOLERANCE, FEEDS, LEDGER, PROCESSOR, Tolerance
 from tieout.functions.columns import total
 from tieout.functions.draws import hashed_below
 from tieout.functions.money import cents
-from tieout.functions.times import time_literal
+from tieout.functions.times import MICROS_PER_HOUR, epoch_micros, time_literal
 from tieout.operators.skew import HotKeys
 from tieout.sources.storage import output_folder
 from tieout.sources.tables import read_delivered_lines, read_feed, read_narrow_feeds
@@ -112,7 +112,15 @@ def stream_overdue_payments(
     replay = Replay([payments, postings], folder, deliveries)
     hot, options = _hot_ids(replay), _for_bounded_state(replay, _AT_ONCE)
 
+    def new_alerts(batch: Arrivals) -> DataFrame:
+        waiting, posted = map(DataFrame.union, batch.held, batch.new)
+        deadline = epoch_micros("received_at") + deadline_hours * MICROS_PER_HOUR
+        due = waiting.where((deadline >= batch.since) & (deadline < batch.until))
+        return operators.overdue_payments(due, posted, deadline_hours, lookback_hours, hot)
+
     def start(*feeds: DataFrame) -> StreamingQuery:
+        if replay.joins_in_bulk:
+            return append_with_held_rows(new_alerts, feeds, folder, deadline_hours + lookback_hours, disorder, options)
         alerts = operators.overdue_payments(*feeds, deadline_hours, lookback_hours, hot, disorder)
         return append_with_late_rows(alerts, feeds, folder, options)
 
