@@ -37,8 +37,8 @@ class IncrementalReconciliation:
     def __init__(self, spark: SparkSession, path: str, tolerance: Tolerance = DEFAULT_TOLERANCE) -> None:
         self.spark = spark
         self.tolerance = tolerance
-        self._groups = UpsertTable(spark, f"{path}/id_groups", ["_key"], cluster=_ID_CLUSTER)
-        self._pairs = UpsertTable(spark, f"{path}/pairs", ["_key"], cluster=_ID_CLUSTER)
+        self._groups = UpsertTable(spark, f"{path}/id_groups", ["_key"], cluster=_ID_CLUSTER, rebalance=False)
+        self._pairs = UpsertTable(spark, f"{path}/pairs", ["_key"], cluster=_ID_CLUSTER, rebalance=False)
         self._open = UpsertTable(spark, f"{path}/open_items", [*BLOCK, "_key"], "withdrawn", cluster=_BLOCK_CLUSTER)
         self._started = RunLog(spark, f"{path}/started")
         self._finished = RunLog(spark, f"{path}/finished")
@@ -96,18 +96,21 @@ class IncrementalReconciliation:
             return run_together(self.spark, partial(self._store_pairs, version, run), store_open_items)[0]
 
         ids = payments.select("txn_id").union(postings.select("external_id"))
-        arriving = stage(ids.select(_key(F.col("txn_id"), version)).distinct(), "arriving")
-        earlier = stage(self._groups.lookup(arriving, version - 1), "earlier")
+        # Most ids are new, and only the others have stored rows to look up.
+        returning = self._groups.known(ids.select(_key(F.col("txn_id"), version)), version - 1)
+        returning = stage(returning.distinct(), "returning")
+        earlier = stage(self._groups.lookup(returning, version - 1), "earlier")
         payments = payments.unionByName(records_of(earlier, PROCESSOR, payments.columns))
         postings = postings.unionByName(records_of(earlier, LEDGER, postings.columns))
         groups = self._store_groups(version, payments, postings)
         self._open.merge(version, lambda: _open_items(groups).union(_open_items(earlier, withdrawn=True)))
 
-        affected = stage(self._payments_beside_changes(version).join(arriving, "_key", "left_anti"), "affected")
+        affected = stage(self._payments_beside_changes(version).join(returning, "_key", "left_anti"), "affected")
+        reopened = stage(self._groups.lookup(affected, version - 1), "reopened")
         written, replaced = run_together(
             self.spark,
-            lambda: self._rematch(version, groups.unionByName(self._groups.lookup(affected, version - 1))),
-            lambda: _counts(self._pairs.lookup(arriving.union(affected), version - 1)),
+            lambda: self._rematch(version, groups.unionByName(reopened)),
+            lambda: _counts(self._pairs.lookup(returning.union(affected), version - 1)),
         )
         return {name: written[name] - replaced[name] for name in _COUNTS}
 
@@ -119,7 +122,6 @@ class IncrementalReconciliation:
         return self._open.lookup(blocks, version - 1).where("is_payment").select("_key").distinct()
 
     def _rematch(self, version: int, groups: DataFrame) -> dict[str, int]:
-        groups = stage(groups, "redone")
         blocks = _open_items(groups).where("is_payment").select(*BLOCK).distinct()
         postings = stage(self._open.lookup(blocks, version).where("NOT is_payment"), "open-postings")
         return self._store_pairs(version, Reconciliation(groups.drop("_key"), self.tolerance, open_postings=postings))

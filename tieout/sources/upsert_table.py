@@ -15,6 +15,9 @@ from tieout.sources.storage import replace_table
 
 _BUCKET = "cluster_bucket"
 
+# A lookup broadcasts at most this many 64-bit words, in which each of its keys sets one bit.
+_SIEVE_WORDS = 2**19
+
 
 class UpsertTable:
     """A table kept as numbered folders, where a version replaces all earlier rows of the keys that it holds.
@@ -26,7 +29,8 @@ class UpsertTable:
 
     ``cluster`` is a SQL expression of the key. Each version is then partitioned by its hash into at most
     ``buckets`` folders, and Spark prunes those that cannot hold a lookup's keys. A version keeps the number
-    of buckets that it was written with, so that number can be raised as the table grows.
+    of buckets that it was written with, so that number can be raised as the table grows. A version is
+    shuffled into few files for each bucket; without ``rebalance``, each task writes its rows where they are.
     """
 
     def __init__(
@@ -38,6 +42,7 @@ class UpsertTable:
         fold_every: int = 24,
         cluster: str | None = None,
         buckets: int = 32,
+        rebalance: bool = True,
     ) -> None:
         self.spark = spark
         self.path = path
@@ -46,6 +51,7 @@ class UpsertTable:
         self.fold_every = fold_every
         self.cluster = cluster
         self.buckets = buckets if cluster else None
+        self.rebalance = rebalance
         self._log = RunLog(spark, f"{path}/log")
 
     def next_version(self) -> int:
@@ -78,7 +84,13 @@ class UpsertTable:
 
     def lookup(self, keys: DataFrame, as_of: int | None = None) -> DataFrame:
         """Like :meth:`read`, for the distinct values in a table of some or all of the key columns."""
-        return self._newest([attach(rows, keys, keys.columns, "left_semi") for rows in self._layers(as_of, keys)])
+        layers = (_sieved(rows, keys) for rows in self._layers(as_of, keys))
+        return self._newest([attach(rows, keys, keys.columns, "left_semi") for rows in layers])
+
+    def known(self, keys: DataFrame, as_of: int | None = None) -> DataFrame:
+        """Those of the keys that a live version mentions. Only key columns are read, so this is cheap for many keys."""
+        stored = reduce(DataFrame.union, (rows.select(keys.columns) for rows in self._layers(as_of)))
+        return attach(keys, stored, keys.columns, "left_semi")
 
     def changes(self, version: int) -> DataFrame:
         """The rows that were merged as one version."""
@@ -87,7 +99,9 @@ class UpsertTable:
     def _write(self, rows: DataFrame, kind: str, version: int) -> DataFrame:
         if not self.cluster:
             return replace_table(rows, self._folder(kind, version))
-        laid_out = rows.withColumn(_BUCKET, self._bucket(self.buckets)).hint("rebalance", _BUCKET)
+        laid_out = rows.withColumn(_BUCKET, self._bucket(self.buckets))
+        if self.rebalance:
+            laid_out = laid_out.hint("rebalance", _BUCKET)
         return replace_table(laid_out, self._folder(kind, version), _BUCKET).drop(_BUCKET)
 
     def _bucket(self, buckets: int) -> Column:
@@ -138,5 +152,14 @@ class UpsertTable:
         return f"{self.path}/{kind}/{_name(version)}"
 
 
+def _sieved(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """All rows of the keys and few others, without a shuffle, even if the keys are too many to broadcast."""
+    hashed = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in keys.columns))
+    word, bit = F.pmod(F.shiftright(hashed, 6), F.lit(_SIEVE_WORDS)), F.pmod(hashed, F.lit(64)).cast("int")
+    mask = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
+    sieve = keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    return rows.join(F.broadcast(sieve), (word == F.col("_word")) & (F.bit_get("_bits", bit) == 1), "left_semi")
+
+
 def _name(version: int) -> str:
     return f"{version:010d}"
