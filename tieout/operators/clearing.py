@@ -11,7 +11,7 @@ window with every posting, and the two sums of cents are within the tolerance. N
 
 from __future__ import annotations
 
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,48 +21,77 @@ from tieout.functions.ids import id_number
 from tieout.functions.money import bands
 from tieout.functions.times import date_of, day_gap, period_of, reach
 from tieout.operators.heuristic import BLOCK, matchable
-from tieout.operators.skew import attach
-from tieout.sources.storage import stage
+from tieout.operators.skew import attach, with_group_totals
+from tieout.sources.storage import discard, stage
 
 _BATCH = ("user_id", "merchant", "currency", "day")
 _FIRST_PAYMENT_ID = "min(IF(is_payment, record_id, NULL)) AS match_id"
 
 
-def clear_in_stages(records: DataFrame, tolerance: Tolerance) -> DataFrame:
+def clear_in_stages(records: DataFrame, tolerance: Tolerance, of_hot_ids: DataFrame | None = None) -> DataFrame:
     """Add each stacked record's ``stage``, or ``open``, and as ``match_id`` the smallest ``txn_id`` cleared with it.
 
-    The records must carry ``merchant``, and should be free of exact copies.
+    The records must carry ``merchant``, and should be free of exact copies. If all those ``of_hot_ids`` are given
+    apart, the others are read only once, and need no shuffle where they are already partitioned by id.
     """
-    # Each rule names the columns that it needs, and returns the ``match_id`` of the groups that it clears.
+    crowded = stage(records if of_hot_ids is None else of_hot_ids, "records")
+    by_id = _with_balanced_groups(crowded, tolerance, "record_id", "id")
+    if of_hot_ids is not None:
+        by_id = by_id.unionByName(_with_balanced_groups(records, tolerance, "record_id", "id", may_be_hot=False))
+    by_id = stage(by_id, "id", compression="zstd")
+    discard(crowded)
+    numbered = _still_open(by_id).withColumn("number", id_number("record_id"))
+    by_number = _with_balanced_groups(numbered, tolerance, "number", "id_number").drop("number")
+    tried = [by_id, stage(by_number.withColumn("item", F.monotonically_increasing_id()), "id_number")]
+
+    # Each rule names the columns that it needs, and returns the ``match_id`` of the items that it clears.
     rules = {
-        "id": ({}, partial(_balanced_groups, key="record_id")),
-        "id_number": ({"number": id_number("record_id")}, partial(_balanced_groups, key="number")),
         "single": ({}, _sole_singles),
         "batch": ({"day": F.when(F.col("is_payment"), date_of("event_at"))}, _sole_batches),
     }
-    remaining, cleared = stage(records.withColumn("item", F.monotonically_increasing_id()), "records"), []
-    for name, (derived, find_groups) in rules.items():
-        prepared = remaining.withColumns(derived)
-        found = find_groups(prepared, tolerance)
-        keys = [column for column in found.columns if column != "match_id"]
-        tried = stage(attach(prepared, found.withColumn("stage", F.lit(name)), keys).drop(*derived), name)
-        cleared.append(tried.where("stage IS NOT NULL"))
-        remaining = tried.where("stage IS NULL").drop("stage", "match_id")
-    still_open = remaining.withColumn("stage", F.lit("open"))
-    return reduce(DataFrame.union, cleared).unionByName(still_open, allowMissingColumns=True).drop("item")
-
-
-def _balanced_groups(records: DataFrame, tolerance: Tolerance, key: str) -> DataFrame:
+    for name, (derived, find_items) in rules.items():
+        remaining = _still_open(tried[-1])
+        found = find_items(remaining.withColumns(derived), tolerance)
+        tried.append(stage(attach(remaining, found.withColumn("stage", F.lit(name)), ["item"]), name))
+    cleared = reduce(DataFrame.unionByName, (rows.where("stage IS NOT NULL").drop("item") for rows in tried))
+    still_open = _still_open(tried[-1]).drop("item").withColumn("stage", F.lit("open"))
+    return cleared.unionByName(still_open, allowMissingColumns=True)
+
+
+def _still_open(tried: DataFrame) -> DataFrame:
+    return tried.where("stage IS NULL").drop("stage", "match_id")
+
+
+def _with_balanced_groups(
+    records: DataFrame, tolerance: Tolerance, key: str, name: str, may_be_hot: bool = True
+) -> DataFrame:
+    """Give the records of each key that balances a ``match_id`` and ``name`` as their ``stage``, with one shuffle."""
     paid, posted = (F.when(F.col("is_payment") == side, F.col("event_at")) for side in (True, False))
-    complete = F.expr("every(currency IS NOT NULL AND cents IS NOT NULL AND event_at IS NOT NULL)")
+    totals = {
+        "_complete": F.expr(f"min({key} IS NOT NULL AND currency IS NOT NULL AND cents IS NOT NULL)"),
+        "_dated": F.expr("min(event_at IS NOT NULL)"),
+        "_least_currency": F.min("currency"),
+        "_greatest_currency": F.max("currency"),
+        "_net": F.expr(f"sum(CASE WHEN {key} IS NULL THEN 0 WHEN is_payment THEN -cents ELSE cents END)"),
+        "_first_paid": F.min(paid),
+        "_last_paid": F.max(paid),
+        "_first_posted": F.min(posted),
+        "_last_posted": F.max(posted),
+        "_first_id": F.expr("min(IF(is_payment, record_id, NULL))"),
+    }
     balances = (
-        complete
-        & F.expr(f"min(currency) = max(currency) AND abs(sum(IF(is_payment, -cents, cents))) <= {tolerance.cents}")
-        & (day_gap(F.min(paid), F.max(posted)) <= tolerance.days)
-        & (day_gap(F.max(paid), F.min(posted)) <= tolerance.days)
+        F.expr(f"_complete AND _dated AND _least_currency = _greatest_currency AND abs(_net) <= {tolerance.cents}")
+        & (day_gap("_first_paid", "_last_posted") <= tolerance.days)
+        & (day_gap("_last_paid", "_first_posted") <= tolerance.days)
     )
-    groups = records.dropna(subset=[key]).groupBy(key).agg(balances.alias("balances"), F.expr(_FIRST_PAYMENT_ID))
-    return groups.where("balances").drop("balances")
+    verdict = {"match_id": F.when(balances, F.col("_first_id")), "stage": F.when(balances, name)}
+    if may_be_hot:
+        summed = with_group_totals(records, [key], totals)
+    else:
+        group = Window.partitionBy("_part", key)
+        summed = records.withColumn("_part", F.xxhash64(key))
+        summed = summed.withColumns({column: total.over(group) for column, total in totals.items()})
+    return summed.withColumns(verdict).drop("_part", *totals)
 
 
 def _sole_singles(records: DataFrame, tolerance: Tolerance) -> DataFrame:
@@ -94,21 +123,20 @@ def _sole_partners(units: DataFrame, tolerance: Tolerance) -> DataFrame:
     """
     placed = units.withColumn("period", period_of("first", reach(tolerance.days)))
     cell = Window.partitionBy(*BLOCK, "is_payment", "period")
-    ends = (
-        placed.withColumn("place", F.row_number().over(cell.orderBy(order, "item"))).where("place <= 2").drop("place")
-        for order in (F.asc("last"), F.desc("first"))
-    )
+    places = (F.row_number().over(cell.orderBy(order, "item")) for order in (F.asc("last"), F.desc("first")))
+    other = "struct(item, cents, first, last, period) AS other"
     witnesses = (
-        DataFrame.union(*ends)
-        .distinct()
-        .select("user_id", "currency", (~F.col("is_payment")).alias("is_payment"), F.struct("*").alias("other"))
-        .withColumn("period", F.expr("explode(sequence(other.period - 1, other.period + 1))"))
+        placed.withColumn("place", F.least(*places))
+        .where("place <= 2")
+        .selectExpr("user_id", "currency", "NOT is_payment AS is_payment", other)
+        .withColumn("periods", bands("other.period", 1))
         .withColumn("band", bands("other.cents", tolerance.cents))
     )
     widest = F.greatest(day_gap("first", "other.last"), day_gap("last", "other.first"))
     return (
         placed.withColumn("band", bands("cents", tolerance.cents, reaching=False))
-        .join(witnesses, ["user_id", "currency", "is_payment", "period", "band"])
+        .withColumn("periods", bands("period", 1, reaching=False))
+        .join(witnesses, ["user_id", "currency", "is_payment", "periods", "band"])
         .where((F.expr("abs(cents - other.cents)") <= tolerance.cents) & (widest <= tolerance.days))
         .groupBy("item", "match_id")
         .agg(F.count("*").alias("partners"), F.min("other.item").alias("partner"))

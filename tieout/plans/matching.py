@@ -15,7 +15,7 @@ from tieout.operators.heuristic import BLOCK
 from tieout.operators.id_match import exact_id_join, group_by_id, residuals, stack_records, stored_id_groups
 from tieout.operators.maximum_matching import MaximumMatching
 from tieout.operators.normalize import drop_resent
-from tieout.operators.skew import attach
+from tieout.operators.skew import HotKeys, attach
 from tieout.sources.storage import output_folder, replace_table, run_together, scratch_scope, stage
 from tieout.sources.tables import read_feed, read_narrow_feeds
 
@@ -131,10 +131,17 @@ def clear_in_stages(
     Replaces the tables ``cleared`` and ``open``, and returns the rows of both.
     """
     folder = output_folder(spark, output_dir, "clearing")
-    feeds = (drop_resent(read_feed(spark, data_dir, feed), feed) for feed in FEEDS)
+    feeds = [read_feed(spark, data_dir, feed) for feed in FEEDS]
+    sent = stack_records(*feeds, "merchant", "entry_id", "created_at", "account", "status")
+    hot = HotKeys.find(sent, ["record_id"])
+    # The copies of a hot id are combined before any shuffle. For all other ids, one shuffle serves both to collapse
+    # their copies and to clear them.
+    of_hot_ids = (drop_resent(rows.where(hot.test(feed.id_column)), feed) for rows, feed in zip(feeds, FEEDS))
+    of_hot_ids = stack_records(*of_hot_ids, "merchant", "entry_id").drop("amount")
+    usual = sent.where(~hot.test()).repartition("record_id").distinct().select(of_hot_ids.columns)
     columns = ["IF(is_payment, 'processor', 'ledger') AS feed", "record_id", "entry_id", *BLOCK, "event_at"]
     with scratch_scope(spark):
-        records = clearing.clear_in_stages(stack_records(*feeds, "merchant", "entry_id"), tolerance)
+        records = clearing.clear_in_stages(usual, tolerance, of_hot_ids)
         records = records.selectExpr(*columns, "stage", "match_id")
         cleared, still_open = run_together(
             spark,
