@@ -10,7 +10,8 @@ TEXTS = ['{\r\n "matched_rows": 3,\n "exceptions_by_type": {"é": 2}\n}', '{"mat
 def test_an_archive_reads_like_a_file_for_each_summary(spark, tmp_path):
     (tmp_path / "files").mkdir()
     for number, text in enumerate(TEXTS):
-        (tmp_path / "files" / str(number)).write_bytes((text or "").encode())
+        # Spark skips a file of no bytes, so each ends with a line feed, as from a text writer.
+        (tmp_path / "files" / str(number)).write_bytes((text or "").encode() + b"\n")
     documents = [{"path": f"{run}/{n}", "summary_json": text} for run in range(500) for n, text in enumerate(TEXTS)]
     sink_summary_archive(frame(spark, documents, "path string, summary_json string"), str(tmp_path / "archive"))
     assert len(list(tmp_path.glob("archive/*.json"))) <= 2
