@@ -33,8 +33,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every passage of 400 bytes or more that occurs twice, and bring ``n_chars`` up to date."""
-    cut = repeats.remove_repeats(docs, min_length=400)
+    """Cut out every repeated passage of 400 bytes or more, or of over 50 words, and bring ``n_chars`` up to date."""
+    cut = repeats.remove_repeats(docs, min_length=400, min_words=51)
     return cut.withColumns({name: F.length("text").cast(kind) for name, kind in docs.dtypes if name == "n_chars"})
 
 

@@ -47,6 +47,20 @@ def repeated_spans(texts: Sequence[str | None], length: int) -> list[list[tuple[
     return result
 
 
+def repeated_spans_with_words(texts: Sequence[str | None], length: int, count: int) -> list[list[tuple[int, int]]]:
+    encoded = [(text or "").encode() for text in texts]
+    words = [list(re.finditer(rb"[^\x20\x09-\x0D]+", text)) for text in encoded]
+    windows = [[(first.start(), last.end()) for first, last in zip(own, own[count - 1 :])] for own in words]
+    counts = Counter(tuple(text[start:end].split()) for text, own in zip(encoded, windows) for start, end in own)
+    result = []
+    for text, own, spans in zip(encoded, windows, repeated_spans(texts, length)):
+        removed = bytearray(len(text))
+        for start, end in spans + [(start, end) for start, end in own if counts[tuple(text[start:end].split())] > 1]:
+            removed[start:end] = b"x" * (end - start)
+        result.append([run.span() for run in re.finditer(b"x+", removed)])
+    return result
+
+
 def kept_parts(text: str | None, spans: Sequence[tuple[int, int]]) -> list[bytes]:
     edges = [0, *(edge for span in spans for edge in span), None]
     return [(text or "").encode()[start:end] for start, end in zip(edges[::2], edges[1::2])]

@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from tests.llm.corpora import ODD_DOCS, WORD_TOKENIZER, prose
+from tests.llm.corpora import ODD_DOCS, WORD_TOKENIZER, corpus, prose
 from tests.llm.losses import losing_shuffles
 from tests.support import arrow_table
 
@@ -73,5 +73,14 @@ def test_the_results_hold_when_shuffle_output_is_lost_midway(spark, tmp_path):
     assert retried
 
 
+def test_a_shared_passage_of_over_50_short_words_is_cut(spark, tmp_path):
+    # Made up: two texts share 51 words, and two share 50.
+    over, under = prose(30, 51), prose(31, 50)
+    assert len(over.encode()) < 400
+    docs = [(1, f"A {over} B"), (2, f"C {over} D"), (3, f"E {under} F"), (4, f"G {under} H")]
+    cut = corpus_pipeline.cut_repeated_passages(spark, corpus(spark, docs), str(tmp_path))
+    assert sorted(map(tuple, cut.select("doc_id", "text").collect())) == [(1, "A  B"), (2, "C  D"), *docs[2:]]
+
+
 def test_an_empty_corpus(spark, tmp_path):
     assert [len(table) for table in run_on(spark, tmp_path, [])] == [0] * 5

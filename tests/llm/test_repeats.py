@@ -4,7 +4,7 @@ from collections import Counter
 
 import pytest
 
-from tests.llm.brute_force import kept_parts, repeated_spans
+from tests.llm.brute_force import kept_parts, repeated_spans, repeated_spans_with_words
 from tests.llm.corpora import LONG_TEXT, ODD_DOCS, corpus, prose, stored, whole_rows
 from tests.support import bag
 from tieout.llm import jobs
@@ -39,6 +39,25 @@ def test_planted_passages(scattered_spark, length):
     assert_as_brute_force(scattered_spark, planted(length), length)
 
 
+@pytest.mark.parametrize("count", [4, 51])
+def test_passages_of_many_words_go_however_few_bytes_they_take(scattered_spark, count):
+    # Made up: excerpts around the threshold with other white space, a common passage, and self-overlaps.
+    draw, source = random.Random(count), prose(6, 130_000, "abcdeé").split()
+    texts = [" ".join(source), "x y " * count, "z " * count, "q " * (count + 1), " ".join(source[119_960:120_040])]
+    texts += [" ".join(source[: count // 2]), " ".join(source[count // 2 : count])]
+    for number in range(400):
+        start = draw.randrange(len(source) - 3 * count) if number % 3 else 5 * count + draw.randrange(count // 4)
+        excerpt = source[start : start + count + draw.choice([-1, 0, 1, 2, count // 7, count])]
+        around = prose(1000 + number, number % 5, "ÄÖÜ"), prose(2000 + number, number % 7, "RSTUVW")
+        texts.append(draw.choice([" ", " ", "\n", " \t"]).join([around[0], *excerpt, around[1]]).strip())
+    texts += [text for _, text in ODD_DOCS[:-1]]
+    found = find_repeats(corpus(scattered_spark, list(enumerate(texts))), 400, min_words=count).collect()
+    assert sorted((row.doc_id, list(map(tuple, row.spans)), bytes(row.kept)) for row in found) == [
+        (key, spans, b"".join(kept_parts(texts[key], spans)))
+        for key, spans in enumerate(repeated_spans_with_words(texts, 400, count))
+    ]
+
+
 def test_odd_rows(spark):
     assert_as_brute_force(spark, [*ODD_DOCS, (10, LONG_TEXT[119_700:360_300])], 400)
 

@@ -47,12 +47,15 @@ class AnchorPlan:
     - one of ``hops`` for each round: how far ahead its partner lies.
     """
 
+    _SYMBOL = np.dtype(np.uint8)
+    _SPACINGS_PER_WINDOW = 6
+
     def __init__(self, min_length: int):
         if min_length < 1:
             raise ValueError("min_length must be at least 1")
         self.min_length = min_length
         ranked_length = min(min_length, _FIELD_MASK)
-        self.spacing = -(-ranked_length // 6)
+        self.spacing = -(-ranked_length // self._SPACINGS_PER_WINDOW)
         # The farthest that each round may hop, so that no rank reaches past the end of any window.
         self._max_hops = []
         depth, reach = self.spacing, ranked_length - self.spacing + 1
@@ -66,6 +69,14 @@ class AnchorPlan:
     def column(self, name: str) -> Column:
         return F.shiftright("shape", self._shifts[name]).bitwiseAND(_FIELD_MASK)
 
+    def symbols(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+        """What the windows of these texts are made of, concatenated, and each text's offset into it."""
+        return bytes_of(texts)
+
+    def byte_ranges(self, texts: pa.StringArray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The starts and ends, in the concatenated bytes of the texts, of these ranges of positions."""
+        return np.stack([starts, ends])
+
     def find_anchors(self, data: np.ndarray, offsets: np.ndarray, positions: np.ndarray) -> Iterator[list]:
         """The columns of ``ANCHOR_SCHEMA`` for concatenated texts that lie at the given corpus positions."""
         border = 3 * self.min_length
@@ -102,9 +113,10 @@ class AnchorPlan:
         before, windows, depth = (self._field(shapes, name) for name in ("before", "windows", "depth"))
         starts = np.column_stack([anchors - before, anchors + depth])
         lengths = np.column_stack([before, windows - 1 + self.min_length - depth - before])
+        sizes = lengths.sum(1) * self._SYMBOL.itemsize
         parts = (
-            binary_array(data[ranges(starts[part].ravel(), lengths[part].ravel())], offsets_of(lengths[part].sum(1)))
-            for part in slices_of_weight(lengths.sum(1), _STRETCH)
+            binary_array(data[ranges(starts[part].ravel(), lengths[part].ravel())], offsets_of(sizes[part]))
+            for part in slices_of_weight(sizes, _STRETCH)
         )
         return pa.chunked_array(parts, pa.binary())
 
@@ -131,6 +143,7 @@ class AnchorPlan:
     def _list_windows(self, anchors: pa.RecordBatch) -> tuple[np.ndarray, ...]:
         """Rank, margin digest and position of each window, and whether its whole anchor repeats."""
         data, offsets = bytes_of(anchors.column("excerpt"))
+        data, offsets = data.view(self._SYMBOL), offsets // self._SYMBOL.itemsize
         counts = self._field(anchors.column("shape").to_numpy(), "windows")
         position, rank, shape, repeats = (
             np.repeat(anchors.column(name).to_numpy(zero_copy_only=False), counts)
@@ -167,3 +180,43 @@ class AnchorPlan:
             fields[name] = partners - anchors
             depth = np.maximum(depth, fields[name] + depth[np.searchsorted(anchors, partners)])
         return fields | {"depth": depth}
+
+
+class WordAnchorPlan(AnchorPlan):
+    """The geometry for windows of ``min_length`` words, in which the digest of a word takes the place of a byte.
+
+    A word is a run of anything but ASCII white space. Its position is that of its text plus the words before it.
+    """
+
+    _SYMBOL = np.dtype(np.uint64)
+    # A third of a window's words seldom repeats by chance, so few anchors and one doubling round are enough.
+    _SPACINGS_PER_WINDOW = 3
+
+    def symbols(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+        data, offsets = bytes_of(texts)
+        starts, ends = _word_ranges(data, offsets)
+        words = np.zeros(len(starts), self._SYMBOL)
+        for part in slices_of_weight(np.diff(starts, append=len(data)), _STRETCH):
+            first, last = starts[part][0], ends[part][-1]
+            words[part] = SubstringDigests(data[first:last]).between(starts[part] - first, ends[part] - first)
+        return words, np.searchsorted(starts, offsets)
+
+    def byte_ranges(self, texts: pa.StringArray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        data, offsets = bytes_of(texts)
+        word_starts, word_ends = _word_ranges(data, offsets)
+        firsts = symbol_places(starts, offsets, np.searchsorted(word_starts, offsets))
+        return np.stack([word_starts[firsts], word_ends[firsts + (ends - starts) - 1]])
+
+
+def symbol_places(positions: np.ndarray, byte_offsets: np.ndarray, symbol_offsets: np.ndarray) -> np.ndarray:
+    """Where the symbols at these positions in a block of texts lie among all symbols of the block."""
+    owners = np.searchsorted(byte_offsets, positions, side="right") - 1
+    return symbol_offsets[owners] + positions - byte_offsets[owners]
+
+
+def _word_ranges(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    visible = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
+    joined = np.zeros(len(data) + 1, bool)
+    joined[1:-1] = visible[:-1] & visible[1:]
+    joined[offsets] = False
+    return np.flatnonzero(visible & ~joined[:-1]), np.flatnonzero(visible & ~joined[1:]) + 1

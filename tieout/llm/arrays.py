@@ -60,12 +60,12 @@ def scramble(values: np.ndarray) -> np.ndarray:
 
 
 class SubstringDigests:
-    """A 64-bit polynomial hash of any substring of some bytes, in constant time each."""
+    """A 64-bit polynomial hash of any substring of some bytes or 64-bit symbols, in constant time each."""
 
     def __init__(self, data: np.ndarray):
         powers, self._inverse_powers = _powers(len(data).bit_length())
         self._sums = np.zeros(len(data) + 1, np.uint64)
-        terms = scramble(np.arange(1, 257)).take(data)
+        terms = scramble(np.arange(1, 257)).take(data) if data.itemsize == 1 else scramble(data)
         terms *= powers[: len(data)]
         np.cumsum(terms, out=self._sums[1:])
 

@@ -14,6 +14,8 @@ alone. Equal windows pick the same place, and only the suffixes at anchors are r
 
 No repeat can be missed. A false one needs two 64-bit digests to collide in windows that otherwise agree.
 
+Windows of ``min_words`` words go through the same steps, with a digest of each word in place of a byte.
+
 Null texts count as empty, and texts shorter than a window stay as they are; longer ones are read whole. Ids
 play no part, so they may be null or repeat, nor do other columns. An empty table gives no rows.
 """
@@ -22,7 +24,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +33,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tieout.llm.anchors import ANCHOR_SCHEMA, WINDOW_SCHEMA, AnchorPlan
+from tieout.llm.anchors import ANCHOR_SCHEMA, WINDOW_SCHEMA, AnchorPlan, WordAnchorPlan, symbol_places
 from tieout.llm.arrays import binary_array, bytes_of, list_array, offsets_of
 from tieout.llm.tasks import map_batches, materialize, text_chunks
 from tieout.operators.skew import attach
@@ -47,23 +49,26 @@ _BYTE_MASK = (1 << _BYTE_BITS) - 1
 _RANK_BITS = 40
 
 
-def find_repeats(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
+def find_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, min_words: int | None = None) -> DataFrame:
     """For every row: ``doc_id``, ``n_bytes``, the removed ``spans`` and the ``kept`` bytes of its UTF-8 text.
 
     A byte is removed if it lies in ``min_length`` bytes that also start anywhere else, so no copy
     stays. A span is a maximal removed run, from ``start`` up to ``end``. Repeated rows repeat each other.
+
+    With ``min_words``, so many words in a row that also start anywhere else go as well, however few bytes
+    they take and whatever ASCII white space lies between them.
     """
-    cut = _cut_repeats(docs.select(F.struct("doc_id").alias("row"), "text"), min_length)
+    cut = _cut_repeats(docs.select(F.struct("doc_id").alias("row"), "text"), min_length, min_words)
     return cut.select("row.doc_id", "n_bytes", "spans", "kept")
 
 
-def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
+def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, min_words: int | None = None) -> DataFrame:
     """All rows, with the spans of ``find_repeats`` cut from their texts.
 
     A character that loses some of its bytes goes whole. A null text stays null.
     """
     others = F.struct("*").withField("text", F.when(F.isnotnull("text"), ""))
-    cut = _cut_repeats(docs.select(others.alias("row"), "text"), min_length, whole_characters=True)
+    cut = _cut_repeats(docs.select(others.alias("row"), "text"), min_length, min_words, whole_characters=True)
     text = F.concat("row.text", F.col("kept").cast("string"))
     return cut.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
@@ -81,7 +86,7 @@ def rank_suffixes(corpus: DataFrame, plan: AnchorPlan) -> Ranking:
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for chunk, texts in text_chunks(batches):
-            yield from plan.find_anchors(*bytes_of(texts), chunk.column("position").to_numpy())
+            yield from plan.find_anchors(*plan.symbols(texts), chunk.column("position").to_numpy())
 
     ranking = rerank(map_batches(corpus.select("position", "text"), anchors, ANCHOR_SCHEMA), ["rank"])
     for hop in plan.hops:
@@ -130,18 +135,16 @@ def _number_runs(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iter
         yield [blank, list(seams), blank, blank, list(seams.values())]
 
 
-def _cut_repeats(docs: DataFrame, min_length: int, whole_characters: bool = False) -> DataFrame:
-    plan = AnchorPlan(min_length)
+def _cut_repeats(docs: DataFrame, min_length: int, min_words: int | None, whole_characters: bool = False) -> DataFrame:
+    plans = [AnchorPlan(min_length)] if min_words is None else [WordAnchorPlan(min_words), AnchorPlan(min_length)]
     placed = StructType([*docs.schema, *StructType.fromDDL("position long")])
     corpus = materialize(map_batches(docs.coalesce(1 << _TASK_BITS), _lay_out, placed), "corpus")
-    suffixes = rank_suffixes(corpus, plan).suffixes.where(plan.column("windows") > 0)
-    first_window = (F.col("position") - plan.column("before")).alias("position")
-    shared = suffixes.select(first_window, plan.column("windows").alias("windows"), F.lit(False).alias("unique"))
-    marks = shared.unionByName(_unique_windows(corpus, suffixes, plan).withColumn("unique", F.lit(True)))
+    by_plan = (_mark_windows(corpus, plan).withColumn("plan", F.lit(number)) for number, plan in enumerate(plans))
+    marks = reduce(DataFrame.unionByName, by_plan)
     added = StructType.fromDDL("n_bytes long, spans array<struct<start: long, end: long>>, kept binary")
 
     def cut(texts: pa.Table, block_marks: pa.Table) -> pa.Table:
-        return _cut_block(texts.sort_by("position"), block_marks, min_length, whole_characters)
+        return _cut_block(texts.sort_by("position"), block_marks, plans, whole_characters)
 
     return _by_block(corpus, marks, cut, StructType([corpus.schema["row"], *added]))
 
@@ -161,6 +164,14 @@ def _by_block(corpus: DataFrame, notes: DataFrame, apply: Callable, schema: Stru
     return texts.cogroup(notes).applyInArrow(apply, schema)
 
 
+def _mark_windows(corpus: DataFrame, plan: AnchorPlan) -> DataFrame:
+    """A mark is a run of ``windows`` from a ``position``. They repeat unless another mark calls them ``unique``."""
+    suffixes = rank_suffixes(corpus, plan).suffixes.where(plan.column("windows") > 0)
+    first_window = (F.col("position") - plan.column("before")).alias("position")
+    shared = suffixes.select(first_window, plan.column("windows").alias("windows"), F.lit(False).alias("unique"))
+    return shared.unionByName(_unique_windows(corpus, suffixes, plan).withColumn("unique", F.lit(True)))
+
+
 def _unique_windows(corpus: DataFrame, suffixes: DataFrame, plan: AnchorPlan) -> DataFrame:
     """Runs of ``windows`` from a ``position`` that occur once although their anchor shares a rank."""
     variants = suffixes.groupBy("rank", "margins", "shape").agg(
@@ -169,8 +180,10 @@ def _unique_windows(corpus: DataFrame, suffixes: DataFrame, plan: AnchorPlan) ->
     disputed = attach(variants, variants.where("NOT repeats").select("rank").distinct(), ["rank"], "left_semi")
 
     def quote(texts: pa.Table, anchors: pa.Table) -> pa.Table:
-        data, _ = bytes_of(_texts_of(texts.sort_by("position")))
-        excerpts = plan.margin_bytes(data, anchors["position"].to_numpy() & _BYTE_MASK, anchors["shape"].to_numpy())
+        block = _texts_of(texts.sort_by("position"))
+        data, offsets = plan.symbols(block)
+        places = symbol_places(anchors["position"].to_numpy() & _BYTE_MASK, bytes_of(block)[1], offsets)
+        excerpts = plan.margin_bytes(data, places, anchors["shape"].to_numpy())
         return anchors.select(["position", "rank", "shape", "repeats"]).append_column("excerpt", excerpts)
 
     schema = "position long, rank long, shape long, repeats boolean, excerpt binary"
@@ -184,15 +197,22 @@ def _unique_windows(corpus: DataFrame, suffixes: DataFrame, plan: AnchorPlan) ->
     return unique.select("position", "windows")
 
 
-def _cut_block(texts: pa.Table, marks: pa.Table, min_length: int, whole_characters: bool) -> pa.Table:
-    """A mark is a run of ``windows``. They repeat unless another mark calls them ``unique``."""
-    data, offsets = bytes_of(_texts_of(texts))
+def _repeated_ranges(texts: pa.StringArray, marks: pa.Table, plan: AnchorPlan) -> np.ndarray:
+    """Where each run of repeated windows starts and ends in the bytes of a block."""
+    size = len(bytes_of(texts)[0])
     starts, unique = marks["position"].to_numpy() & _BYTE_MASK, marks["unique"].to_numpy()
     ends = starts + marks["windows"].to_numpy()
-    repeats = _covered(starts[~unique], ends[~unique], len(data)) & ~_covered(starts[unique], ends[unique], len(data))
-
+    repeats = _covered(starts[~unique], ends[~unique], size) & ~_covered(starts[unique], ends[unique], size)
     edges = np.flatnonzero(np.diff(repeats, prepend=False, append=False))
-    starts, ends = edges[0::2], edges[1::2] + min_length - 1
+    return plan.byte_ranges(texts, edges[0::2], edges[1::2] + plan.min_length - 1)
+
+
+def _cut_block(texts: pa.Table, marks: pa.Table, plans: Sequence[AnchorPlan], whole_characters: bool) -> pa.Table:
+    block, marked_by = _texts_of(texts), marks["plan"].to_numpy()
+    data, offsets = bytes_of(block)
+    found = [_repeated_ranges(block, marks.filter(marked_by == number), plan) for number, plan in enumerate(plans)]
+    # Starts and ends that are sorted apart cover the same bytes, and no range then lies inside another.
+    starts, ends = np.sort(np.hstack(found))
     owners = np.searchsorted(offsets, starts, side="right") - 1
     apart = np.ones(len(starts) + 1, bool)
     apart[1:-1] = (starts[1:] > ends[:-1]) | (owners[1:] != owners[:-1])

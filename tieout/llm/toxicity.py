@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from tieout.llm.arrays import SubstringDigests, bytes_of, list_array, run_starts, scramble
 from tieout.llm.label_model import LabelModel
 from tieout.llm.logistic import SparseRows, fit_logistic, sigmoid
+from tieout.llm.memory import release_memory
 from tieout.llm.tasks import map_batches, map_texts, materialize, text_chunks
 from tieout.llm.voters import LEXICONS, PATTERNS, STEM_LENGTHS, Panel, Words
 from tieout.sources.storage import scratch_scope
@@ -106,7 +107,12 @@ def fit_toxicity_model(
         label_model, posteriors = _fit_label_model(ballots, panel)
         features, targets = _examples(corpus, posteriors, panel, max_examples // 2, max_example_words // 2)
     penalties = np.repeat([_WORD_PENALTY, _LEXICON_PENALTY], [_WORD_SLOTS, len(panel.lexicons) + len(lexicons)])
-    return ToxicityModel(panel, label_model, *fit_logistic(features, targets, penalties))
+    # The collected batches go before the fit needs room, and the examples after it.
+    release_memory(docs.sparkSession)
+    model = ToxicityModel(panel, label_model, *fit_logistic(features, targets, penalties))
+    del features, targets
+    release_memory(docs.sparkSession)
+    return model
 
 
 def mine_lexicons(labelled: DataFrame) -> dict[str, list[str]]:

@@ -19,6 +19,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from tieout.llm.arrays import binary_array, bytes_of, list_array, offsets_of
+from tieout.llm.memory import release_memory
 
 _IDS = pa.list_(pa.int32())
 _CACHE_BYTES = 48 << 20
@@ -40,6 +41,7 @@ def share_tokenizer(spark: SparkSession, path: str) -> Broadcast[str]:
     """
     definition = Path(path).read_text(encoding="utf-8")
     _require_independent_words(definition)
+    release_memory(spark)
     return spark.sparkContext.broadcast(definition)
 
 
