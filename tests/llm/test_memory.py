@@ -1,14 +1,21 @@
-"""The operators leave no freed memory with the submitting processes."""
+"""The operators leave no idle memory with the submitting processes or with the Python workers."""
 
 import os
 import re
 from pathlib import Path
+from threading import get_ident
+
+import pytest
+from pyspark import SparkContext
 
 from tests.llm.corpora import WORD_TOKENIZER, corpus, prose
+from tests.support import recorded_plans
 from tieout.llm.memory import release_memory
-from tieout.llm.tasks import materialize
+from tieout.llm.packing import cut_pieces
+from tieout.llm.simhash import drop_near_duplicates
+from tieout.llm.tasks import map_batches, materialize
 from tieout.llm.toxicity import fit_toxicity_model
-from tieout.llm.words import share_tokenizer
+from tieout.llm.words import library_encoder, share_tokenizer
 
 
 def resident_mb(pid):
@@ -56,3 +63,50 @@ def test_staging_a_table_returns_what_the_jvm_has_freed(spark):
     for compressor in compressors[::20]:
         compressor.end()
     assert returned > 60
+
+
+@pytest.fixture
+def new_workers(spark, monkeypatch, request):
+    """Spark keeps a pool of Python workers for each environment, so this thread's tasks get one of their own."""
+    usual = spark.sparkContext.environment
+    own = {get_ident(): {**usual, "WORKERS_OF": request.node.name}}
+    monkeypatch.setattr(SparkContext, "environment", property(lambda _: own.get(get_ident(), usual)), raising=False)
+
+
+def test_a_worker_frees_its_tokenizer_when_it_moves_on(spark, new_workers):
+    def other_work():
+        return map_batches(spark.range(1, numPartitions=1), lambda rows: ([[os.getpid()]] for _ in rows), "pid long")
+
+    [(worker,)] = other_work().collect()
+    before = resident_mb(worker)
+    cut_pieces(corpus(spark, [(1, prose(41, 200_000))], partitions=1), WORD_TOKENIZER, 1).collect()
+    assert other_work().collect() == [(worker,)]
+    assert resident_mb(worker) - before < 30
+
+
+def test_a_worker_keeps_its_tokenizer_while_its_tasks_use_it(spark, new_workers):
+    definition = share_tokenizer(spark, WORD_TOKENIZER)
+
+    def count_tasks(batches):
+        encoder = library_encoder(definition.value)
+        encoder.tasks = getattr(encoder, "tasks", 0) + 1
+        return ([[encoder.tasks]] for _ in batches)
+
+    for number in (1, 2, 3):
+        assert map_batches(spark.range(1, numPartitions=1), count_tasks, "tasks long").collect() == [(number,)]
+
+
+def workers_per_task(plan):
+    """For each node of a plan, how many Python steps lie between it and the exchange above it."""
+    steps = {-3: 0}
+    for indent, name in re.findall(r"^([ :+-]*)(?:\*\(\d+\) )?(\w+)", plan, re.M):
+        steps[len(indent)] = 0 if "Exchange" in name else steps[len(indent) - 3] + ("Arrow" in name)
+        yield steps[len(indent)]
+
+
+def test_finding_near_copies_takes_one_worker_per_task(spark):
+    session = spark.newSession()
+    docs = corpus(session, [(1, prose(21, 2000)), (2, prose(21, 2000) + " more")])
+    with recorded_plans(session) as plans:
+        assert drop_near_duplicates(docs).count() == 1
+    assert max(count for plan in plans for count in workers_per_task(plan)) == 1

@@ -1,7 +1,8 @@
-"""Keeping the submitting processes small over a long chain of jobs.
+"""Keeping the submitting processes and the Python workers small over a long chain of jobs.
 
 Native allocators hold on to freed memory: in Python what a model's examples took, and in the JVM what it
 took to compile each job's code. No heap limit covers that, and over many jobs it adds up to hundreds of megabytes.
+Spark reuses its Python workers, so what one job leaves in them counts against the executor in all later jobs.
 """
 
 from __future__ import annotations
@@ -10,22 +11,59 @@ import ctypes
 import sys
 from collections.abc import Callable
 from contextlib import suppress
-from functools import lru_cache, partial
+from functools import lru_cache, partial, wraps
+from typing import TypeVar
 
 import pyarrow as pa
 from py4j.java_gateway import JavaGateway
 from py4j.protocol import Py4JError
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
+T = TypeVar("T")
+
+# The filled caches of this process, each with the Spark stage that used it last.
+_last_stages: dict[Callable, int | None] = {}
+
 
 def release_memory(spark: SparkSession) -> None:
     """Give the system back what this process and the session's JVM have freed, where the platform allows it."""
+    _trim_process()
+    with suppress(Py4JError, PySparkException):
+        _trim_command(spark.sparkContext._gateway)()
+
+
+def cached_while_used(load: Callable[[str], T]) -> Callable[[str], T]:
+    """Keep the last result of ``load`` until this process ends a task of a stage that has not asked for it."""
+    cached = lru_cache(maxsize=1)(load)
+
+    @wraps(load)
+    def get(key: str) -> T:
+        _last_stages[cached] = _current_stage()
+        return cached(key)
+
+    return get
+
+
+def release_task_memory() -> None:
+    """At the end of a task, drop what only other stages cached, and give the system back what the worker has freed."""
+    for cached, stage in list(_last_stages.items()):
+        if stage != _current_stage():
+            cached.cache_clear()
+            del _last_stages[cached]
+    _trim_process()
+
+
+def _current_stage() -> int | None:
+    task = TaskContext.get()
+    return task.stageId() if task else None
+
+
+def _trim_process() -> None:
     pa.default_memory_pool().release_unused()
     if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
         trim(ctypes.c_size_t(0))
-    with suppress(Py4JError, PySparkException):
-        _trim_command(spark.sparkContext._gateway)()
 
 
 @lru_cache(maxsize=1)

@@ -87,7 +87,9 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
 def close_links(fingerprints: DataFrame, max_distance: int, tile_size: int = TILE_SIZE) -> DataFrame:
     """Links (``node``, ``neighbour``) that connect distinct fingerprints just as all close pairs would."""
     plan = fingerprints.sparkSession.sparkContext.broadcast(ProbePlan.learn(fingerprints, max_distance))
-    fingerprints = fingerprints.repartition(plan.value.population // _FINGERPRINTS_PER_TASK + 1, "fingerprint")
+    # With a single partition Spark would index, probe and verify in one task, with a Python worker for each.
+    tasks = max(2, plan.value.population // _FINGERPRINTS_PER_TASK + 1)
+    fingerprints = fingerprints.repartition(tasks, "fingerprint")
     schema = "bucket long, fingerprint long"
     entries = map_batches(fingerprints, lambda batches: plan.value.entries(batches), schema)
     probes = map_batches(fingerprints, lambda batches: plan.value.probes(batches), schema)
@@ -128,10 +130,12 @@ def _fingerprints(docs: DataFrame, keep: tuple[str, ...], shingle_words: int) ->
 def _component_ids(prints: DataFrame, max_distance: int, tile_size: int) -> DataFrame:
     """The ``component`` and ``component_id`` of each distinct fingerprint."""
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct")
-    labels = connected_components(close_links(distinct.select("fingerprint"), max_distance, tile_size))
+    # Verifying and contracting links in one task would start a second Python worker on every core, and those stay.
+    links = materialize(close_links(distinct.select("fingerprint"), max_distance, tile_size), "close-links")
+    labels = connected_components(links)
     members = distinct.join(labels.toDF("fingerprint", "label"), "fingerprint", "left")
     members = members.selectExpr("fingerprint", "first_id", "coalesce(label, fingerprint) AS component")
     members = materialize(members, "members")
-    discard(distinct)
+    discard(distinct, links)
     names = members.groupBy("component").agg(F.min("first_id").alias("component_id"))
     return attach(members.drop("first_id"), names, ["component"])

@@ -19,7 +19,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from tieout.llm.arrays import binary_array, bytes_of, list_array, offsets_of
-from tieout.llm.memory import release_memory
+from tieout.llm.memory import cached_while_used, release_memory
 
 _IDS = pa.list_(pa.int32())
 _CACHE_BYTES = 48 << 20
@@ -98,7 +98,7 @@ class WordEncoder:
             self._words, self._ids, self._uses = self._words.take(kept), self._ids.take(kept), self._uses[kept]
 
 
-@lru_cache(maxsize=1)
+@cached_while_used
 def library_encoder(definition: str) -> WordEncoder:
     """This process's encoder for a tokenizer, which leaves new words to the ``tokenizers`` library."""
     # Spark already runs a task on every core.
