@@ -61,6 +61,11 @@ def repeated_spans_with_words(texts: Sequence[str | None], length: int, count: i
     return result
 
 
+def repeated_word_spans(texts: Sequence[str | None], count: int) -> list[list[tuple[int, int]]]:
+    """No text is as long as the window of bytes, so only words count."""
+    return repeated_spans_with_words(texts, 1 + max(len((text or "").encode()) for text in texts), count)
+
+
 def kept_parts(text: str | None, spans: Sequence[tuple[int, int]]) -> list[bytes]:
     edges = [0, *(edge for span in spans for edge in span), None]
     return [(text or "").encode()[start:end] for start, end in zip(edges[::2], edges[1::2])]

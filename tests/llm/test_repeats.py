@@ -4,7 +4,7 @@ from collections import Counter
 
 import pytest
 
-from tests.llm.brute_force import kept_parts, repeated_spans, repeated_spans_with_words
+from tests.llm.brute_force import kept_parts, repeated_spans, repeated_spans_with_words, repeated_word_spans
 from tests.llm.corpora import LONG_TEXT, ODD_DOCS, corpus, prose, stored, whole_rows
 from tests.support import bag
 from tieout.llm import jobs
@@ -64,13 +64,27 @@ def test_odd_rows(spark):
 
 def test_digests_of_the_supplied_documents(spark, data):
     docs = stored(data["medium"], "documents", "doc_id", "text")
-    expected = Counter()
-    for (key, text), spans in zip(docs, repeated_spans([text for _, text in docs], 400)):
+    expected, texts = Counter(), [text for _, text in docs]
+    for (key, text), spans, passages in zip(docs, repeated_spans(texts, 400), repeated_word_spans(texts, 51)):
         kept, size = b"".join(kept_parts(text, spans)), len(text.encode())
-        expected[key, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest()] += 1
+        in_passages = sum(end - start for start, end in passages)
+        expected[key, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest(), in_passages] += 1
     assert bag(jobs.repeated_passages(spark, data["medium"])) == expected
 
 
+def test_a_short_passage_of_over_50_words_is_reported_and_stays(spark, tmp_path):
+    # Made up: pairs of texts that share 51 short words, 50 short words, a few long words, and many words.
+    shared = [prose(30, 51), prose(31, 50), " ".join(letter * 100 for letter in "vwxyz"), prose(32, 100)]
+    sizes = [len(passage) for passage in shared]
+    assert max(sizes[:2]) + 2 < 400 <= min(sizes[2:])
+    texts = [f"{own} {passage} {own}" for passage, pair in zip(shared, ["AB", "CD", "EF", "GH"]) for own in pair]
+    docs = corpus(spark, list(enumerate([*texts, None, ""])))
+    docs.select("doc_id", "text").write.parquet(str(tmp_path / "documents.parquet"))
+    found = jobs.repeated_passages(spark, str(tmp_path)).select("doc_id", "n_removed", "n_passage_bytes")
+    by_pair = [(0, sizes[0]), (0, 0), (sizes[2] + 2, 0), (sizes[3] + 2, sizes[3]), (0, 0)]
+    assert bag(found) == Counter((key, *by_pair[key // 2]) for key in range(10))
+
+
 def test_removal_keeps_rows_whole_and_texts_valid(spark):
     # The letters beside the passage share their nearer byte, so the repeat ends inside them.
     shared = prose(5, 30)

@@ -101,9 +101,11 @@ class AnchorPlan:
 
             head = digests.between(first, anchors)
             tail = digests.between(anchors + fields["depth"], first + count - 1 + self.min_length)
+            # The first partner's bytes are at hand here, so one digest stands for the pair and spares a join.
+            partners = anchors + fields[self.hops[0]] if self.hops else anchors
             yield [
                 positions[owners[own]] + anchors - text_starts[own],
-                digests.between(anchors, anchors + self.spacing).view(np.int64),
+                digests.between(anchors, partners + self.spacing).view(np.int64),
                 sum(field << self._shifts[name] for name, field in fields.items()),
                 np.where(count > 0, (scramble(head) + tail).view(np.int64), 0),
             ]

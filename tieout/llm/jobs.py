@@ -99,13 +99,18 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in long repeated passages, and a digest of the rest."""
-    return repeats.find_repeats(read_table(spark, data_dir, "documents")).selectExpr(
+    """How much of each document lies in repeats of 400 bytes or more, and a digest of the rest.
+
+    Over 50 words can take fewer bytes than that. ``n_passage_bytes`` counts the bytes in repeats of so many
+    words, removed or not.
+    """
+    return repeats.find_repeats(read_table(spark, data_dir, "documents"), passage_words=51).selectExpr(
         "doc_id",
         "n_bytes",
         "n_bytes - length(kept) AS n_removed",
         "bigint(size(spans)) AS n_spans",
         "sha2(kept, 256) AS kept_sha256",
+        "aggregate(passages, 0L, (total, span) -> total + span.end - span.start) AS n_passage_bytes",
     )
 
 

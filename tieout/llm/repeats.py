@@ -4,8 +4,8 @@ A *window* is any ``min_length`` bytes of one text. Ranking a suffix for every b
 corpus dozens of times over, so each window picks an *anchor* among its first bytes by their content
 alone. Equal windows pick the same place, and only the suffixes at anchors are ranked:
 
-1. Spark sorts the suffixes by a digest of their first bytes and ranks them.
-2. Each round pairs a suffix's rank with that of an anchor about as far on as the ranks now reach,
+1. Spark sorts the suffixes by a digest of their first bytes, which covers the first doubling too, and ranks them.
+2. Each further round pairs a suffix's rank with that of an anchor about as far on as the ranks now reach,
    sorts the pairs and ranks them again. A suffix leaves once it is unique, and the rounds end when
    another would look past the end of a window. All windows of a suffix that left are unique.
 3. A remaining window is its anchor's rank between a few bytes of *margin* on either side. Anchors
@@ -14,7 +14,7 @@ alone. Equal windows pick the same place, and only the suffixes at anchors are r
 
 No repeat can be missed. A false one needs two 64-bit digests to collide in windows that otherwise agree.
 
-Windows of ``min_words`` words go through the same steps, with a digest of each word in place of a byte.
+Windows that are counted in words go through the same steps, with a digest of each word in place of a byte.
 
 Null texts count as empty, and texts shorter than a window stay as they are; longer ones are read whole. Ids
 play no part, so they may be null or repeat, nor do other columns. An empty table gives no rows.
@@ -48,8 +48,12 @@ _BYTE_MASK = (1 << _BYTE_BITS) - 1
 # The ranks of one sorted range start at its number shifted by this.
 _RANK_BITS = 40
 
+_SPANS = "array<struct<start: long, end: long>>"
 
-def find_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, min_words: int | None = None) -> DataFrame:
+
+def find_repeats(
+    docs: DataFrame, min_length: int = MIN_LENGTH, min_words: int | None = None, passage_words: int | None = None
+) -> DataFrame:
     """For every row: ``doc_id``, ``n_bytes``, the removed ``spans`` and the ``kept`` bytes of its UTF-8 text.
 
     A byte is removed if it lies in ``min_length`` bytes that also start anywhere else, so no copy
@@ -57,9 +61,12 @@ def find_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, min_words: int |
 
     With ``min_words``, so many words in a row that also start anywhere else go as well, however few bytes
     they take and whatever ASCII white space lies between them.
+
+    With ``passage_words``, a further column ``passages`` has the spans that repeats of so many words cover.
+    They are only reported, and change nothing about what is removed.
     """
-    cut = _cut_repeats(docs.select(F.struct("doc_id").alias("row"), "text"), min_length, min_words)
-    return cut.select("row.doc_id", "n_bytes", "spans", "kept")
+    cut = _cut_repeats(docs.select(F.struct("doc_id").alias("row"), "text"), min_length, min_words, passage_words)
+    return cut.select("row.doc_id", *cut.columns[1:])
 
 
 def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, min_words: int | None = None) -> DataFrame:
@@ -89,7 +96,7 @@ def rank_suffixes(corpus: DataFrame, plan: AnchorPlan) -> Ranking:
             yield from plan.find_anchors(*plan.symbols(texts), chunk.column("position").to_numpy())
 
     ranking = rerank(map_batches(corpus.select("position", "text"), anchors, ANCHOR_SCHEMA), ["rank"])
-    for hop in plan.hops:
+    for hop in plan.hops[1:]:
         ahead = ranking.suffixes.selectExpr("position AS partner", "rank AS partner_rank")
         behind = ranking.suffixes.withColumn("hop", plan.column(hop)).withColumn("partner", F.expr("position + hop"))
         # A suffix whose partner has left is unique as well, so the inner join loses nothing.
@@ -135,16 +142,32 @@ def _number_runs(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iter
         yield [blank, list(seams), blank, blank, list(seams.values())]
 
 
-def _cut_repeats(docs: DataFrame, min_length: int, min_words: int | None, whole_characters: bool = False) -> DataFrame:
-    plans = [AnchorPlan(min_length)] if min_words is None else [WordAnchorPlan(min_words), AnchorPlan(min_length)]
+def _cut_repeats(
+    docs: DataFrame,
+    min_length: int,
+    min_words: int | None,
+    passage_words: int | None = None,
+    whole_characters: bool = False,
+) -> DataFrame:
+    reported = [] if passage_words is None else [WordAnchorPlan(passage_words)]
+    removed = [AnchorPlan(min_length)] if min_words is None else [WordAnchorPlan(min_words), AnchorPlan(min_length)]
+    plans = [*reported, *removed]
     placed = StructType([*docs.schema, *StructType.fromDDL("position long")])
     corpus = materialize(map_batches(docs.coalesce(1 << _TASK_BITS), _lay_out, placed), "corpus")
     by_plan = (_mark_windows(corpus, plan).withColumn("plan", F.lit(number)) for number, plan in enumerate(plans))
     marks = reduce(DataFrame.unionByName, by_plan)
-    added = StructType.fromDDL("n_bytes long, spans array<struct<start: long, end: long>>, kept binary")
+    added = StructType.fromDDL(f"n_bytes long, spans {_SPANS}, kept binary" + f", passages {_SPANS}" * len(reported))
 
     def cut(texts: pa.Table, block_marks: pa.Table) -> pa.Table:
-        return _cut_block(texts.sort_by("position"), block_marks, plans, whole_characters)
+        texts, marked_by = texts.sort_by("position"), block_marks["plan"].to_numpy()
+        block = _texts_of(texts)
+        found = [
+            _repeated_ranges(block, block_marks.filter(marked_by == number), plan) for number, plan in enumerate(plans)
+        ]
+        columns = {"row": texts["row"], **_cut_block(block, np.hstack(found[len(reported) :]), whole_characters)}
+        if reported:
+            columns["passages"] = _join_ranges(found[0], bytes_of(block)[1])[2]
+        return pa.table(columns)
 
     return _by_block(corpus, marks, cut, StructType([corpus.schema["row"], *added]))
 
@@ -207,18 +230,21 @@ def _repeated_ranges(texts: pa.StringArray, marks: pa.Table, plan: AnchorPlan) -
     return plan.byte_ranges(texts, edges[0::2], edges[1::2] + plan.min_length - 1)
 
 
-def _cut_block(texts: pa.Table, marks: pa.Table, plans: Sequence[AnchorPlan], whole_characters: bool) -> pa.Table:
-    block, marked_by = _texts_of(texts), marks["plan"].to_numpy()
-    data, offsets = bytes_of(block)
-    found = [_repeated_ranges(block, marks.filter(marked_by == number), plan) for number, plan in enumerate(plans)]
+def _join_ranges(found: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, pa.ListArray]:
+    """The maximal runs that some ranges cover: their starts and ends in the block, and each text's own spans."""
     # Starts and ends that are sorted apart cover the same bytes, and no range then lies inside another.
-    starts, ends = np.sort(np.hstack(found))
+    starts, ends = np.sort(found)
     owners = np.searchsorted(offsets, starts, side="right") - 1
     apart = np.ones(len(starts) + 1, bool)
     apart[1:-1] = (starts[1:] > ends[:-1]) | (owners[1:] != owners[:-1])
     starts, ends, owners = starts[apart[:-1]], ends[apart[1:]], owners[apart[:-1]]
     spans = pa.StructArray.from_arrays([starts - offsets[owners], ends - offsets[owners]], ["start", "end"])
+    return starts, ends, list_array(spans, np.searchsorted(owners, np.arange(len(offsets))))
 
+
+def _cut_block(texts: pa.StringArray, found: np.ndarray, whole_characters: bool) -> dict[str, np.ndarray | pa.Array]:
+    data, offsets = bytes_of(texts)
+    starts, ends, spans = _join_ranges(found, offsets)
     if whole_characters:
         inside_character = np.append(data & 0xC0 == 0x80, False)
         inside_character[offsets] = False
@@ -226,14 +252,7 @@ def _cut_block(texts: pa.Table, marks: pa.Table, plans: Sequence[AnchorPlan], wh
             starts, ends = starts - inside_character[starts], ends + inside_character[ends]
     stays = ~_covered(starts, ends, len(data))
     kept_sizes = [np.count_nonzero(part) for part in np.split(stays, offsets[1:-1])]
-    return pa.table(
-        {
-            "row": texts["row"],
-            "n_bytes": np.diff(offsets),
-            "spans": list_array(spans, np.searchsorted(owners, np.arange(len(offsets)))),
-            "kept": binary_array(data[stays], offsets_of(kept_sizes)),
-        }
-    )
+    return {"n_bytes": np.diff(offsets), "spans": spans, "kept": binary_array(data[stays], offsets_of(kept_sizes))}
 
 
 def _covered(starts: np.ndarray, ends: np.ndarray, length: int) -> np.ndarray:
